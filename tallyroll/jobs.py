@@ -8,7 +8,8 @@ from tallyroll.plans.feeds import delivery, landing, quality, retention
 from tallyroll.plans.fraud import charges, takeover
 from tallyroll.plans.history import current, timeline, versions
 from tallyroll.plans.ledger import controls, journal, publish, stages, upkeep, variants
-from tallyroll.plans.transfers import flows, rings
+from tallyroll.plans.models import anomalies, cards, segments
+from tallyroll.plans.transfers import communities, flows, rings
 from tallyroll.streaming import alerts, feeds, ledger, sessions
 
 JOBS = {
@@ -76,8 +77,13 @@ JOBS = {
         flows.transfer_rank,
         flows.funds_trace,
         rings.transfer_rings,
+        communities.transfer_communities,
         identity.account_households,
         identity.duplicate_customers,
+        segments.account_segments,
+        cards.card_closure_model,
+        cards.card_spend_forecast,
+        anomalies.transaction_anomaly_scores,
         feeds.stream_feed_landing,
         feeds.stream_hourly_activity,
         ledger.stream_ledger,

@@ -41,6 +41,13 @@ def writes(log: DataFrame) -> DataFrame:
     return log.where(is_create() | is_update())
 
 
+def contact_updates(account_log: DataFrame) -> DataFrame:
+    """The updates that set an account's email or phone number, as (accountId, ts, seq)."""
+    sets_contact = F.col("set.email").isNotNull() | F.col("set.phone_number").isNotNull()
+    found = updates(account_log).where(sets_contact)
+    return found.select(F.col("id").alias("accountId"), *RECORD_ORDER)
+
+
 def assigned(feed: Feed, field: str) -> Column:
     """The value that a record gives a field, or null if it leaves the field alone."""
     sources = {"data": is_create(), "set": is_update()}

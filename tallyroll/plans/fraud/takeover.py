@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import HOUR_MS
-from tallyroll.operators.records import RECORD_ORDER, union_all, updates
+from tallyroll.operators.records import contact_updates, union_all
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import latest
 from tallyroll.operators.trailing import trailing_sums
@@ -23,14 +23,9 @@ def contact_change_withdrawals(
     logs = read_logs(spark, source, ACCOUNTS, SAVINGS)
     withdrawal = ["accountId", "seq", "bank_acc_id", "ts", "amount"]
     withdrawals = ledger_rows(logs).where(F.col("amount") <= -least_amount).select(*withdrawal)
-    contact_updates = (
-        updates(logs[ACCOUNTS])
-        .where(F.col("set.email").isNotNull() | F.col("set.phone_number").isNotNull())
-        .select(F.col("id").alias("accountId"), *RECORD_ORDER)
-        .distinct()
-    )
+    updated = contact_updates(logs[ACCOUNTS]).distinct()
     is_contact = F.col("amount").isNull()
-    events = union_all([withdrawals, contact_updates]).withColumn("is_withdrawal", ~is_contact)
+    events = union_all([withdrawals, updated]).withColumn("is_withdrawal", ~is_contact)
     series = Series.of(events, ["accountId"], ["ts", "is_withdrawal", "seq"]).scan(
         last_contact_ts=latest(F.when(is_contact, F.col("ts")))
     )

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyroll.sources.filesystem import qualified
 
@@ -58,6 +58,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, also returning aggregates that are taken as the rows are written."""
+    seen = Observation()
+    named = {f"aggregate_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(seen, *(value.alias(name) for name, value in named.items())))
+    values = seen.get
+    return stored, [values[name] for name in named]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint: the lighter choice inside a long loop."""
     shared_folder(rows.sparkSession)
