@@ -8,13 +8,15 @@ people AS (
             '[ \t\r\n]+', ' ', 'g'), ' '), '')
     FROM latest
 ),
+contacts AS (
+    FROM (UNPIVOT people ON address, email, phone INTO NAME kind VALUE detail) WHERE name IS NOT NULL
+),
 pairs AS (
     SELECT a.accountId AS left_id, b.accountId AS right_id, string_split(a.name, '') AS x,
         string_split(b.name, '') AS y, list_distinct(x || y) AS alphabet,
-        if(a.address = b.address, 1, 0) + if(a.email = b.email, 1, 0)
-            + if(a.phone = b.phone, 1, 0) AS n_shared
-    FROM people a JOIN people b ON a.accountId < b.accountId
-    WHERE n_shared > 0 AND a.name IS NOT NULL AND b.name IS NOT NULL
+        count(*)::INTEGER AS n_shared
+    FROM contacts a JOIN contacts b USING (kind, detail)
+    WHERE a.accountId < b.accountId GROUP BY a.accountId, b.accountId, a.name, b.name
 ),
 -- DuckDB measures edits in bytes, so each pair is first rewritten with one byte per character.
 measured AS (

@@ -1,8 +1,8 @@
 WITH key_then AS (
-    SELECT account_type, l.seq, accountId, bank_acc_id, transaction_time, amount,
-        last(instrument_key ORDER BY u.ts, u.seq) AS instrument_key
-    FROM ledger l JOIN link_updates u USING (account_type, accountId)
-    WHERE u.ts <= l.ts GROUP BY ALL
+    SELECT l.account_type, l.seq, l.accountId, bank_acc_id, transaction_time, amount, instrument_key
+    FROM ledger l ASOF JOIN (
+        FROM link_updates QUALIFY seq = max(seq) OVER (PARTITION BY account_type, accountId, ts)
+    ) u ON u.account_type = l.account_type AND u.accountId = l.accountId AND l.ts >= u.ts
 )
 SELECT * EXCLUDE (instrument_key)
 FROM key_then SEMI JOIN openings USING (account_type, bank_acc_id, instrument_key)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.documents import WHITE_SPACE, json_type, member, parse_object
 from tallyroll.sources.feeds import FEEDS, FILE_MONEY, Feed, field_type
-from tallyroll.sources.filesystem import exists, input_files
+from tallyroll.sources.filesystem import exists
 from tallyroll.sources.logs import table_path
 
 FILES_TABLE = "feed_files"
@@ -40,29 +40,30 @@ def read_feed_folders(spark: SparkSession, root: str) -> DataFrame:
     A missing feed folder is an empty feed. Names that start with ``_`` or ``.`` mark unfinished
     files by Hadoop's convention, and Spark does not list them.
     """
-    if not exists(spark, root):
+    folders = [f"{root}/{feed.name}" for feed in FEEDS if exists(spark, f"{root}/{feed.name}")]
+    if not folders and not exists(spark, root):
         raise FileNotFoundError(root)
-    folders = [f"{root}/{feed.name}" for feed in FEEDS]
-    scan = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json")
-        .load([folder for folder in folders if exists(spark, folder)])
-    )
-    uris = input_files(scan)
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folders)
+    uris = scan.inputFiles()
     tasks = max(spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_TASK)
-    contents = scan.coalesce(tasks).select(
-        F.substring_index("path", "/", -2).alias("path"),
-        F.col("content").cast("string").alias("content"),
-        F.unix_millis("modificationTime").alias("landed_ts"),
-    )
+    files = as_files(scan.coalesce(tasks))
 
     # The scan passes over files of zero bytes. Its listing has them, so they can be quarantined.
     relative = F.replace(F.substring_index("uri", "/", -2), F.lit("+"), F.lit("%2B"))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return (
-        listed.select(F.url_decode(relative).alias("path"))
-        .join(contents.hint("merge"), "path", "left")
-        .fillna({"content": ""})
+    blank = (
+        spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+        .select(F.url_decode(relative).alias("path"), F.lit("").alias("content"))
+        .join(files.hint("merge"), "path", "anti")
+    )
+    return files.unionByName(blank, allowMissingColumns=True)
+
+
+def as_files(scan: DataFrame) -> DataFrame:
+    """The rows of Spark's binary file source as (path, content, landed_ts)."""
+    return scan.select(
+        F.substring_index("path", "/", -2).alias("path"),
+        F.col("content").cast("string").alias("content"),
+        F.unix_millis("modificationTime").alias("landed_ts"),
     )
 
 

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,9 @@ def spark(tmp_path_factory) -> SparkSession:
     """A local session in a time zone far from UTC, which no result may depend on."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # The tests run a great many short plans, which the optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -27,28 +30,32 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def configure(spark) -> Iterator:
-    """Change session settings for the length of one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def as_if_large(spark) -> SparkSession:
+    """A session in which a few hundred rows take the paths of huge input.
+
+    Busy keys are cut into segments, and nothing is broadcast for being small.
+    """
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, "7")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
 
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture(scope="module")
+def ahead(request) -> Iterator[Callable]:
+    """Start the work for all selected cases of a parametrized test, several cases at a time.
 
+    On tables this small the time goes into planning, which uses one core per job.
+    """
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
 
-@pytest.fixture
-def as_if_large(configure) -> None:
-    """Make a few hundred rows take the paths of huge input: cut keys, and no automatic broadcast."""
-    configure({SEGMENT_ROWS_SETTING: 7, "spark.sql.autoBroadcastJoinThreshold": -1})
+    def start(test: Callable, work: Callable) -> dict[tuple, Future]:
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {tuple(case.values()): pool.submit(work, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +69,11 @@ def messy_source(tmp_path_factory) -> str:
     return messy_bank(seed=1).write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return Bank().write(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def bank() -> Bank:
     return Bank()

@@ -14,7 +14,7 @@ TABLES = ("account_log", "card_log", "savings_log", "feed_files")
 
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run a statement with the source's tables registered as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for table in TABLES:
             path = Path(source, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
