@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from tallyroll.jobs import JOBS
 from tallyroll.session import build_session
 from tallyroll.sources.exports import FORMATS, export
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import output_folder, require_apart
 from tallyroll.streaming.runner import Pace
 
 
@@ -23,10 +23,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report, file_format = options.pop("report"), "parquet"
     else:
         report, file_format = options.pop("output"), options.pop("file_format")
+    if report:
+        output_folder(spark, source, report)
+        if "output" in options:
+            require_apart(spark, options["output"], report)
 
     result = job(spark, source, **options)
     if report:
-        export(result, output_folder(spark, source, report), file_format)
+        export(result, report, file_format)
 
 
 def build_parser() -> argparse.ArgumentParser:

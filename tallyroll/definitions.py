@@ -15,7 +15,12 @@ def defined_jobs() -> list[str]:
 
 
 def definition(job: str) -> str:
-    """A job's statement, preceded by the shared terms that it builds on."""
+    """A job's statement, ready to run."""
     (statement,) = PACKAGE.glob(f"*/**/{job}.sql")
+    return with_terms(statement.read_text(encoding="utf-8"))
+
+
+def with_terms(statement: str) -> str:
+    """A statement preceded by the shared terms, such as ``ledger``, that it builds on."""
     terms = (PACKAGE / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{statement})"

@@ -4,21 +4,31 @@ Spark's schema-driven JSON reader is too forgiving to validate with: it reads a
 takes an array for several records and ignores whatever follows the first object.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.functions.text import look_up
+
 WHITE_SPACE = r"[ \t\r\n]"
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
+def with_parsed_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add a column with the text as a variant if it is exactly one JSON object, else null."""
+    # With this setting a name that is repeated within an object counts by its last value.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. To prove that it consumed everything, the text is
     # parsed as the first element of an array whose second element must be the text's own hash.
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+    is_whole = F.try_variant_get("_pair", "$[1]", "bigint") == seal
     is_object = text.rlike(rf"\A{WHITE_SPACE}*+\{{")
-    return F.when(is_whole & is_object, F.try_variant_get(pair, "$[0]", "variant"))
+    document = F.when(is_whole & is_object, F.try_variant_get("_pair", "$[0]", "variant"))
+    # Exploding keeps the optimizer from parsing the text again for every use of the result.
+    return (
+        rows.withColumn("_pair", F.explode(F.array(pair)))
+        .withColumn(name, F.explode(F.array(document)))
+        .drop("_pair")
+    )
 
 
 def member(document: Column, path: str, as_type: str = "variant") -> Column:
@@ -46,9 +56,8 @@ def json_type(value: Column) -> Column:
         "OBJ": "object",
         "ARR": "array",
     }
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     sql_type = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(lookup, sql_type), F.lit("null"))
+    return F.coalesce(look_up(names, sql_type), F.lit("null"))
 
 
 def shorten_numbers(text: Column) -> Column:

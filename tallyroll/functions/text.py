@@ -1,4 +1,4 @@
-"""Normal forms under which differently typed contact details compare equal."""
+"""Text lookups, and normal forms under which differently typed contact details compare equal."""
 
 import pandas as pd
 from pyspark.sql import Column
@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def look_up(table: dict[str, str], key: Column) -> Column:
+    """The key's value in a small constant table, null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit([*table]), F.lit([*table.values()])), key)
+
+
 def non_empty(text: Column) -> Column:
     """The text, with null for the empty string."""
     return F.nullif(text, F.lit(""))

@@ -4,6 +4,8 @@ Every step reads its tables as they were before the batch and writes one batch o
 applying a batch again, wholly or after a stop half-way, leaves the same tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ from tallyroll.operators.ownership import (
 )
 from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, union_all
 from tallyroll.operators.series import Series
-from tallyroll.operators.steps import earliest, previous
-from tallyroll.operators.transactions import LEDGER_KEY, amount, changes
+from tallyroll.operators.transactions import amount, changes
 from tallyroll.sources.feeds import ACCOUNTS
 from tallyroll.sources.logs import Logs, money_type
-from tallyroll.sources.tables import BatchTable, KeyedTable
+from tallyroll.sources.tables import NEW_KEY, BatchTable, KeyedTable
+from tallyroll.sources.workspace import materialize, materialize_with
 
 INSTRUMENT_SCHEMA = "account_type string, bank_acc_id string"
 CLAIMS_SCHEMA = (
@@ -36,9 +38,25 @@ def claims(logs: Logs) -> DataFrame:
     return union_all([links(logs[ACCOUNTS]), business_keys(logs)])
 
 
-def ledger_facts(logs: Logs) -> DataFrame:
-    """All that the ledger needs from the three logs, in one frame: claims and changes."""
-    return union_all([claims(logs), changes(logs)])
+class Inbox:
+    """Every row that a stream has delivered, by which repeats are known however late they come.
+
+    A state store would have to hold every record for ever. This is a Parquet table, of which a
+    batch reads only the files that overlap its own range of record numbers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+        self.table = BatchTable(spark, f"{folder}/inbox", schema)
+        self.key = list(key)
+
+    def receive(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch and return those of its rows that no earlier batch had."""
+        arrived = self.table.append(batch, rows)
+        if not self.table.batches(before=batch):
+            return arrived
+        least, greatest = arrived.agg(F.min("seq"), F.max("seq")).first()
+        earlier = self.table.read(before=batch).where(F.col("seq").between(least, greatest))
+        return materialize(skew_join(arrived, earlier.select(self.key).distinct(), self.key, "anti"))
 
 
 class StoredTransactions:
@@ -50,13 +68,13 @@ class StoredTransactions:
             spark,
             f"{folder}/transactions",
             f"{INSTRUMENT_SCHEMA}, ts bigint, seq bigint, value {money}, previous_value {money}",
-            key=["account_type", "seq"],
+            key=["seq", "account_type"],
         )
-        # Per instrument, the ends of its history and where its latest batch set in.
+        # Per instrument, the two ends of its history.
         self._instruments = KeyedTable(
             spark,
             f"{folder}/instruments",
-            f"{INSTRUMENT_SCHEMA}, first_ts bigint, revised_from bigint, value_until_now {money}, "
+            f"{INSTRUMENT_SCHEMA}, first_ts bigint, "
             f"last struct<ts: bigint, seq: bigint, value: {money}>",
             key=INSTRUMENT,
         )
@@ -64,64 +82,60 @@ class StoredTransactions:
     def apply(self, batch: int, arrived: DataFrame) -> DataFrame:
         """Store the arrived changes; return the new ones and those whose predecessor changed.
 
-        Only an instrument's history from its earliest arrival on is read and ordered again.
+        Only an instrument's history from its earliest arrival on is read and ordered again. A
+        stored change sorts before its own repeat, so it is the repeat that goes.
         """
-        touched = self._instruments.upsert(batch, self._extend_instruments(batch, arrived))
-        stored = self._tails(batch, touched).withColumnRenamed("previous_value", "stored_previous")
-        is_new = F.col("is_new")
-        rows = union_all(
-            [stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))]
-        )
-        revised = (
-            Series.of(rows, INSTRUMENT, [*RECORD_ORDER, "is_new"], copies="seq")
-            .scan(
-                in_tail=previous("value"),
-                opening=earliest(F.when(~is_new, F.struct("stored_previous"))),
-            )
-            .with_columns(previous_value=F.coalesce("in_tail", "opening.stored_previous"))
-            .where(F.col("value").isNotNull())
-            .where(is_new | ~F.col("previous_value").eqNullSafe(F.col("stored_previous")))
-        )
-        return self._transactions.upsert(batch, revised.frame())
+        rows = union_all([arrived.withColumn(NEW_KEY, F.lit(True)), self._tails(batch, arrived)])
+        is_altered = ~F.col("previous_value").eqNullSafe(F.col("stored_previous"))
+        series = Series.lagged(rows, INSTRUMENT, [*RECORD_ORDER, NEW_KEY], ["value"], copies="seq")
+        revised = self._transactions.upsert(batch, series.where(F.col(NEW_KEY) | is_altered).frame())
+        self._instruments.upsert(batch, self._extend_instruments(batch, revised))
+        return revised
 
     def histories(self, batch: int, wanted: DataFrame) -> DataFrame:
         """Each wanted row paired with all transactions of its instrument, this batch included."""
-        starts = skew_join(self._instruments.read(before=batch + 1), wanted, INSTRUMENT, "semi")
-        return skew_join(self._since(batch + 1, starts, "first_ts"), wanted, INSTRUMENT)
-
-    def _extend_instruments(self, batch: int, arrived: DataFrame) -> DataFrame:
-        news = arrived.groupBy(*INSTRUMENT).agg(
-            F.min("ts").alias("revised_from"),
-            F.max(F.struct(*RECORD_ORDER, "value")).alias("newest"),
+        stored = self._transactions.read(before=batch + 1)
+        if self._transactions.batches(before=batch):
+            ends = skew_join(self._instruments.read(before=batch + 1), wanted, INSTRUMENT, "semi")
+            stored = stored.where(F.col("ts") >= ends.agg(F.min("first_ts")).first()[0])
+        return skew_join(stored, wanted, INSTRUMENT)
+
+    def _extend_instruments(self, batch: int, revised: DataFrame) -> DataFrame:
+        news = revised.groupBy(*INSTRUMENT).agg(
+            F.min("ts").alias("oldest_ts"), F.max(F.struct(*RECORD_ORDER, "value")).alias("newest")
         )
-        known = self._instruments.read(before=batch).select(*INSTRUMENT, "first_ts", "last")
-        return news.join(known, list(INSTRUMENT), "left").withColumns(
-            {
-                "value_until_now": F.col("last.value"),
-                "first_ts": F.least("first_ts", "revised_from"),
-                "last": F.greatest("last", "newest"),
-            }
+        return news.join(self._instruments.read(before=batch), list(INSTRUMENT), "left").withColumns(
+            {"first_ts": F.least("first_ts", "oldest_ts"), "last": F.greatest("last", "newest")}
         )
 
-    def _tails(self, batch: int, touched: DataFrame) -> DataFrame:
-        """The stored changes that arrivals may precede, each instrument closed by an end mark.
+    def _tails(self, batch: int, arrived: DataFrame) -> DataFrame:
+        """The stored changes that arrivals may precede, each instrument led by its value until then.
 
-        The first of these rows knows the value before the tail, even if it is the end mark.
+        A leading row has no predecessor, stored or new, so it is never taken for a revision.
         """
-        recent = self._since(batch, touched, "revised_from")
-        reach = touched.select(*INSTRUMENT, "revised_from")
-        tails = skew_join(recent, reach, INSTRUMENT).where(F.col("ts") >= F.col("revised_from"))
-        end_marks = touched.select(
+        ts, revised_from = F.col("ts"), F.col("revised_from")
+        stored = self._transactions.read(before=batch).withColumn(NEW_KEY, F.lit(False))
+        stored = stored.withColumnRenamed("previous_value", "stored_previous")
+        if not self._transactions.batches(before=batch):
+            return stored
+
+        starts = arrived.groupBy(*INSTRUMENT).agg(F.min(ts).alias("revised_from"))
+        touched, (horizon,) = materialize_with(
+            starts.join(self._instruments.read(before=batch), list(INSTRUMENT)), F.min(revised_from)
+        )
+        overtaken = touched.where(revised_from <= F.col("last.ts")).select(*INSTRUMENT, revised_from)
+        # The horizon is a constant, so the scan skips older files.
+        recent = skew_join(stored.where(ts >= horizon), overtaken, INSTRUMENT)
+        tails = materialize(recent.where(ts >= revised_from).drop(revised_from))
+
+        first = F.min(F.struct(*RECORD_ORDER, "stored_previous")).alias("first")
+        value = F.when(F.col("first").isNull(), F.col("last.value"))
+        leads = touched.join(tails.groupBy(*INSTRUMENT).agg(first), list(INSTRUMENT), "left").select(
             *INSTRUMENT,
-            F.lit(END_OF_TIME).alias("ts"),
-            F.col("value_until_now").alias("previous_value"),
+            F.lit(-END_OF_TIME).alias("ts"),
+            value.otherwise(F.col("first.stored_previous")).alias("value"),
         )
-        return union_all([tails.drop("revised_from"), end_marks])
-
-    def _since(self, before: int, starts: DataFrame, column: str) -> DataFrame:
-        """The stored changes from the earliest start on; the scan skips older files."""
-        horizon = starts.agg(F.coalesce(F.min(column), F.lit(END_OF_TIME))).first()[0]
-        return self._transactions.read(before, lambda rows: rows.where(F.col("ts") >= horizon))
+        return union_all([tails, materialize(leads)])
 
 
 class StoredOwners:
@@ -152,20 +166,18 @@ class StoredLedger:
             f"{folder}/ledger",
             "account_type string, seq bigint, accountId string, bank_acc_id string, ts bigint, "
             f"amount {money_type(spark)}",
-            key=LEDGER_KEY,
+            key=["seq", "account_type", "accountId"],
         )
 
-    def apply(self, batch: int, facts: DataFrame) -> None:
-        """Take in a batch of :func:`ledger_facts`. Facts that were seen before change nothing.
+    def apply(self, batch: int, new_claims: DataFrame, new_changes: DataFrame) -> None:
+        """Take in a batch of claims and changes. Those that were seen before change nothing.
 
         Earlier owners get the new and corrected transactions; a new owner gets the whole history.
         """
-        is_change = F.col("value").isNotNull()
-        arrived = facts.where(is_change).select(*INSTRUMENT, *RECORD_ORDER, "value")
-        gained = self._owners.apply(batch, facts.where(~is_change))
-        revised = self._transactions.apply(batch, arrived)
+        gained = self._owners.apply(batch, new_claims)
+        revised = self._transactions.apply(batch, new_changes)
         rows = [
             skew_join(revised, self._owners.owners.read(before=batch), INSTRUMENT),
-            self._transactions.histories(batch, gained),
+            self._transactions.histories(batch, gained).withColumn(NEW_KEY, F.lit(True)),
         ]
         self.table.upsert(batch, union_all(rows).select("*", amount()))

@@ -22,7 +22,7 @@ from tallyroll.operators.steps import following, previous
 from tallyroll.sources.feeds import ACCOUNTS, INSTRUMENT_FEEDS
 from tallyroll.sources.logs import Logs
 
-BUSINESS_KEY = ("account_type", "instrument_key")
+BUSINESS_KEY = ("instrument_key", "account_type")
 OWNERSHIP = (*INSTRUMENT, "accountId")
 
 

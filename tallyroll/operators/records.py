@@ -13,7 +13,8 @@ from tallyroll.sources.logs import Logs
 
 # The records of one id are ordered by when they happened; their number breaks ties.
 RECORD_ORDER = ("ts", "seq")
-INSTRUMENT = ("account_type", "bank_acc_id")
+# In every key the most selective column leads, because Spark's sort looks at that one first.
+INSTRUMENT = ("bank_acc_id", "account_type")
 
 
 def is_create() -> Column:
@@ -102,6 +103,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def count_instrument_rows(logs: Logs) -> int:
+    """The size of the card and savings logs, which Parquet tells without reading a column."""
+    return union_all(log.select("seq") for _, log in instrument_logs(logs)).count()
+
+
 def segments_by_instrument(logs: Logs) -> Segments:
     """How to split anything that follows the record order of each instrument."""
     rows = union_all(

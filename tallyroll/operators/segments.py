@@ -1,7 +1,7 @@
 """Cutting the ordered rows of busy keys into stretches that one task can handle.
 
-A sample finds the keys that hold more than a segment's worth of rows, and evenly spaced
-positions at which to cut them. The cuts only balance the work: any cuts give the same results.
+A sample finds the keys that hold more than a segment's worth of rows, and evenly spaced rows after
+which to cut them. The cuts only balance the work: any cuts give the same results.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyroll.session import task_count
+
+# Zero for the rows of a key that is not cut; a busy key's segments are numbered from one.
 SEGMENT = "_segment"
+LEAD_IN = "_lead_in"
 
 SEGMENT_ROWS_SETTING = "spark.tallyroll.segmentRows"
-DEFAULT_SEGMENT_ROWS = 125_000
+DEFAULT_SEGMENT_ROWS = 62_500
+SEGMENTS_PER_TASK = 4
 
 # Segments grow once an input would need more cuts than this. It bounds everything that is
 # sampled, collected or broadcast here, whatever the size of the input.
@@ -22,13 +27,14 @@ MAX_CUTS = 2**17
 SAMPLES_PER_SEGMENT = 16
 
 # Keyed input of up to this many segments is not worth a sampling pass.
-SMALL_INPUT_SEGMENTS = 8
+SMALL_INPUT_SEGMENTS = 16
 
 
 @dataclass(frozen=True)
 class Segments:
     """How rows are split: by ``keys``, and busy keys further along ``order``.
 
+    ``tasks`` is the number of partitions that suits the input, or None if the input is small.
     ``cuts`` has one row per busy key with its ascending cut positions, and is None if no key is
     busy. ``piled_up`` says that a single position fills a whole segment, as the copies of a record
     that was sent over and over do.
@@ -36,28 +42,36 @@ class Segments:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    small: bool = False
+    tasks: int | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
     piled_up: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Count and sample the rows. Pass rows that are cheap to scan, such as a stored table."""
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> Self:
+        """Sample the rows, which should be cheap to scan, as those of a stored table are.
+
+        They are counted first, unless the caller knows a close upper bound ``at_most``.
+        """
         spark = rows.sparkSession
         keys, order = tuple(keys), tuple(order)
         least_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-        total = rows.count()
+        total = rows.count() if at_most is None else at_most
         if total <= least_rows * (SMALL_INPUT_SEGMENTS if keys else 1):
-            return cls(keys, order, small=True)
+            return cls(keys, order)
 
-        plan = _sample_cuts(rows, keys, order, max(least_rows, 2 * total // MAX_CUTS))
+        segment_rows = max(least_rows, 2 * total // MAX_CUTS)
+        tasks = task_count(spark, total // (SEGMENTS_PER_TASK * segment_rows))
+        plan = _sample_cuts(rows, keys, order, segment_rows)
         found = plan.toArrow()
         if found.num_rows == 0:
-            return cls(keys, order)
+            return cls(keys, order, tasks)
         return cls(
             keys,
             order,
+            tasks,
             cuts=spark.createDataFrame(found, plan.schema).select(*keys, "_cuts"),
             most_cuts=max(found["_count"].to_pylist()),
             piled_up=any(found["_piled_up"].to_pylist()),
@@ -78,10 +92,13 @@ class Segments:
         """A row's place in the order of its key."""
         return F.struct(*self.order)
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's segment: the number of its key's cuts at or before its position."""
+    def label(self, rows: DataFrame, overlap: bool = False) -> DataFrame:
+        """Add each row's segment. A row that lies on a cut is the last of its segment.
+
+        With ``overlap`` such a row also opens the next segment, where it is marked as ``LEAD_IN``.
+        """
         if not self.split:
-            return rows
+            return rows.withColumn(LEAD_IN, F.lit(False)) if overlap else rows
         if self.keys:
             found = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
         else:
@@ -92,41 +109,43 @@ class Segments:
         found = found.withColumn("_passed", F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
             stride = 2**power
-            reached = F.get("_cuts", passed + (stride - 1)) <= self.position
-            found = found.withColumn("_passed", passed + F.when(reached, stride).otherwise(0))
-        # The explode keeps the optimizer from copying the search into later filters.
-        return found.select(*rows.columns, F.explode(F.array(passed)).alias(SEGMENT))
+            beyond = F.get("_cuts", passed + (stride - 1)) < self.position
+            found = found.withColumn("_passed", passed + F.when(beyond, stride).otherwise(0))
+
+        # Exploding, even a single segment, keeps the search from being copied into later filters.
+        own = passed + F.col("_cuts").isNotNull().cast("int")
+        if not overlap:
+            return found.select(*rows.columns, F.explode(F.array(own)).alias(SEGMENT))
+        on_cut = F.get("_cuts", passed) == self.position
+        both = F.when(on_cut, F.array(own, own + 1)).otherwise(F.array(own))
+        placed = found.select(*rows.columns, F.posexplode(both).alias(LEAD_IN, SEGMENT))
+        return placed.withColumn(LEAD_IN, F.col(LEAD_IN) == 1)
 
     def thin(self, rows: DataFrame) -> DataFrame:
         """Fold equal rows ahead of the shuffle if they pile up, as no cut can part them."""
         return rows.distinct() if self.piled_up else rows
 
-    def busy(self, rows: DataFrame) -> DataFrame:
-        """The rows of the keys that are cut."""
-        return self._by_key(rows, "semi") if self.keys else rows
-
-    def quiet(self, rows: DataFrame) -> DataFrame:
-        """The rows of the keys that are not cut."""
-        return self._by_key(rows, "anti") if self.keys else rows.limit(0)
-
     def spread(self, facts: DataFrame) -> DataFrame:
         """Repeat each key's facts for every one of its segments."""
         if not self.split:
             return facts
         counts = self.cuts.select(*self.keys, F.size("_cuts").alias("_count"))
-        every_segment = F.sequence(F.lit(0), F.coalesce("_count", F.lit(0)))
+        every_segment = F.coalesce(F.sequence(F.lit(1), F.col("_count") + 1), F.lit([0]))
         return facts.join(F.broadcast(counts), list(self.keys), "left").select(
             *facts.columns, F.explode(every_segment).alias(SEGMENT)
         )
 
-    def _by_key(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), how)
+
+def is_cut() -> Column:
+    """Whether a labelled row belongs to a busy key. As a filter it runs ahead of the shuffle."""
+    return F.col(SEGMENT) > 0
 
 
 def _sample_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int
 ) -> DataFrame:
     stride = min(SAMPLES_PER_SEGMENT, segment_rows)
+    cuts = F.sort_array(F.collect_set(F.struct(*order)))
     return (
         rows.select(*keys, *order)
         .sample(stride / segment_rows, seed=0)
@@ -134,10 +153,10 @@ def _sample_cuts(
         .where(F.col("_rank") % stride == 0)
         .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .withColumn("_count", F.size("_cuts"))
-        .where(F.col("_count") > 0)
-        .withColumn(
-            "_piled_up", F.size(F.filter("_cuts", lambda cut, i: cut == F.get("_cuts", i + 1))) > 0
+        .agg(
+            cuts.alias("_cuts"),
+            F.size(cuts).alias("_count"),
+            (F.size(cuts) < F.count("*")).alias("_piled_up"),
         )
+        .where(F.col("_count") > 0)
     )

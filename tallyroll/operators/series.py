@@ -5,17 +5,17 @@ series windows by key and segment instead, then hands each segment of a busy key
 of the others. Where no key is busy, the plan is a plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyroll.operators.joins import skew_join
-from tallyroll.operators.segments import SEGMENT, Segments
+from tallyroll.operators.segments import LEAD_IN, SEGMENT, Segments, is_cut
 from tallyroll.operators.steps import Step
-from tallyroll.sources.workspace import materialize
+from tallyroll.sources.workspace import materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Series:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: str | None = None
     ) -> Self:
         """A series of derived rows, which are stored first so that measuring them is cheap."""
-        rows = materialize(rows)
-        return cls.over(rows, Segments.measure(rows, keys, order), copies)
+        rows, (count,) = materialize_with(rows, F.count("*"))
+        return cls.over(rows, Segments.measure(rows, keys, order, count), copies)
 
     @classmethod
     def over(cls, rows: DataFrame, segments: Segments, copies: str | None = None) -> Self:
@@ -46,20 +46,35 @@ class Series:
         """
         return cls(segments.label(segments.thin(rows) if copies else rows), segments, copies)
 
+    @classmethod
+    def lagged(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        columns: Sequence[str],
+        copies: str,
+        at_most: int | None = None,
+    ) -> Self:
+        """A series of stored rows with ``previous_NAME``, from the row before, for each column.
+
+        No summaries are needed for this: the cuts are sampled from these very rows, so each segment
+        can simply begin with the last row of the one before it.
+        """
+        segments = Segments.measure(rows, keys, order, at_most)
+        series = cls(segments.label(segments.thin(rows), overlap=True), segments, copies)
+        window = series._window()
+        lags = {f"previous_{column}": F.lag(column).over(window) for column in columns}
+        own_rows = series._windowed(window, lags).where(~F.col(LEAD_IN)).drop(LEAD_IN)
+        return cls(own_rows, segments, shuffled=True)
+
     def scan(self, within: Sequence[str] = (), **steps: Step) -> Self:
         """Add one new column per step. ``within`` divides each key's rows further."""
         if self.copies and any(step.needs_distinct for step in steps.values()):
             return self.scan(within).scan(within, **steps)
 
-        groups = [*self.segments.partition, *within]
-        window = Window.partitionBy(*groups).orderBy(*self.segments.order)
-        columns = {name: step.local(window) for name, step in steps.items()}
-        if self.copies:
-            columns["_copy"] = F.lag(self.copies).over(window).eqNullSafe(F.col(self.copies))
-        rows = self._in_segments().withColumns(columns)
-        if self.copies:
-            rows = rows.where(~F.col("_copy")).drop("_copy")
-
+        window = self._window(within)
+        rows = self._windowed(window, {name: step.local(window) for name, step in steps.items()})
         if self.segments.split and steps:
             windowed = any(step.summarizes_local for step in steps.values())
             carries = self._carries(rows if windowed else self.rows, within, steps)
@@ -67,7 +82,8 @@ class Series:
                 name: step.combine(F.col(name), F.col("_carry")[name])
                 for name, step in steps.items()
             }
-            rows = rows.join(carries, groups, "left").withColumns(results).select(rows.columns)
+            joined = rows.join(carries, [*self.segments.partition, *within], "left")
+            rows = joined.withColumns(results).select(rows.columns)
         return replace(self, rows=rows, copies=None, shuffled=True)
 
     def where(self, condition: Column) -> Self:
@@ -90,6 +106,17 @@ class Series:
         """A projection of :meth:`frame`."""
         return self.frame().select(*columns)
 
+    def roll_up(self, summarize: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        """Apply ``summarize(rows, keys)``, which groups the rows of each key.
+
+        Keys in one piece are summarized where they lie. Only the cut ones are shuffled again.
+        """
+        rows, segments = self.distinct().rows, self.segments
+        if not segments.split:
+            return summarize(rows, segments.keys)
+        whole = summarize(rows.where(~is_cut()), segments.partition).drop(SEGMENT)
+        return whole.unionByName(summarize(rows.where(is_cut()).drop(SEGMENT), segments.keys))
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Pair every row with the facts of its key.
 
@@ -97,19 +124,30 @@ class Series:
         key has a great many facts are both sides shuffled, to let Spark split that key.
         """
         keys = self.segments.keys
-        if not self.segments.small:
-            facts = materialize(facts)
+        if self.segments.tasks:
+            facts, (count,) = materialize_with(facts, F.count("*"))
             others = [name for name in facts.columns if name not in keys]
-            if not Segments.measure(facts, keys, others[:1]).split:
+            if not Segments.measure(facts, keys, others[:1], count).split:
                 on = list(self.segments.partition)
                 rows = self.distinct()._in_segments()
                 return rows.join(self.segments.spread(facts), on, how).drop(SEGMENT)
         return skew_join(self.frame(), facts, keys, how)
 
+    def _window(self, within: Sequence[str] = ()) -> WindowSpec:
+        return Window.partitionBy(*self.segments.partition, *within).orderBy(*self.segments.order)
+
+    def _windowed(self, window: WindowSpec, columns: dict[str, Column]) -> DataFrame:
+        """The rows with the given window columns, and without the copies that the window shows."""
+        rows = self._in_segments()
+        if not self.copies:
+            return rows.withColumns(columns)
+        is_copy = F.lag(self.copies).over(window).eqNullSafe(F.col(self.copies))
+        return rows.withColumns(columns | {"_copy": is_copy}).where(~F.col("_copy")).drop("_copy")
+
     def _in_segments(self) -> DataFrame:
         # Explicit, because a window would accept rows that are partitioned by the keys alone.
-        if self.segments.split and not self.shuffled:
-            return self.rows.repartition(*self.segments.partition)
+        if self.segments.tasks and self.segments.partition and not self.shuffled:
+            return self.rows.repartition(self.segments.tasks, *self.segments.partition)
         return self.rows
 
     def _carries(self, rows: DataFrame, within: Sequence[str], steps: dict[str, Step]) -> DataFrame:
@@ -118,10 +156,10 @@ class Series:
         summaries = [
             step.summary(segments.position, F.col(name)).alias(name) for name, step in steps.items()
         ]
-        across = Window.partitionBy(*segments.keys, *within).orderBy(SEGMENT)
+        across = Window.partitionBy(*within, *segments.keys).orderBy(SEGMENT)
         carries = [step.carry(name, across).alias(name) for name, step in steps.items()]
         return materialize(
-            segments.busy(rows)
+            rows.where(is_cut())
             .groupBy(*segments.partition, *within)
             .agg(*summaries)
             .select(*segments.partition, *within, F.struct(*carries).alias("_carry"))

@@ -57,6 +57,7 @@ def instrument_writes(logs: Logs) -> DataFrame:
 
 def versions(series: Series, fields: Sequence[str]) -> DataFrame:
     """One row with the full state and its validity period for each write that alters the state."""
+    keys = sorted(series.segments.keys)
     before = {field: f"_before_{field}" for field in fields}
     altered = reduce(or_, (~F.col(f).eqNullSafe(F.col(old)) for f, old in before.items()))
     return (
@@ -64,7 +65,5 @@ def versions(series: Series, fields: Sequence[str]) -> DataFrame:
         .with_columns(**{field: F.coalesce(field, old) for field, old in before.items()})
         .where(altered)
         .scan(version=running_count(), valid_to=following("ts"))
-        .select(
-            *series.segments.keys, "version", F.col("ts").alias("valid_from"), "valid_to", *fields
-        )
+        .select(*keys, "version", F.col("ts").alias("valid_from"), "valid_to", *fields)
     )

@@ -58,16 +58,6 @@ def following(column: str) -> Step:
     )
 
 
-def earliest(value: Column) -> Step:
-    """The first non-null value of the key, whether before or after the row."""
-    return Step(
-        local=lambda window: F.first(value, ignorenulls=True).over(_whole(window)),
-        summary=lambda position, _: _first_by(value, position),
-        carry=lambda summary, window: F.first(summary, ignorenulls=True).over(_whole(window)),
-        combine=lambda local, carry: F.coalesce(carry, local),
-    )
-
-
 def max_before(value: Column | str) -> Step:
     """The greatest value before the row."""
     return Step(

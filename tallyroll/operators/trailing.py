@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import or_zero
 from tallyroll.operators.records import union_all
-from tallyroll.operators.segments import SEGMENT, Segments
+from tallyroll.operators.segments import SEGMENT, Segments, is_cut
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_sum
 from tallyroll.sources.workspace import materialize
@@ -25,8 +25,8 @@ def trailing_sums(series: Series, **sums: tuple[Column, int]) -> DataFrame:
     segments, rows = series.segments, series.distinct().rows
     if not segments.split:
         return _by_frames(rows, segments, sums)
-    quiet = _by_frames(segments.quiet(rows), segments, sums)
-    busy = _by_expiry(materialize(segments.busy(rows).drop(SEGMENT)), segments, sums)
+    quiet = _by_frames(rows.where(~is_cut()), segments, sums)
+    busy = _by_expiry(materialize(rows.where(is_cut()).drop(SEGMENT)), segments, sums)
     return quiet.unionByName(busy)
 
 

@@ -12,6 +12,8 @@ from tallyroll.functions.time import utc_text
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import (
     INSTRUMENT,
+    RECORD_ORDER,
+    count_instrument_rows,
     instrument,
     instrument_logs,
     is_type,
@@ -60,7 +62,7 @@ def amount() -> Column:
 
 
 def with_amounts(series: Series, **steps: Step) -> Series:
-    """Add ``previous_value`` and ``amount``, and any other steps, in one scan."""
+    """Add ``previous_value``, ``amount`` and other steps to records that are not all changes."""
     return series.scan(previous_value=previous("value"), **steps).with_columns(amount=amount())
 
 
@@ -70,8 +72,10 @@ def instrument_series(logs: Logs, rows: DataFrame) -> Series:
 
 
 def transactions(logs: Logs) -> Series:
-    """Every change once, with its amount, whether or not the instrument has an owner."""
-    return with_amounts(instrument_series(logs, changes(logs)))
+    """Every change once, owned or not, with ``previous_value``, ``previous_ts`` and ``amount``."""
+    size = count_instrument_rows(logs)
+    series = Series.lagged(changes(logs), INSTRUMENT, RECORD_ORDER, ["value", "ts"], "seq", size)
+    return series.with_columns(amount=amount())
 
 
 def ledger_rows(logs: Logs) -> DataFrame:

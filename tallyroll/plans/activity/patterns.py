@@ -1,6 +1,8 @@
 """Patterns over months: recurring payments, long silences and the retention of new accounts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import or_zero, quotient
@@ -17,27 +19,38 @@ from tallyroll.sources.logs import read_logs
 
 def recurring_payments(spark: SparkSession, source: str, least_months: int = 3) -> DataFrame:
     """Detect wages, rents and subscriptions: the same amount exactly once a month, in a row."""
-    payment = [*INSTRUMENT, "amount"]
-    # Consecutive months have the same distance between their number and their rank.
-    run = F.col("month") - F.row_number().over(along(payment, "month"))
+
+    def runs(rows: DataFrame, instrument: Sequence[str]) -> DataFrame:
+        payment = ["amount", *instrument]
+        month, months = F.col("month"), along(payment, "month")
+        # Most amounts never return. They go first, by having no neighbour in an adjacent month.
+        has_neighbour = (F.lag(month).over(months) == month - 1) | (
+            F.lead(month).over(months) == month + 1
+        )
+        return (
+            rows.groupBy(*payment, utc_month("ts").alias("month"))
+            .agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
+            .where(F.col("n") == 1)
+            .withColumn("has_neighbour", has_neighbour)
+            .where(F.col("has_neighbour") | F.lit(least_months <= 1))
+            # Consecutive months have the same distance between their number and their rank.
+            .withColumn("run", month - F.row_number().over(months))
+            .groupBy(*payment, "run")
+            .agg(
+                month_text(F.min(month)).alias("first_month"),
+                month_text(F.max(month)).alias("last_month"),
+                F.count("*").cast("int").alias("n_months"),
+                F.mode(F.dayofmonth(utc_day("ts")), deterministic=True).alias("usual_day"),
+            )
+        )
+
+    shown = ("amount", "first_month", "last_month", "n_months", "usual_day")
     return (
         transactions(read_logs(spark, source, *INSTRUMENT_FEEDS))
         .where(F.col("amount") != 0)
-        .frame()
-        .groupBy(*payment, utc_month("ts").alias("month"))
-        .agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
-        .where(F.col("n") == 1)
-        .withColumn("run", run)
-        .withColumn("n_months", F.count("*").over(Window.partitionBy(*payment, "run")).cast("int"))
+        .roll_up(runs)
         .where(F.col("n_months") >= least_months)
-        .groupBy(*payment, "run")
-        .agg(
-            month_text(F.min("month")).alias("first_month"),
-            month_text(F.max("month")).alias("last_month"),
-            F.max("n_months").alias("n_months"),
-            F.mode(F.dayofmonth(utc_day("ts")), deterministic=True).alias("usual_day"),
-        )
-        .drop("run")
+        .select("account_type", "bank_acc_id", *shown)
     )
 
 
@@ -55,7 +68,8 @@ def dormant_periods(spark: SparkSession, source: str, least_days: int = 90) -> D
         .with_columns(activity=F.struct(*RECORD_ORDER, "amount"))
         .scan(woke=following("activity"))
         .select(
-            *INSTRUMENT,
+            "account_type",
+            "bank_acc_id",
             F.col("ts").alias("silent_from"),
             quotient(silence, DAY_MS).alias("idle_days"),
             F.col("woke.ts").alias("woke_ts"),

@@ -7,10 +7,11 @@ from tallyroll.functions.numbers import negative_part, positive_part
 from tallyroll.functions.time import month_text, utc_day, utc_month
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.ownership import owners
-from tallyroll.operators.records import INSTRUMENT
+from tallyroll.operators.records import INSTRUMENT, union_all
 from tallyroll.operators.transactions import changes, ledger_rows, transaction_time, transactions
 from tallyroll.sources.feeds import INSTRUMENT_FEEDS
 from tallyroll.sources.logs import read_logs
+from tallyroll.sources.workspace import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -24,27 +25,54 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def ledger_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Total the ledger by instrument type and by day, month and overall, counting accounts exactly.
 
-    The ledger is first reduced to one row per account, type and day, and only that is repeated
-    for the six groupings.
+    One pass reduces the ledger to totals per day, and to one row per account, type and month with
+    a bit for each day on which it was active. The six groupings are made from those.
     """
-    measures = {
-        "n_transactions": F.lit(1),
-        "increases": positive_part("amount"),
-        "decreases": negative_part("amount"),
-    }
-    day, everything = F.col("day").cast("string"), F.lit("all")
-    periods = F.array(day, F.substring_index(day, "-", 2), everything)
-    sums = [F.sum(name).alias(name) for name in measures]
-    return (
+    day, everything = F.col("day"), F.lit("all")
+    kind_of_month = ["account_type", "month"]
+    reduced = materialize(
         ledger_rows(read_logs(spark, source))
-        .withColumns(measures)
-        .groupBy("accountId", "account_type", utc_day("ts").alias("day"))
-        .agg(*sums)
-        .withColumn("period", F.explode(periods))
-        .withColumn("account_type", F.explode(F.array("account_type", everything)))
-        .groupBy("account_type", "period")
-        .agg(*sums, F.count_distinct("accountId").alias("n_accounts"))
-        .select("account_type", "period", "n_transactions", "n_accounts", "increases", "decreases")
+        .withColumns({"day": F.dayofmonth(utc_day("ts")), "month": utc_month("ts")})
+        .withColumn("days", F.expr("shiftleft(1L, day)"))
+        .groupingSets(
+            [[*kind_of_month, "day"], [*kind_of_month, "accountId"]], "accountId", *kind_of_month, day
+        )
+        .agg(
+            F.count("*").alias("n_transactions"),
+            F.sum(positive_part("amount")).alias("increases"),
+            F.sum(negative_part("amount")).alias("decreases"),
+            F.bit_or("days").alias("days"),
+        )
+    )
+
+    def with_wholes(rows: DataFrame) -> DataFrame:
+        """Count every row also toward both types, and toward all time, which has no month."""
+        rows = rows.withColumn("account_type", F.explode(F.array("account_type", everything)))
+        return rows.withColumn("month", F.explode(F.array("month", F.lit(None))))
+
+    # Day zero stands for the whole of a month, or of all time.
+    group, has_days = [*kind_of_month, "day"], F.col("month").isNotNull()
+    totals = (
+        with_wholes(reduced.where(day.isNotNull()))
+        .withColumn("day", F.explode(F.array(day, F.lit(0))))
+        .where(has_days | (day == 0))
+    )
+    accounts = (
+        with_wholes(reduced.where(day.isNull()).repartition("accountId"))
+        .groupBy("accountId", *kind_of_month)
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("day", F.explode(F.when(has_days, F.lit([*range(32)])).otherwise(F.lit([0]))))
+        .where((day == 0) | (F.bit_get("days", day) == 1))
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_accounts"))
+    )
+    day_text = F.when(day > 0, F.lpad(day.cast("string"), 2, "0"))
+    period = F.when(has_days, F.concat_ws("-", month_text("month"), day_text)).otherwise(everything)
+    measures = ("n_transactions", "n_accounts", "increases", "decreases")
+    return (
+        union_all([totals, accounts])
+        .groupBy("account_type", period.alias("period"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 

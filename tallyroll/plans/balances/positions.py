@@ -11,7 +11,7 @@ from tallyroll.operators.ownership import dated_owners
 from tallyroll.operators.records import INSTRUMENT, is_type, last_known, restrict
 from tallyroll.operators.segments import Segments
 from tallyroll.operators.series import Series
-from tallyroll.operators.steps import max_before, running_count, running_sum
+from tallyroll.operators.steps import following, max_before, running_count, running_sum
 from tallyroll.operators.transactions import changes, last_changes, ledger_rows
 from tallyroll.sources.feeds import CARDS, INSTRUMENT_FEEDS, SAVINGS
 from tallyroll.sources.logs import read_logs
@@ -79,18 +79,18 @@ def account_net_position(spark: SparkSession, source: str) -> DataFrame:
 
     Changes at the same instant take effect together, so a repayment from savings is no drawdown.
     """
-    moves = (
-        ledger_rows(read_logs(spark, source))
-        .groupBy("accountId", "ts")
-        .agg(
-            sum_if(is_type(SAVINGS), "amount").alias("saved"),
-            sum_if(is_type(CARDS), "amount").alias("borrowed"),
-        )
+    moves = ledger_rows(read_logs(spark, source)).select(
+        "accountId", "ts", "seq", is_type(CARDS).alias("is_card"), "amount"
     )
-    net = F.col("net")
+    net, is_card, amount = F.col("net"), F.col("is_card"), F.col("amount")
     return (
-        Series.of(moves, ["accountId"], ["ts"])
-        .scan(savings_total=running_sum("saved"), card_total=running_sum("borrowed"))
+        Series.of(moves, ["accountId"], ["ts", "seq", "is_card"])
+        .scan(
+            savings_total=running_sum(F.when(~is_card, amount)),
+            card_total=running_sum(F.when(is_card, amount)),
+            next_ts=following("ts"),
+        )
+        .where(~F.col("next_ts").eqNullSafe(F.col("ts")))
         .with_columns(net=F.col("savings_total") - F.col("card_total"))
         .scan(peak=max_before(net))
         .with_columns(drawdown=positive_part(F.col("peak") - net))

@@ -45,7 +45,8 @@ def monthly_statements(spark: SparkSession, source: str, output: str | None = No
     months = fill_gaps(active_months, INSTRUMENT, "month", utc_month(latest_change_ts(logs)))
     statements = skew_join(months, owners(logs), INSTRUMENT).select(
         "accountId",
-        *INSTRUMENT,
+        "account_type",
+        "bank_acc_id",
         month_text("month").alias("month"),
         unless_idle("opening", closing),
         unless_idle("increases"),
@@ -53,7 +54,7 @@ def monthly_statements(spark: SparkSession, source: str, output: str | None = No
         closing,
         unless_idle("n_transactions"),
     )
-    return export_partitioned(statements, output, by=["month"])
+    return export_partitioned(statements.hint("rebalance", "month"), output, by=["month"])
 
 
 def daily_savings_balances(spark: SparkSession, source: str) -> DataFrame:

@@ -54,7 +54,7 @@ def merge_feed_delivery(
 
 def _classify(files: DataFrame, logs: Logs) -> DataFrame:
     """Group equal records of files and logs. Only log rows at a delivered instant take part."""
-    instant = ["feed", "id", "ts"]
+    instant = ["ts", "id", "feed"]
     stored = union_all(log.select(feed_name(feed), "*") for feed, log in logs.items())
     nearby = skew_join(stored, files.select(*instant).distinct(), instant, "semi")
     records = materialize(union_all([files, nearby]).select("path", _whole_record()))

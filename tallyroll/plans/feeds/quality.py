@@ -32,7 +32,7 @@ BUSY_SHARE = 0.0015
 
 def record_rule_violations(spark: SparkSession, source: str) -> DataFrame:
     """Check every record against the rules of a create-and-update feed and list the breaches."""
-    feed_id = ["feed", "id"]
+    feed_id = ["id", "feed"]
     records = union_all(
         log.select(feed_name(feed), "id", "op", *RECORD_ORDER, *_own_faults(feed))
         for feed, log in read_logs(spark, source).items()
@@ -84,14 +84,14 @@ def link_integrity(spark: SparkSession, source: str) -> DataFrame:
         "shared": owned.where(n > 1),
     }
     return union_all(
-        rows.toDF("account_type", "subject", "n").withColumn("finding", F.lit(finding))
+        rows.toDF("subject", "account_type", "n").withColumn("finding", F.lit(finding))
         for finding, rows in findings.items()
     ).select("account_type", "finding", "subject", "n")
 
 
 def same_time_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find instants at which an instrument has several values, so that the tie-break matters."""
-    instant = [*INSTRUMENT, "ts"]
+    instant = ["account_type", "bank_acc_id", "ts"]
     rows = changes(read_logs(spark, source, *INSTRUMENT_FEEDS))
     # Conflicts are rare: one cheap pass finds them, and only they get the distinct counts.
     differing = (F.min("value") < F.max("value")).alias("differing")
@@ -122,7 +122,7 @@ def late_record_profile(spark: SparkSession, source: str) -> DataFrame:
     )
     feed_day, day, delay = ["feed", "day"], utc_day("landed_ts").alias("day"), F.col("delay")
     delays = materialize(
-        Series.over(rows, Segments.measure(rows, ["feed", "id"], ["seq"]), copies="seq")
+        Series.over(rows, Segments.measure(rows, ["id", "feed"], ["seq"]), copies="seq")
         .scan(newest_ts=max_before("ts"))
         .frame()
         .groupBy("feed", day, (F.col("landed_ts") - F.col("ts")).alias("delay"))

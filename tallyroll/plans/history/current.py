@@ -34,7 +34,7 @@ class CurrentAccounts:
             "accountId", *stamped, F.col("ts").alias("last_ts")
         )
         touched = arrived.select("accountId").distinct()
-        stored = self.table.read(batch, lambda rows: rows.join(touched, "accountId", "semi"))
+        stored = self.table.read(before=batch).join(touched, "accountId", "semi")
         newest = (F.max(name).alias(name) for name in (*ACCOUNT_STATE, "last_ts"))
         self.table.upsert(batch, stored.unionByName(arrived).groupBy("accountId").agg(*newest))
 

@@ -54,7 +54,7 @@ def field_change_audit(spark: SparkSession, source: str) -> DataFrame:
         for feed, log in read_logs(spark, source).items()
     ).where(F.col("new").isNotNull())
     return (
-        Series.of(settings, ["feed", "id", "field"], RECORD_ORDER, copies="seq")
+        Series.of(settings, ["id", "feed", "field"], RECORD_ORDER, copies="seq")
         .scan(old=previous("new"))
         .where(is_update() & ~F.col("new").eqNullSafe(F.col("old")))
         .select("feed", "seq", "field", "id", "ts", _as_text("old"), _as_text("new"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.time import midnight_ms, month_bounds_ms, month_text, utc_month
 from tallyroll.operators.arrivals import landed
-from tallyroll.operators.incremental import StoredLedger, ledger_facts
+from tallyroll.operators.incremental import StoredLedger, claims
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import restrict, union_all
 from tallyroll.operators.transactions import (
@@ -41,7 +41,8 @@ def merge_landed(spark: SparkSession, logs: Logs, folder: str, through: int | No
     applied = max(ledger.table.batches(), default=None)
     for run in runs.batches():
         if applied is None or run > applied:
-            ledger.apply(run, ledger_facts(landed(logs, applied, run)))
+            arrived = landed(logs, applied, run)
+            ledger.apply(run, claims(arrived), changes(arrived))
             applied = run
 
 
@@ -58,17 +59,15 @@ def ledger_incremental_merge(
     merge_landed(spark, logs, output, through=midnight_ms(since) - 1)
     merge_landed(spark, logs, output)
 
-    table = StoredLedger(spark, output).table
     old_amount = F.col("old_amount")
-    earlier = table.read(before=midnight_ms(since)).withColumnRenamed("amount", "old_amount")
     action = (
         F.when(old_amount.isNull(), "insert")
         .when(old_amount != F.col("amount"), "update")
         .otherwise("keep")
     )
     return (
-        table.read()
-        .join(earlier.select(*LEDGER_KEY, old_amount), list(LEDGER_KEY), "left")
+        StoredLedger(spark, output)
+        .table.compare(midnight_ms(since), "amount")
         .select(*LEDGER_KEY, "bank_acc_id", transaction_time(), "amount", old_amount)
         .withColumn("action", action)
     )
@@ -98,7 +97,7 @@ def ledger_month_backfill(
     logs = read_logs(spark, source)
     if not exists(spark, f"{output}/_SUCCESS"):
         at_close = ledger_rows(landed(logs, through=month_bounds_ms(month)[1] - 1))
-        export_partitioned(_by_month(at_close), output, by=["month"])
+        export_partitioned(_by_month(at_close).hint("rebalance", "month"), output, by=["month"])
     rebuilt = _by_month(month_of_ledger(logs, month))
     export(rebuilt.drop("month"), f"{output}/month={month}")
     return spark.read.schema(rebuilt.schema).parquet(output).select(rebuilt.columns)

@@ -15,8 +15,8 @@ from tallyroll.operators.joins import skew_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, contact_updates, union_all
 from tallyroll.operators.series import Series
-from tallyroll.operators.steps import latest, previous
-from tallyroll.operators.transactions import changes, instrument_series, with_amounts
+from tallyroll.operators.steps import latest
+from tallyroll.operators.transactions import transactions
 from tallyroll.sources.feeds import ACCOUNTS
 from tallyroll.sources.logs import Logs, read_logs
 from tallyroll.sources.workspace import materialize
@@ -62,11 +62,7 @@ def transaction_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def _bin_traits(logs: Logs) -> DataFrame:
     amount = F.col("amount")
-    moves = materialize(
-        with_amounts(instrument_series(logs, changes(logs)), previous_ts=previous("ts"))
-        .with_columns(direction=F.signum(amount).cast("int"))
-        .frame()
-    )
+    moves = materialize(transactions(logs).select("*", F.signum(amount).cast("int").alias("direction")))
     scales = {
         "size": F.log1p(F.abs(amount)),
         "pause": F.log1p((F.col("ts") - F.col("previous_ts")) / SECOND_MS),

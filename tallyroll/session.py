@@ -1,11 +1,18 @@
 """A Spark session with the settings that suit these jobs."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state has a row per instrument, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,3 +24,10 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     No result depends on these settings: the jobs accept any session.
     """
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+def task_count(spark: SparkSession, at_least: int = 1) -> int:
+    """A number of partitions that fills all cores evenly, and no fewer than the session's own."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(at_least, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return math.ceil(wanted / cores) * cores

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyroll.sources.filesystem import glob, rename
 from tallyroll.sources.workspace import materialize, new_folder
 
 FORMATS = ("csv", "parquet")
@@ -23,6 +24,7 @@ CSV_OPTIONS = {
 
 # Rows per finished block of text on its way into a single file.
 BLOCK_ROWS = 50_000
+SINGLE_FILE = "part-00000.csv"
 
 
 def export(rows: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
@@ -40,9 +42,9 @@ def export(rows: DataFrame, output: str, file_format: str = "parquet") -> DataFr
 def export_partitioned(rows: DataFrame, output: str, by: Sequence[str]) -> DataFrame:
     """Write a Parquet table with one folder per value of ``by``.
 
-    The rebalance gathers a small partition into one file and spreads a large one over many tasks.
+    Every task writes a file into each folder that it has rows for, so cluster the rows first.
     """
-    _replacing(rows.hint("rebalance", *by)).partitionBy(*by).parquet(output)
+    _replacing(rows).partitionBy(*by).parquet(output)
     return rows.sparkSession.read.schema(rows.schema).parquet(output).select(rows.columns)
 
 
@@ -56,6 +58,8 @@ def export_single_csv(rows: DataFrame, output: str) -> DataFrame:
     spark = rows.sparkSession
     parts = new_folder(spark, "csv-blocks")
     rows.write.options(maxRecordsPerFile=BLOCK_ROWS, **CSV_OPTIONS).csv(parts)
+    has_open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    splittable = spark.read.text(parts, lineSep="\n").where(has_open_quote).count() == 0
 
     name = F.col("_metadata.file_name")
     blocks = spark.read.text(parts, wholetext=True).select(
@@ -66,21 +70,21 @@ def export_single_csv(rows: DataFrame, output: str) -> DataFrame:
     header = spark.range(1).select(F.lit(-1), F.lit(0), F.lit(",".join(rows.columns)))
     in_order = blocks.union(header).repartition(1).sortWithinPartitions("part", "block")
     _replacing(in_order.select("text")).text(output)
-    return _read_numbered(spark, output, rows.schema)
+    (written,) = glob(spark, output, "part-*")
+    rename(spark, written, f"{output}/{SINGLE_FILE}")
+    return _read_numbered(spark, output, rows.schema, splittable)
 
 
-def _read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read one CSV file in parallel splits, unless a quoted line break rules that out."""
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    splittable = spark.read.text(path, lineSep="\n").where(open_quote).count() == 0
-    rows = materialize(
+def _read_numbered(spark: SparkSession, path: str, schema: StructType, splittable: bool) -> DataFrame:
+    """Read one CSV file in parallel splits, unless a quoted line break rules that out.
+
+    A first pass parses no column and only counts the rows of each split.
+    """
+    split = F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split")
+    rows = (
         _csv_reader(spark, schema)
         .csv(path, multiLine=not splittable)
-        .select(
-            "*",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
-        )
+        .select("*", split, F.monotonically_increasing_id().alias("line"))
     )
     rows_so_far = F.sum("n_rows").over(Window.orderBy("split"))
     shifts = materialize(
@@ -88,8 +92,9 @@ def _read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .agg(F.count("*").alias("n_rows"), F.max("line").alias("last_line"))
         .select("split", (rows_so_far - F.col("last_line")).alias("shift"))
     )
-    row_no = (F.col("line") + F.col("shift")).alias("row_no")
-    return rows.join(shifts, "split").select(row_no, *schema.names)
+    shift = F.coalesce("shift", F.raise_error("the split size changed after the rows were counted"))
+    row_no = (F.col("line") + shift).alias("row_no")
+    return rows.join(shifts, "split", "left").select(row_no, *schema.names)
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:
@@ -98,5 +103,5 @@ def _replacing(rows: DataFrame) -> DataFrameWriter:
 
 def _csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     # Left at its default, the null marker would also swallow the quoted empty string.
-    options = {"header": True, "mode": "FAILFAST", "nullValue": "￿", **CSV_OPTIONS}
+    options = {"header": True, "mode": "FAILFAST", "nullValue": "\uffff", **CSV_OPTIONS}
     return spark.read.schema(schema).options(**options)

@@ -5,6 +5,7 @@ carries the full state in ``data``; an update (op ``u``) carries the changed fie
 A landed log adds ``seq``, the record's number, and ``landed_ts``, the time at which it arrived.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 # Money is a whole number of minor units in the landed logs; raw files may hold fractions.
@@ -12,6 +13,7 @@ WHOLE_MONEY = "bigint"
 FILE_MONEY = "decimal(18,2)"
 MERGED_MONEY = "decimal(21,2)"
 
+PAYLOADS = ("data", "set")
 MONEY_FIELDS = ("balance", "credit_used", "monthly_limit")
 RATE_FIELD = "interest_rate_percent"
 
@@ -23,6 +25,11 @@ def field_type(field: str, money: str) -> str:
     return "double" if field == RATE_FIELD else "string"
 
 
+def payload_type(fields: Iterable[str], money: str) -> str:
+    """The SQL type of a struct of payload fields."""
+    return f"struct<{', '.join(f'{field}: {field_type(field, money)}' for field in fields)}>"
+
+
 @dataclass(frozen=True)
 class Feed:
     """One feed. Cards and savings accounts, the *instruments*, also have a running value."""
@@ -48,8 +55,7 @@ class Feed:
     def record_schema(self, money: str) -> str:
         """The envelope and payloads, as DDL."""
         payloads = ", ".join(
-            f"`{payload}` struct<{', '.join(f'{f}: {field_type(f, money)}' for f in fields)}>"
-            for payload, fields in self.payloads.items()
+            f"`{name}` {payload_type(fields, money)}" for name, fields in self.payloads.items()
         )
         return f"id string, op string, ts bigint, {payloads}"
 

@@ -11,17 +11,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.functions.documents import WHITE_SPACE, json_type, member, parse_object
-from tallyroll.sources.feeds import FEEDS, FILE_MONEY, Feed, field_type
+from tallyroll.functions.documents import (
+    WHITE_SPACE,
+    json_type,
+    member,
+    members,
+    with_parsed_object,
+)
+from tallyroll.functions.text import look_up
+from tallyroll.sources.feeds import FEEDS, FILE_MONEY, PAYLOADS, Feed, field_type, payload_type
 from tallyroll.sources.filesystem import exists
-from tallyroll.sources.logs import table_path
+from tallyroll.sources.logs import FILES_TABLE, table_path
 
-FILES_TABLE = "feed_files"
 FILES_SCHEMA = "path string, content string, landed_ts bigint"
 QUARANTINE_SCHEMA = "path string, reason string, content string, landed_ts bigint"
 
 ENVELOPE = {"id": "string", "op": "string", "ts": "bigint"}
 
+# Which JSON types may be read as which SQL types.
+READABLE = [
+    "string as string",
+    "object as struct",
+    "integer as bigint",
+    "integer as double",
+    "fraction as double",
+    f"integer as {FILE_MONEY}",
+    f"fraction as {FILE_MONEY}",
+]
+
 # Spark would start a task for every 32 files, however tiny they are.
 FILES_PER_TASK = 2_000
 
@@ -75,11 +92,12 @@ def feed_of(path: Column) -> Column:
 
 def with_documents(files: DataFrame) -> DataFrame:
     """Add each file's ``feed`` and its content as a parsed ``document``, each null if invalid."""
-    # With this setting a name that is repeated within an object counts by its last value.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The explode keeps the optimizer from parsing the content again for every filter on it.
-    document = F.explode(F.array(parse_object(F.col("content")))).alias("document")
-    return files.select("*", feed_of(F.col("path")).alias("feed"), document)
+    # Parsing costs far more than a shuffle, so a scan of a few row groups is spread out first.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() <= cores:
+        files = files.repartition(cores, "path")
+    files = files.withColumn("feed", feed_of(F.col("path")))
+    return with_parsed_object(files, F.col("content"), "document")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -97,15 +115,22 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(_lacks_envelope(document), "missing_envelope")
         .when(_has_wrong_type(document), "wrong_type")
     )
-    return files.transform(with_documents).withColumn("reason", reason).select(
-        "path",
-        "landed_ts",
-        "feed",
-        "reason",
-        F.when(F.col("reason").isNotNull(), content).alias("content"),
-        *(member(document, name, sql_type).alias(name) for name, sql_type in ENVELOPE.items()),
-        _payload(document, "data"),
-        _payload(document, "set"),
+    typed = {
+        payload: member(document, payload, payload_type(_declared(payload), FILE_MONEY))
+        for payload in PAYLOADS
+    }
+    return (
+        with_documents(files)
+        .withColumns(typed | {"reason": reason})
+        .select(
+            "path",
+            "landed_ts",
+            "feed",
+            "reason",
+            F.when(F.col("reason").isNotNull(), content).alias("content"),
+            *(member(document, name, sql_type).alias(name) for name, sql_type in ENVELOPE.items()),
+            *map(_own_fields, PAYLOADS),
+        )
     )
 
 
@@ -133,22 +158,18 @@ def feed_records(inspected: DataFrame, feed: Feed) -> DataFrame:
     return own.select(*ENVELOPE, *payloads, "path", "landed_ts")
 
 
-def _declared(payload: str) -> dict[str, Column]:
-    """For each field of a payload in any feed, whether the file's own feed declares it."""
+def _declared(payload: str) -> dict[str, list[str]]:
+    """For each field of a payload in any feed, the feeds that declare it."""
     fields = sorted({field for feed in FEEDS for field in feed.payloads[payload]})
-    return {
-        field: F.col("feed").isin([feed.name for feed in FEEDS if field in feed.payloads[payload]])
-        for field in fields
-    }
+    return {f: [feed.name for feed in FEEDS if f in feed.payloads[payload]] for f in fields}
 
 
-def _payload(document: Column, payload: str) -> Column:
-    fields = [
-        F.when(declared, member(document, f"{payload}.{field}", field_type(field, FILE_MONEY)))
-        .alias(field)
-        for field, declared in _declared(payload).items()
-    ]
-    return F.when(_is_given(member(document, payload)), F.struct(*fields)).alias(payload)
+def _own_fields(payload: str) -> Column:
+    fields = (
+        F.when(F.col("feed").isin(feeds), F.col(payload)[field]).alias(field)
+        for field, feeds in _declared(payload).items()
+    )
+    return F.when(F.col(payload).isNotNull(), F.struct(*fields)).alias(payload)
 
 
 def _is_given(value: Column) -> Column:
@@ -160,19 +181,28 @@ def _lacks_envelope(document: Column) -> Column:
 
 
 def _has_wrong_type(document: Column) -> Column:
-    faults = [_misfits(document, name, sql_type) for name, sql_type in ENVELOPE.items()]
-    for payload in ("data", "set"):
-        faults.append(~json_type(member(document, payload)).isin("object", "null"))
-        faults += [
-            declared & _misfits(document, f"{payload}.{field}", field_type(field, FILE_MONEY))
-            for field, declared in _declared(payload).items()
-        ]
+    top_level = ENVELOPE | dict.fromkeys(PAYLOADS, "struct")
+    faults = [_has_misfit(document, {feed: top_level for feed in FEEDS})]
+    for payload in PAYLOADS:
+        types = {
+            feed: {field: field_type(field, FILE_MONEY) for field in feed.payloads[payload]}
+            for feed in FEEDS
+        }
+        faults.append(_has_misfit(member(document, payload), types))
     return reduce(or_, faults)
 
 
-def _misfits(document: Column, path: str, sql_type: str) -> Column:
-    """Whether a value has the wrong JSON type for its column, or is too large for it."""
-    accepted = {"string": ["string"], "bigint": ["integer"]}.get(sql_type, ["integer", "fraction"])
-    value = member(document, path)
-    fits = json_type(value).isin(accepted) & member(document, path, sql_type).isNotNull()
-    return _is_given(value) & ~fits
+def _has_misfit(json_object: Column, types: dict[Feed, dict[str, str]]) -> Column:
+    """Whether a declared member has the wrong JSON type for its column, or is too large for it.
+
+    Going through the members that are there, mostly one, is cheaper than looking for every field.
+    """
+    declared = {f"{feed.name}/{name}": t for feed in FEEDS for name, t in types[feed].items()}
+
+    def misfits(name: Column, value: Column) -> Column:
+        sql_type = look_up(declared, F.concat_ws("/", "feed", name))
+        fits = F.concat_ws(" as ", json_type(value), sql_type).isin(READABLE)
+        overflows = (sql_type == FILE_MONEY) & F.try_variant_get(value, "$", FILE_MONEY).isNull()
+        return sql_type.isNotNull() & _is_given(value) & (~fits | overflows)
+
+    return F.size(F.map_filter(members(json_object), misfits)) > 0

@@ -1,26 +1,37 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     return filesystem.exists(target)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    filesystem, target = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    filesystem, target = locate(spark, f"{literal}/{pattern}")
     return [status.getPath().toString() for status in filesystem.globStatus(target) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    filesystem, target = locate(spark, path)
+    if not filesystem.rename(target, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     return filesystem.makeQualified(target).toString()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

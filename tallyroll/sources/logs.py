@@ -8,6 +8,9 @@ Logs = dict[Feed, DataFrame]
 
 MONEY_SETTING = "spark.tallyroll.moneyType"
 
+# A source folder may also hold raw files as the rows of a table.
+FILES_TABLE = "feed_files"
+
 
 def money_type(spark: SparkSession) -> str:
     """The SQL type that the logs hold money in."""

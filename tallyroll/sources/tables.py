@@ -5,18 +5,21 @@ cut short is invisible and is simply written again; a finished one is never touc
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.sources.filesystem import glob
+from tallyroll.sources.workspace import materialize
 
 DELETED = "_deleted"
+NEW_KEY = "_new_key"
+BATCH = "_batch"
 
 # Reading a keyed table merges at most this many batches into its last snapshot.
-SNAPSHOT_EVERY = 32
+SNAPSHOT_EVERY = 100
 
 
 class BatchTable:
@@ -29,15 +32,15 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, or those of them before a given one."""
-        markers = glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        markers = glob(self.spark, self.path, "batch=*/_SUCCESS")
         numbers = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is finished already, and return its stored rows."""
-        if batch not in self.batches():
+        if not glob(self.spark, self._folder(batch), "_SUCCESS"):
             (
-                rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+                rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
                 .write.mode("overwrite")
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .parquet(self._folder(batch))
@@ -50,65 +53,69 @@ class BatchTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        # The optimizer drops every join with a side that it knows to be empty.
+        return rows if batches else rows.limit(0)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:
-    """A table with one current row per key. A batch writes only the rows that it changes."""
+    """A table with one current row per key. A batch writes only the rows that it changes.
+
+    It also lists the keys whose earlier rows it may replace. A reader leaves those rows out, which
+    takes no shuffle of the table for as long as the lists are short.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.key = list(key)
-        self._edits = BatchTable(spark, f"{path}/edits", f"{schema}, {DELETED} boolean")
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        stored = f"{schema}, {BATCH} bigint, {DELETED} boolean, {NEW_KEY} boolean"
+        self._edits = BatchTable(spark, f"{path}/edits", stored)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        listed = StructType([self._edits.schema[name] for name in (*key, BATCH)])
+        self._replaced = BatchTable(spark, f"{path}/replaced", listed.toDDL())
 
     def batches(self, before: int | None = None) -> list[int]:
         """The applied batches in ascending order, or those of them before a given one."""
-        return self._edits.batches(before)
+        return self._edits.batches(before)[:1] + self._replaced.batches(before)
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Apply at most one row per key, and return those that were inserted or replaced.
 
-        A row whose optional column ``DELETED`` is true removes its key.
-        """
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        stored = self._edits.append(batch, rows)
-        if len(self._layers(batch + 1)[1]) >= SNAPSHOT_EVERY:
-            self._snapshots.append(batch, self.read(before=batch + 1))
-        return _without_deleted(stored)
-
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch.
-
-        ``narrow`` picks the wanted rows ahead of the merge. It must treat all versions of a key
-        alike.
+        Two boolean columns are optional: ``DELETED`` removes the row's key, and ``NEW_KEY``
+        vouches that the table has never held it.
         """
-        base, later = self._layers(before)
-        if not later:
-            return narrow(base)
-        edits = self._edits.read_batches(later)
-        batch = F.regexp_extract("_metadata.file_path", r"batch=(-?\d+)/[^/]*$", 1).cast("bigint")
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))
-        edits = narrow(edits.withColumn("_batch", batch))
-        newest = edits.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = narrow(base).join(edits, self.key, "anti")
-        return _without_deleted(newest).drop("_batch", "_age").unionByName(untouched)
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The last snapshot, or else the first batch, and the batches that came after it."""
-        batches, snapshots = self._edits.batches(before), self._snapshots.batches(before)
-        if snapshots:
-            later = [batch for batch in batches if batch > snapshots[-1]]
-            return self._snapshots.read_batches(snapshots[-1:]), later
-        return _without_deleted(self._edits.read_batches(batches[:1])), batches[1:]
-
-
-def _without_deleted(edits: DataFrame) -> DataFrame:
-    return edits.where(~F.col(DELETED)).drop(DELETED)
+        unset = {flag: F.lit(False) for flag in (DELETED, NEW_KEY) if flag not in rows.columns}
+        stored = self._edits.append(batch, rows.withColumns(unset | {BATCH: F.lit(batch)}))
+        earlier = self.batches(before=batch)
+        if earlier:
+            self._replaced.append(batch, stored.where(~F.col(NEW_KEY)))
+            if len(earlier) % SNAPSHOT_EVERY == 0:
+                self._snapshots.append(batch, self._current(before=batch + 1))
+        return stored.where(~F.col(DELETED)).drop(BATCH, DELETED)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given batch."""
+        return self._current(before).drop(BATCH, DELETED, NEW_KEY)
+
+    def compare(self, before: int, column: str) -> DataFrame:
+        """The current rows with ``old_NAME``: what a column held before a batch, null if new."""
+        later = self._replaced.read_batches([n for n in self._replaced.batches() if n >= before])
+        was = self.read(before).join(later, self.key, "semi")
+        old = F.when(F.col(BATCH) < before, F.col(column)).otherwise(F.col("_was"))
+        return (
+            self._current()
+            .join(materialize(was.select(*self.key, F.col(column).alias("_was"))), self.key, "left")
+            .withColumn(f"old_{column}", old)
+            .drop("_was", BATCH, DELETED, NEW_KEY)
+        )
+
+    def _current(self, before: int | None = None) -> DataFrame:
+        snapshot = self._snapshots.batches(before)[-1:]
+        batches = [batch for batch in self.batches(before) if [batch] > snapshot]
+        rows = self._snapshots.read_batches(snapshot).unionByName(self._edits.read_batches(batches))
+        replaced = self._replaced.read_batches(batches if snapshot else batches[1:])
+        is_stale = [rows[name] == replaced[name] for name in self.key]
+        is_stale.append(rows[BATCH] < replaced[BATCH])
+        return rows.join(replaced, is_stale, "anti").where(~F.col(DELETED))

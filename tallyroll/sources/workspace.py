@@ -3,14 +3,21 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyroll.sources.filesystem import qualified
+from tallyroll.sources.feeds import FEEDS
+from tallyroll.sources.filesystem import locate, qualified
+from tallyroll.sources.logs import FILES_TABLE, table_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_made: ContextVar[list[str]] = ContextVar("steps_made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -37,15 +44,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder.
 
-    Jobs replace their output, so a folder that holds the job's own input is refused.
+    Jobs replace their output, so a folder that holds any of the source's tables or feeds is refused.
     """
     if output is None:
         return new_folder(spark, "output")
-    if f"{qualified(spark, source)}/".startswith(qualified(spark, output).rstrip("/") + "/"):
-        raise ValueError(f"the output folder {output} holds the input {source}")
+    tables = [table_path(source, table) for table in (FILES_TABLE, *(feed.table for feed in FEEDS))]
+    for path in (*tables, *(f"{source}/{feed.name}" for feed in FEEDS)):
+        require_apart(spark, path, output)
     return output
 
 
+def require_apart(spark: SparkSession, kept: str, output: str) -> None:
+    """Refuse an output folder that lies in, or holds, a path that is to be read."""
+    outer, inner = sorted(qualified(spark, path).rstrip("/") + "/" for path in (kept, output))
+    if inner.startswith(outer):
+        raise ValueError(f"writing to {output} would replace input in {kept}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a table in the shared folder.
 
@@ -54,7 +69,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    _steps_made.get([]).append(folder)
+    # Dictionaries would be slow to build, and would make the rows look smaller than they are.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -67,6 +84,22 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, l
     return stored, [values[name] for name in named]
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within the block when the block ends.
+
+    A stream runs each batch in such a block, so that it does not fill the shared folder.
+    """
+    token = _steps_made.set([])
+    try:
+        yield
+    finally:
+        for folder in _steps_made.get():
+            filesystem, target = locate(spark, folder)
+            filesystem.delete(target, True)
+        _steps_made.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint: the lighter choice inside a long loop."""
     shared_folder(rows.sparkSession)

@@ -13,7 +13,7 @@ from tallyroll.operators.transactions import changes
 from tallyroll.sources.feeds import CARDS, SAVINGS
 from tallyroll.sources.logs import money_type
 from tallyroll.sources.tables import DELETED, BatchTable, KeyedTable
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import materialize, output_folder
 from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_logs
 
 WINDOW_MS = 10 * MINUTE_MS
@@ -26,25 +26,34 @@ ACTIVATION_WITHIN_MS = 7 * DAY_MS
 def stream_velocity_alerts(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Alert when a card changes eight times or more within a sliding window of ten minutes."""
-    output = output_folder(spark, source, output)
+    """Alert when a card changes eight times or more within a sliding window of ten minutes.
+
+    A batch counts the windows around its changes afresh, so repeats and late changes need no
+    special care.
+    """
+    output, money = output_folder(spark, source, output), money_type(spark)
+    seen = BatchTable(
+        spark, f"{output}/changes", f"bank_acc_id string, ts bigint, seq bigint, value {money}"
+    )
     alerts = KeyedTable(
         spark,
         f"{output}/alerts",
-        "bank_acc_id string, window_start bigint, n_changes bigint, "
-        f"value_range {money_type(spark)}",
+        f"bank_acc_id string, window_start bigint, n_changes bigint, value_range {money}",
         key=["bank_acc_id", "window_start"],
     )
-    starts = F.array(*(floor_to("ts", SLIDE_MS) - back for back in range(0, WINDOW_MS, SLIDE_MS)))
-    crowded = (
-        changes(stream_logs(spark, source, pace, CARDS))
-        .dropDuplicates(["seq"])
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("bank_acc_id", "window_start")
-        .agg(F.count("*").alias("n_changes"), (F.max("value") - F.min("value")).alias("value_range"))
-        .where(F.col("n_changes") >= ALERT_AT_CHANGES)
-    )
-    run_stream(crowded, output, pace, alerts.upsert)
+
+    def recount(batch: int, rows: DataFrame) -> None:
+        nearby = arrived = seen.append(batch, rows)
+        if seen.batches(before=batch):
+            horizon = arrived.agg(F.min("ts") - WINDOW_MS).first()[0]
+            nearby = seen.read(before=batch + 1).where(F.col("ts") > horizon)
+            suspects = _in_windows(arrived)
+        else:
+            suspects = _in_windows(_busy_slides(arrived))
+        windows = materialize(suspects.select(alerts.key).distinct())
+        alerts.upsert(batch, _crowded(skew_join(_in_windows(nearby), windows, alerts.key, "semi")))
+
+    run_stream(changes(stream_logs(spark, source, pace, CARDS)), output, pace, recount)
     return alerts.read()
 
 
@@ -69,7 +78,7 @@ def stream_overdraft_alerts(
     crosses = (before < 0) != (after < 0)
 
     def review(batch: int, arrived: DataFrame) -> None:
-        revised = history.apply(batch, arrived).withColumns(
+        revised = history.apply(batch, materialize(arrived)).withColumns(
             {
                 "alert": F.when(after < 0, "overdrawn").otherwise("recovered"),
                 "previous_balance": before,
@@ -124,6 +133,27 @@ def stream_activation_timeouts(
     return watched.read().where(F.col("deadline_ts") < clock.read().agg(F.max("ts")).scalar())
 
 
+def _in_windows(rows: DataFrame) -> DataFrame:
+    """Each row once for every window in which it lies."""
+    starts = (floor_to("ts", SLIDE_MS) - back for back in range(0, WINDOW_MS, SLIDE_MS))
+    return rows.withColumn("window_start", F.explode(F.array(*starts)))
+
+
+def _busy_slides(rows: DataFrame) -> DataFrame:
+    """The few slides that hold their share of an alert. A backlog is only counted around them."""
+    counts = rows.groupBy("bank_acc_id", floor_to("ts", SLIDE_MS).alias("ts")).count()
+    return counts.where(F.col("count") * WINDOW_MS >= ALERT_AT_CHANGES * SLIDE_MS)
+
+
+def _crowded(rows: DataFrame) -> DataFrame:
+    n_changes, value_range = F.count_distinct("seq"), F.max("value") - F.min("value")
+    return (
+        rows.groupBy("bank_acc_id", "window_start")
+        .agg(n_changes.alias("n_changes"), value_range.alias("value_range"))
+        .where(F.col("n_changes") >= ALERT_AT_CHANGES)
+    )
+
+
 def _watch_list(signals: DataFrame) -> DataFrame:
     """An entry per created card, marked as deleted unless it still lacks a timely activation."""
     card = ["bank_acc_id"]

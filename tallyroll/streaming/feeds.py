@@ -6,19 +6,13 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import floor_to
 from tallyroll.functions.time import HOUR_MS, utc_day
 from tallyroll.operators.arrivals import is_overdue
+from tallyroll.operators.incremental import Inbox
 from tallyroll.operators.records import feed_name, is_create, is_update, union_all
 from tallyroll.sources.feeds import FEEDS, FILE_MONEY
-from tallyroll.sources.files import (
-    FILES_SCHEMA,
-    FILES_TABLE,
-    QUARANTINE_SCHEMA,
-    feed_records,
-    inspect_files,
-    unsound_files,
-)
+from tallyroll.sources.files import QUARANTINE_SCHEMA, feed_records, inspect_files, unsound_files
 from tallyroll.sources.tables import BatchTable
-from tallyroll.sources.workspace import output_folder
-from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_logs, stream_table
+from tallyroll.sources.workspace import materialize, output_folder
+from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_files, stream_logs
 
 
 def stream_feed_landing(
@@ -39,13 +33,13 @@ def stream_feed_landing(
         for feed in FEEDS
     }
 
-    def land(batch: int, files: DataFrame) -> None:
+    def land(batch: int, arrived: DataFrame) -> None:
+        files = materialize(inspect_files(arrived))
         for feed, table in tables.items():
             table.append(batch, feed_records(files, feed))
         quarantine.append(batch, unsound_files(files))
 
-    arriving = stream_table(spark, source, FILES_TABLE, FILES_SCHEMA, pace)
-    run_stream(inspect_files(arriving), output, pace, land)
+    run_stream(stream_files(spark, source, pace), output, pace, land)
     return (
         union_all(table.read() for table in (*tables.values(), quarantine))
         .groupBy(
@@ -76,18 +70,17 @@ def stream_hourly_activity(
         "n_other": ~is_late & ~is_create() & ~is_update(),
         "n_late": is_late,
     }
-    late_records = BatchTable(
-        spark,
-        f"{output}/late_records",
-        "feed string, seq bigint, id string, op string, ts bigint, landed_ts bigint",
-    )
+    envelope = "feed string, seq bigint, id string, op string, ts bigint, landed_ts bigint"
+    inbox = Inbox(spark, output, envelope, key=["seq", "feed"])
+    late_records = BatchTable(spark, f"{output}/late_records", envelope)
     counts = BatchTable(
         spark,
         f"{output}/hourly_counts",
         ", ".join(["feed string, hour_start bigint", *(f"{name} bigint" for name in measures)]),
     )
 
-    def count(batch: int, records: DataFrame) -> None:
+    def count(batch: int, arrived: DataFrame) -> None:
+        records = inbox.receive(batch, arrived.distinct())
         late_records.append(batch, records.where(is_late))
         hours = records.groupBy("feed", floor_to("ts", HOUR_MS).alias("hour_start"))
         counts.append(batch, hours.agg(*(F.count_if(c).alias(name) for name, c in measures.items())))
@@ -96,6 +89,6 @@ def stream_hourly_activity(
         log.select(feed_name(feed), "seq", "id", "op", "ts", "landed_ts")
         for feed, log in stream_logs(spark, source, pace).items()
     )
-    run_stream(rows.dropDuplicates(["feed", "seq"]), output, pace, count)
+    run_stream(rows, output, pace, count)
     totals = (F.sum(name).alias(name) for name in measures)
     return counts.read().groupBy("feed", "hour_start").agg(*totals)

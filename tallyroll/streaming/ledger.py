@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import DAY_MS
-from tallyroll.operators.incremental import CLAIMS_SCHEMA, StoredLedger, claims, ledger_facts
+from tallyroll.operators.incremental import CLAIMS_SCHEMA, StoredLedger, claims
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.ownership import BUSINESS_KEY
-from tallyroll.operators.records import INSTRUMENT, last_known, union_all
+from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, last_known, union_all
 from tallyroll.operators.series import Series
 from tallyroll.operators.state import instrument_writes
 from tallyroll.operators.steps import following, previous
-from tallyroll.operators.transactions import ledger_columns
+from tallyroll.operators.transactions import changes, ledger_columns
 from tallyroll.sources.feeds import INSTRUMENT_FEEDS
 from tallyroll.sources.logs import money_type
 from tallyroll.sources.tables import BatchTable, KeyedTable
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import materialize, output_folder
 from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_logs
 
 MATCH_WITHIN_MS = DAY_MS
@@ -27,7 +27,15 @@ def stream_ledger(
     """Keep the ledger current, correcting it when changes, links or creates arrive late."""
     output = output_folder(spark, source, output)
     ledger = StoredLedger(spark, output)
-    run_stream(ledger_facts(stream_logs(spark, source, pace)), output, pace, ledger.apply)
+    is_change = F.col("value").isNotNull()
+
+    def post(batch: int, facts: DataFrame) -> None:
+        facts = materialize(facts)
+        arrived = facts.where(is_change).select(*INSTRUMENT, *RECORD_ORDER, "value")
+        ledger.apply(batch, facts.where(~is_change), arrived)
+
+    logs = stream_logs(spark, source, pace)
+    run_stream(union_all([claims(logs), changes(logs)]), output, pace, post)
     return ledger.table.read().select("account_type", "seq", *ledger_columns())
 
 
@@ -57,7 +65,8 @@ def stream_current_balances(
             F.max("ts").alias("last_ts"),
         )
     )
-    run_stream(current, output, pace, balances.upsert)
+    # Spark commits its state only as the rows are read, so even a replayed batch must read them.
+    run_stream(current, output, pace, lambda batch, rows: balances.upsert(batch, materialize(rows)))
     return balances.read()
 
 
@@ -75,7 +84,7 @@ def stream_link_resolution(
         f"{output}/links",
         "account_type string, seq bigint, accountId string, instrument_key string, "
         "link_ts bigint, bank_acc_id string, create_ts bigint",
-        key=["account_type", "seq"],
+        key=["seq", "account_type"],
     )
 
     def resolve(batch: int, arrived: DataFrame) -> None:

@@ -4,17 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyroll.sources.feeds import FEEDS, Feed
+from tallyroll.sources.files import FILES_SCHEMA, as_files
 from tallyroll.sources.filesystem import exists
-from tallyroll.sources.logs import Logs, money_type, table_path
+from tallyroll.sources.logs import FILES_TABLE, Logs, money_type, table_path
+from tallyroll.sources.workspace import passing_steps
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# State is never evicted here, so it belongs on disk rather than on the executors' heaps.
-STATE_STORE_DEFAULTS = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -36,11 +34,22 @@ def stream_table(spark: SparkSession, source: str, table: str, schema: str, pace
     """The rows of a Parquet table, as its files appear."""
     if not exists(spark, table_path(source, table)):
         raise FileNotFoundError(table_path(source, table))
-    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {}
-    # Spark would ignore a file that is dated a week before the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **limit)
     # Written as a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(table_path(source, f"{{{table}}}"))
+    return _reader(spark, schema, pace).parquet(table_path(source, f"{{{table}}}"))
+
+
+def stream_files(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    """The raw files of a source as they appear: in its archive table, or else in its feed folders.
+
+    A file in a folder must appear whole, by a rename. Spark passes over one of zero bytes.
+    """
+    if exists(spark, table_path(source, FILES_TABLE)):
+        return stream_table(spark, source, FILES_TABLE, FILES_SCHEMA, pace)
+    if not exists(spark, source):
+        raise FileNotFoundError(source)
+    folders = ",".join(feed.name for feed in FEEDS)
+    reader = _reader(spark, BINARY_FILE_SCHEMA, pace).option("pathGlobFilter", "*.json")
+    return as_files(reader.load(f"{source}/{{{folders}}}", format="binaryFile"))
 
 
 def stream_logs(spark: SparkSession, source: str, pace: Pace, *feeds: Feed) -> Logs:
@@ -62,18 +71,9 @@ def run_stream(
     """
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            # Spark commits its state only as the rows are read, and a replay may read none.
-            rows.count()
+        with passing_steps(rows.sparkSession):
             apply(batch, rows)
-        finally:
-            rows.unpersist()
 
-    settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE_SETTING, None) is None:
-        for name, value in STATE_STORE_DEFAULTS.items():
-            settings.set(name, value)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
@@ -86,3 +86,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {}
+    # Spark would ignore a file that is dated a week before the newest one it has seen.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit)

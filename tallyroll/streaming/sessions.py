@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import MINUTE_MS
+from tallyroll.operators.incremental import Inbox
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.records import union_all
+from tallyroll.operators.segments import Segments
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import latest, max_before
 from tallyroll.operators.transactions import changes
 from tallyroll.sources.feeds import CARDS
 from tallyroll.sources.logs import money_type
 from tallyroll.sources.tables import DELETED, KeyedTable
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import materialize, output_folder
 from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_logs
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -27,6 +29,7 @@ def stream_card_sessions(
     keep all of a card in one task. Here a batch is merged into the stored sessions near it.
     """
     output, money = output_folder(spark, source, output), money_type(spark)
+    inbox = Inbox(spark, output, f"bank_acc_id string, ts bigint, seq bigint, value {money}", ["seq"])
     sessions = KeyedTable(
         spark,
         f"{output}/sessions",
@@ -35,7 +38,8 @@ def stream_card_sessions(
         key=["bank_acc_id", "start_ts"],
     )
 
-    def extend(batch: int, arrived: DataFrame) -> None:
+    def extend(batch: int, rows: DataFrame) -> None:
+        arrived = inbox.receive(batch, rows)
         reach = arrived.groupBy("bank_acc_id").agg(
             (F.min("ts") - SESSION_GAP_MS).alias("earliest"),
             (F.max("ts") + SESSION_GAP_MS).alias("latest"),
@@ -46,10 +50,9 @@ def stream_card_sessions(
             .drop("earliest", "latest")
             .withColumn("stored", F.lit(True))
         )
-        sessions.upsert(batch, _merge(union_all([nearby, _as_sessions(arrived)])))
+        sessions.upsert(batch, _merge(union_all([materialize(nearby), _as_sessions(arrived)])))
 
-    arriving = changes(stream_logs(spark, source, pace, CARDS)).dropDuplicates(["seq"])
-    run_stream(arriving, output, pace, extend)
+    run_stream(changes(stream_logs(spark, source, pace, CARDS)), output, pace, extend)
     return sessions.read().drop("closing_seq")
 
 
@@ -73,8 +76,9 @@ def _merge(pieces: DataFrame) -> DataFrame:
     absorbed = F.col("stored") & (start != session)
     targets = F.when(absorbed, F.array(session, start)).otherwise(F.array(session))
     closing = F.max(F.struct("end_ts", "closing_seq", "closing_value")).alias("closing")
+    segments = Segments.measure(pieces, ["bank_acc_id"], ["start_ts", "closing_seq"])
     return (
-        Series.of(pieces, ["bank_acc_id"], ["start_ts", "closing_seq"])
+        Series.over(pieces, segments, copies="closing_seq")
         .scan(reached=max_before("end_ts"))
         .scan(session=latest(F.when(~continues, start)))
         .frame()
