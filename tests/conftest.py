@@ -37,7 +37,7 @@ def as_if_large(spark) -> SparkSession:
     Busy keys are cut into segments, and nothing is broadcast for being small.
     """
     session = spark.newSession()
-    session.conf.set(SEGMENT_ROWS_SETTING, "7")
+    session.conf.set(SEGMENT_ROWS_SETTING, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
