@@ -7,8 +7,6 @@ takes an array for several records and ignores whatever follows the first object
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.text import look_up
-
 WHITE_SPACE = r"[ \t\r\n]"
 
 
@@ -41,6 +39,22 @@ def members(document: Column) -> Column:
     return F.try_variant_get(document, "$", "map<string, variant>")
 
 
+def is_given(document: Column, path: str) -> Column:
+    """Whether there is a value other than null at the path."""
+    return member(document, path, "string").isNotNull()
+
+
+def is_text(document: Column, path: str) -> Column:
+    """Whether there is a JSON string at the path: nothing else can be read as binary."""
+    return member(document, path, "binary").isNotNull()
+
+
+def is_number(document: Column, path: str) -> Column:
+    """Whether there is a JSON number at the path, not just text or a boolean that converts."""
+    is_boolean = member(document, path, "string").isin("true", "false")
+    return member(document, path, "double").isNotNull() & ~is_text(document, path) & ~is_boolean
+
+
 def json_type(value: Column) -> Column:
     """One of string, integer, fraction, boolean, object, array and null. Absent counts as null.
 
@@ -56,8 +70,9 @@ def json_type(value: Column) -> Column:
         "OBJ": "object",
         "ARR": "array",
     }
+    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     sql_type = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(look_up(names, sql_type), F.lit("null"))
+    return F.coalesce(F.try_element_at(lookup, sql_type), F.lit("null"))
 
 
 def shorten_numbers(text: Column) -> Column:

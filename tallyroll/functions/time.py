@@ -16,6 +16,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 END_OF_TIME = 2**63 - 1
+LAST_TIMESTAMP_MS = END_OF_TIME // 1_000
 
 
 def midnight_ms(day: str) -> int:
@@ -37,7 +38,7 @@ def month_bounds_ms(month: str) -> tuple[int, int]:
 
 def utc_day(ms: Column | str) -> Column:
     """The date on which an instant falls."""
-    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
+    return _in_calendar(ms, F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int")))
 
 
 def utc_month(ms: Column | str) -> Column:
@@ -59,7 +60,13 @@ def month_text(month: Column | str) -> Column:
 def utc_text(ms: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss``, cut toward zero to whole seconds."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", quotient(ms, SECOND_MS), epoch).cast("string")
+    instant = F.timestamp_add("SECOND", quotient(ms, SECOND_MS), epoch)
+    return _in_calendar(ms, instant.cast("string"))
+
+
+def _in_calendar(ms: Column | str, value: Column) -> Column:
+    """Null for a time beyond Spark's range, such as one in nanoseconds, so that it stops no job."""
+    return F.when(as_column(ms).between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS), value)
 
 
 def _first_day(month: Column | str) -> Column:

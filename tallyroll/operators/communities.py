@@ -63,7 +63,8 @@ def _choose_merges(graph: DataFrame, volumes: DataFrame, total: int) -> DataFram
     pairs = skew_join(graph.where(F.col("node") != F.col("other")), sizes, ["node"])
     pairs = skew_join(pairs, sizes.toDF("other", "other_volume"), ["other"])
     gain = F.col("weight") / total - F.col("volume") * F.col("other_volume")
-    is_larger = F.struct("other_volume", F.xxhash64("other")) > F.struct("volume", F.xxhash64("node"))
+    own_size = F.struct("volume", F.xxhash64("node"))
+    is_larger = F.struct("other_volume", F.xxhash64("other")) > own_size
     best = F.max_by(F.when(is_larger, F.col("other")), F.struct(gain, F.xxhash64("other")))
     wishes = pairs.where(gain > 0).groupBy("node").agg(best.alias("target")).dropna()
     wanted = wishes.select(F.col("target").alias("node")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import END_OF_TIME
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.ownership import (
     BUSINESS_KEY,
     OWNERSHIP,
@@ -20,17 +20,16 @@ from tallyroll.operators.ownership import (
 )
 from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, union_all
 from tallyroll.operators.series import Series
-from tallyroll.operators.transactions import amount, changes
+from tallyroll.operators.transactions import amount
+from tallyroll.session import side_by_side
 from tallyroll.sources.feeds import ACCOUNTS
 from tallyroll.sources.logs import Logs, money_type
 from tallyroll.sources.tables import NEW_KEY, BatchTable, KeyedTable
 from tallyroll.sources.workspace import materialize, materialize_with
 
 INSTRUMENT_SCHEMA = "account_type string, bank_acc_id string"
-CLAIMS_SCHEMA = (
-    f"{INSTRUMENT_SCHEMA}, accountId string, instrument_key string, "
-    "ts bigint, seq bigint, landed_ts bigint"
-)
+OWNERS_SCHEMA = f"{INSTRUMENT_SCHEMA}, accountId string"
+CLAIMS_SCHEMA = f"{OWNERS_SCHEMA}, instrument_key string, ts bigint, seq bigint, landed_ts bigint"
 
 
 def claims(logs: Logs) -> DataFrame:
@@ -56,7 +55,8 @@ class Inbox:
             return arrived
         least, greatest = arrived.agg(F.min("seq"), F.max("seq")).first()
         earlier = self.table.read(before=batch).where(F.col("seq").between(least, greatest))
-        return materialize(skew_join(arrived, earlier.select(self.key).distinct(), self.key, "anti"))
+        known = earlier.select(self.key).distinct()
+        return materialize(salted_join(arrived, known, self.key, "anti"))
 
 
 class StoredTransactions:
@@ -88,7 +88,8 @@ class StoredTransactions:
         rows = union_all([arrived.withColumn(NEW_KEY, F.lit(True)), self._tails(batch, arrived)])
         is_altered = ~F.col("previous_value").eqNullSafe(F.col("stored_previous"))
         series = Series.lagged(rows, INSTRUMENT, [*RECORD_ORDER, NEW_KEY], ["value"], copies="seq")
-        revised = self._transactions.upsert(batch, series.where(F.col(NEW_KEY) | is_altered).frame())
+        edits = series.where(F.col(NEW_KEY) | is_altered).frame()
+        revised = self._transactions.upsert(batch, edits)
         self._instruments.upsert(batch, self._extend_instruments(batch, revised))
         return revised
 
@@ -104,12 +105,13 @@ class StoredTransactions:
         news = revised.groupBy(*INSTRUMENT).agg(
             F.min("ts").alias("oldest_ts"), F.max(F.struct(*RECORD_ORDER, "value")).alias("newest")
         )
-        return news.join(self._instruments.read(before=batch), list(INSTRUMENT), "left").withColumns(
+        known = self._instruments.read(before=batch)
+        return news.join(known, list(INSTRUMENT), "left").withColumns(
             {"first_ts": F.least("first_ts", "oldest_ts"), "last": F.greatest("last", "newest")}
         )
 
     def _tails(self, batch: int, arrived: DataFrame) -> DataFrame:
-        """The stored changes that arrivals may precede, each instrument led by its value until then.
+        """The stored changes that arrivals may precede, led by each instrument's value till then.
 
         A leading row has no predecessor, stored or new, so it is never taken for a revision.
         """
@@ -123,14 +125,15 @@ class StoredTransactions:
         touched, (horizon,) = materialize_with(
             starts.join(self._instruments.read(before=batch), list(INSTRUMENT)), F.min(revised_from)
         )
-        overtaken = touched.where(revised_from <= F.col("last.ts")).select(*INSTRUMENT, revised_from)
+        overtaken = touched.where(revised_from <= F.col("last.ts")).drop("first_ts", "last")
         # The horizon is a constant, so the scan skips older files.
         recent = skew_join(stored.where(ts >= horizon), overtaken, INSTRUMENT)
         tails = materialize(recent.where(ts >= revised_from).drop(revised_from))
 
         first = F.min(F.struct(*RECORD_ORDER, "stored_previous")).alias("first")
+        firsts = tails.groupBy(*INSTRUMENT).agg(first)
         value = F.when(F.col("first").isNull(), F.col("last.value"))
-        leads = touched.join(tails.groupBy(*INSTRUMENT).agg(first), list(INSTRUMENT), "left").select(
+        leads = touched.join(firsts, list(INSTRUMENT), "left").select(
             *INSTRUMENT,
             F.lit(-END_OF_TIME).alias("ts"),
             value.otherwise(F.col("first.stored_previous")).alias("value"),
@@ -143,11 +146,11 @@ class StoredOwners:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._claims = BatchTable(spark, f"{folder}/claims", CLAIMS_SCHEMA)
-        self.owners = BatchTable(spark, f"{folder}/owners", f"{INSTRUMENT_SCHEMA}, accountId string")
+        self.owners = BatchTable(spark, f"{folder}/owners", OWNERS_SCHEMA)
 
     def apply(self, batch: int, arrived: DataFrame) -> DataFrame:
         """Store the arrived claims and return the ownerships that they complete."""
-        touched = self._claims.append(batch, arrived).select(*BUSINESS_KEY).distinct()
+        touched = self._claims.append(batch, arrived.distinct()).select(*BUSINESS_KEY).distinct()
         related = skew_join(self._claims.read(before=batch + 1), touched, BUSINESS_KEY, "semi")
         is_link = F.col("accountId").isNotNull()
         resolved = resolve_links(related.where(is_link), related.where(~is_link))
@@ -174,8 +177,11 @@ class StoredLedger:
 
         Earlier owners get the new and corrected transactions; a new owner gets the whole history.
         """
-        gained = self._owners.apply(batch, new_claims)
-        revised = self._transactions.apply(batch, new_changes)
+        gained, revised = side_by_side(
+            new_changes.sparkSession,
+            lambda: self._owners.apply(batch, new_claims),
+            lambda: self._transactions.apply(batch, new_changes),
+        )
         rows = [
             skew_join(revised, self._owners.owners.read(before=batch), INSTRUMENT),
             self._transactions.histories(batch, gained).withColumn(NEW_KEY, F.lit(True)),

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.operators.segments import SEGMENT, Segments
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is always free to split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
@@ -17,6 +21,22 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     key_hash = F.hash(*on)
     return (
         left.withColumn("_key_hash", key_hash)
-        .join(right.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
+        .join(right.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
         .drop("_key_hash")
     )
+
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join the rows of a table, repeats and all, to the facts of their key.
+
+    Adaptive execution finds skew by compressed size, which hides a pile of equal rows. Here a
+    sample finds the busy keys, whose rows are then spread by their place in the table.
+    """
+    salted = rows.withColumn("_salt", F.monotonically_increasing_id())
+    segments = Segments.measure(salted, on, ["_salt"])
+    if not segments.split:
+        return skew_join(rows, facts, on, how)
+    labelled = segments.label(salted).drop("_salt")
+    return skew_join(labelled, segments.spread(facts), segments.partition, how).drop(SEGMENT)

@@ -37,8 +37,8 @@ def link_updates(account_log: DataFrame) -> DataFrame:
     ]
     return (
         updates(account_log)
-        .select(F.col("id").alias("accountId"), "ts", "seq", "landed_ts", F.array(*named).alias("_"))
-        .select("accountId", F.inline("_"), "ts", "seq", "landed_ts")
+        .select("id", "ts", "seq", "landed_ts", F.array(*named).alias("keys"))
+        .select(F.col("id").alias("accountId"), F.inline("keys"), "ts", "seq", "landed_ts")
         .where(F.col("instrument_key").isNotNull())
     )
 

@@ -21,7 +21,11 @@ SEGMENT_ROWS_SETTING = "spark.tallyroll.segmentRows"
 DEFAULT_SEGMENT_ROWS = 62_500
 SEGMENTS_PER_TASK = 4
 
-# Segments grow once an input would need more cuts than this. It bounds everything that is
+# Once every core has this many segments, larger ones shuffle better. They grow up to a factor.
+SEGMENTS_PER_CORE = 32
+SEGMENT_GROWTH = 16
+
+# Segments grow further once an input would need more cuts than this. It bounds everything that is
 # sampled, collected or broadcast here, whatever the size of the input.
 MAX_CUTS = 2**17
 SAMPLES_PER_SEGMENT = 16
@@ -62,7 +66,10 @@ class Segments:
         if total <= least_rows * (SMALL_INPUT_SEGMENTS if keys else 1):
             return cls(keys, order)
 
-        segment_rows = max(least_rows, 2 * total // MAX_CUTS)
+        ample = total // (spark.sparkContext.defaultParallelism * SEGMENTS_PER_CORE)
+        segment_rows = max(
+            least_rows, min(ample, least_rows * SEGMENT_GROWTH), 2 * total // MAX_CUTS
+        )
         tasks = task_count(spark, total // (SEGMENTS_PER_TASK * segment_rows))
         plan = _sample_cuts(rows, keys, order, segment_rows)
         found = plan.toArrow()

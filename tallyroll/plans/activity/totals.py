@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import negative_part, positive_part
 from tallyroll.functions.time import month_text, utc_day, utc_month
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import salted_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import INSTRUMENT, union_all
 from tallyroll.operators.transactions import changes, ledger_rows, transaction_time, transactions
@@ -29,14 +29,13 @@ def ledger_rollup(spark: SparkSession, source: str) -> DataFrame:
     a bit for each day on which it was active. The six groupings are made from those.
     """
     day, everything = F.col("day"), F.lit("all")
-    kind_of_month = ["account_type", "month"]
+    type_and_month = ["account_type", "month"]
+    group = [*type_and_month, "day"]
     reduced = materialize(
         ledger_rows(read_logs(spark, source))
         .withColumns({"day": F.dayofmonth(utc_day("ts")), "month": utc_month("ts")})
         .withColumn("days", F.expr("shiftleft(1L, day)"))
-        .groupingSets(
-            [[*kind_of_month, "day"], [*kind_of_month, "accountId"]], "accountId", *kind_of_month, day
-        )
+        .groupingSets([group, [*type_and_month, "accountId"]], "accountId", *group)
         .agg(
             F.count("*").alias("n_transactions"),
             F.sum(positive_part("amount")).alias("increases"),
@@ -51,7 +50,7 @@ def ledger_rollup(spark: SparkSession, source: str) -> DataFrame:
         return rows.withColumn("month", F.explode(F.array("month", F.lit(None))))
 
     # Day zero stands for the whole of a month, or of all time.
-    group, has_days = [*kind_of_month, "day"], F.col("month").isNotNull()
+    has_days = F.col("month").isNotNull()
     totals = (
         with_wholes(reduced.where(day.isNotNull()))
         .withColumn("day", F.explode(F.array(day, F.lit(0))))
@@ -59,7 +58,7 @@ def ledger_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
     accounts = (
         with_wholes(reduced.where(day.isNull()).repartition("accountId"))
-        .groupBy("accountId", *kind_of_month)
+        .groupBy("accountId", *type_and_month)
         .agg(F.bit_or("days").alias("days"))
         .withColumn("day", F.explode(F.when(has_days, F.lit([*range(32)])).otherwise(F.lit([0]))))
         .where((day == 0) | (F.bit_get("days", day) == 1))
@@ -112,7 +111,7 @@ def approx_active_accounts(spark: SparkSession, source: str) -> DataFrame:
     own_day = F.col("day") == F.col("active_on")
     counted_on = F.sequence("active_on", F.date_add("active_on", TRAILING_DAYS - 1))
     return (
-        skew_join(active, owners(logs), INSTRUMENT)
+        salted_join(active, materialize(owners(logs)), INSTRUMENT)
         .groupBy("active_on")
         .agg(F.hll_sketch_agg(F.xxhash64("accountId"), SKETCH_BITS).alias("accounts"))
         .withColumn("day", F.explode(counted_on))

@@ -18,7 +18,7 @@ from tallyroll.operators.transactions import (
 from tallyroll.sources.exports import export_partitioned
 from tallyroll.sources.feeds import SAVINGS
 from tallyroll.sources.logs import read_logs
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import materialize, output_folder
 
 
 def monthly_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def monthly_statements(spark: SparkSession, source: str, output: str | None = No
         .withColumn("opening", closing - net)
     )
     months = fill_gaps(active_months, INSTRUMENT, "month", utc_month(latest_change_ts(logs)))
-    statements = skew_join(months, owners(logs), INSTRUMENT).select(
+    statements = skew_join(months, materialize(owners(logs)), INSTRUMENT).select(
         "accountId",
         "account_type",
         "bank_acc_id",
@@ -54,7 +54,7 @@ def monthly_statements(spark: SparkSession, source: str, output: str | None = No
         closing,
         unless_idle("n_transactions"),
     )
-    return export_partitioned(statements.hint("rebalance", "month"), output, by=["month"])
+    return export_partitioned(statements, output, by=["month"])
 
 
 def daily_savings_balances(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,6 @@
-WITH created AS (SELECT bank_acc_id, min(ts) AS created_ts FROM card_writes WHERE op = 'c' GROUP BY 1),
+WITH created AS (
+    SELECT bank_acc_id, min(ts) AS created_ts FROM card_writes WHERE op = 'c' GROUP BY 1
+),
 activated AS (
     SELECT bank_acc_id, min(ts) AS activated_ts FROM created JOIN card_writes USING (bank_acc_id)
     WHERE status = 'ACTIVE' AND ts >= created_ts GROUP BY 1

@@ -9,7 +9,8 @@ people AS (
     FROM latest
 ),
 contacts AS (
-    FROM (UNPIVOT people ON address, email, phone INTO NAME kind VALUE detail) WHERE name IS NOT NULL
+    FROM (UNPIVOT people ON address, email, phone INTO NAME kind VALUE detail)
+    WHERE name IS NOT NULL
 ),
 pairs AS (
     SELECT a.accountId AS left_id, b.accountId AS right_id, string_split(a.name, '') AS x,

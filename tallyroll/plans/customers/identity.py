@@ -101,7 +101,8 @@ def _instrument_ties(logs: Logs) -> DataFrame:
     The accounts that link a key in use share that key. One of them stands in for the others at the
     instruments that carry it, which joins up the different keys of one instrument.
     """
-    linked, carried = links(logs[ACCOUNTS]), business_keys(logs)
+    linked = links(logs[ACCOUNTS]).select(*BUSINESS_KEY, "accountId").distinct()
+    carried = business_keys(logs).select(*BUSINESS_KEY, "bank_acc_id").distinct()
     in_use = skew_join(linked, carried.select(*BUSINESS_KEY).distinct(), BUSINESS_KEY, "semi")
     stand_ins = linked.groupBy(*BUSINESS_KEY).agg(F.min("accountId").alias("accountId"))
     sources = {"instrument_key": in_use, "bank_acc_id": skew_join(carried, stand_ins, BUSINESS_KEY)}

@@ -5,21 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.functions.numbers import or_zero
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.records import feed_name, union_all
 from tallyroll.operators.segments import Segments
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_count
 from tallyroll.sources.exports import export
-from tallyroll.sources.feeds import FEEDS, MERGED_MONEY, Feed
-from tallyroll.sources.files import (
-    ENVELOPE,
-    feed_records,
-    inspect_files,
-    read_files,
-    sound_files,
-    unsound_files,
-)
+from tallyroll.sources.feeds import MERGED_MONEY, RATE_FIELD, Feed, field_type
+from tallyroll.sources.files import ENVELOPE, feed_records, inspect_files, read_files, unsound_files
 from tallyroll.sources.logs import Logs, read_logs, write_logs
 from tallyroll.sources.workspace import materialize, output_folder
 
@@ -33,54 +26,58 @@ def merge_feed_delivery(
     path) or an ``insert``. Inserts are numbered after the log's last record, in path order. The
     merged logs hold money as decimals. The files lie in ``delivery``, by default in the source.
     """
-    output = output_folder(spark, source, output)
+    delivery = delivery or source
+    output = output_folder(spark, delivery, output_folder(spark, source, output))
     logs = {feed: _widen(log, feed) for feed, log in read_logs(spark, source).items()}
-    files = materialize(inspect_files(read_files(spark, delivery or source)))
+    files = materialize(inspect_files(read_files(spark, delivery)))
     export(unsound_files(files), f"{output}/quarantine")
 
-    actions = materialize(_classify(sound_files(files), logs))
+    actions = materialize(_classify(files, logs))
     inserts = actions.where(F.col("action") == "insert").select("feed", "path")
     in_path_order = Series.over(inserts, Segments.measure(inserts, ["feed"], ["path"]))
     places = materialize(in_path_order.scan(place=running_count()).select("path", "place"))
 
-    def merged(feed: Feed, log: DataFrame) -> DataFrame:
-        last_seq = or_zero(log.agg(F.max("seq")).scalar())
+    def merged(feed: Feed) -> DataFrame:
+        last_seq = or_zero(logs[feed].agg(F.max("seq")).scalar())
         added = feed_records(files, feed).join(places, "path")
-        return log.union(_widen(added.withColumn("seq", last_seq + F.col("place")), feed))
+        return logs[feed].union(_widen(added.withColumn("seq", last_seq + F.col("place")), feed))
 
-    write_logs({feed: merged(feed, log) for feed, log in logs.items()}, output)
+    write_logs(spark, merged, output)
     return actions
 
 
 def _classify(files: DataFrame, logs: Logs) -> DataFrame:
     """Group equal records of files and logs. Only log rows at a delivered instant take part."""
-    instant = ["ts", "id", "feed"]
-    stored = union_all(log.select(feed_name(feed), "*") for feed, log in logs.items())
-    nearby = skew_join(stored, files.select(*instant).distinct(), instant, "semi")
-    records = materialize(union_all([files, nearby]).select("path", _whole_record()))
-    groups = records.groupBy("record").agg(
-        F.bool_or(F.col("path").isNull()).alias("known"), F.min("path").alias("first_path")
-    )
+    sides = []
+    for feed, log in logs.items():
+        delivered = feed_records(files, feed)
+        nearby = salted_join(log, delivered.select("ts", "id").distinct(), ["ts", "id"], "semi")
+        record = [feed_name(feed), "id", "ts", _digest(feed)]
+        sides += [delivered.select("path", *record), nearby.select(*record).distinct()]
+    records = materialize(union_all(sides))
+    # A log's record has no path. Standing in as the empty one, it comes before every file.
+    firsts = records.groupBy("digest").agg(F.min(F.coalesce("path", F.lit(""))).alias("first"))
     action = (
-        F.when(F.col("known"), "known")
-        .when(F.col("path") > F.col("first_path"), "copy")
+        F.when(F.col("first") == "", "known")
+        .when(F.col("first") < F.col("path"), "copy")
         .otherwise("insert")
     )
-    return skew_join(records.where(F.col("path").isNotNull()), groups, ["record"]).select(
-        "path", "record.feed", "record.id", "record.ts", action.alias("action")
+    return skew_join(records.where(F.col("path").isNotNull()), firsts, ["digest"]).select(
+        "path", "feed", "id", "ts", action.alias("action")
     )
 
 
-def _whole_record() -> Column:
-    """A flat struct of all that a record says, so that a null payload equals one of nulls."""
-    fields = {
-        f"{payload}_{field}": F.col(f"{payload}.{field}")
-        for feed in FEEDS
-        for payload, names in feed.payloads.items()
-        for field in names
-    }
-    flat = (column.alias(name) for name, column in fields.items())
-    return F.struct("feed", *ENVELOPE, *flat).alias("record")
+def _digest(feed: Feed) -> Column:
+    """SHA-256 of all that a record says, laid out flat so that null equals a struct of nulls."""
+
+    def canonical(payload: str, field: str) -> Column:
+        value = F.col(f"{payload}.{field}").cast(field_type(field, MERGED_MONEY))
+        # Adding zero turns a negative zero into the ordinary one.
+        return (value + 0.0 if field == RATE_FIELD else value).alias(f"{payload}.{field}")
+
+    fields = (canonical(payload, f) for payload, names in feed.payloads.items() for f in names)
+    text = F.to_json(F.struct(feed_name(feed), *ENVELOPE, *fields))
+    return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
 def _widen(rows: DataFrame, feed: Feed) -> DataFrame:

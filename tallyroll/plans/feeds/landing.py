@@ -1,6 +1,6 @@
 """Turning raw JSON files into tables, and reporting on the files that do not fit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.documents import json_type, member, members, shorten_numbers
@@ -49,12 +49,11 @@ def land_feeds(spark: SparkSession, source: str, output: str | None = None) -> D
     clustered = dated.repartitionByRange(task_count(spark), "feed", "day", "path")
     records = export_partitioned(clustered, f"{output}/records", by=["feed", "day"])
 
-    payloads = {name: records.schema[name].dataType.names for name in ("set", "data")}
-    fields = (
-        F.coalesce(*(f"{name}.{field}" for name in payloads if field in payloads[name])).alias(field)
-        for field in LANDED_FIELDS
-    )
-    return records.select("path", "feed", "day", *ENVELOPE, *fields)
+    def flat(field: str) -> Column:
+        payloads = [p for p in ("set", "data") if field in records.schema[p].dataType.names]
+        return F.coalesce(*(f"{payload}.{field}" for payload in payloads)).alias(field)
+
+    return records.select("path", "feed", "day", *ENVELOPE, *map(flat, LANDED_FIELDS))
 
 
 def feed_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

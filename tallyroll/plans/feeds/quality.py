@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import HOUR_MS, utc_day
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import salted_join
 from tallyroll.operators.ownership import BUSINESS_KEY, business_keys, links, owners
 from tallyroll.operators.quantiles import exact_quantile
 from tallyroll.operators.records import (
@@ -38,7 +38,9 @@ def record_rule_violations(spark: SparkSession, source: str) -> DataFrame:
         for feed, log in read_logs(spark, source).items()
     )
     position, created = F.struct(*RECORD_ORDER), F.col("created")
-    first_creates = records.where(is_create()).groupBy(*feed_id).agg(F.min(position).alias("created"))
+    first_creates = materialize(
+        records.where(is_create()).groupBy(*feed_id).agg(F.min(position).alias("created"))
+    )
     rules = {
         "unknown_op": ~is_create() & ~is_update(),
         "create_without_key": is_create() & ~F.col("has_key"),
@@ -50,7 +52,7 @@ def record_rule_violations(spark: SparkSession, source: str) -> DataFrame:
     }
     broken = F.array(*(F.when(condition, rule) for rule, condition in rules.items()))
     return (
-        skew_join(records, first_creates, feed_id, "left")
+        salted_join(records, first_creates, feed_id, "left")
         .select("feed", "seq", F.explode(broken).alias("rule"), "id")
         .where(F.col("rule").isNotNull())
         .distinct()
@@ -77,10 +79,11 @@ def link_integrity(spark: SparkSession, source: str) -> DataFrame:
         for feed, log in instrument_logs(logs)
     )
     n_changes = F.count_distinct(F.when(F.col("value").isNotNull(), F.col("seq"))).alias("n")
+    unowned = salted_join(records, owned, INSTRUMENT, "anti")
     findings = {
         "dangling_key": linkers.join(carriers, list(BUSINESS_KEY), "anti"),
         "reused_key": carriers.where(n > 1),
-        "unowned": skew_join(records, owned, INSTRUMENT, "anti").groupBy(*INSTRUMENT).agg(n_changes),
+        "unowned": unowned.groupBy(*INSTRUMENT).agg(n_changes),
         "shared": owned.where(n > 1),
     }
     return union_all(
@@ -97,7 +100,7 @@ def same_time_conflicts(spark: SparkSession, source: str) -> DataFrame:
     differing = (F.min("value") < F.max("value")).alias("differing")
     conflicts = materialize(rows.groupBy(*instant).agg(differing).where("differing"))
     return (
-        skew_join(rows, conflicts, instant, "semi")
+        salted_join(rows, conflicts, instant, "semi")
         .distinct()
         .groupBy(*instant)
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import midnight_ms
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import (
     INSTRUMENT,
@@ -23,17 +23,16 @@ from tallyroll.sources.workspace import materialize, output_folder
 def compact(log: DataFrame, feed: Feed, cutoff_ms: int) -> DataFrame:
     """Each record from the cutoff on, and each earlier one that last sets some field, once."""
     is_old = F.col("ts") < cutoff_ms
-    old = writes(log).where(is_old)
-    suppliers = [
-        last_known(F.when(assigned(feed, field).isNotNull(), F.col("seq"))) for field in feed.fields
-    ]
-    needed = (
-        old.groupBy("id")
-        .agg(F.array_distinct(F.array(*suppliers)).alias("suppliers"))
-        .select(F.explode("suppliers").alias("seq"))
+    record = F.struct(*log.columns)
+    suppliers = (last_known(F.when(assigned(feed, f).isNotNull(), record)) for f in feed.fields)
+    kept = (
+        writes(log)
+        .where(is_old)
+        .groupBy("id")
+        .agg(F.array(*suppliers).alias("suppliers"))
+        .select(F.inline(F.array_distinct(F.array_compact("suppliers"))))
     )
-    kept = skew_join(old, materialize(needed), ["seq"], "semi")
-    return log.where(~is_old).unionByName(kept).distinct()
+    return log.where(~is_old).distinct().unionByName(kept)
 
 
 def log_compaction(
@@ -45,7 +44,7 @@ def log_compaction(
     """
     output, cutoff_ms = output_folder(spark, source, output), midnight_ms(cutoff)
     logs = read_logs(spark, source)
-    write_logs({feed: compact(log, feed, cutoff_ms) for feed, log in logs.items()}, output)
+    write_logs(spark, lambda feed: compact(logs[feed], feed, cutoff_ms), output)
     reason = F.when(F.col("ts") < cutoff_ms, "state").otherwise("recent").alias("reason")
     return union_all(
         log.select(feed_name(feed), "seq", "id", "op", "ts", reason)
@@ -84,12 +83,13 @@ def erase_deleted_accounts(
     logs = read_logs(spark, source)
     erased = erased_ids(logs)
 
-    def part(feed: Feed, how: str) -> DataFrame:
-        return skew_join(logs[feed], erased[feed], ["id"], how).select(logs[feed].columns)
+    def remaining(feed: Feed) -> DataFrame:
+        return salted_join(logs[feed], erased[feed], ["id"], "anti").select(logs[feed].columns)
 
-    write_logs({feed: part(feed, "anti") for feed in logs}, output)
-    return (
-        union_all(part(feed, "semi").select(feed_name(feed), "id", "ts") for feed in logs)
-        .groupBy("feed", "id")
+    write_logs(spark, remaining, output)
+    return union_all(
+        log.groupBy(feed_name(feed), "id")
         .agg(F.count("*").alias("n_rows"), F.max("ts").alias("last_ts"))
-    )
+        .join(erased[feed], "id", "semi")
+        for feed, log in logs.items()
+    ).select("feed", "id", "n_rows", "last_ts")

@@ -10,7 +10,9 @@ instrument_states AS (
             OVER (PARTITION BY account_type, bank_acc_id ORDER BY ts, seq)
     FROM instrument_writes QUALIFY seq = max(seq) OVER (PARTITION BY account_type, bank_acc_id, ts)
 ),
-carriers AS (SELECT account_type, instrument_key, min(bank_acc_id) AS id FROM openings GROUP BY ALL),
+carriers AS (
+    SELECT account_type, instrument_key, min(bank_acc_id) AS id FROM openings GROUP BY ALL
+),
 candidates AS (
     SELECT accountId, ts FROM account_states
     UNION

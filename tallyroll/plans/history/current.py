@@ -18,7 +18,8 @@ class CurrentAccounts:
     """One row per account. Each field remembers which record set it, so the newest one wins."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        fields = (f"{name} struct<ts: bigint, seq: bigint, value: string>" for name in ACCOUNT_STATE)
+        stamped = "struct<ts: bigint, seq: bigint, value: string>"
+        fields = (f"{name} {stamped}" for name in ACCOUNT_STATE)
         schema = f"accountId string, {', '.join(fields)}, last_ts bigint"
         self.table = KeyedTable(spark, folder, schema, key=["accountId"])
 

@@ -59,9 +59,8 @@ def _instrument_events(logs: Logs) -> DataFrame:
     first_id = F.min("bank_acc_id").alias("bank_acc_id")
     current = business_keys(logs).groupBy(*BUSINESS_KEY).agg(first_id)
     lasting = link_periods(logs[ACCOUNTS]).where(period_end() > F.col("valid_from"))
-    periods = materialize(
-        skew_join(lasting, current, BUSINESS_KEY, "left").select(*OWNERSHIP, "valid_from", "valid_to")
-    )
+    resolved = skew_join(lasting, current, BUSINESS_KEY, "left")
+    periods = materialize(resolved.select(*OWNERSHIP, "valid_from", "valid_to"))
     rows = instrument_writes(logs).select(*INSTRUMENT, *RECORD_ORDER, *SHOWN_FIELDS)
     states = _states(instrument_series(logs, rows), *SHOWN_FIELDS)
     held = join_periods(states, periods.where(F.col("bank_acc_id").isNotNull()), until="until")

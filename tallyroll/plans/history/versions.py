@@ -48,9 +48,7 @@ def instrument_history(spark: SparkSession, source: str, output: str | None = No
 def field_change_audit(spark: SparkSession, source: str) -> DataFrame:
     """List every edit of contact details, links, status or rate, with its old and new value."""
     settings = union_all(
-        writes(log).select(
-            feed_name(feed), "id", "op", *RECORD_ORDER, F.explode(_audited(feed)).alias("field", "new")
-        )
+        writes(log).select(feed_name(feed), "id", "op", *RECORD_ORDER, _audited(feed))
         for feed, log in read_logs(spark, source).items()
     ).where(F.col("new").isNotNull())
     return (
@@ -62,7 +60,7 @@ def field_change_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _audited(feed: Feed) -> Column:
-    """A map from each editable field but the running value to what the record sets it to."""
+    """A row (field, new) for each editable field but the running value."""
 
     def setting(field: str) -> Column:
         text, rate = F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -73,7 +71,8 @@ def _audited(feed: Feed) -> Column:
         return F.when(value.isNotNull(), F.struct(text.alias("text"), rate.alias("rate")))
 
     fields = [field for field in feed.set_fields if field != feed.value_field]
-    return F.map_from_arrays(F.lit(fields), F.array(*map(setting, fields)))
+    settings = F.map_from_arrays(F.lit(fields), F.array(*map(setting, fields)))
+    return F.explode(settings).alias("field", "new")
 
 
 def _as_text(setting: str) -> Column:

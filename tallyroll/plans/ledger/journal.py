@@ -49,7 +49,7 @@ class Journal:
         seen, last_month = max(self.finished(), default=(-END_OF_TIME, None))
         months = landing_periods(landed(logs, after=seen), month_text(utc_month("landed_ts")))
         for runs in batched((run for run in months if run[1] != last_month), RUNS_PER_PASS):
-            entries = journal_entries(logs, seen, runs).hint("rebalance", "run_month")
+            entries = journal_entries(logs, seen, runs)
             writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("run_month").parquet(self.path)
             seen = runs[-1][0]
@@ -82,28 +82,32 @@ def journal_entries(logs: Logs, seen: int, runs: Sequence[Run]) -> DataFrame:
         f"previous_{index}": previous(F.when(F.col("landed_ts") <= horizon, F.col("value")))
         for index, horizon in enumerate(horizons)
     }
-    visible_from = F.greatest("landed_ts", "known_ts")
-
-    def entry(index: int, month: str) -> Column:
-        was_posted = visible_from <= horizons[index - 1]
-        base = F.when(was_posted, or_zero(f"previous_{index - 1}")).otherwise(F.col("value"))
-        posted = base - or_zero(f"previous_{index}")
-        return F.when(
-            F.when(was_posted, posted != 0).otherwise(visible_from <= horizons[index]),
-            F.struct(
-                F.lit(month).alias("run_month"),
-                F.when(was_posted, "correction").otherwise("original").alias("entry"),
-                posted.alias("posted"),
-            ),
-        )
 
-    entries = F.array(*(entry(index, month) for index, (_, month) in enumerate(runs, start=1)))
+    def first_run_with(*landing_times: str) -> Column:
+        return sum((F.greatest(*landing_times) > horizon).cast("int") for horizon in horizons)
+
+    # Once the change just before it has landed, nothing can alter a row's amount any more.
+    first = first_run_with("landed_ts", "known_ts")
+    settled = first_run_with("landed_ts", "known_ts", "previous_landed")
+    run = F.col("run")
+    is_original = F.col("turn") == 0
+    booked = F.when(is_original, F.col("value")).otherwise(F.get("known", run - 1))
     return (
         instrument_series(logs, changes(logs, "landed_ts"))
-        .scan(**known_then)
+        .scan(previous_landed=previous("landed_ts"), **known_then)
+        .with_columns(known=F.array(*map(or_zero, known_then)))
         .join(dated_owners(logs))
-        .select(*LEDGER_KEY, "bank_acc_id", transaction_time(), F.inline(entries))
-        .where(F.col("run_month").isNotNull())
+        .select("*", F.posexplode(F.sequence(first, settled)).alias("turn", "run"))
+        .where(run > 0)
+        .select(
+            *LEDGER_KEY,
+            "bank_acc_id",
+            transaction_time(),
+            F.when(is_original, "original").otherwise("correction").alias("entry"),
+            (booked - F.get("known", run)).alias("posted"),
+            F.get(F.lit([month for _, month in runs]), run - 1).alias("run_month"),
+        )
+        .where((F.col("entry") == "original") | (F.col("posted") != 0))
     )
 
 

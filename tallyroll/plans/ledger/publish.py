@@ -1,11 +1,12 @@
 """The main job: from the three feeds to the time-ordered transaction ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroll.operators.transactions import ledger_columns, ledger_rows
 from tallyroll.sources.exports import export, export_single_csv
 from tallyroll.sources.feeds import FEEDS
-from tallyroll.sources.files import feed_records, inspect_files, read_files, unsound_files
+from tallyroll.sources.files import feed_of, feed_records, inspect_files, read_files, unsound_files
 from tallyroll.sources.logs import Logs, read_logs
 from tallyroll.sources.workspace import materialize, output_folder
 
@@ -47,7 +48,8 @@ def ledger_from_files(
     is delivered under two paths counts twice. Unsound files go to ``_quarantine`` in the output.
     """
     output = output_folder(spark, source, output)
-    files = materialize(inspect_files(read_files(spark, source)))
+    in_feeds = read_files(spark, source).where(feed_of(F.col("path")).isNotNull())
+    files = materialize(inspect_files(in_feeds))
     logs = {feed: feed_records(files, feed).withColumnRenamed("path", "seq") for feed in FEEDS}
     ledger = build_ledger(logs)
     written = export_single_csv(ledger, output) if single_file else export(ledger, output, "csv")

@@ -52,10 +52,11 @@ def ledger_from_opening(spark: SparkSession, source: str) -> DataFrame:
 def ownership_periods(spark: SparkSession, source: str) -> DataFrame:
     """Turn links, replacements and unlinks into the periods in which an account held each key."""
     next_key = F.col("next_key")
+    ended_by = F.when(next_key == "", "unlink").when(next_key != "", "replacement")
     return (
         link_periods(read_log(spark, source, ACCOUNTS))
         .where(F.col("instrument_key") != "")
-        .withColumn("ended_by", F.when(next_key == "", "unlink").when(next_key != "", "replacement"))
+        .withColumn("ended_by", ended_by)
         .drop("next_key")
     )
 
@@ -68,8 +69,9 @@ def ledger_by_ownership_period(spark: SparkSession, source: str) -> DataFrame:
     logs = read_logs(spark, source)
     lasting = link_periods(logs[ACCOUNTS]).where(period_end() > F.col("valid_from"))
     instruments = business_keys(logs).select(*BUSINESS_KEY, "bank_acc_id").distinct()
-    held = skew_join(lasting, instruments, BUSINESS_KEY).select(*OWNERSHIP, "valid_from", "valid_to")
-    return join_periods(transactions(logs), materialize(held)).select(
+    held = skew_join(lasting, instruments, BUSINESS_KEY)
+    periods = materialize(held.select(*OWNERSHIP, "valid_from", "valid_to"))
+    return join_periods(transactions(logs), periods).select(
         *LEDGER_KEY, "bank_acc_id", transaction_time(), "amount"
     )
 

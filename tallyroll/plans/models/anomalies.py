@@ -6,31 +6,33 @@ direction, the more it adds to the score. Counting bins takes one pass and no sa
 score splits into parts that tell an analyst what was odd.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import floor_div, or_zero
 from tallyroll.functions.time import DAY_MS, HOUR_MS, SECOND_MS
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.ownership import owners
-from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, contact_updates, union_all
-from tallyroll.operators.series import Series
-from tallyroll.operators.steps import latest
+from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, contact_updates, is_type
 from tallyroll.operators.transactions import transactions
-from tallyroll.sources.feeds import ACCOUNTS
+from tallyroll.sources.feeds import ACCOUNTS, CARDS
 from tallyroll.sources.logs import Logs, read_logs
 from tallyroll.sources.workspace import materialize
 
-PEERS = ("account_type", "direction")
 SCORES = {
     "size_score": ("size", "size_for_instrument"),
     "timing_score": ("hour_of_day", "pause_for_instrument"),
     "context_score": ("share_of_value", "since_contact_update"),
 }
+TRAITS = [trait for group in SCORES.values() for trait in group]
 
 # Bins run from minus to plus this number, which bounds the histograms at 2,000 rows in all.
 LAST_BIN = 24
-CONTACT_MEMORY_MS = 8 * DAY_MS
+BINS = 2 * LAST_BIN + 1
+# Two types of instrument, each with falling, unchanged and rising values.
+PEER_GROUPS = 6
+CONTACT_MEMORY_DAYS = 8
 
 
 def transaction_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -41,36 +43,39 @@ def transaction_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     ``score`` is the sum of the three parts; zero means typical in every respect.
     """
     binned = materialize(_bin_traits(read_logs(spark, source)))
-    traits = [trait for group in SCORES.values() for trait in group]
-    commonest = F.max("count").over(Window.partitionBy(*PEERS, "trait"))
-    histograms = materialize(
-        binned.unpivot(list(PEERS), traits, "trait", "bin")
-        .groupBy(*PEERS, "trait", "bin")
-        .count()
-        .withColumn("surprise", F.log(commonest / F.col("count")))
-    )
-    for trait in traits:
-        surprises = histograms.where(F.col("trait") == trait).select(
-            *PEERS, F.col("bin").alias(trait), F.col("surprise").alias(f"{trait}_surprise")
-        )
-        binned = binned.join(F.broadcast(surprises), [*PEERS, trait])
-    parts = {name: sum(F.col(f"{t}_surprise") for t in group) for name, group in SCORES.items()}
-    return binned.withColumns(parts | {"score": sum(parts.values())}).select(
-        "account_type", "seq", "bank_acc_id", "ts", "amount", *SCORES, "score"
+    surprise = _learn_surprises(binned)
+    parts = {name: sum(surprise[trait] for trait in group) for name, group in SCORES.items()}
+    return (
+        binned.withColumns(parts)
+        .select("account_type", "seq", "bank_acc_id", "ts", "amount", *SCORES)
+        .withColumn("score", sum(map(F.col, SCORES)))
     )
 
 
+def _learn_surprises(binned: DataFrame) -> dict[str, Column]:
+    """Per trait, the log of how much rarer a row's bin is than the commonest among its peers."""
+    bins = binned.select("peers", F.posexplode(F.array(*TRAITS)).alias("trait", "bin"))
+    counts = np.ones((len(TRAITS), PEER_GROUPS, BINS))
+    for trait, peers, bin_, count in bins.groupBy("trait", "peers", "bin").count().collect():
+        counts[trait, peers, bin_] = count
+    surprises = np.log(counts.max(axis=2, keepdims=True) / counts)
+    return {
+        trait: F.get(F.lit(table.ravel()), F.col("peers") * BINS + F.col(trait))
+        for trait, table in zip(TRAITS, surprises)
+    }
+
+
 def _bin_traits(logs: Logs) -> DataFrame:
     amount = F.col("amount")
-    moves = materialize(transactions(logs).select("*", F.signum(amount).cast("int").alias("direction")))
+    peers = 3 * is_type(CARDS).cast("int") + F.signum(amount).cast("int") + 1
+    moves = materialize(transactions(logs).with_columns(peers=peers).frame().drop("previous_value"))
     scales = {
         "size": F.log1p(F.abs(amount)),
         "pause": F.log1p((F.col("ts") - F.col("previous_ts")) / SECOND_MS),
     }
-    habit = [*INSTRUMENT, "direction"]
-    habits = moves.groupBy(*habit).agg(
-        *(F.struct(F.avg(x).alias("mean"), _spread(x)).alias(name) for name, x in scales.items())
-    )
+    habit = ["bank_acc_id", "peers"]
+    usual = (F.struct(F.avg(x).alias("mean"), _spread(x)).alias(name) for name, x in scales.items())
+    habits = materialize(moves.groupBy(*habit).agg(*usual))
 
     def deviation(name: str) -> Column:
         return 2 * (scales[name] - F.col(f"{name}.mean")) / F.col(f"{name}.spread")
@@ -80,31 +85,38 @@ def _bin_traits(logs: Logs) -> DataFrame:
         "size_for_instrument": deviation("size"),
         "hour_of_day": F.pmod(floor_div("ts", HOUR_MS), F.lit(24)),
         "pause_for_instrument": or_zero(deviation("pause")),
-        "share_of_value": 10 * F.abs(amount) / (F.abs("value") + F.abs(amount) + 1),
+        "share_of_value": F.abs(amount) / (F.abs("value") + 1.0 + F.abs(amount)) * 10,
         "since_contact_update": F.coalesce(F.log1p(F.col("contact_age") / DAY_MS), F.lit(LAST_BIN)),
     }
-    return (
-        skew_join(moves, habits, habit)
-        .join(_recent_contact_updates(logs, moves), ["account_type", "seq"], "left")
-        .select(*habit, *RECORD_ORDER, amount, *(_bin(x).alias(name) for name, x in traits.items()))
+    in_context = moves.join(_contact_ages(logs, moves), ["seq", "account_type"], "left")
+    return skew_join(in_context, habits, habit).select(
+        *INSTRUMENT, *RECORD_ORDER, amount, "peers", *(_bin(x).alias(n) for n, x in traits.items())
     )
 
 
-def _recent_contact_updates(logs: Logs, moves: DataFrame) -> DataFrame:
-    """For the few transactions that closely follow an owner's contact update, its age."""
-    owned = skew_join(moves, owners(logs), INSTRUMENT).select(
-        "accountId", *RECORD_ORDER, "account_type"
+def _contact_ages(logs: Logs, moves: DataFrame) -> DataFrame:
+    """For the few transactions that closely follow an owner's contact update, its age.
+
+    An account has one row for each day on which it is watched, with the last update before that day
+    and the first within it. Transactions look their day up, and are never paired with updates.
+    """
+    ts, day = F.col("ts"), floor_div("ts", DAY_MS)
+    same_day = F.col("day") == day
+    watched = materialize(
+        contact_updates(logs[ACCOUNTS])
+        .withColumn("day", F.explode(F.sequence(day, day + CONTACT_MEMORY_DAYS)))
+        .groupBy("accountId", "day")
+        .agg(
+            F.max(F.when(~same_day, ts)).alias("before"),
+            F.min(F.when(same_day, ts)).alias("within"),
+        )
     )
-    # An update has no seq, so it sorts before the transactions of its instant.
-    updated = contact_updates(logs[ACCOUNTS]).select("accountId", "ts").distinct()
-    is_update, age = F.col("seq").isNull(), F.col("ts") - F.col("updated_ts")
-    return (
-        Series.of(union_all([owned, updated]), ["accountId"], RECORD_ORDER)
-        .scan(updated_ts=latest(F.when(is_update, F.col("ts"))))
-        .where(~is_update & (age <= CONTACT_MEMORY_MS))
-        .frame()
-        .groupBy("account_type", "seq")
-        .agg(F.min(age).alias("contact_age"))
+    owned = skew_join(moves, materialize(owners(logs)), INSTRUMENT).withColumn("day", day)
+    updated = F.when(F.col("within") <= ts, F.col("within")).otherwise(F.col("before"))
+    return materialize(
+        skew_join(owned, watched, ["accountId", "day"])
+        .groupBy("seq", "account_type")
+        .agg(F.min(ts - updated).alias("contact_age"))
     )
 
 
@@ -115,4 +127,5 @@ def _spread(value: Column) -> Column:
 
 
 def _bin(value: Column) -> Column:
-    return F.greatest(F.least(F.rint(value), F.lit(LAST_BIN)), F.lit(-LAST_BIN)).cast("int")
+    """The nearest bin, numbered from zero."""
+    return F.least(F.greatest(F.rint(value) + LAST_BIN, F.lit(0)), F.lit(BINS - 1)).cast("int")

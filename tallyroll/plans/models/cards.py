@@ -18,9 +18,9 @@ from tallyroll.operators.records import (
     assigned,
     instrument,
     is_update,
-    last_known,
     writes,
 )
+from tallyroll.operators.steps import previous
 from tallyroll.operators.transactions import changed_value, instrument_series, with_amounts
 from tallyroll.plans.models.linear import fit_least_squares, fit_logistic
 from tallyroll.sources.feeds import CARDS
@@ -49,7 +49,7 @@ def card_closure_model(spark: SparkSession, source: str, cutoff: str = "2024-10-
         [F.lit(instant) for instant in (now, *past)],
         closed=F.count_if(is_closure & (ago <= 0) & (ago > -CLOSURE_HORIZON_MS)) > 0,
         **{f"n_{d}": F.count_if(is_charge & ago.between(1, d * DAY_MS)) for d in RECENT_DAYS},
-    ).where(F.col("status") == "ACTIVE")
+    ).where("is_active")
 
     def against_habit(days: int) -> Column:
         expected = F.col("n_charges") * F.least(F.lit(days) / F.col("age_days"), F.lit(1))
@@ -88,8 +88,8 @@ def card_spend_forecast(spark: SparkSession, source: str, month: str = "2024-12"
         F.log1p(F.col("spend_ever") / (F.col("age_days") + 1)),
     ]
     # A closed card's past says nothing about its future, so it enters with no features at all.
-    is_open = (~F.col("status").eqNullSafe("CLOSED")).cast("int")
-    features = [is_open, F.col("status").eqNullSafe("ACTIVE"), *(is_open * x for x in habits)]
+    is_open = (~F.col("is_closed")).cast("int")
+    features = [is_open, F.col("is_active"), *(is_open * x for x in habits)]
     is_past = F.col("as_of") < starts[0]
     log_spend = fit_least_squares(cards.where(is_past), features, F.log1p("spend_0"))
     return cards.where(~is_past).select(
@@ -103,7 +103,10 @@ def card_spend_forecast(spark: SparkSession, source: str, month: str = "2024-12"
 def _cards_as_of(
     spark: SparkSession, source: str, instants: Sequence[Column], **measures: Column
 ) -> DataFrame:
-    """One row per card and instant ``as_of``, with what was known then and the given measures."""
+    """One row per card and instant ``as_of``, with what was known then and the given measures.
+
+    Debt and status are sums of their steps up to the instant, so the aggregation needs no sort.
+    """
     logs = read_logs(spark, source, CARDS)
     rows = writes(logs[CARDS]).select(
         *instrument(CARDS),
@@ -112,16 +115,22 @@ def _cards_as_of(
         changed_value(CARDS).alias("value"),
         *(assigned(CARDS, field).alias(field) for field in ("status", "monthly_limit")),
     )
+
+    def entering(status: str) -> Column:
+        return (F.col("status") == status).cast("int") - F.col("was").eqNullSafe(status).cast("int")
+
     days_ago = (F.col("as_of") - _known("ts")) / DAY_MS
     charged_days_ago = F.when(F.col("amount") > 0, days_ago)
     return materialize(
-        with_amounts(instrument_series(logs, rows))
+        with_amounts(instrument_series(logs, rows), was=previous("status"))
+        .with_columns(activating=entering("ACTIVE"), closing=entering("CLOSED"))
         .frame()
         .withColumn("as_of", F.explode(F.array(*instants)))
         .groupBy(*INSTRUMENT, "as_of")
         .agg(
-            last_known(_known("status")).alias("status"),
-            last_known(_known("value")).alias("debt"),
+            (or_zero(F.sum(_known("activating"))) > 0).alias("is_active"),
+            (or_zero(F.sum(_known("closing"))) > 0).alias("is_closed"),
+            F.sum(_known("amount")).alias("debt"),
             or_zero(F.max(_known("monthly_limit"))).alias("credit_limit"),
             F.max(days_ago).alias("age_days"),
             F.coalesce(F.min(charged_days_ago), F.max(days_ago)).alias("idle_days"),

@@ -62,5 +62,6 @@ def _learn_centres(points: DataFrame, count: int, total_variance: float) -> list
 
 
 def _nearest(position: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(position, centre)) for centre in centres))
+    squares = (sum((x - c) ** 2 for x, c in zip(position, centre)) for centre in centres)
+    distances = F.array(*squares)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

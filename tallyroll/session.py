@@ -1,7 +1,11 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and keeping its cores busy."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -31,3 +35,11 @@ def task_count(spark: SparkSession, at_least: int = 1) -> int:
     cores = spark.sparkContext.defaultParallelism
     wanted = max(at_least, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return math.ceil(wanted / cores) * cores
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time. If one fails, the others still finish."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+    return [future.result() for future in futures]

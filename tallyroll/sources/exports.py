@@ -42,7 +42,7 @@ def export(rows: DataFrame, output: str, file_format: str = "parquet") -> DataFr
 def export_partitioned(rows: DataFrame, output: str, by: Sequence[str]) -> DataFrame:
     """Write a Parquet table with one folder per value of ``by``.
 
-    Every task writes a file into each folder that it has rows for, so cluster the rows first.
+    A task writes a file into each folder that it has rows for. For many folders, cluster the rows.
     """
     _replacing(rows).partitionBy(*by).parquet(output)
     return rows.sparkSession.read.schema(rows.schema).parquet(output).select(rows.columns)
@@ -75,7 +75,9 @@ def export_single_csv(rows: DataFrame, output: str) -> DataFrame:
     return _read_numbered(spark, output, rows.schema, splittable)
 
 
-def _read_numbered(spark: SparkSession, path: str, schema: StructType, splittable: bool) -> DataFrame:
+def _read_numbered(
+    spark: SparkSession, path: str, schema: StructType, splittable: bool
+) -> DataFrame:
     """Read one CSV file in parallel splits, unless a quoted line break rules that out.
 
     A first pass parses no column and only counts the rows of each split.

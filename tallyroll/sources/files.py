@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.documents import (
     WHITE_SPACE,
+    is_given,
+    is_number,
+    is_text,
     json_type,
     member,
-    members,
     with_parsed_object,
 )
-from tallyroll.functions.text import look_up
 from tallyroll.sources.feeds import FEEDS, FILE_MONEY, PAYLOADS, Feed, field_type, payload_type
 from tallyroll.sources.filesystem import exists
 from tallyroll.sources.logs import FILES_TABLE, table_path
@@ -28,17 +29,6 @@ QUARANTINE_SCHEMA = "path string, reason string, content string, landed_ts bigin
 
 ENVELOPE = {"id": "string", "op": "string", "ts": "bigint"}
 
-# Which JSON types may be read as which SQL types.
-READABLE = [
-    "string as string",
-    "object as struct",
-    "integer as bigint",
-    "integer as double",
-    "fraction as double",
-    f"integer as {FILE_MONEY}",
-    f"fraction as {FILE_MONEY}",
-]
-
 # Spark would start a task for every 32 files, however tiny they are.
 FILES_PER_TASK = 2_000
 
@@ -121,7 +111,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     }
     return (
         with_documents(files)
-        .withColumns(typed | {"reason": reason})
+        .withColumns(typed)
+        .withColumn("reason", reason)
         .select(
             "path",
             "landed_ts",
@@ -172,37 +163,23 @@ def _own_fields(payload: str) -> Column:
     return F.when(F.col(payload).isNotNull(), F.struct(*fields)).alias(payload)
 
 
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def _lacks_envelope(document: Column) -> Column:
-    return reduce(or_, (~_is_given(member(document, name)) for name in ENVELOPE))
+    return reduce(or_, (~is_given(document, name) for name in ENVELOPE))
 
 
 def _has_wrong_type(document: Column) -> Column:
-    top_level = ENVELOPE | dict.fromkeys(PAYLOADS, "struct")
-    faults = [_has_misfit(document, {feed: top_level for feed in FEEDS})]
+    """Whether a declared field has the wrong JSON type for its column, or is too large for it."""
+    faults = [~is_text(document, "id"), ~is_text(document, "op")]
+    faults.append(json_type(member(document, "ts")) != "integer")
     for payload in PAYLOADS:
-        types = {
-            feed: {field: field_type(field, FILE_MONEY) for field in feed.payloads[payload]}
-            for feed in FEEDS
-        }
-        faults.append(_has_misfit(member(document, payload), types))
+        misfits = []
+        for field, feeds in _declared(payload).items():
+            path = f"{payload}.{field}"
+            if field_type(field, FILE_MONEY) == "string":
+                fits = is_text(document, path)
+            else:
+                fits = is_number(document, path) & F.col(path).isNotNull()
+            misfits.append(F.col("feed").isin(feeds) & is_given(document, path) & ~fits)
+        in_object = F.when(F.col(payload).isNotNull(), reduce(or_, misfits))
+        faults.append(in_object.otherwise(is_given(document, payload)))
     return reduce(or_, faults)
-
-
-def _has_misfit(json_object: Column, types: dict[Feed, dict[str, str]]) -> Column:
-    """Whether a declared member has the wrong JSON type for its column, or is too large for it.
-
-    Going through the members that are there, mostly one, is cheaper than looking for every field.
-    """
-    declared = {f"{feed.name}/{name}": t for feed in FEEDS for name, t in types[feed].items()}
-
-    def misfits(name: Column, value: Column) -> Column:
-        sql_type = look_up(declared, F.concat_ws("/", "feed", name))
-        fits = F.concat_ws(" as ", json_type(value), sql_type).isin(READABLE)
-        overflows = (sql_type == FILE_MONEY) & F.try_variant_get(value, "$", FILE_MONEY).isNull()
-        return sql_type.isNotNull() & _is_given(value) & (~fits | overflows)
-
-    return F.size(F.map_filter(members(json_object), misfits)) > 0

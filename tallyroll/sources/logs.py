@@ -1,7 +1,11 @@
 """The landed logs: one Parquet table per feed, side by side in a source folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroll.session import side_by_side
 from tallyroll.sources.feeds import FEEDS, WHOLE_MONEY, Feed
 
 Logs = dict[Feed, DataFrame]
@@ -33,7 +37,10 @@ def read_logs(spark: SparkSession, source: str, *feeds: Feed) -> Logs:
     return {feed: read_log(spark, source, feed) for feed in feeds or FEEDS}
 
 
-def write_logs(logs: Logs, output: str) -> None:
-    """Write logs in the layout that :func:`read_logs` reads, replacing earlier ones."""
-    for feed, log in logs.items():
-        log.write.mode("overwrite").parquet(table_path(output, feed.table))
+def write_logs(spark: SparkSession, build: Callable[[Feed], DataFrame], output: str) -> None:
+    """Build and write each feed's log, in the layout that :func:`read_logs` reads."""
+
+    def write(feed: Feed) -> None:
+        build(feed).write.mode("overwrite").parquet(table_path(output, feed.table))
+
+    side_by_side(spark, *(partial(write, feed) for feed in FEEDS))

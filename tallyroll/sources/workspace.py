@@ -44,7 +44,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder.
 
-    Jobs replace their output, so a folder that holds any of the source's tables or feeds is refused.
+    Jobs replace their output, so a folder that overlaps the source's tables or feeds is refused.
     """
     if output is None:
         return new_folder(spark, "output")

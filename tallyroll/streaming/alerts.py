@@ -7,7 +7,7 @@ from tallyroll.functions.numbers import floor_to, or_zero
 from tallyroll.functions.time import DAY_MS, MINUTE_MS
 from tallyroll.operators.arrivals import is_overdue
 from tallyroll.operators.incremental import StoredTransactions
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.records import RECORD_ORDER, assigned, is_create, restrict
 from tallyroll.operators.transactions import changes
 from tallyroll.sources.feeds import CARDS, SAVINGS
@@ -51,7 +51,8 @@ def stream_velocity_alerts(
         else:
             suspects = _in_windows(_busy_slides(arrived))
         windows = materialize(suspects.select(alerts.key).distinct())
-        alerts.upsert(batch, _crowded(skew_join(_in_windows(nearby), windows, alerts.key, "semi")))
+        inside = salted_join(_in_windows(nearby), windows, alerts.key, "semi")
+        alerts.upsert(batch, _crowded(inside))
 
     run_stream(changes(stream_logs(spark, source, pace, CARDS)), output, pace, recount)
     return alerts.read()
@@ -117,7 +118,8 @@ def stream_activation_timeouts(
     )
 
     def watch(batch: int, records: DataFrame) -> None:
-        arrived = signals.append(batch, records.where(is_create() | (F.col("status") == "ACTIVE")))
+        is_signal = is_create() | (F.col("status") == "ACTIVE")
+        arrived = signals.append(batch, records.where(is_signal).distinct())
         cards = arrived.select("bank_acc_id").distinct()
         related = skew_join(signals.read(before=batch + 1), cards, ["bank_acc_id"], "semi")
         watched.upsert(batch, _watch_list(related))
@@ -161,7 +163,7 @@ def _watch_list(signals: DataFrame) -> DataFrame:
         signals.where(is_create())
         .groupBy(*card)
         .agg(F.min(F.struct(*RECORD_ORDER, "status")).alias("create"))
-        .select(*card, F.col("create.ts").alias("created_ts"), F.col("create.status").alias("start"))
+        .withColumn("created_ts", F.col("create.ts"))
     )
     activated = (
         skew_join(signals.where(F.col("status") == "ACTIVE"), created, card)
@@ -172,5 +174,5 @@ def _watch_list(signals: DataFrame) -> DataFrame:
     deadline = F.col("created_ts") + ACTIVATION_WITHIN_MS
     in_time = F.coalesce(F.col("activated_ts") <= deadline, F.lit(False))
     return created.join(activated, card, "left").withColumns(
-        {"deadline_ts": deadline, DELETED: in_time | ~F.col("start").eqNullSafe("PENDING")}
+        {"deadline_ts": deadline, DELETED: in_time | ~F.col("create.status").eqNullSafe("PENDING")}
     )

@@ -1,5 +1,7 @@
 """Streams about the feeds themselves: landing files and counting records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyroll.functions.time import HOUR_MS, utc_day
 from tallyroll.operators.arrivals import is_overdue
 from tallyroll.operators.incremental import Inbox
 from tallyroll.operators.records import feed_name, is_create, is_update, union_all
+from tallyroll.session import side_by_side
 from tallyroll.sources.feeds import FEEDS, FILE_MONEY
 from tallyroll.sources.files import QUARANTINE_SCHEMA, feed_records, inspect_files, unsound_files
 from tallyroll.sources.tables import BatchTable
@@ -35,9 +38,9 @@ def stream_feed_landing(
 
     def land(batch: int, arrived: DataFrame) -> None:
         files = materialize(inspect_files(arrived))
-        for feed, table in tables.items():
-            table.append(batch, feed_records(files, feed))
-        quarantine.append(batch, unsound_files(files))
+        parts = [(table, feed_records(files, feed)) for feed, table in tables.items()]
+        parts.append((quarantine, unsound_files(files)))
+        side_by_side(spark, *(partial(table.append, batch, rows) for table, rows in parts))
 
     run_stream(stream_files(spark, source, pace), output, pace, land)
     return (
@@ -83,7 +86,8 @@ def stream_hourly_activity(
         records = inbox.receive(batch, arrived.distinct())
         late_records.append(batch, records.where(is_late))
         hours = records.groupBy("feed", floor_to("ts", HOUR_MS).alias("hour_start"))
-        counts.append(batch, hours.agg(*(F.count_if(c).alias(name) for name, c in measures.items())))
+        counted = (F.count_if(condition).alias(name) for name, condition in measures.items())
+        counts.append(batch, hours.agg(*counted))
 
     rows = union_all(
         log.select(feed_name(feed), "seq", "id", "op", "ts", "landed_ts")

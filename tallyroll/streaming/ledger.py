@@ -89,7 +89,7 @@ def stream_link_resolution(
 
     def resolve(batch: int, arrived: DataFrame) -> None:
         spans = (
-            seen.append(batch, arrived)
+            seen.append(batch, arrived.distinct())
             .groupBy(*BUSINESS_KEY)
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )

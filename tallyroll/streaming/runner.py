@@ -30,7 +30,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def stream_table(spark: SparkSession, source: str, table: str, schema: str, pace: Pace) -> DataFrame:
+def stream_table(
+    spark: SparkSession, source: str, table: str, schema: str, pace: Pace
+) -> DataFrame:
     """The rows of a Parquet table, as its files appear."""
     if not exists(spark, table_path(source, table)):
         raise FileNotFoundError(table_path(source, table))

@@ -29,7 +29,8 @@ def stream_card_sessions(
     keep all of a card in one task. Here a batch is merged into the stored sessions near it.
     """
     output, money = output_folder(spark, source, output), money_type(spark)
-    inbox = Inbox(spark, output, f"bank_acc_id string, ts bigint, seq bigint, value {money}", ["seq"])
+    change = f"bank_acc_id string, ts bigint, seq bigint, value {money}"
+    inbox = Inbox(spark, output, change, key=["seq"])
     sessions = KeyedTable(
         spark,
         f"{output}/sessions",
@@ -75,7 +76,6 @@ def _merge(pieces: DataFrame) -> DataFrame:
     continues = F.coalesce(start - F.col("reached") <= SESSION_GAP_MS, F.lit(False))
     absorbed = F.col("stored") & (start != session)
     targets = F.when(absorbed, F.array(session, start)).otherwise(F.array(session))
-    closing = F.max(F.struct("end_ts", "closing_seq", "closing_value")).alias("closing")
     segments = Segments.measure(pieces, ["bank_acc_id"], ["start_ts", "closing_seq"])
     return (
         Series.over(pieces, segments, copies="closing_seq")
@@ -84,6 +84,10 @@ def _merge(pieces: DataFrame) -> DataFrame:
         .frame()
         .withColumn("start_ts", F.explode(targets))
         .groupBy("bank_acc_id", start, (start != session).alias(DELETED))
-        .agg(F.sum("n_changes").alias("n_changes"), F.max("peak_value").alias("peak_value"), closing)
+        .agg(
+            F.sum("n_changes").alias("n_changes"),
+            F.max("peak_value").alias("peak_value"),
+            F.max(F.struct("end_ts", "closing_seq", "closing_value")).alias("closing"),
+        )
         .select("*", "closing.*")
     )

@@ -100,7 +100,7 @@ class Bank:
         return str(root)
 
     def deal(self, parts: int) -> list["Bank"]:
-        """Deal the rows out in turn, so that every part spans the whole time and copies part ways."""
+        """Deal the rows out in turn, so that every part spans all times and copies part ways."""
         hands = [Bank() for _ in range(parts)]
         for index, hand in enumerate(hands):
             hand.logs = {feed: rows[index::parts] for feed, rows in self.logs.items()}

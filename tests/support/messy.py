@@ -89,7 +89,8 @@ def _add_patterns(bank: Bank, random: Random) -> None:
         bank.link(account, CARDS, "POOL", _time(random) + 2)
     for index, name in enumerate(POOLS["name"] * 2):
         email = random.choice(["branch@x.example", None])
-        bank.create(ACCOUNTS, f"twin{index}", _time(random), name=name, phone_number="0", email=email)
+        details = {"name": name, "phone_number": "0", "email": email}
+        bank.create(ACCOUNTS, f"twin{index}", _time(random), **details)
 
 
 def _add_transfers(bank: Bank, random: Random) -> None:

@@ -5,7 +5,11 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallyroll.definitions import with_terms
-from tallyroll.plans.activity.totals import QUANTILES, approx_active_accounts, approx_amount_quantiles
+from tallyroll.plans.activity.totals import (
+    QUANTILES,
+    approx_active_accounts,
+    approx_amount_quantiles,
+)
 from tallyroll.plans.feeds.quality import approx_busiest_ids
 from tallyroll.sources.feeds import CARDS
 from tests.support.bank import START

@@ -3,9 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyroll.plans.feeds.landing import feed_schema_drift
+from tallyroll.plans.feeds.landing import feed_schema_drift, land_feeds
+from tallyroll.plans.ledger.publish import ledger_from_files
+from tallyroll.sources.feeds import CARDS
 from tallyroll.sources.files import FILES_SCHEMA, inspect_files, read_files
+from tests.support.bank import START
 from tests.support.compare import rows
 
 
@@ -50,6 +54,9 @@ CONTENTS = {
         record('"data": "{}"'),
         record('"set": {"status": true}'),
         record('"set": {"credit_used": "5"}'),
+        record('"set": {"credit_used": true}'),
+        record('"set": {"credit_used": [5]}'),
+        record('"set": 0'),
         record('"set": {"credit_used": 1e30}'),
         record('"data": {"card_number": {"last4": "0001"}}'),
     ],
@@ -62,7 +69,8 @@ CASES += [(path, record(), "stray_path") for path in STRAY_PATHS]
 @pytest.fixture(scope="module")
 def reasons(spark) -> dict[int, str | None]:
     files = [(path, text, number) for number, (path, text, _) in enumerate(CASES)]
-    return dict(rows(inspect_files(spark.createDataFrame(files, FILES_SCHEMA)), "landed_ts", "reason"))
+    inspected = inspect_files(spark.createDataFrame(files, FILES_SCHEMA))
+    return dict(rows(inspected, "landed_ts", "reason"))
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))
@@ -92,6 +100,18 @@ def test_missing_feed_folders_are_empty_but_a_missing_root_is_an_error(spark, tm
         read_files(spark, str(tmp_path / "typo"))
 
 
+def test_time_in_the_wrong_unit_stops_no_job(spark, bank, tmp_path):
+    bank.open(CARDS, "c", "ida")
+    times = [-1, START * 1_000, START * 1_000_000]
+    for value, ts in enumerate(times):
+        bank.change(CARDS, "c", ts, value)
+    source = bank.write_folders(tmp_path)
+    dates = dict(rows(ledger_from_files(spark, source), "transaction_time", "friendly_date"))
+    assert list(dates) == times
+    assert (dates[times[0]], dates[times[2]]) == ("1970-01-01 00:00:00", None)
+    assert land_feeds(spark, source).where(F.col("ts").isin(times)).count() == 3
+
+
 def test_drift_tells_integers_from_fractions_by_how_they_are_written(spark, bank, tmp_path):
     members = f'"long": {"9" * 50}, "whole": 1.0, "power": 1e2, "twice": 1, "twice": "1"'
     bank.file("cards/1.json", f"{{{members}}}")

@@ -38,7 +38,7 @@ def test_roots_are_found_however_far_away(spark):
 @pytest.mark.parametrize("iterations", [1, 7])
 def test_page_rank_equals_matrix_iteration(as_if_large, iterations):
     random, size = Random(1), 12
-    edges = [(random.randrange(8), random.randrange(1, size), random.randint(1, 9)) for _ in range(60)]
+    edges = [(random.randrange(8), random.randrange(1, size), n % 9 + 1) for n in range(60)]
     weights = np.zeros((size, size))
     for source, target, weight in edges:
         weights[source, target] += weight
@@ -87,7 +87,8 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(spark):
                 at = random.randrange(len(text) + 1)
                 text = text[:at] + random.choice(["", *alphabet]) + text[at + random.randrange(2) :]
             texts.add(text)
-    table = spark.createDataFrame([(1, text) for text in texts] + [(2, "ab")], "tie int, text string")
+    grouped = [(1, text) for text in texts] + [(2, "ab")]
+    table = spark.createDataFrame(grouped, "tie int, text string")
     compared = ((1, a, b, _edit_distance(a, b)) for a, b in combinations(sorted(texts), 2))
     assert rows(similar_pairs(table, ["tie"], "text", 2)) == [p for p in compared if p[3] <= 2]
 

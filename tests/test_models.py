@@ -37,7 +37,9 @@ FACTS = {
             sum(if(month = '2024-12' AND amount > 0, amount, 0))::BIGINT AS actual_spend
         FROM card_transactions GROUP BY bank_acc_id HAVING min(month) < '2024-12'
     """,
-    transaction_anomaly_scores: "SELECT account_type, seq, bank_acc_id, ts, amount FROM transactions",
+    transaction_anomaly_scores: """
+        SELECT account_type, seq, bank_acc_id, ts, amount FROM transactions
+    """,
     transfer_communities: """
         SELECT bank_acc_id, count(*) AS n_transfers
         FROM (SELECT unnest([payer_id, payee_id]) AS bank_acc_id FROM transfers) GROUP BY ALL
@@ -82,7 +84,8 @@ def test_segments_are_compact(spark, data_dir):
 
 
 def test_closures_are_predicted_without_seeing_them(spark, data_dir, tmp_path):
-    cards, blind = _with_and_without_future(spark, card_closure_model, data_dir, tmp_path, "2024-10-01")
+    sources = _with_and_without_future(data_dir, tmp_path, "2024-10-01")
+    cards, blind = (_by_card(card_closure_model(spark, source)) for source in sources)
     n_closed, n_open = cards.closed.sum(), (~cards.closed).sum()
     wins = cards.probability.rank()[cards.closed].sum() - n_closed * (n_closed + 1) / 2
     assert wins / (n_closed * n_open) >= 0.6
@@ -91,7 +94,8 @@ def test_closures_are_predicted_without_seeing_them(spark, data_dir, tmp_path):
 
 
 def test_forecast_beats_last_month_without_seeing_the_outcome(spark, data_dir, tmp_path):
-    cards, blind = _with_and_without_future(spark, card_spend_forecast, data_dir, tmp_path, "2024-12-01")
+    sources = _with_and_without_future(data_dir, tmp_path, "2024-12-01")
+    cards, blind = (_by_card(card_spend_forecast(spark, source)) for source in sources)
     errors = np.log1p(cards).sub(np.log1p(cards.actual_spend), axis=0).pow(2).mean()
     assert errors.forecast < errors.previous_spend
     assert (cards.forecast >= 0).all()
@@ -113,9 +117,12 @@ def test_large_charge_at_night_after_a_new_email_scores_highest(spark, bank, tmp
     assert set(scores.filter(like="score").idxmax()) == {fraud["seq"]}
 
 
-def _with_and_without_future(spark, job, data_dir, tmp_path, cutoff: str) -> list[pd.DataFrame]:
+def _with_and_without_future(data_dir, tmp_path, cutoff: str) -> tuple[str, str]:
     source = data_dir / "sf0.1"
     past = pq.read_table(source / "card_log.parquet", filters=pc.field("ts") < midnight_ms(cutoff))
     pq.write_table(past, tmp_path / "card_log.parquet")
-    results = (job(spark, str(folder)).toPandas() for folder in (source, tmp_path))
-    return [result.set_index("bank_acc_id").sort_index() for result in results]
+    return str(source), str(tmp_path)
+
+
+def _by_card(result) -> pd.DataFrame:
+    return result.toPandas().set_index("bank_acc_id").sort_index()

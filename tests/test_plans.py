@@ -5,8 +5,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.operators.joins import skew_join
-from tallyroll.operators.segments import SEGMENT
+from tallyroll.operators.joins import salted_join, skew_join
+from tallyroll.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING
 from tallyroll.plans.ledger.publish import build_ledger
 from tallyroll.sources.feeds import CARDS
 from tallyroll.sources.logs import read_logs
@@ -41,8 +41,21 @@ def test_skewed_join_is_split_even_next_to_groupings(spark, capsys):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     number = F.col("id")
-    rows = session.range(100_000).withColumn("key", F.when(number % 4 > 0, 0).otherwise(number % 97))
+    key = F.when(number % 4 > 0, 0).otherwise(number % 97)
+    rows = session.range(100_000).withColumn("key", key)
     sizes = rows.groupBy("key").count()
     result = skew_join(rows, sizes, ["key"]).groupBy("key").agg(F.sum(number * F.col("count")))
     result.collect()
     assert "skew=true" in plan_of(result, capsys)
+
+
+def test_equal_rows_are_spread_although_they_compress_to_nothing(spark):
+    session, size = spark.newSession(), 90_000
+    session.conf.set(SEGMENT_ROWS_SETTING, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    number = F.col("id")
+    rows = session.range(size).withColumn("id", F.when(number % 3 > 0, number).otherwise(0))
+    joined = salted_join(rows, session.range(size), ["id"])
+    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == size and max(loads) < size / 4

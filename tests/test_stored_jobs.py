@@ -97,8 +97,8 @@ def test_merged_delivery_feeds_the_ledger_and_is_not_merged_twice(spark, bank, t
         bank.file(f"cards/{name}.json", known | {"ts": START + ts, "set": {"credit_used": value}})
     bank.file("cards/d.json", known)
     source, merged = bank.write(tmp_path / "in"), str(tmp_path / "merged")
-    actions = [action for _, action in rows(merge_feed_delivery(spark, source, merged), "path", "action")]
-    assert actions == ["insert", "insert", "copy", "known"]
+    actions = rows(merge_feed_delivery(spark, source, merged), "path", "action")
+    assert [action for _, action in actions] == ["insert", "insert", "copy", "known"]
 
     decimal = spark.newSession()
     decimal.conf.set(MONEY_SETTING, MERGED_MONEY)

@@ -91,5 +91,6 @@ def test_files_are_landed_once_as_they_appear_in_folders(spark, bank, tmp_path):
 
     bank.values(SAVINGS, "s", 3)
     bank.write_folders(tmp_path / "in")
-    counts = stream_feed_landing(spark, source, output).groupBy("folder")
-    assert rows(counts.sum("n_landed", "n_rejected")) == [("cards", 2, 1), ("savings_accounts", 1, 0)]
+    landed = stream_feed_landing(spark, source, output)
+    counts = landed.groupBy("folder").sum("n_landed", "n_rejected")
+    assert rows(counts) == [("cards", 2, 1), ("savings_accounts", 1, 0)]

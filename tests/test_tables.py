@@ -31,7 +31,8 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path,
     schema = f"key int, value int, {DELETED} boolean, {NEW_KEY} boolean"
     random, ever, states = Random(0), set(), [{}]
     for batch in range(8):
-        edits = [(k, batch, random.random() < 0.3, k not in ever) for k in random.sample(range(9), 4)]
+        keys = random.sample(range(9), 4)
+        edits = [(key, batch, random.random() < 0.3, key not in ever) for key in keys]
         table.upsert(batch, spark.createDataFrame(edits, schema).coalesce(1))
         ever.update(key for key, *_ in edits)
         merged = states[-1] | {key: None if deleted else value for key, value, deleted, _ in edits}
