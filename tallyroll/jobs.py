@@ -35,6 +35,7 @@ JOBS = {
         landing.land_feeds,
         landing.feed_quarantine,
         landing.feed_schema_drift,
+        delivery.logs_from_files,
         delivery.merge_feed_delivery,
         quality.record_rule_violations,
         quality.link_integrity,

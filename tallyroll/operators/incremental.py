@@ -37,11 +37,16 @@ def claims(logs: Logs) -> DataFrame:
     return union_all([links(logs[ACCOUNTS]), business_keys(logs)])
 
 
+def span(rows: DataFrame, column: str, margin: int = 0) -> tuple[int | None, int | None]:
+    """The range of a column, widened by a margin. Filtering on it lets a scan skip whole files."""
+    return tuple(rows.agg(F.min(column) - margin, F.max(column) + margin).first())
+
+
 class Inbox:
     """Every row that a stream has delivered, by which repeats are known however late they come.
 
     A state store would have to hold every record for ever. This is a Parquet table, of which a
-    batch reads only the files that overlap its own range of record numbers.
+    batch reads only the files that overlap its own landing times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -53,9 +58,8 @@ class Inbox:
         arrived = self.table.append(batch, rows)
         if not self.table.batches(before=batch):
             return arrived
-        least, greatest = arrived.agg(F.min("seq"), F.max("seq")).first()
-        earlier = self.table.read(before=batch).where(F.col("seq").between(least, greatest))
-        known = earlier.select(self.key).distinct()
+        overlaps = F.col("landed_ts").between(*span(arrived, "landed_ts"))
+        known = self.table.read(before=batch).where(overlaps).select(self.key).distinct()
         return materialize(salted_join(arrived, known, self.key, "anti"))
 
 
@@ -98,7 +102,7 @@ class StoredTransactions:
         stored = self._transactions.read(before=batch + 1)
         if self._transactions.batches(before=batch):
             ends = skew_join(self._instruments.read(before=batch + 1), wanted, INSTRUMENT, "semi")
-            stored = stored.where(F.col("ts") >= ends.agg(F.min("first_ts")).first()[0])
+            stored = stored.where(F.col("ts") >= span(ends, "first_ts")[0])
         return skew_join(stored, wanted, INSTRUMENT)
 
     def _extend_instruments(self, batch: int, revised: DataFrame) -> DataFrame:

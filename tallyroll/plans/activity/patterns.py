@@ -18,7 +18,11 @@ from tallyroll.sources.logs import read_logs
 
 
 def recurring_payments(spark: SparkSession, source: str, least_months: int = 3) -> DataFrame:
-    """Detect wages, rents and subscriptions: the same amount exactly once a month, in a row."""
+    """Detect wages, rents and subscriptions: the same amount exactly once a month, in a row.
+
+    There is one row per instrument, signed amount and unbroken run of months. A month in which the
+    amount is missing or occurs twice ends the run. ``usual_day`` is the commonest day of the month.
+    """
 
     def runs(rows: DataFrame, instrument: Sequence[str]) -> DataFrame:
         payment = ["amount", *instrument]
@@ -80,7 +84,11 @@ def dormant_periods(spark: SparkSession, source: str, least_days: int = 90) -> D
 
 
 def account_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Show how many of each month's new accounts move money in that month and each later one."""
+    """Show how many of each month's new accounts move money in that month and each later one.
+
+    An account belongs to the month of its first create record. Every cohort has a row for each
+    month up to the bank's latest change, also where nobody was active.
+    """
     logs = read_logs(spark, source)
     cohort, month = F.col("cohort"), F.col("month")
     accounts = (

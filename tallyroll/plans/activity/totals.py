@@ -78,7 +78,8 @@ def ledger_rollup(spark: SparkSession, source: str) -> DataFrame:
 def largest_transactions(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
     """List each account's largest transactions of every month, across all of its instruments.
 
-    Spark applies the limit to each group before the shuffle, so a busy account sends few rows.
+    Size is the absolute amount, and of two equal ones the earlier takes the better ``place``. Spark
+    applies the limit to each group before the shuffle, so a busy account sends few rows.
     """
     by_size = Window.partitionBy("accountId", "month").orderBy(
         F.abs("amount").desc(), "ts", "account_type", "seq"
@@ -125,7 +126,11 @@ def approx_active_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median and tail sizes of transactions by type, direction and month."""
+    """Estimate the median and tail sizes of transactions by type, direction and month.
+
+    They serve for setting limits and alert thresholds. Every non-zero amount counts once, owned or
+    not. ``n`` is exact, and each quantile is a real amount within 0.01% of its rank.
+    """
     amount = F.col("amount")
     direction = F.when(amount > 0, "increase").otherwise("decrease").alias("direction")
     estimates = F.percentile_approx(F.abs(amount), list(QUANTILES.values()), QUANTILE_ACCURACY)

@@ -99,7 +99,11 @@ def account_net_position(spark: SparkSession, source: str) -> DataFrame:
 
 
 def deposit_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """Show how much of all deposits the largest savings accounts hold, in one-percent bands."""
+    """Show how much of all deposits the largest savings accounts hold, in one-percent bands.
+
+    It measures how far the bank's funding rests on a few savers. Accounts in credit are ranked by
+    their last balance, band 1 holding the largest, and ``cumulative_share`` runs up to 1.
+    """
     value = F.col("value")
     deposits = materialize(
         last_changes(changes(read_logs(spark, source, SAVINGS)))

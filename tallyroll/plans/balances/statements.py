@@ -58,7 +58,12 @@ def monthly_statements(spark: SparkSession, source: str, output: str | None = No
 
 
 def daily_savings_balances(spark: SparkSession, source: str) -> DataFrame:
-    """Expand sparse balance changes into a closing and a lowest balance for every day."""
+    """Expand sparse balance changes into a closing and a lowest balance for every day.
+
+    An account's days run from its first change to the latest change in the log. The lowest balance,
+    on which fees and bonuses tend to depend, includes the balance brought forward from the day
+    before.
+    """
     logs = read_logs(spark, source, SAVINGS)
     closing = F.col("closing_balance")
     brought_forward = F.lag(closing).over(along(INSTRUMENT, "day"))

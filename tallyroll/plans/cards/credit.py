@@ -26,7 +26,12 @@ from tallyroll.sources.logs import read_logs
 
 
 def over_limit_episodes(spark: SparkSession, source: str) -> DataFrame:
-    """Find each spell of consecutive changes that leave a card over its limit."""
+    """Find each spell of consecutive changes that leave a card over its limit.
+
+    The limit is the latest one that a create record has stated; without any, a card is never over.
+    ``end_ts`` is when the card came back within it, and null if it has not. ``peak_excess`` is the
+    most by which it was over.
+    """
     logs = read_logs(spark, source, CARDS)
     rows = writes(logs[CARDS]).select(
         *instrument(CARDS),

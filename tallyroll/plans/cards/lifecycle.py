@@ -18,7 +18,8 @@ from tallyroll.sources.workspace import materialize
 def card_activation_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Follow each month's new cards through activation and first charge to first repayment.
 
-    A stage counts only from the time of the stage before it.
+    It shows where new customers drop out. A stage counts only from the time of the stage before it.
+    The median wait for activation is exact, and the lower middle value in an even group.
     """
     stages = ("created", "activated", "used", "repaid")
     cohort, wait = "cohort_month", "median_activation_ms"
@@ -39,7 +40,11 @@ def card_activation_funnel(spark: SparkSession, source: str) -> DataFrame:
 
 
 def card_status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count the moves between card statuses, and how long cards stay before they move."""
+    """Count the moves between card statuses, and how long cards stay before they move.
+
+    Setting the same status again is no move. There is one row per pair of statuses, and ``share``
+    is the pair's part of all moves out of ``from_status``.
+    """
     logs = read_logs(spark, source, CARDS)
     status, n_transitions = F.col("status"), F.col("n_transitions")
     leaving = F.sum(n_transitions).over(Window.partitionBy("from_status"))

@@ -1,4 +1,4 @@
-"""Merging a delivery of raw files into the landed logs."""
+"""Turning deliveries of raw files into landed logs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,27 @@ from tallyroll.operators.segments import Segments
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_count
 from tallyroll.sources.exports import export
-from tallyroll.sources.feeds import MERGED_MONEY, RATE_FIELD, Feed, field_type
+from tallyroll.sources.feeds import FEEDS, MERGED_MONEY, RATE_FIELD, Feed, field_type
 from tallyroll.sources.files import ENVELOPE, feed_records, inspect_files, read_files, unsound_files
 from tallyroll.sources.logs import Logs, read_logs, write_logs
 from tallyroll.sources.workspace import materialize, output_folder
 
 
+def logs_from_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Start the three logs from raw files alone, so that every other job can run on them.
+
+    Equal records are stored once and numbered from 1 in path order. The logs hold money as
+    decimals. The result lists the envelope of each stored record.
+    """
+    output = output_folder(spark, source, output)
+    blank = {feed: spark.read.schema(feed.log_schema(MERGED_MONEY)).parquet() for feed in FEEDS}
+    merge_files(read_files(spark, source), blank, output)
+    return union_all(
+        log.select(feed_name(feed), "seq", *ENVELOPE, "landed_ts")
+        for feed, log in read_logs(spark, output).items()
+    )
+
+
 def merge_feed_delivery(
     spark: SparkSession, source: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
@@ -28,21 +43,26 @@ def merge_feed_delivery(
     """
     delivery = delivery or source
     output = output_folder(spark, delivery, output_folder(spark, source, output))
-    logs = {feed: _widen(log, feed) for feed, log in read_logs(spark, source).items()}
-    files = materialize(inspect_files(read_files(spark, delivery)))
+    return merge_files(read_files(spark, delivery), read_logs(spark, source), output)
+
+
+def merge_files(delivered: DataFrame, logs: Logs, output: str) -> DataFrame:
+    """Write the merged logs and the quarantine, and return the action for each sound file."""
+    files = materialize(inspect_files(delivered))
     export(unsound_files(files), f"{output}/quarantine")
 
     actions = materialize(_classify(files, logs))
     inserts = actions.where(F.col("action") == "insert").select("feed", "path")
-    in_path_order = Series.over(inserts, Segments.measure(inserts, ["feed"], ["path"]))
-    places = materialize(in_path_order.scan(place=running_count()).select("path", "place"))
+    in_path_order = Series.over(inserts, Segments.measure(inserts, [], ["path"]))
+    places = materialize(in_path_order.scan(["feed"], place=running_count()).frame())
 
     def merged(feed: Feed) -> DataFrame:
         last_seq = or_zero(logs[feed].agg(F.max("seq")).scalar())
         added = feed_records(files, feed).join(places, "path")
-        return logs[feed].union(_widen(added.withColumn("seq", last_seq + F.col("place")), feed))
+        numbered = added.withColumn("seq", last_seq + F.col("place"))
+        return _widen(logs[feed], feed).union(_widen(numbered, feed))
 
-    write_logs(spark, merged, output)
+    write_logs(delivered.sparkSession, merged, output)
     return actions
 
 

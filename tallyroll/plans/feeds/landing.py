@@ -57,7 +57,12 @@ def land_feeds(spark: SparkSession, source: str, output: str | None = None) -> D
 
 
 def feed_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Validate every delivered file and store those that cannot be landed, with the reason."""
+    """Validate every delivered file and store those that cannot be landed, with the reason.
+
+    The reason is the first of stray_path, empty, not_json, missing_envelope and wrong_type that
+    applies. The stored table keeps the content as it came, so that the sender can be shown what
+    went wrong; the result gives only its length.
+    """
     output = output_folder(spark, source, output)
     stored = export(unsound_files(inspect_files(read_files(spark, source))), output)
     n_chars = F.length("content").cast("bigint").alias("n_chars")

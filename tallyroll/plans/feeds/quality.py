@@ -31,7 +31,11 @@ BUSY_SHARE = 0.0015
 
 
 def record_rule_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Check every record against the rules of a create-and-update feed and list the breaches."""
+    """Check every record against the rules of a create-and-update feed and list the breaches.
+
+    There is one row per record and broken rule. The other jobs tolerate all of these faults, so
+    this is where they become visible to whoever runs the source system.
+    """
     feed_id = ["id", "feed"]
     records = union_all(
         log.select(feed_name(feed), "id", "op", *RECORD_ORDER, *_own_faults(feed))
@@ -93,7 +97,11 @@ def link_integrity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def same_time_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Find instants at which an instrument has several values, so that the tie-break matters."""
+    """Find instants at which an instrument has several values, so that the tie-break matters.
+
+    At such an instant the ledger's single amounts rest on the order of arrival alone. Each row has
+    the range of the values and ``final_value``, the one that the ledger goes on from.
+    """
     instant = ["account_type", "bank_acc_id", "ts"]
     rows = changes(read_logs(spark, source, *INSTRUMENT_FEEDS))
     # Conflicts are rare: one cheap pass finds them, and only they get the distinct counts.

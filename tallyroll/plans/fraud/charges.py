@@ -30,7 +30,11 @@ DOUBLE_WITHIN_MS = 2 * MINUTE_MS
 
 
 def inactive_card_charges(spark: SparkSession, source: str) -> DataFrame:
-    """List the charges made while a card was pending, blocked, closed or of unknown status."""
+    """List the charges made while a card was pending, blocked, closed or of unknown status.
+
+    None of them should have been authorised. The status is the one in force with the charge's own
+    record, and ``status_ts`` is when it was set.
+    """
     logs = read_logs(spark, source, CARDS)
     rows = writes(logs[CARDS]).select(
         *instrument(CARDS),
@@ -48,7 +52,11 @@ def inactive_card_charges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def card_spend_velocity(spark: SparkSession, source: str) -> DataFrame:
-    """Give every charge its card's trailing counts and totals over an hour, a day and 30 days."""
+    """Give every charge its card's trailing counts and totals over an hour, a day and 30 days.
+
+    These are the inputs of most fraud rules. A span includes the charge itself and any others of
+    the same instant, but not a charge that is exactly the span's length older.
+    """
     one, amount = F.lit(1), F.col("amount")
     sums = {
         "n_1h": (one, HOUR_MS),
@@ -60,7 +68,11 @@ def card_spend_velocity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unusual_charges(spark: SparkSession, source: str) -> DataFrame:
-    """Flag charges far above the median of the same card's recent charges."""
+    """Flag charges far above the median of the same card's recent charges.
+
+    ``usual_amount`` is the lower median of the ``n_history`` charges before. A median is used so
+    that one earlier outlier does not hide the next.
+    """
     amount, n_history = F.col("amount"), F.size("history")
     lower_median = F.get(F.sort_array("history"), quotient(n_history - 1, 2).cast("int"))
     return (

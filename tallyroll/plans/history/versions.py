@@ -30,7 +30,12 @@ from tallyroll.sources.workspace import output_folder
 
 
 def account_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store every version of every account, complete and with its period of validity."""
+    """Store every version of every account, complete and with its period of validity.
+
+    Updates carry only the fields that they set, so the log cannot be asked what an account looked
+    like on some date; this table can. A record that alters nothing makes no version, and the
+    current version has no ``valid_to``.
+    """
     output = output_folder(spark, source, output)
     log = read_log(spark, source, ACCOUNTS)
     series = Series.over(account_writes(log), segments_by_account(log), copies="seq")
@@ -38,7 +43,11 @@ def account_history(spark: SparkSession, source: str, output: str | None = None)
 
 
 def instrument_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store every version of every card and savings account, with its period of validity."""
+    """Store every version of every card and savings account, with its period of validity.
+
+    Both types share one table: ``value`` is the used credit or the balance, and a field that the
+    type lacks is null. Unlike in the ledger, a value stated in a create record counts.
+    """
     output = output_folder(spark, source, output)
     logs = read_logs(spark, source, *INSTRUMENT_FEEDS)
     series = instrument_series(logs, instrument_writes(logs))
@@ -46,7 +55,12 @@ def instrument_history(spark: SparkSession, source: str, output: str | None = No
 
 
 def field_change_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List every edit of contact details, links, status or rate, with its old and new value."""
+    """List every edit of contact details, links, status or rate, with its old and new value.
+
+    There is one row per update and field that it really alters, be it only in case or spacing.
+    Running values are left to the ledger. Rates are compared as numbers and shown with four
+    decimals.
+    """
     settings = union_all(
         writes(log).select(feed_name(feed), "id", "op", *RECORD_ORDER, _audited(feed))
         for feed, log in read_logs(spark, source).items()

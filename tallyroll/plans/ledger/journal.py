@@ -49,7 +49,8 @@ class Journal:
         seen, last_month = max(self.finished(), default=(-END_OF_TIME, None))
         months = landing_periods(landed(logs, after=seen), month_text(utc_month("landed_ts")))
         for runs in batched((run for run in months if run[1] != last_month), RUNS_PER_PASS):
-            entries = journal_entries(logs, seen, runs)
+            posted = F.col("posted").cast(money_type(self.spark))
+            entries = journal_entries(logs, seen, runs).withColumn("posted", posted)
             writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("run_month").parquet(self.path)
             seen = runs[-1][0]

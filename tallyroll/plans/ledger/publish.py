@@ -28,13 +28,22 @@ def build_ledger(logs: Logs) -> DataFrame:
 def transaction_ledger(
     spark: SparkSession, source: str, output: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Publish the ledger of the landed logs as CSV or Parquet files in time order."""
+    """Publish the ledger of the landed logs as CSV or Parquet files in time order.
+
+    Each change gives one row per owner of its instrument. The amount stands in ``card_used_diff``
+    or ``balance_diff`` and the other is zero, so a repayment or withdrawal is negative. An
+    instrument that nobody links gives no rows. Earlier output is replaced.
+    """
     output = output_folder(spark, source, output)
     return export(build_ledger(read_logs(spark, source)), output, file_format)
 
 
 def ledger_single_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the ledger as one ordered CSV file, for a consumer that takes nothing else."""
+    """Publish the ledger as one ordered CSV file, for a consumer that takes nothing else.
+
+    Ties in time are ordered by instrument, record number, type and owner, so every run writes the
+    same bytes. The result is the file read back, with each row's position as ``row_no``.
+    """
     output = output_folder(spark, source, output)
     return export_single_csv(build_ledger(read_logs(spark, source)), output)
 

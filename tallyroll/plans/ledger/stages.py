@@ -77,7 +77,11 @@ def owned_changes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ledger_detail(spark: SparkSession, source: str) -> DataFrame:
-    """Show how each ledger row arises: its running value, the value before it and the amount."""
+    """Show how each ledger row arises: its running value, the value before it and the amount.
+
+    Unlike the published ledger it keeps ``seq``, which leads to the record in the log.
+    ``previous_value`` is null for an instrument's first change.
+    """
     return ledger_rows(read_logs(spark, source)).select(
         *LEDGER_KEY, "bank_acc_id", transaction_time(), "value", "previous_value", "amount"
     )

@@ -41,7 +41,8 @@ def merge_landed(spark: SparkSession, logs: Logs, folder: str, through: int | No
     applied = max(ledger.table.batches(), default=None)
     for run in runs.batches():
         if applied is None or run > applied:
-            arrived = landed(logs, applied, run)
+            # The last run may have missed records of its final millisecond. Repeats do no harm.
+            arrived = landed(logs, None if applied is None else applied - 1, run)
             ledger.apply(run, claims(arrived), changes(arrived))
             applied = run
 

@@ -50,7 +50,11 @@ def ledger_from_opening(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ownership_periods(spark: SparkSession, source: str) -> DataFrame:
-    """Turn links, replacements and unlinks into the periods in which an account held each key."""
+    """Turn links, replacements and unlinks into the periods in which an account held each key.
+
+    An account holds one card key and one savings key at a time, and linking the same key again does
+    not start a new period. ``valid_to`` and ``ended_by`` are null while a period lasts.
+    """
     next_key = F.col("next_key")
     ended_by = F.when(next_key == "", "unlink").when(next_key != "", "replacement")
     return (

@@ -13,14 +13,22 @@ from tallyroll.sources.logs import read_log
 
 
 def savings_transfers(spark: SparkSession, source: str) -> DataFrame:
-    """Recover transfers from simultaneous, opposite balance changes that are unambiguous."""
+    """Recover transfers from simultaneous, opposite balance changes that are unambiguous.
+
+    The feed does not connect the two sides of a transfer. Where a third change has the same instant
+    and size, as in a wage run, nothing is guessed and no transfer is reported.
+    """
     return transfers(read_log(spark, source, SAVINGS))
 
 
 def transfer_rank(
     spark: SparkSession, source: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Rank savings accounts by how much of the money flow passes through them (PageRank)."""
+    """Rank savings accounts by how much of the money flow passes through them (PageRank).
+
+    An account passes its score to its payees in proportion to what it paid them, so accounts that
+    gather money from other gatherers rank highest. The scores add up to 1.
+    """
     edges = savings_transfers(spark, source).select(
         F.col("payer_id").alias("source"),
         F.col("payee_id").alias("target"),
@@ -33,6 +41,8 @@ def funds_trace(spark: SparkSession, source: str, hours: int = 48) -> DataFrame:
     """Trace money that is handed on from account to account back to where it started.
 
     A transfer hands on the payer's latest earlier receipt, if that is recent and at least as large.
+    Each such transfer comes with the first transfer of its chain and the number of ``hops`` back to
+    it.
     """
     is_receipt = F.col("side") == 1
     # Within an instant payments sort before receipts, so they see only strictly earlier ones.

@@ -31,7 +31,11 @@ NEXT_CELLS = ((0, 0), (1, 0), (0, -1), (1, -1), (-1, 0), (0, 1), (-1, 1))
 
 
 def transfer_rings(spark: SparkSession, source: str) -> DataFrame:
-    """Find two to four transfers that return 90% to 100% per step to the start in three days."""
+    """Find two to four transfers that return 90% to 100% per step to the start in three days.
+
+    Money that goes round like this inflates turnover or hides its origin. There is one row per
+    ring, and ``payer_seqs`` lists the records of its payments in time order.
+    """
     return find_rings(transfers(read_log(spark, source, SAVINGS)))
 
 

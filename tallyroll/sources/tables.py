@@ -23,28 +23,32 @@ SNAPSHOT_EVERY = 100
 
 
 class BatchTable:
-    """An append-only table with one ``batch=N`` folder per batch."""
+    """An append-only table with one ``batch=N`` folder per batch, and one writer at a time.
+
+    The folders are listed once, when the table is opened.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        markers = glob(spark, path, "batch=*/_SUCCESS")
+        self._finished = {int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, or those of them before a given one."""
-        markers = glob(self.spark, self.path, "batch=*/_SUCCESS")
-        numbers = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(number for number in self._finished if before is None or number < before)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is finished already, and return its stored rows."""
-        if not glob(self.spark, self._folder(batch), "_SUCCESS"):
+        if batch not in self._finished:
             (
                 rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
                 .write.mode("overwrite")
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .parquet(self._folder(batch))
             )
+            self._finished.add(batch)
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -84,7 +88,7 @@ class KeyedTable:
         """Apply at most one row per key, and return those that were inserted or replaced.
 
         Two boolean columns are optional: ``DELETED`` removes the row's key, and ``NEW_KEY``
-        vouches that the table has never held it.
+        vouches that the table does not hold it yet.
         """
         unset = {flag: F.lit(False) for flag in (DELETED, NEW_KEY) if flag not in rows.columns}
         stored = self._edits.append(batch, rows.withColumns(unset | {BATCH: F.lit(batch)}))
@@ -112,8 +116,9 @@ class KeyedTable:
         )
 
     def _current(self, before: int | None = None) -> DataFrame:
+        """The last snapshot, if there is one, merged with the batches after it."""
         snapshot = self._snapshots.batches(before)[-1:]
-        batches = [batch for batch in self.batches(before) if [batch] > snapshot]
+        batches = [batch for batch in self.batches(before) if not snapshot or batch > snapshot[0]]
         rows = self._snapshots.read_batches(snapshot).unionByName(self._edits.read_batches(batches))
         replaced = self._replaced.read_batches(batches if snapshot else batches[1:])
         is_stale = [rows[name] == replaced[name] for name in self.key]

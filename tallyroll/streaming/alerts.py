@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import floor_to, or_zero
 from tallyroll.functions.time import DAY_MS, MINUTE_MS
 from tallyroll.operators.arrivals import is_overdue
-from tallyroll.operators.incremental import StoredTransactions
+from tallyroll.operators.incremental import StoredTransactions, span
 from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.records import RECORD_ORDER, assigned, is_create, restrict
 from tallyroll.operators.transactions import changes
@@ -45,8 +45,8 @@ def stream_velocity_alerts(
     def recount(batch: int, rows: DataFrame) -> None:
         nearby = arrived = seen.append(batch, rows)
         if seen.batches(before=batch):
-            horizon = arrived.agg(F.min("ts") - WINDOW_MS).first()[0]
-            nearby = seen.read(before=batch + 1).where(F.col("ts") > horizon)
+            is_near = F.col("ts").between(*span(arrived, "ts", WINDOW_MS))
+            nearby = seen.read(before=batch + 1).where(is_near)
             suspects = _in_windows(arrived)
         else:
             suspects = _in_windows(_busy_slides(arrived))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import DAY_MS
-from tallyroll.operators.incremental import CLAIMS_SCHEMA, StoredLedger, claims
+from tallyroll.operators.incremental import CLAIMS_SCHEMA, StoredLedger, claims, span
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.ownership import BUSINESS_KEY
 from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, last_known, union_all
@@ -24,7 +24,12 @@ MATCH_WITHIN_MS = DAY_MS
 def stream_ledger(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the ledger current, correcting it when changes, links or creates arrive late."""
+    """Keep the ledger current, correcting it when changes, links or creates arrive late.
+
+    A late change also corrects the amount of the change after it, and a late link brings in the
+    instrument's whole history. After each batch the stored ledger equals that of all records so
+    far.
+    """
     output = output_folder(spark, source, output)
     ledger = StoredLedger(spark, output)
     is_change = F.col("value").isNotNull()
@@ -87,23 +92,27 @@ def stream_link_resolution(
         key=["seq", "account_type"],
     )
 
-    def resolve(batch: int, arrived: DataFrame) -> None:
-        spans = (
-            seen.append(batch, arrived.distinct())
-            .groupBy(*BUSINESS_KEY)
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        )
-        # Links within reach of an arrival may change, and their candidates lie twice as far out.
-        reach = F.when(F.col("accountId").isNull(), 2).otherwise(1) * MATCH_WITHIN_MS
-        nearby = skew_join(seen.read(before=batch + 1), spans, BUSINESS_KEY).where(
-            F.col("ts").between(F.col("first_ts") - reach, F.col("last_ts") + reach)
-        )
+    def resolve(batch: int, rows: DataFrame) -> None:
+        nearby = arrived = seen.append(batch, rows.distinct())
+        if seen.batches(before=batch):
+            nearby = _within_reach(seen.read(before=batch + 1), arrived)
         matches.upsert(batch, _match_links(nearby))
 
     run_stream(claims(stream_logs(spark, source, pace)), output, pace, resolve)
     return matches.read()
 
 
+def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The links that arrivals may alter, and their candidates, which lie twice as far out."""
+    ts = F.col("ts")
+    recent = stored.where(ts.between(*span(arrived, "ts", 2 * MATCH_WITHIN_MS)))
+    spans = arrived.groupBy(*BUSINESS_KEY).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
+    reach = F.when(F.col("accountId").isNull(), 2).otherwise(1) * MATCH_WITHIN_MS
+    return skew_join(recent, spans, BUSINESS_KEY).where(
+        ts.between(F.col("first") - reach, F.col("last") + reach)
+    )
+
+
 def _match_links(rows: DataFrame) -> DataFrame:
     """Compare each link with just the create before it and the create after it."""
     is_link = F.col("accountId").isNotNull()

@@ -1,10 +1,10 @@
 """Bursts of card use, kept as a table that late changes can extend or join up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import MINUTE_MS
-from tallyroll.operators.incremental import Inbox
+from tallyroll.operators.incremental import Inbox, span
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.records import union_all
 from tallyroll.operators.segments import Segments
@@ -13,7 +13,7 @@ from tallyroll.operators.steps import latest, max_before
 from tallyroll.operators.transactions import changes
 from tallyroll.sources.feeds import CARDS
 from tallyroll.sources.logs import money_type
-from tallyroll.sources.tables import DELETED, KeyedTable
+from tallyroll.sources.tables import DELETED, NEW_KEY, KeyedTable
 from tallyroll.sources.workspace import materialize, output_folder
 from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_logs
 
@@ -29,7 +29,7 @@ def stream_card_sessions(
     keep all of a card in one task. Here a batch is merged into the stored sessions near it.
     """
     output, money = output_folder(spark, source, output), money_type(spark)
-    change = f"bank_acc_id string, ts bigint, seq bigint, value {money}"
+    change = f"bank_acc_id string, ts bigint, seq bigint, landed_ts bigint, value {money}"
     inbox = Inbox(spark, output, change, key=["seq"])
     sessions = KeyedTable(
         spark,
@@ -41,22 +41,29 @@ def stream_card_sessions(
 
     def extend(batch: int, rows: DataFrame) -> None:
         arrived = inbox.receive(batch, rows)
-        reach = arrived.groupBy("bank_acc_id").agg(
-            (F.min("ts") - SESSION_GAP_MS).alias("earliest"),
-            (F.max("ts") + SESSION_GAP_MS).alias("latest"),
-        )
-        nearby = (
-            skew_join(sessions.read(before=batch), reach, ["bank_acc_id"])
-            .where((F.col("end_ts") >= F.col("earliest")) & (F.col("start_ts") <= F.col("latest")))
-            .drop("earliest", "latest")
-            .withColumn("stored", F.lit(True))
-        )
-        sessions.upsert(batch, _merge(union_all([materialize(nearby), _as_sessions(arrived)])))
+        nearby = sessions.read(before=batch).withColumn("stored", F.lit(True))
+        if sessions.batches(before=batch):
+            nearby = materialize(_within_reach(nearby, arrived))
+        sessions.upsert(batch, _merge(union_all([nearby, _as_sessions(arrived)])))
 
-    run_stream(changes(stream_logs(spark, source, pace, CARDS)), output, pace, extend)
+    run_stream(changes(stream_logs(spark, source, pace, CARDS), "landed_ts"), output, pace, extend)
     return sessions.read().drop("closing_seq")
 
 
+def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored sessions that the arrived changes of their card may extend."""
+
+    def overlaps(first: Column | int, last: Column | int) -> Column:
+        return (F.col("end_ts") >= first) & (F.col("start_ts") <= last)
+
+    recent = stored.where(overlaps(*span(arrived, "ts", SESSION_GAP_MS)))
+    reach = arrived.groupBy("bank_acc_id").agg(
+        (F.min("ts") - SESSION_GAP_MS).alias("first"), (F.max("ts") + SESSION_GAP_MS).alias("last")
+    )
+    touched = skew_join(recent, reach, ["bank_acc_id"])
+    return touched.where(overlaps(F.col("first"), F.col("last"))).select(stored.columns)
+
+
 def _as_sessions(arrived: DataFrame) -> DataFrame:
     ts, value = F.col("ts"), F.col("value")
     return arrived.select(
@@ -88,6 +95,7 @@ def _merge(pieces: DataFrame) -> DataFrame:
             F.sum("n_changes").alias("n_changes"),
             F.max("peak_value").alias("peak_value"),
             F.max(F.struct("end_ts", "closing_seq", "closing_value")).alias("closing"),
+            (F.count("stored") == 0).alias(NEW_KEY),
         )
         .select("*", "closing.*")
     )

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tallyroll.plans.ledger.publish import ledger_from_files
 from tallyroll.sources.feeds import CARDS
 from tallyroll.sources.files import FILES_SCHEMA, inspect_files, read_files
 from tests.support.bank import START
-from tests.support.compare import rows
+from tests.support.compare import assert_matches_definition, rows
 
 
 def record(members: str = "") -> str:
@@ -94,6 +95,14 @@ def test_folders_yield_their_own_json_files_even_empty_ones(spark, bank, tmp_pat
     assert dict(rows(read_files(spark, bank.write_folders(tmp_path)), "path", "content")) == wanted
 
 
+def test_folders_give_the_same_ledger_as_their_archive(spark, bank, data_dir, tmp_path):
+    archive = data_dir / "sf0.01"
+    for file in pq.read_table(archive / "feed_files.parquet").to_pylist():
+        bank.file(file["path"], file["content"] or "")
+    ledger = ledger_from_files(spark, bank.write_folders(tmp_path))
+    assert_matches_definition(ledger, "ledger_from_files", str(archive))
+
+
 def test_missing_feed_folders_are_empty_but_a_missing_root_is_an_error(spark, tmp_path):
     assert read_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):

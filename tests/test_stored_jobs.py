@@ -106,5 +106,6 @@ def test_merged_delivery_feeds_the_ledger_and_is_not_merged_twice(spark, bank, t
     assert values == [(1, None), (2, 10), (3, 12), (4, Decimal("10.25"))]
     amounts = rows(transaction_ledger(decimal, merged), "card_used_diff")
     assert amounts == [(Decimal("0.25"),), (Decimal("1.75"),), (10,)]
+    assert rows(ledger_correction_journal(decimal, merged), "posted") == amounts
     again = merge_feed_delivery(decimal, merged, delivery=source)
     assert rows(again.select("action").distinct()) == [("known",)]
