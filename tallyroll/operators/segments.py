@@ -128,6 +128,11 @@ class Segments:
         placed = found.select(*rows.columns, F.posexplode(both).alias(LEAD_IN, SEGMENT))
         return placed.withColumn(LEAD_IN, F.col(LEAD_IN) == 1)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """The rows with each key in one task, or a busy key in as many as it needs."""
+        tasks = self.tasks or task_count(rows.sparkSession)
+        return self.label(rows).repartition(tasks, *self.partition).drop(SEGMENT)
+
     def thin(self, rows: DataFrame) -> DataFrame:
         """Fold equal rows ahead of the shuffle if they pile up, as no cut can part them."""
         return rows.distinct() if self.piled_up else rows

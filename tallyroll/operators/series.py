@@ -117,21 +117,20 @@ class Series:
         whole = summarize(rows.where(~is_cut()), segments.partition).drop(SEGMENT)
         return whole.unionByName(summarize(rows.where(is_cut()).drop(SEGMENT), segments.keys))
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, facts: DataFrame) -> DataFrame:
         """Pair every row with the facts of its key.
 
-        The facts travel to the segments, so a large series is not shuffled again. Only if some
-        key has a great many facts are both sides shuffled, to let Spark split that key.
+        The facts travel to the segments, so the series is not shuffled again. They are stored
+        first, which tells Spark whether it may broadcast them. Only if some key has a great many
+        facts are both sides shuffled, to let Spark split that key.
         """
         keys = self.segments.keys
-        if self.segments.tasks:
-            facts, (count,) = materialize_with(facts, F.count("*"))
-            others = [name for name in facts.columns if name not in keys]
-            if not Segments.measure(facts, keys, others[:1], count).split:
-                on = list(self.segments.partition)
-                rows = self.distinct()._in_segments()
-                return rows.join(self.segments.spread(facts), on, how).drop(SEGMENT)
-        return skew_join(self.frame(), facts, keys, how)
+        facts, (count,) = materialize_with(facts, F.count("*"))
+        others = [name for name in facts.columns if name not in keys]
+        if Segments.measure(facts, keys, others[:1], count).split:
+            return skew_join(self.frame(), facts, keys)
+        on = list(self.segments.partition)
+        return self.distinct().rows.join(self.segments.spread(facts), on).drop(SEGMENT)
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.segments.partition, *within).orderBy(*self.segments.order)

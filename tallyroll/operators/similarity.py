@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.joins import skew_join
+from tallyroll.session import task_count
 from tallyroll.sources.workspace import materialize
 
 # The number of ways to delete characters grows quickly, so longer texts are signed another way.
@@ -22,9 +23,11 @@ def similar_pairs(rows: DataFrame, group: Sequence[str], text: str, max_edits: i
     The result has the group, ``left_text`` < ``right_text``, and their ``distance``.
     """
     signature = F.explode(_signatures(F.col(text), max_edits)).alias("signature")
+    # A text has a hundred signatures or so, which Spark would not allow for in sizing its tasks.
     signed = materialize(
         rows.select(*group, text)
         .distinct()
+        .repartition(task_count(rows.sparkSession), text, *group)
         .select(*group, text, signature)
         .withColumn("signature", F.xxhash64("signature"))
     )

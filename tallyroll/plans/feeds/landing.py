@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.documents import json_type, member, members, shorten_numbers
 from tallyroll.functions.time import utc_day
-from tallyroll.session import task_count
+from tallyroll.operators.segments import Segments
 from tallyroll.sources.exports import export, export_partitioned
 from tallyroll.sources.feeds import FEEDS
 from tallyroll.sources.files import (
@@ -45,8 +45,7 @@ def land_feeds(spark: SparkSession, source: str, output: str | None = None) -> D
     files = materialize(inspect_files(read_files(spark, source)))
     export(unsound_files(files), f"{output}/quarantine")
     dated = sound_files(files).withColumn("day", utc_day("ts"))
-    # Ranges keep a quiet day in one file and spread a busy one over as many tasks as it needs.
-    clustered = dated.repartitionByRange(task_count(spark), "feed", "day", "path")
+    clustered = Segments.measure(dated, ["day", "feed"], ["path"]).cluster(dated)
     records = export_partitioned(clustered, f"{output}/records", by=["feed", "day"])
 
     def flat(field: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.joins import salted_join, skew_join
+from tallyroll.operators.ownership import owners
 from tallyroll.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING
 from tallyroll.plans.ledger.publish import build_ledger
 from tallyroll.sources.feeds import CARDS
@@ -18,9 +19,11 @@ def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
 
 
 def test_ledger_filters_in_the_scan_and_reads_no_personal_data(spark, messy_source, capsys):
-    plan = plan_of(build_ledger(read_logs(spark, messy_source)), capsys, "formatted")
-    pushed = re.findall("PushedFilters: (.*)", plan)
-    assert pushed and all("EqualTo(op," in filters for filters in pushed)
+    logs = read_logs(spark, messy_source)
+    # The owners are stored before the ledger reads them, so their scans are in a plan of their own.
+    plan = "".join(plan_of(build(logs), capsys, "formatted") for build in (owners, build_ledger))
+    pushed = re.findall(r"_log\.parquet]\nPushedFilters: (.*)", plan)
+    assert len(pushed) == 5 and all("EqualTo(op," in filters for filters in pushed)
     assert "IsNotNull(set.credit_used)" in plan and "IsNotNull(set.balance)" in plan
     assert not re.search("address|email|phone_number|card_number|Python", plan)
 

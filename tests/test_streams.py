@@ -13,7 +13,7 @@ from tallyroll.streaming.alerts import stream_overdraft_alerts
 from tallyroll.streaming.feeds import stream_feed_landing, stream_hourly_activity
 from tallyroll.streaming.runner import Pace
 from tallyroll.streaming.sessions import stream_card_sessions
-from tests.support.bank import START
+from tests.support.bank import START, Bank
 from tests.support.compare import assert_same_table, rows, run_sql
 from tests.support.messy import messy_bank
 from tests.support.stops import Stops
@@ -28,7 +28,7 @@ def outcomes(ahead, spark, as_if_large, tmp_path_factory):
         parts = messy_bank(seed=2).deal(3 if case == "batched" else 2)
         source = parts[0].write(folder)
         if case == "batched":
-            for number, part in enumerate(parts[1:], start=1):
+            for number, part in enumerate([Bank(), *parts[1:]], start=1):
                 part.write(folder, number)
             result = JOBS[job](as_if_large, source, str(output), Pace(max_files=1))
         else:
