@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import END_OF_TIME
-from tallyroll.operators.joins import salted_join, skew_join
+from tallyroll.operators.joins import fan_out_join, salted_join, skew_join
 from tallyroll.operators.ownership import (
     BUSINESS_KEY,
     OWNERSHIP,
@@ -103,7 +103,7 @@ class StoredTransactions:
         if self._transactions.batches(before=batch):
             ends = skew_join(self._instruments.read(before=batch + 1), wanted, INSTRUMENT, "semi")
             stored = stored.where(F.col("ts") >= span(ends, "first_ts")[0])
-        return skew_join(stored, wanted, INSTRUMENT)
+        return fan_out_join(stored, wanted, INSTRUMENT)
 
     def _extend_instruments(self, batch: int, revised: DataFrame) -> DataFrame:
         news = revised.groupBy(*INSTRUMENT).agg(
@@ -187,7 +187,7 @@ class StoredLedger:
             lambda: self._transactions.apply(batch, new_changes),
         )
         rows = [
-            skew_join(revised, self._owners.owners.read(before=batch), INSTRUMENT),
+            fan_out_join(revised, self._owners.owners.read(before=batch), INSTRUMENT),
             self._transactions.histories(batch, gained).withColumn(NEW_KEY, F.lit(True)),
         ]
         self.table.upsert(batch, union_all(rows).select("*", amount()))

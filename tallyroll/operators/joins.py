@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.segments import SEGMENT, Segments
+from tallyroll.sources.workspace import materialize
+
+# Up to this many facts per key, a row is paired with all of them in one task.
+FEW_FACTS = 256
 
 
 def skew_join(
@@ -40,3 +44,31 @@ def salted_join(
         return skew_join(rows, facts, on, how)
     labelled = segments.label(salted).drop("_salt")
     return skew_join(labelled, segments.spread(facts), segments.partition, how).drop(SEGMENT)
+
+
+def crowded_keys(facts: DataFrame, keys: Sequence[str], few: int) -> DataFrame:
+    """The keys that have more than a few facts, with their ``count``."""
+    return facts.groupBy(*keys).count().where(F.col("count") > few)
+
+
+def fan_out_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], usual: DataFrame | None = None
+) -> DataFrame:
+    """An inner join with stored facts, of which a key may have a great many.
+
+    Spark sizes tasks by their input and would not split a key that turns few rows into many. Its
+    facts are dealt into about as many parts as a part has facts, and its rows go to every part.
+    If there is no such key, the result is ``usual``, by default a :func:`skew_join`.
+    """
+    crowded = crowded_keys(facts, on, FEW_FACTS)
+    if crowded.isEmpty():
+        return skew_join(rows, facts, on) if usual is None else usual
+
+    crowded = materialize(crowded)
+    parts = F.coalesce(F.ceil(F.sqrt("count")), F.lit(1))
+    own_part = F.pmod(F.xxhash64(*facts.columns), parts).alias("_part")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    dealt = skew_join(facts, crowded, on, "left").select(*facts.columns, own_part)
+    repeated = skew_join(rows, crowded, on, "left").select(*rows.columns, every_part)
+    # A broadcast would leave all parts of a key in the task that has its rows.
+    return skew_join(repeated, dealt.hint("merge"), [*on, "_part"]).drop("_part")

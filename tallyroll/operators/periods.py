@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import quotient
 from tallyroll.functions.time import END_OF_TIME
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import crowded_keys, skew_join
 from tallyroll.operators.records import union_all
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_count
@@ -38,7 +38,7 @@ def join_periods(series: Series, periods: DataFrame, until: str | None = None) -
     reaches = F.coalesce(until, F.lit(END_OF_TIME)) > start if until else F.col("ts") >= start
     inside = reaches & (F.col("ts") < period_end())
 
-    crowded = periods.groupBy(*keys).count().where(F.col("count") > FEW_PERIODS).select(*keys)
+    crowded = crowded_keys(periods, keys, FEW_PERIODS)
     if crowded.isEmpty():
         return series.join(periods).where(inside)
     direct = series.join(skew_join(periods, crowded, keys, "anti"))

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import fan_out_join
 from tallyroll.operators.segments import LEAD_IN, SEGMENT, Segments, is_cut
 from tallyroll.operators.steps import Step
 from tallyroll.sources.workspace import materialize, materialize_with
@@ -122,15 +122,11 @@ class Series:
 
         The facts travel to the segments, so the series is not shuffled again. They are stored
         first, which tells Spark whether it may broadcast them. Only if some key has a great many
-        facts are both sides shuffled, to let Spark split that key.
+        facts are both sides shuffled, to split that key.
         """
-        keys = self.segments.keys
-        facts, (count,) = materialize_with(facts, F.count("*"))
-        others = [name for name in facts.columns if name not in keys]
-        if Segments.measure(facts, keys, others[:1], count).split:
-            return skew_join(self.frame(), facts, keys)
-        on = list(self.segments.partition)
-        return self.distinct().rows.join(self.segments.spread(facts), on).drop(SEGMENT)
+        segments, facts = self.segments, materialize(facts)
+        in_place = self.distinct().rows.join(segments.spread(facts), list(segments.partition))
+        return fan_out_join(self.frame(), facts, segments.keys, usual=in_place.drop(SEGMENT))
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.segments.partition, *within).orderBy(*self.segments.order)

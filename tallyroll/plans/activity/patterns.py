@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import or_zero, quotient
 from tallyroll.functions.time import DAY_MS, month_text, utc_day, utc_month
 from tallyroll.operators.calendar import along
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import fan_out_join, skew_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, creates, is_type
 from tallyroll.operators.steps import following
 from tallyroll.operators.transactions import latest_change_ts, transactions
 from tallyroll.sources.feeds import ACCOUNTS, INSTRUMENT_FEEDS
 from tallyroll.sources.logs import read_logs
+from tallyroll.sources.workspace import materialize
 
 
 def recurring_payments(spark: SparkSession, source: str, least_months: int = 3) -> DataFrame:
@@ -102,8 +103,9 @@ def account_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
         .select(*INSTRUMENT, utc_month("ts").alias("month"))
         .distinct()
     )
+    members = materialize(skew_join(owners(logs), accounts, ["accountId"]))
     active = (
-        skew_join(busy_months, skew_join(owners(logs), accounts, ["accountId"]), INSTRUMENT)
+        fan_out_join(busy_months, members, INSTRUMENT)
         .groupBy(cohort, month)
         .agg(F.count_distinct("accountId").alias("n_active"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import negative_part, positive_part
 from tallyroll.functions.time import month_text, utc_day, utc_month
-from tallyroll.operators.joins import salted_join
+from tallyroll.operators.joins import fan_out_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import INSTRUMENT, union_all
 from tallyroll.operators.transactions import changes, ledger_rows, transaction_time, transactions
@@ -112,7 +112,7 @@ def approx_active_accounts(spark: SparkSession, source: str) -> DataFrame:
     own_day = F.col("day") == F.col("active_on")
     counted_on = F.sequence("active_on", F.date_add("active_on", TRAILING_DAYS - 1))
     return (
-        salted_join(active, materialize(owners(logs)), INSTRUMENT)
+        fan_out_join(active.distinct(), materialize(owners(logs)), INSTRUMENT)
         .groupBy("active_on")
         .agg(F.hll_sketch_agg(F.xxhash64("accountId"), SKETCH_BITS).alias("accounts"))
         .withColumn("day", F.explode(counted_on))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import negative_part, positive_part
 from tallyroll.functions.time import month_text, utc_day, utc_month
 from tallyroll.operators.calendar import along, fill_gaps, unless_idle
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import fan_out_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import INSTRUMENT, last_known
 from tallyroll.operators.transactions import (
@@ -43,7 +43,7 @@ def monthly_statements(spark: SparkSession, source: str, output: str | None = No
         .withColumn("opening", closing - net)
     )
     months = fill_gaps(active_months, INSTRUMENT, "month", utc_month(latest_change_ts(logs)))
-    statements = skew_join(months, materialize(owners(logs)), INSTRUMENT).select(
+    statements = fan_out_join(months, materialize(owners(logs)), INSTRUMENT).select(
         "accountId",
         "account_type",
         "bank_acc_id",

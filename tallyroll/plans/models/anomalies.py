@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import floor_div, or_zero
 from tallyroll.functions.time import DAY_MS, HOUR_MS, SECOND_MS
-from tallyroll.operators.joins import skew_join
+from tallyroll.operators.joins import fan_out_join, skew_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, contact_updates, is_type
 from tallyroll.operators.transactions import transactions
@@ -111,7 +111,7 @@ def _contact_ages(logs: Logs, moves: DataFrame) -> DataFrame:
             F.min(F.when(same_day, ts)).alias("within"),
         )
     )
-    owned = skew_join(moves, materialize(owners(logs)), INSTRUMENT).withColumn("day", day)
+    owned = fan_out_join(moves, materialize(owners(logs)), INSTRUMENT).withColumn("day", day)
     updated = F.when(F.col("within") <= ts, F.col("within")).otherwise(F.col("before"))
     return materialize(
         skew_join(owned, watched, ["accountId", "day"])

@@ -2,15 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.jobs import JOBS
 from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.ownership import owners
 from tallyroll.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING
 from tallyroll.plans.ledger.publish import build_ledger
-from tallyroll.sources.feeds import CARDS
+from tallyroll.sources.feeds import ACCOUNTS, CARDS
 from tallyroll.sources.logs import read_logs
+from tests.support.bank import START
+from tests.support.compare import assert_matches_definition
 
 
 def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
@@ -38,6 +42,31 @@ def test_busy_card_is_cut_without_a_further_shuffle(as_if_large, bank, tmp_path,
     assert shuffles == [("hashpartitioning", "bank_acc_id"), ("rangepartitioning", "ts")]
 
 
+@pytest.fixture
+def pooled(bank, tmp_path) -> str:
+    """A source in which one card has 900 owners."""
+    bank.create(ACCOUNTS, "a0", START)
+    for card, n_owners in (("pool", 900), ("private", 1)):
+        bank.open(CARDS, card, *(f"a{number}" for number in range(n_owners)))
+        bank.values(CARDS, card, 5, 9, 2)
+    return bank.write(tmp_path)
+
+
+def test_card_with_very_many_owners_is_spread_over_tasks(spark, pooled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ledger = JOBS["ledger_detail"](session, pooled)
+    loads = [load for _, load in ledger.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 3
+
+
+@pytest.mark.parametrize(
+    "job", ["ledger_detail", "stream_ledger", "monthly_statements", "account_cohort_retention"]
+)
+def test_spreading_the_owners_changes_no_result(spark, pooled, job):
+    assert_matches_definition(JOBS[job](spark, pooled), job, pooled)
+
+
 def test_skewed_join_is_split_even_next_to_groupings(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
