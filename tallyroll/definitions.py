@@ -7,17 +7,18 @@ They read the tables account_log, card_log, savings_log and feed_files.
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
+JOB_FOLDERS = (PACKAGE / "plans", PACKAGE / "streaming")
+STATEMENTS = {path.stem: path for folder in JOB_FOLDERS for path in folder.rglob("*.sql")}
 
 
 def defined_jobs() -> list[str]:
     """The names of the jobs whose result SQL can state."""
-    return sorted(path.stem for path in PACKAGE.glob("*/**/*.sql"))
+    return sorted(STATEMENTS)
 
 
 def definition(job: str) -> str:
     """A job's statement, ready to run."""
-    (statement,) = PACKAGE.glob(f"*/**/{job}.sql")
-    return with_terms(statement.read_text(encoding="utf-8"))
+    return with_terms(STATEMENTS[job].read_text(encoding="utf-8"))
 
 
 def with_terms(statement: str) -> str:

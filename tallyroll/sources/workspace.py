@@ -3,9 +3,10 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,7 +62,7 @@ def require_apart(spark: SparkSession, kept: str, output: str) -> None:
         raise ValueError(f"writing to {output} would replace input in {kept}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a table in the shared folder.
 
     Besides cutting the lineage, this tells the planner the rows' real size and lets later
@@ -71,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     _steps_made.get([]).append(folder)
     # Dictionaries would be slow to build, and would make the rows look smaller than they are.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -85,19 +86,21 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, l
 
 
 @contextmanager
-def passing_steps(spark: SparkSession) -> Iterator[None]:
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that :func:`materialize` makes within the block when the block ends.
 
-    A stream runs each batch in such a block, so that it does not fill the shared folder.
+    The block gets a function that stores its result, which then lasts as long as the tables of
+    the code around the block do.
     """
-    token = _steps_made.set([])
+    outer, made = copy_context(), []
+    token = _steps_made.set(made)
     try:
-        yield
+        yield partial(outer.run, materialize)
     finally:
-        for folder in _steps_made.get():
+        _steps_made.reset(token)
+        for folder in made:
             filesystem, target = locate(spark, folder)
             filesystem.delete(target, True)
-        _steps_made.reset(token)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
