@@ -2,19 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import or_zero, sum_if
 from tallyroll.llm.corpus import WORD, broadcast_if_few, text_hash, texts, whole_text
 from tallyroll.operators.joins import skew_join
-from tallyroll.operators.segments import Segments
 from tallyroll.operators.series import Series
-from tallyroll.operators.steps import running_count, running_sum
+from tallyroll.operators.steps import running_count
 from tallyroll.sources.workspace import materialize, passing_steps
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# A source is ordered in two to the power of this many stretches, so no task sees much of it.
+STRETCH_BITS = 12
+
 PLAN_COLUMNS = ("doc_id", "size", "source_size", "target", "taken", "copies", "source", "text_hash")
 
 
@@ -50,12 +52,9 @@ def plan_mix(
         )
         sources = units.groupBy("source_key", "source").agg(F.sum("words").alias("source_size"))
         targets = water_fill(materialize(_weighted(sources, weights)), share, max_epochs)
-
-        segments = Segments.measure(units, ["source_key"], ["draw", "text_hash"])
-        drawn = Series.over(units, segments).scan(reached=running_sum("words")).frame()
         copies = _copies(max_epochs)
         return keep(
-            skew_join(drawn, targets.drop("source"), ["source_key"])
+            skew_join(_in_draw_order(units), targets.drop("source"), ["source_key"])
             .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
             .withColumns({"copies": copies, "taken": copies * F.col("size")})
             .select(*PLAN_COLUMNS)
@@ -117,6 +116,17 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
+def _in_draw_order(units: DataFrame) -> DataFrame:
+    """Add ``reached``: the words of a source's documents up to and including each, as drawn."""
+    stretch = ["source_key", "stretch"]
+    units = units.withColumn("stretch", F.shiftright("draw", 64 - STRETCH_BITS))
+    across = Window.partitionBy("source_key").orderBy("stretch")
+    totals = units.groupBy(stretch).agg(F.sum("words").alias("total"))
+    starts = totals.select(*stretch, (F.sum("total").over(across) - F.col("total")).alias("start"))
+    within = F.sum("words").over(Window.partitionBy(stretch).orderBy("draw", "text_hash"))
+    return units.join(starts, stretch).withColumn("reached", F.col("start") + within)
+
+
 def _copies(max_epochs: int) -> Column:
     """The whole epochs, and one more if the middle of the document falls into what is left."""
     epochs = or_zero(F.floor(F.try_divide("target", "source_size")))
