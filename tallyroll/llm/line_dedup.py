@@ -5,7 +5,8 @@ unchanged, and close to its place (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 indexed by their width and position. Each line probes the indexes of the lengths that it can match
 with the few substrings that could be such a segment, and hits are verified by edit distance.
 
-Only hashes are shuffled, and the text of those lines that have a hit.
+The search shuffles only hashes (:mod:`postings`). Lines that share one then meet, with their text,
+in bounded :mod:`tiles`.
 """
 
 from collections import defaultdict
@@ -103,7 +104,7 @@ def line_classes(
     homes = hits.groupBy("token").agg(F.min("node").alias("home"), F.max("node").alias("last"))
     visits = skew_join(hits, homes.where("home < last"), ["token"]).select("home", "node")
     members = (
-        long_lines.join(lookup_table(visits.distinct()), "node")
+        skew_join(long_lines, lookup_table(visits.distinct()), ["node"])
         .distinct()
         .select(
             "home",
