@@ -36,9 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, SOURCE_WEIGHTS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the ids of every row, repeats included, and return its place, length and checksum."""
-    return export_tokens(docs)
+    return export_tokens(docs, output)
 
 
 STAGES = [
@@ -60,4 +62,4 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     with passing_steps(spark):
         for _, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir))
-        return export_tokens(docs, output) if output else write_tokens(spark, docs, sf_dir)
+        return write_tokens(spark, docs, sf_dir, output)
