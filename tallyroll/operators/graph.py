@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import or_zero
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.records import union_all
-from tallyroll.sources.workspace import checkpoint, materialize
+from tallyroll.sources.workspace import checkpoint, discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(earlier)
     return edges.toDF("node", "component")
 
 

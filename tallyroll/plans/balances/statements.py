@@ -18,9 +18,10 @@ from tallyroll.operators.transactions import (
 from tallyroll.sources.exports import export_partitioned
 from tallyroll.sources.feeds import SAVINGS
 from tallyroll.sources.logs import read_logs
-from tallyroll.sources.workspace import materialize, output_folder
+from tallyroll.sources.workspace import materialize, output_folder, tidy
 
 
+@tidy
 def monthly_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each owner's monthly statement per instrument: opening, movements and closing.
 

@@ -1,4 +1,7 @@
-"""Linking accounts through what they share. No shared value is ignored for being common."""
+"""Linking accounts through what they share. No shared value is ignored for being common.
+
+The working tables hold personal details, so only the results outlast the jobs.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from tallyroll.operators.similarity import similar_pairs
 from tallyroll.operators.state import account_writes
 from tallyroll.sources.feeds import ACCOUNTS
 from tallyroll.sources.logs import Logs, read_log, read_logs
-from tallyroll.sources.workspace import materialize
+from tallyroll.sources.workspace import materialize, passing_steps
 
 # Something that accounts can share: its kind and its normalised value.
 TIE = ("kind", "detail")
@@ -24,7 +27,11 @@ def account_households(spark: SparkSession, source: str) -> DataFrame:
     Connections chain. The accounts that share a value are each tied to the smallest of them rather
     than to one another, so there are no more edges than there are values in use.
     """
-    logs = read_logs(spark, source)
+    with passing_steps(spark) as keep:
+        return keep(_households(read_logs(spark, source)))
+
+
+def _households(logs: Logs) -> DataFrame:
     contacts = account_writes(logs[ACCOUNTS]).select(
         "accountId", _ties(email=ascii_fold("email"), phone_number=digits("phone_number"))
     )
@@ -54,6 +61,11 @@ def duplicate_customers(spark: SparkSession, source: str, max_edits: int = 2) ->
     Names are matched by signature within each shared address, email or phone number, so even a
     branch's number on a third of all accounts does not lead to comparing all of their pairs.
     """
+    with passing_steps(spark) as keep:
+        return keep(_duplicates(read_log(spark, source, ACCOUNTS), max_edits))
+
+
+def _duplicates(account_log: DataFrame, max_edits: int) -> DataFrame:
     fields = ("name", "address", "email", "phone_number")
     details = _ties(
         address=unicode_fold("address"),
@@ -61,7 +73,7 @@ def duplicate_customers(spark: SparkSession, source: str, max_edits: int = 2) ->
         phone_number=digits("phone_number"),
     )
     holders = materialize(
-        account_writes(read_log(spark, source, ACCOUNTS))
+        account_writes(account_log)
         .groupBy("accountId")
         .agg(*(last_known(field).alias(field) for field in fields))
         .withColumn("name", unicode_fold("name"))

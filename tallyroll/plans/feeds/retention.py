@@ -15,9 +15,10 @@ from tallyroll.operators.records import (
     union_all,
     writes,
 )
+from tallyroll.sources.exports import export
 from tallyroll.sources.feeds import ACCOUNTS, INSTRUMENT_FEEDS, Feed
 from tallyroll.sources.logs import Logs, read_logs, write_logs
-from tallyroll.sources.workspace import materialize, output_folder
+from tallyroll.sources.workspace import materialize, output_folder, tidy
 
 
 def compact(log: DataFrame, feed: Feed, cutoff_ms: int) -> DataFrame:
@@ -35,6 +36,7 @@ def compact(log: DataFrame, feed: Feed, cutoff_ms: int) -> DataFrame:
     return log.where(~is_old).distinct().unionByName(kept)
 
 
+@tidy
 def log_compaction(
     spark: SparkSession, source: str, output: str | None = None, cutoff: str = "2024-07-01"
 ) -> DataFrame:
@@ -75,10 +77,11 @@ def erased_ids(logs: Logs) -> dict[Feed, DataFrame]:
     }
 
 
+@tidy
 def erase_deleted_accounts(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write copies of the logs without deleted customers, and report what was removed."""
+    """Write copies of the logs without deleted customers, and list what went in ``erased``."""
     output = output_folder(spark, source, output)
     logs = read_logs(spark, source)
     erased = erased_ids(logs)
@@ -87,9 +90,10 @@ def erase_deleted_accounts(
         return salted_join(logs[feed], erased[feed], ["id"], "anti").select(logs[feed].columns)
 
     write_logs(spark, remaining, output)
-    return union_all(
+    report = union_all(
         log.groupBy(feed_name(feed), "id")
         .agg(F.count("*").alias("n_rows"), F.max("ts").alias("last_ts"))
         .join(erased[feed], "id", "semi")
         for feed, log in logs.items()
-    ).select("feed", "id", "n_rows", "last_ts")
+    )
+    return export(report.select("feed", "id", "n_rows", "last_ts"), f"{output}/erased")

@@ -26,9 +26,10 @@ from tallyroll.operators.transactions import instrument_series
 from tallyroll.sources.exports import export
 from tallyroll.sources.feeds import ACCOUNTS, INSTRUMENT_FEEDS, RATE_FIELD, Feed
 from tallyroll.sources.logs import read_log, read_logs
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import output_folder, tidy
 
 
+@tidy
 def account_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every version of every account, complete and with its period of validity.
 
@@ -42,6 +43,7 @@ def account_history(spark: SparkSession, source: str, output: str | None = None)
     return export(versions(series, ACCOUNT_STATE), output)
 
 
+@tidy
 def instrument_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every version of every card and savings account, with its period of validity.
 

@@ -6,8 +6,9 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from tallyroll.sources.logs import FILES_TABLE, table_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _steps_made: ContextVar[list[str]] = ContextVar("steps_made")
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,7 +75,9 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     _steps_made.get([]).append(folder)
     # Dictionaries would be slow to build, and would make the rows look smaller than they are.
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
@@ -99,8 +103,24 @@ def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     finally:
         _steps_made.reset(token)
         for folder in made:
-            filesystem, target = locate(spark, folder)
-            filesystem.delete(target, True)
+            _remove_step(spark, folder)
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job that stores its result, so that its working tables are removed when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with passing_steps(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove results of :func:`materialize` that a loop has gone beyond."""
+    for step in steps:
+        _remove_step(step.sparkSession, _step_folders.pop(step))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -109,6 +129,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _remove_step(spark: SparkSession, folder: str) -> None:
+    filesystem, target = locate(spark, folder)
+    filesystem.delete(target, True)
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tallyroll-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
