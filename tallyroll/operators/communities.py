@@ -1,19 +1,22 @@
 """Community detection by greedy modularity merging, many merges at a time.
 
 Modularity (Newman and Girvan, 2004) is the share of weight inside communities beyond what their
-sizes would give by chance, so a hub does not swallow everything that touches it. In each iteration
-every community picks the neighbour with which it would gain most, and the graph is contracted by
-those merges. The graph, and with it the work, shrinks from one iteration to the next.
+sizes would give by chance, so a hub does not swallow everything that touches it. In each round
+every community picks the neighbour with which it would gain most, a fixed share of those wishes is
+granted, and the graph is contracted. That goes on until no merge gains anything.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.numbers import or_zero, sum_if
+from tallyroll.operators.graph import follow_to_roots
 from tallyroll.operators.joins import skew_join
-from tallyroll.sources.workspace import materialize, materialize_with
-
-LEAST_MODULARITY_GAIN = 0.005
+from tallyroll.operators.records import union_all
+from tallyroll.operators.series import Series
+from tallyroll.operators.steps import running_sum
+from tallyroll.sources.workspace import discard, materialize, materialize_with
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -22,56 +25,66 @@ def communities(edges: DataFrame) -> DataFrame:
     graph, (total,) = materialize_with(
         _summed(edges.select(F.inline(F.array(*ends)), "weight")), F.sum("weight")
     )
-    nodes, modularity = _volumes(graph, total or 1)
+    nodes = materialize(graph.select("node").distinct())
 
-    volumes, merges, gain = nodes, [], 1.0
-    while total and gain >= LEAST_MODULARITY_GAIN:
-        moves = _choose_merges(graph, volumes, total)
-        graph = materialize(_summed(_follow(_follow(graph, moves, "node"), moves, "other")))
-        volumes, reached = _volumes(graph, total)
-        gain, modularity = reached - modularity, reached
-        if gain > 0:
-            merges.append(moves)
+    merges = [graph.select("node", F.col("other").alias("parent")).limit(0)]
+    for turn in count():
+        wishes, (n_wishes,) = materialize_with(_wishes(graph, total or 1), F.count("*"))
+        if not n_wishes:
+            break
+        moves = materialize(_granted(wishes, turn, total))
+        merges.append(moves)
+        contracted = materialize(_summed(_follow(_follow(graph, moves, "node"), moves, "other")))
+        discard(graph, wishes)
+        graph = contracted
 
-    members = nodes.select("node", F.col("node").alias("community"))
-    for moves in merges:
-        members = _follow(members, moves, "community")
-    return members.select("node", "community")
+    members = nodes.join(follow_to_roots(union_all(merges)), "node", "left")
+    return members.select("node", F.coalesce("root", "node").alias("community"))
 
 
 def _summed(graph: DataFrame) -> DataFrame:
     return graph.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
-def _volumes(graph: DataFrame, total: int) -> tuple[DataFrame, float]:
-    """Each community's share of all weight, and the modularity of them together."""
-    volumes = graph.groupBy("node").agg(
-        (F.sum("weight") / total).alias("volume"),
-        (sum_if(F.col("node") == F.col("other"), "weight") / total).alias("inner"),
-    )
-    excess = F.col("inner") - F.col("volume") ** 2
-    volumes, (modularity,) = materialize_with(volumes, or_zero(F.sum(excess)))
-    return volumes, modularity
-
-
-def _choose_merges(graph: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
-    """Merges (node, target) from smaller into larger communities, in which no target moves itself.
+def _wishes(graph: DataFrame, total: int) -> DataFrame:
+    """For each community that a merge would gain by, its best ``parent``.
 
-    Hashes break the ties, so that ids in sequence do not line the merges up in one long chain.
+    A community's volume is the weight of all its edges.
+    """
+    volumes = graph.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
+    pairs = skew_join(graph.where(F.col("node") != F.col("other")), volumes, ["node"])
+    pairs = skew_join(pairs, volumes.toDF("other", "other_volume"), ["other"])
+    gain = F.col("weight") * float(total) - F.col("volume") * F.col("other_volume")
+    wish = F.struct(F.col("other").alias("parent"), "weight", "volume", "other_volume")
+    # Hashes break the ties, so that ids in sequence do not line the wishes up in one long chain.
+    best = F.max_by(wish, F.struct(gain, F.xxhash64("other"))).alias("wish")
+    return pairs.where(gain > 0).groupBy("node").agg(best).select("node", "wish.*")
+
+
+def _granted(wishes: DataFrame, turn: int, total: int) -> DataFrame:
+    """Merges (node, parent) in which no parent moves itself, and each of which gains.
+
+    A community that is wished for stays if it wins a draw against its own wish, so of two that
+    wish for each other exactly one does. It then takes in the others, the most attached first,
+    for as long as it has not grown too large for them.
     """
-    sizes = volumes.select("node", "volume")
-    pairs = skew_join(graph.where(F.col("node") != F.col("other")), sizes, ["node"])
-    pairs = skew_join(pairs, sizes.toDF("other", "other_volume"), ["other"])
-    gain = F.col("weight") / total - F.col("volume") * F.col("other_volume")
-    own_size = F.struct("volume", F.xxhash64("node"))
-    is_larger = F.struct("other_volume", F.xxhash64("other")) > own_size
-    best = F.max_by(F.when(is_larger, F.col("other")), F.struct(gain, F.xxhash64("other")))
-    wishes = pairs.where(gain > 0).groupBy("node").agg(best.alias("target")).dropna()
-    wanted = wishes.select(F.col("target").alias("node")).distinct()
-    return materialize(wishes.join(wanted, "node", "anti"))
+    wanted = wishes.select(F.col("parent").alias("node")).distinct()
+    wins = F.xxhash64("node", F.lit(turn)) > F.xxhash64("parent", F.lit(turn))
+    staying = wishes.where(wins).join(wanted, "node", "semi").select("node")
+    moving = wishes.join(staying, "node", "anti")
+    queues = skew_join(moving, staying.toDF("parent"), ["parent"], "semi").withColumn(
+        "detachment", F.col("volume") / F.col("weight")
+    )
+    grown = F.col("other_volume") + (F.col("queued") - F.col("volume"))
+    return (
+        Series.of(queues, ["parent"], ["detachment", "node"])
+        .scan(queued=running_sum("volume"))
+        .where(F.col("weight") * float(total) > F.col("volume") * grown)
+        .select("node", "parent")
+    )
 
 
 def _follow(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     """Replace the communities in a column by those that they merge into."""
-    moved = skew_join(rows, moves.toDF(column, "target"), [column], "left")
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")
+    moved = skew_join(rows, moves.toDF(column, "parent"), [column], "left")
+    return moved.withColumn(column, F.coalesce("parent", column)).drop("parent")
