@@ -2,6 +2,10 @@
 
 Every text gets a set of signatures such that two texts within reach share at least one. Only
 texts that share a signature are compared.
+
+A short text is signed by its variants with a few characters deleted. A long one is cut into one
+more pieces than edits are allowed, of which a near copy holds one unchanged. Where many texts share
+a piece, what is left of them without it is signed again in the same way.
 """
 
 from collections.abc import Sequence
@@ -9,45 +13,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.functions.numbers import quotient
 from tallyroll.operators.joins import skew_join
+from tallyroll.operators.records import union_all
 from tallyroll.session import task_count
-from tallyroll.sources.workspace import materialize
+from tallyroll.sources.workspace import materialize, materialize_with
 
-# The number of ways to delete characters grows quickly, so longer texts are signed another way.
+# The number of ways to delete characters grows quickly, so longer texts are cut into pieces.
 SHORT_TEXT = 48
 
+# Up to this many texts that share a piece are simply compared with one another.
+FEW_TEXTS = 16
+
 
 def similar_pairs(rows: DataFrame, group: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """Per group, the pairs of different texts at most ``max_edits`` apart.
 
     The result has the group, ``left_text`` < ``right_text``, and their ``distance``.
     """
-    signature = F.explode(_signatures(F.col(text), max_edits)).alias("signature")
-    # A text has a hundred signatures or so, which Spark would not allow for in sizing its tasks.
-    signed = materialize(
-        rows.select(*group, text)
-        .distinct()
-        .repartition(task_count(rows.sparkSession), text, *group)
-        .select(*group, text, signature)
-        .withColumn("signature", F.xxhash64("signature"))
-    )
-    left, right = (signed.withColumnRenamed(text, side) for side in ("left_text", "right_text"))
     return (
-        skew_join(left, right, [*group, "signature"])
-        .where(F.col("left_text") < F.col("right_text"))
-        .drop("signature")
+        candidate_pairs(rows, group, text, max_edits)
         .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
-def _signatures(text: Column, max_edits: int) -> Column:
-    """Lengths just over the boundary get both kinds, as a partner may be on either side."""
-    length, nothing = F.length(text), F.array().cast("array<string>")
-    short = F.when(length <= SHORT_TEXT + max_edits, _deletions(text, max_edits))
-    long = F.when(length > SHORT_TEXT, _projections(text, max_edits))
-    return F.concat(F.coalesce(short, nothing), F.coalesce(long, nothing))
+def candidate_pairs(rows: DataFrame, group: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    """Per group, the pairs ``left_text`` < ``right_text``, once for each signature they share."""
+    length, signed = F.length("rest"), []
+    pending = rows.select(*group, text, F.col(text).alias("rest"), F.lit(0).alias("signature"))
+    while True:
+        pending, (n_long,) = materialize_with(pending.distinct(), F.count_if(length > SHORT_TEXT))
+        # Lengths just over the boundary are signed both ways, as a partner may be on either side.
+        # A text has a hundred variants or so, which Spark would not allow for in sizing its tasks.
+        signed.append(
+            pending.where(length <= SHORT_TEXT + max_edits)
+            .repartition(task_count(rows.sparkSession), text, *group)
+            .withColumn("rest", F.explode(_deletions(F.col("rest"), max_edits)))
+            .withColumn("signature", F.xxhash64("signature", "rest"))
+        )
+        if not n_long:
+            break
+        pieces = materialize(_pieces(pending.where(length > SHORT_TEXT), max_edits))
+        sharing = materialize(_shared_pieces(pieces, group))
+        shared = skew_join(pieces, sharing, [*group, "signature"])
+        signed.append(shared.where(F.col("count") <= FEW_TEXTS))
+        middle = F.substring("rest", F.col("head") + 1, length - F.col("head") - F.col("tail"))
+        crowded = shared.where(F.col("count") > FEW_TEXTS)
+        pending = crowded.select(*group, text, middle.alias("rest"), "signature")
+
+    signed = materialize(union_all(part.select(*group, text, "signature") for part in signed))
+    left, right = (signed.withColumnRenamed(text, side) for side in ("left_text", "right_text"))
+    pairs = skew_join(left, right, [*group, "signature"])
+    return pairs.where(F.col("left_text") < F.col("right_text")).drop("signature")
 
 
 def _deletions(text: Column, max_edits: int) -> Column:
@@ -64,16 +83,44 @@ def _deletions(text: Column, max_edits: int) -> Column:
     return variants
 
 
-def _projections(text: Column, max_edits: int) -> Column:
-    """The text reduced to each of several classes of characters.
+def _pieces(rows: DataFrame, max_edits: int) -> DataFrame:
+    """Move into the signature each stretch of ``rest`` that may be a piece of a text no longer.
 
-    An edit touches at most two classes, so one class more than that always stays as it was.
+    Some piece of the shorter text is unchanged and has no more edits to its left than there are
+    pieces, and likewise to its right. That limits how far it can have shifted.
     """
-    classes = 2 * max_edits + 1
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-
-    def only(kept: Column) -> Column:
-        in_class = F.filter(characters, lambda c: F.pmod(F.hash(c), F.lit(classes)) == kept)
-        return F.concat(kept.cast("string"), F.array_join(in_class, ""))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), only)
+    places = [
+        F.struct(*map(F.lit, (shorter_by, number, shift)))
+        for shorter_by in range(max_edits + 1)
+        for number in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(shorter_by - shift) <= max_edits - number
+    ]
+    length, number = F.length("rest") - F.col("shorter_by"), F.col("number")
+    start, end = (quotient(length * at, max_edits + 1).cast("int") for at in (number, number + 1))
+    stretch = (start + F.col("shift") + 1, end - start)
+    cut = {
+        "signature": F.xxhash64("signature", length, number, F.substring("rest", *stretch)),
+        "rest": F.overlay("rest", F.lit(""), *stretch),
+        "is_own": (F.col("shorter_by") == 0) & (F.col("shift") == 0),
+    }
+    place = F.inline(F.array(*places)).alias("shorter_by", "number", "shift")
+    return rows.select("*", place).withColumns(cut).select(*rows.columns, "is_own")
+
+
+def _shared_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The signatures that can yield a pair, with their rests' common ``head`` and ``tail``."""
+
+    def common_start(text: Column) -> Column:
+        ends = (F.regexp_extract_all(end(text), F.lit("(?s)."), 0) for end in (F.min, F.max))
+        agree = F.array_append(F.zip_with(*ends, lambda a, b: a.eqNullSafe(b)), False)
+        return (F.array_position(agree, False) - 1).cast("int")
+
+    head = common_start(F.col("rest"))
+    tail = F.least(common_start(F.reverse("rest")), F.min(F.length("rest")) - head)
+    return (
+        pieces.groupBy(*group, "signature")
+        .agg(F.count("*"), F.max("is_own"), head, tail)
+        .toDF(*group, "signature", "count", "has_owner", "head", "tail")
+        .where("has_owner AND count > 1")
+    )

@@ -4,11 +4,13 @@ from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 
+from tallyroll.operators.communities import communities
 from tallyroll.operators.graph import connected_components, follow_to_roots, page_rank
-from tallyroll.operators.similarity import SHORT_TEXT, similar_pairs
+from tallyroll.operators.similarity import SHORT_TEXT, candidate_pairs, similar_pairs
 from tallyroll.plans.transfers.communities import transfer_communities
 from tallyroll.plans.transfers.flows import savings_transfers
 from tests.support.bank import START
@@ -62,6 +64,32 @@ def test_circles_are_found_although_all_pay_one_hub(spark, bank, tmp_path):
     assert rows(found, "bank_acc_id", "community_id") == expected
 
 
+@pytest.mark.parametrize(("groups", "size", "tied", "heavy"), [(3, 600, 80, 0), (5, 30, 50, 2e6)])
+def test_separate_groups_are_found_however_dense_or_outweighed(spark, groups, size, tied, heavy):
+    edges = spark.sql(
+        f"""
+        SELECT id AS a, b, 1 + pmod(hash(b, id), 3) AS weight
+        FROM range({groups * size}), LATERAL explode(sequence(id - id % {size}, id)) others(b)
+        WHERE b < id AND pmod(hash(id, b), 100) < {tied}
+        UNION ALL SELECT -1, -2, {heavy} WHERE {heavy} > 0
+        """
+    )
+    found = {(node // size, community) for node, community in rows(communities(edges)) if node >= 0}
+    assert len(found) == len({community for _, community in found}) == groups
+
+
+def test_long_names_that_differ_only_in_a_number_give_few_candidates(spark):
+    prefix = "the northern counties mutual building and savings society, branch "
+    number = "lpad(string(pmod(hash(id), 100000000)), 8, '0')"
+    names = spark.range(4_000).selectExpr("1 AS tie", f"'{prefix}' || {number} AS text")
+    assert candidate_pairs(names, ["tie"], "text", 2).count() < 4 * 4_000
+
+    numbers = duckdb.from_arrow(names.selectExpr("right(text, 8) AS n").toArrow())
+    close = numbers.query("t", "FROM t a, t b WHERE a.n < b.n AND levenshtein(a.n, b.n) <= 2")
+    expected = sorted((prefix + a, prefix + b) for a, b in set(close.fetchall()))
+    assert rows(similar_pairs(names, ["tie"], "text", 2), "left_text", "right_text") == expected
+
+
 def test_communities_hold_most_transfers_and_far_more_than_chance(spark, data_dir):
     source = str(data_dir / "sf0.01")
     members = transfer_communities(spark, source).collect()
@@ -77,7 +105,9 @@ def test_communities_hold_most_transfers_and_far_more_than_chance(spark, data_di
     assert inside / len(transfers) - by_chance > 0.4
 
 
-def test_similar_pairs_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("few_texts", [2, 16])
+def test_similar_pairs_equal_a_comparison_of_all_pairs(spark, few_texts, monkeypatch):
+    monkeypatch.setattr("tallyroll.operators.similarity.FEW_TEXTS", few_texts)
     random, alphabet, texts = Random(2), "abé \U0001f4b3", set()
     for length in (1, 3, 9, SHORT_TEXT - 1, SHORT_TEXT + 1, SHORT_TEXT + 3, 90):
         original = "".join(random.choices(alphabet, k=length))
