@@ -1 +1,8 @@
 """A bank's transaction ledger, and the reports built on it, from its change feeds on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry their Python code with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,16 +4,44 @@ Spark's schema-driven JSON reader is too forgiving to validate with: it reads a
 takes an array for several records and ignores whatever follows the first object.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[ \t\r\n]"
 
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+_parsers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, str] = {}
+_settings_lock = Lock()
+
+
+@contextmanager
+def last_name_wins(spark: SparkSession) -> Iterator[None]:
+    """In plans built and run in the block, a name repeated in an object has its last value.
+
+    Spark offers this only as a session setting, which is put back when the last such block ends.
+    """
+    with _settings_lock:
+        _own_settings.setdefault(spark, spark.conf.get(REPEATED_NAMES))
+        _parsers[spark] += 1
+        spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _parsers[spark] -= 1
+            if not _parsers[spark]:
+                del _parsers[spark]
+                spark.conf.set(REPEATED_NAMES, _own_settings.pop(spark))
+
 
 def with_parsed_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add a column with the text as a variant if it is exactly one JSON object, else null."""
-    # With this setting a name that is repeated within an object counts by its last value.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. To prove that it consumed everything, the text is
     # parsed as the first element of an array whose second element must be the text's own hash.
     seal = F.xxhash64(text)

@@ -13,11 +13,9 @@ def is_overdue() -> Column:
     return F.col("landed_ts") - F.col("ts") > DAY_MS
 
 
-def landed(logs: Logs, after: int | None = None, through: int | None = None) -> Logs:
-    """The records that landed after one instant and up to another; None leaves that side open."""
-    if after is not None:
-        logs = restrict(logs, F.col("landed_ts") > after)
-    return logs if through is None else restrict(logs, F.col("landed_ts") <= through)
+def landed(logs: Logs, through: int) -> Logs:
+    """The records that landed up to and including an instant."""
+    return restrict(logs, F.col("landed_ts") <= through)
 
 
 def landing_periods(logs: Logs, period: Column) -> list[tuple[int, object]]:

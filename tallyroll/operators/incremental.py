@@ -18,14 +18,22 @@ from tallyroll.operators.ownership import (
     links,
     resolve_links,
 )
-from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, union_all
+from tallyroll.operators.records import (
+    INSTRUMENT,
+    RECORD_ORDER,
+    instrument,
+    instrument_logs,
+    is_create,
+    union_all,
+)
 from tallyroll.operators.series import Series
-from tallyroll.operators.transactions import amount
+from tallyroll.operators.transactions import amount, changed_value
 from tallyroll.session import side_by_side
 from tallyroll.sources.feeds import ACCOUNTS
-from tallyroll.sources.logs import Logs, money_type
+from tallyroll.sources.layout import Layout
+from tallyroll.sources.logs import Logs
 from tallyroll.sources.tables import NEW_KEY, BatchTable, KeyedTable
-from tallyroll.sources.workspace import materialize, materialize_with
+from tallyroll.sources.workspace import materialize
 
 INSTRUMENT_SCHEMA = "account_type string, bank_acc_id string"
 OWNERS_SCHEMA = f"{INSTRUMENT_SCHEMA}, accountId string"
@@ -37,6 +45,22 @@ def claims(logs: Logs) -> DataFrame:
     return union_all([links(logs[ACCOUNTS]), business_keys(logs)])
 
 
+def ledger_facts(logs: Logs) -> DataFrame:
+    """The claims and the changes (have a ``value``) together, from one scan of each log."""
+    records = union_all(
+        log.select(
+            *instrument(feed),
+            *RECORD_ORDER,
+            "landed_ts",
+            F.when(is_create(), F.col(f"data.{feed.key_field}")).alias("instrument_key"),
+            changed_value(feed).alias("value"),
+        )
+        for feed, log in instrument_logs(logs)
+    )
+    matter = (F.col("instrument_key") != "") | F.col("value").isNotNull()
+    return union_all([links(logs[ACCOUNTS]), records.where(matter)])
+
+
 def span(rows: DataFrame, column: str, margin: int = 0) -> tuple[int | None, int | None]:
     """The range of a column, widened by a margin. Filtering on it lets a scan skip whole files."""
     return tuple(rows.agg(F.min(column) - margin, F.max(column) + margin).first())
@@ -50,7 +74,7 @@ class Inbox:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
-        self.table = BatchTable(spark, f"{folder}/inbox", schema)
+        self.table = BatchTable(spark, f"{folder}/inbox", schema, Layout(time="landed_ts"))
         self.key = list(key)
 
     def receive(self, batch: int, rows: DataFrame) -> DataFrame:
@@ -66,13 +90,13 @@ class Inbox:
 class StoredTransactions:
     """Every change seen so far, with the value that precedes it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        money = money_type(spark)
+    def __init__(self, spark: SparkSession, folder: str, money: str):
         self._transactions = KeyedTable(
             spark,
             f"{folder}/transactions",
             f"{INSTRUMENT_SCHEMA}, ts bigint, seq bigint, value {money}, previous_value {money}",
             key=["seq", "account_type"],
+            layout=Layout(INSTRUMENT, time="ts"),
         )
         # Per instrument, the two ends of its history.
         self._instruments = KeyedTable(
@@ -81,6 +105,7 @@ class StoredTransactions:
             f"{INSTRUMENT_SCHEMA}, first_ts bigint, "
             f"last struct<ts: bigint, seq: bigint, value: {money}>",
             key=INSTRUMENT,
+            layout=Layout(INSTRUMENT),
         )
 
     def apply(self, batch: int, arrived: DataFrame) -> DataFrame:
@@ -89,50 +114,44 @@ class StoredTransactions:
         Only an instrument's history from its earliest arrival on is read and ordered again. A
         stored change sorts before its own repeat, so it is the repeat that goes.
         """
-        rows = union_all([arrived.withColumn(NEW_KEY, F.lit(True)), self._tails(batch, arrived)])
+        rows = arrived.withColumns({NEW_KEY: F.lit(True), "stored_previous": F.lit(None)})
+        starts = arrived.groupBy(*INSTRUMENT).agg(F.min("ts").alias("revised_from"))
+        touched = starts.join(self._instruments.look_up(arrived, batch), list(INSTRUMENT))
+        if self._instruments.batches(before=batch):
+            touched = materialize(touched)
+            rows = union_all([rows, self._tails(batch, touched)])
+
         is_altered = ~F.col("previous_value").eqNullSafe(F.col("stored_previous"))
         series = Series.lagged(rows, INSTRUMENT, [*RECORD_ORDER, NEW_KEY], ["value"], copies="seq")
         edits = series.where(F.col(NEW_KEY) | is_altered).frame()
         revised = self._transactions.upsert(batch, edits)
-        self._instruments.upsert(batch, self._extend_instruments(batch, revised))
+        self._instruments.upsert(batch, _extended(touched, revised))
         return revised
 
     def histories(self, batch: int, wanted: DataFrame) -> DataFrame:
         """Each wanted row paired with all transactions of its instrument, this batch included."""
         stored = self._transactions.read(before=batch + 1)
         if self._transactions.batches(before=batch):
-            ends = skew_join(self._instruments.read(before=batch + 1), wanted, INSTRUMENT, "semi")
-            stored = stored.where(F.col("ts") >= span(ends, "first_ts")[0])
+            known = self._instruments.look_up(wanted, batch + 1)
+            ends = skew_join(known, wanted, INSTRUMENT, "semi")
+            stored = self._transactions.look_up(ends, batch + 1, since="first_ts")
         return fan_out_join(stored, wanted, INSTRUMENT)
 
-    def _extend_instruments(self, batch: int, revised: DataFrame) -> DataFrame:
-        news = revised.groupBy(*INSTRUMENT).agg(
-            F.min("ts").alias("oldest_ts"), F.max(F.struct(*RECORD_ORDER, "value")).alias("newest")
-        )
-        known = self._instruments.read(before=batch)
-        return news.join(known, list(INSTRUMENT), "left").withColumns(
-            {"first_ts": F.least("first_ts", "oldest_ts"), "last": F.greatest("last", "newest")}
-        )
-
-    def _tails(self, batch: int, arrived: DataFrame) -> DataFrame:
+    def _tails(self, batch: int, touched: DataFrame) -> DataFrame:
         """The stored changes that arrivals may precede, led by each instrument's value till then.
 
         A leading row has no predecessor, stored or new, so it is never taken for a revision.
         """
-        ts, revised_from = F.col("ts"), F.col("revised_from")
-        stored = self._transactions.read(before=batch).withColumn(NEW_KEY, F.lit(False))
-        stored = stored.withColumnRenamed("previous_value", "stored_previous")
-        if not self._transactions.batches(before=batch):
-            return stored
-
-        starts = arrived.groupBy(*INSTRUMENT).agg(F.min(ts).alias("revised_from"))
-        touched, (horizon,) = materialize_with(
-            starts.join(self._instruments.read(before=batch), list(INSTRUMENT)), F.min(revised_from)
-        )
+        revised_from = F.col("revised_from")
         overtaken = touched.where(revised_from <= F.col("last.ts")).drop("first_ts", "last")
-        # The horizon is a constant, so the scan skips older files.
-        recent = skew_join(stored.where(ts >= horizon), overtaken, INSTRUMENT)
-        tails = materialize(recent.where(ts >= revised_from).drop(revised_from))
+        stored = self._transactions.look_up(overtaken, batch, since="revised_from")
+        tails = materialize(
+            skew_join(stored, overtaken, INSTRUMENT)
+            .where(F.col("ts") >= revised_from)
+            .drop(revised_from)
+            .withColumnRenamed("previous_value", "stored_previous")
+            .withColumn(NEW_KEY, F.lit(False))
+        )
 
         first = F.min(F.struct(*RECORD_ORDER, "stored_previous")).alias("first")
         firsts = tails.groupBy(*INSTRUMENT).agg(first)
@@ -149,45 +168,72 @@ class StoredOwners:
     """Every ownership seen so far, and the links and creates that may still find a partner."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._claims = BatchTable(spark, f"{folder}/claims", CLAIMS_SCHEMA)
-        self.owners = BatchTable(spark, f"{folder}/owners", OWNERS_SCHEMA)
+        self._claims = BatchTable(spark, f"{folder}/claims", CLAIMS_SCHEMA, Layout(BUSINESS_KEY))
+        self.owners = BatchTable(spark, f"{folder}/owners", OWNERS_SCHEMA, Layout(INSTRUMENT))
 
     def apply(self, batch: int, arrived: DataFrame) -> DataFrame:
         """Store the arrived claims and return the ownerships that they complete."""
-        touched = self._claims.append(batch, arrived.distinct()).select(*BUSINESS_KEY).distinct()
-        related = skew_join(self._claims.read(before=batch + 1), touched, BUSINESS_KEY, "semi")
+        related = with_earlier(self._claims, batch, arrived.distinct())
         is_link = F.col("accountId").isNotNull()
         resolved = resolve_links(related.where(is_link), related.where(~is_link))
-        known = self.owners.read(before=batch)
-        return self.owners.append(batch, resolved.join(known, list(OWNERSHIP), "anti"))
+        if self.owners.batches(before=batch):
+            known = self.owners.look_up(related.where(~is_link), batch)
+            resolved = resolved.join(known, list(OWNERSHIP), "anti")
+        return self.owners.append(batch, resolved)
 
 
 class StoredLedger:
     """The ledger of all records applied so far, in ``table``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, money: str):
         self._owners = StoredOwners(spark, folder)
-        self._transactions = StoredTransactions(spark, folder)
+        self._transactions = StoredTransactions(spark, folder, money)
         self.table = KeyedTable(
             spark,
             f"{folder}/ledger",
             "account_type string, seq bigint, accountId string, bank_acc_id string, ts bigint, "
-            f"amount {money_type(spark)}",
+            f"amount {money}",
             key=["seq", "account_type", "accountId"],
         )
 
-    def apply(self, batch: int, new_claims: DataFrame, new_changes: DataFrame) -> None:
-        """Take in a batch of claims and changes. Those that were seen before change nothing.
+    def apply(self, batch: int, facts: DataFrame) -> None:
+        """Take in a stored batch of :func:`ledger_facts`. Those seen before change nothing.
 
         Earlier owners get the new and corrected transactions; a new owner gets the whole history.
         """
+        is_change = F.col("value").isNotNull()
+        changes = facts.where(is_change).select(*INSTRUMENT, *RECORD_ORDER, "value")
         gained, revised = side_by_side(
-            new_changes.sparkSession,
-            lambda: self._owners.apply(batch, new_claims),
-            lambda: self._transactions.apply(batch, new_changes),
+            facts.sparkSession,
+            lambda: self._owners.apply(batch, facts.where(~is_change)),
+            lambda: self._transactions.apply(batch, changes),
+        )
+        rows = side_by_side(
+            facts.sparkSession,
+            lambda: self._with_earlier_owners(batch, revised),
+            lambda: self._transactions.histories(batch, gained).withColumn(NEW_KEY, F.lit(True)),
         )
-        rows = [
-            fan_out_join(revised, self._owners.owners.read(before=batch), INSTRUMENT),
-            self._transactions.histories(batch, gained).withColumn(NEW_KEY, F.lit(True)),
-        ]
         self.table.upsert(batch, union_all(rows).select("*", amount()))
+
+    def _with_earlier_owners(self, batch: int, revised: DataFrame) -> DataFrame:
+        return fan_out_join(revised, self._owners.owners.look_up(revised, batch), INSTRUMENT)
+
+
+def with_earlier(table: BatchTable, batch: int, rows: DataFrame) -> DataFrame:
+    """Store a batch, and return it together with the earlier rows that have its layout keys."""
+    arrived, keys = table.append(batch, rows), table.layout.keys
+    if not table.batches(before=batch):
+        return arrived
+    wanted = arrived.select(*keys).distinct()
+    earlier = skew_join(table.look_up(arrived, batch), wanted, keys, "semi")
+    return arrived.unionByName(materialize(earlier))
+
+
+def _extended(known: DataFrame, revised: DataFrame) -> DataFrame:
+    """The two ends of each revised instrument's history."""
+    news = revised.groupBy(*INSTRUMENT).agg(
+        F.min("ts").alias("oldest_ts"), F.max(F.struct(*RECORD_ORDER, "value")).alias("newest")
+    )
+    return news.join(known, list(INSTRUMENT), "left").withColumns(
+        {"first_ts": F.least("first_ts", "oldest_ts"), "last": F.greatest("last", "newest")}
+    )

@@ -14,9 +14,10 @@ from tallyroll.sources.exports import export
 from tallyroll.sources.feeds import FEEDS, MERGED_MONEY, RATE_FIELD, Feed, field_type
 from tallyroll.sources.files import ENVELOPE, feed_records, inspect_files, read_files, unsound_files
 from tallyroll.sources.logs import Logs, read_logs, write_logs
-from tallyroll.sources.workspace import materialize, output_folder
+from tallyroll.sources.workspace import materialize, output_folder, tidy
 
 
+@tidy
 def logs_from_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Start the three logs from raw files alone, so that every other job can run on them.
 
@@ -32,6 +33,7 @@ def logs_from_files(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
+@tidy
 def merge_feed_delivery(
     spark: SparkSession, source: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
@@ -47,11 +49,11 @@ def merge_feed_delivery(
 
 
 def merge_files(delivered: DataFrame, logs: Logs, output: str) -> DataFrame:
-    """Write the merged logs and the quarantine, and return the action for each sound file."""
-    files = materialize(inspect_files(delivered))
+    """Write the merged logs, the ``quarantine`` and each sound file's action, which is returned."""
+    files = inspect_files(delivered)
     export(unsound_files(files), f"{output}/quarantine")
 
-    actions = materialize(_classify(files, logs))
+    actions = export(_classify(files, logs), f"{output}/actions")
     inserts = actions.where(F.col("action") == "insert").select("feed", "path")
     in_path_order = Series.over(inserts, Segments.measure(inserts, [], ["path"]))
     places = materialize(in_path_order.scan(["feed"], place=running_count()).frame())

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.functions.documents import json_type, member, members, shorten_numbers
+from tallyroll.functions.documents import (
+    json_type,
+    last_name_wins,
+    member,
+    members,
+    shorten_numbers,
+)
 from tallyroll.functions.time import utc_day
 from tallyroll.operators.segments import Segments
-from tallyroll.sources.exports import export, export_partitioned
+from tallyroll.session import side_by_side
+from tallyroll.sources.exports import export
 from tallyroll.sources.feeds import FEEDS
 from tallyroll.sources.files import (
     ENVELOPE,
@@ -16,7 +23,8 @@ from tallyroll.sources.files import (
     unsound_files,
     with_documents,
 )
-from tallyroll.sources.workspace import materialize, output_folder
+from tallyroll.sources.filesystem import exists
+from tallyroll.sources.workspace import output_folder, passing_steps, tidy
 
 LANDED_FIELDS = (
     "account_id",
@@ -35,18 +43,26 @@ LANDED_FIELDS = (
 )
 
 
+@tidy
 def land_feeds(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the small JSON files as a compact Parquet table, partitioned by feed and day.
 
-    ``records`` in the output keeps the nested payloads and ``quarantine`` the unsound files. The
-    result shows each landed record flat, a field in ``set`` taking precedence over ``data``.
+    ``records`` in the output keeps the nested payloads and ``quarantine`` the unsound files. A run
+    parses only files that are not landed yet, quarantined ones included, and adds to their days.
+    The result shows each landed record flat, a field in ``set`` taking precedence over ``data``.
     """
     output = output_folder(spark, source, output)
-    files = materialize(inspect_files(read_files(spark, source)))
-    export(unsound_files(files), f"{output}/quarantine")
+    table = f"{output}/records"
+    landed = spark.read.schema("path string").parquet(table) if exists(spark, table) else None
+    files = inspect_files(read_files(spark, source, skip=landed))
     dated = sound_files(files).withColumn("day", utc_day("ts"))
     clustered = Segments.measure(dated, ["day", "feed"], ["path"]).cluster(dated)
-    records = export_partitioned(clustered, f"{output}/records", by=["feed", "day"])
+    side_by_side(
+        spark,
+        lambda: clustered.write.parquet(table, mode="append", partitionBy=["feed", "day"]),
+        lambda: export(unsound_files(files), f"{output}/quarantine"),
+    )
+    records = spark.read.schema(dated.schema).parquet(table)
 
     def flat(field: str) -> Column:
         payloads = [p for p in ("set", "data") if field in records.schema[p].dataType.names]
@@ -55,6 +71,7 @@ def land_feeds(spark: SparkSession, source: str, output: str | None = None) -> D
     return records.select("path", "feed", "day", *ENVELOPE, *map(flat, LANDED_FIELDS))
 
 
+@tidy
 def feed_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate every delivered file and store those that cannot be landed, with the reason.
 
@@ -73,28 +90,32 @@ def feed_schema_drift(spark: SparkSession, source: str) -> DataFrame:
 
     It looks at the top level and into ``data`` and ``set``, in well-typed and mistyped files alike.
     """
-    files = read_files(spark, source).withColumn("content", shorten_numbers(F.col("content")))
+    with passing_steps(spark) as keep, last_name_wins(spark):
+        return keep(_count_fields(read_files(spark, source)))
+
+
+def _count_fields(files: DataFrame) -> DataFrame:
     document = F.col("document")
     levels = {"": document, "data.": member(document, "data"), "set.": member(document, "set")}
     objects = F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
-    fields = (
-        with_documents(files)
-        .where(F.col("feed").isNotNull())
-        .select("feed", "landed_ts", F.explode(objects).alias("level", "object"))
-        .select("*", F.explode(members(F.col("object"))).alias("name", "value"))
-    )
     declared = [
         f"{feed.name}/{path}"
         for feed in FEEDS
         for payload, names in feed.payloads.items()
         for path in (*ENVELOPE, payload, *(f"{payload}.{name}" for name in names))
     ]
+    # A top-level name with a dot in it can spell a nested field, and the file still counts once.
+    twin = F.when(F.col("level") != "", F.try_element_at("top_level", "field"))
+    is_counted = twin.isNotNull() & (json_type(twin) == F.col("json_type"))
     return (
-        fields.groupBy(
-            "feed",
-            F.concat("level", "name").alias("field"),
-            json_type(F.col("value")).alias("json_type"),
-        )
+        with_documents(files.withColumn("content", shorten_numbers(F.col("content"))))
+        .where(F.col("feed").isNotNull())
+        .withColumn("top_level", members(document))
+        .select("feed", "landed_ts", "top_level", F.explode(objects).alias("level", "object"))
+        .select("*", F.explode(members(F.col("object"))).alias("name", "value"))
+        .withColumns({"field": F.concat("level", "name"), "json_type": json_type(F.col("value"))})
+        .where(~is_counted)
+        .groupBy("feed", "field", "json_type")
         .agg(
             F.count("*").alias("n_files"),
             F.min("landed_ts").alias("first_landed_ts"),

@@ -1,17 +1,20 @@
 """A table of current accounts, kept up to date by merging batches of partial updates."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import quotient
-from tallyroll.functions.time import utc_month
-from tallyroll.operators.arrivals import landed, landing_periods
+from tallyroll.functions.time import END_OF_TIME, utc_month
+from tallyroll.operators.arrivals import landing_periods
 from tallyroll.operators.records import RECORD_ORDER
 from tallyroll.operators.state import ACCOUNT_STATE, account_writes
 from tallyroll.sources.feeds import ACCOUNTS
-from tallyroll.sources.logs import read_logs
+from tallyroll.sources.layout import Layout
+from tallyroll.sources.progress import Progress
 from tallyroll.sources.tables import KeyedTable
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import output_folder, tidy
 
 
 class CurrentAccounts:
@@ -21,7 +24,7 @@ class CurrentAccounts:
         stamped = "struct<ts: bigint, seq: bigint, value: string>"
         fields = (f"{name} {stamped}" for name in ACCOUNT_STATE)
         schema = f"accountId string, {', '.join(fields)}, last_ts bigint"
-        self.table = KeyedTable(spark, folder, schema, key=["accountId"])
+        self.table = KeyedTable(spark, folder, schema, ["accountId"], Layout(["accountId"]))
 
     def apply(self, batch: int, account_log: DataFrame) -> None:
         """Merge records into the rows of their accounts. Order and repeats do not matter."""
@@ -35,7 +38,7 @@ class CurrentAccounts:
             "accountId", *stamped, F.col("ts").alias("last_ts")
         )
         touched = arrived.select("accountId").distinct()
-        stored = self.table.read(before=batch).join(touched, "accountId", "semi")
+        stored = self.table.look_up(arrived, batch).join(touched, "accountId", "semi")
         newest = (F.max(name).alias(name) for name in (*ACCOUNT_STATE, "last_ts"))
         self.table.upsert(batch, stored.unionByName(arrived).groupBy("accountId").agg(*newest))
 
@@ -45,16 +48,16 @@ class CurrentAccounts:
         return self.table.read().select("accountId", *values, "last_ts")
 
 
+@tidy
 def account_state_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the account log into the current-accounts table, one batch per quarter of arrival.
 
-    A batch is numbered by its last landing time, which is where the next run resumes.
+    Each batch notes the files that it takes in, and the next run resumes with the others.
     """
-    accounts = CurrentAccounts(spark, output_folder(spark, source, output))
-    logs = read_logs(spark, source, ACCOUNTS)
-    applied = max(accounts.table.batches(), default=None)
-    quarter = quotient(utc_month("landed_ts"), 3)
-    for through, _ in landing_periods(landed(logs, after=applied), quarter):
-        accounts.apply(through, landed(logs, applied, through)[ACCOUNTS])
-        applied = through
+    output = output_folder(spark, source, output)
+    accounts, progress = CurrentAccounts(spark, output), Progress(spark, output, source, [ACCOUNTS])
+    quarters = landing_periods(progress.waiting(), quotient(utc_month("landed_ts"), 3))
+    for through in [*(last for last, _ in quarters[:-1]), END_OF_TIME]:
+        for batch, rows in progress.runs(accounts.table.batches(), itemgetter(ACCOUNTS), through):
+            accounts.apply(batch, rows)
     return accounts.read()

@@ -11,6 +11,7 @@ from tallyroll.functions.numbers import or_zero
 from tallyroll.functions.time import END_OF_TIME, month_text, utc_month
 from tallyroll.operators.arrivals import landed, landing_periods
 from tallyroll.operators.ownership import dated_owners
+from tallyroll.operators.records import union_all
 from tallyroll.operators.steps import previous
 from tallyroll.operators.transactions import (
     LEDGER_KEY,
@@ -18,66 +19,80 @@ from tallyroll.operators.transactions import (
     instrument_series,
     transaction_time,
 )
+from tallyroll.sources.exports import replace_partitions
+from tallyroll.sources.feeds import WHOLE_MONEY
 from tallyroll.sources.logs import Logs, money_type, read_logs
 from tallyroll.sources.tables import BatchTable
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.workspace import materialize, output_folder, tidy
 
 # A run is the last landing time that it sees, and its month.
 Run = tuple[int, str]
+RUNS_SCHEMA = "landed_through bigint, run_month string, finished boolean, fingerprint bigint"
 
 # Each run of a pass costs one more window column, not another shuffle.
 RUNS_PER_PASS = 24
 
 
 class Journal:
-    """The entries, partitioned by ``run_month``, and the record of which runs are finished."""
+    """The entries, partitioned by ``run_month``, and the record of which runs are finished.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = f"{folder}/entries"
-        self._runs = BatchTable(spark, f"{folder}/runs", "landed_through bigint, run_month string")
+    The newest month is open: records may still land in it, so its entries are worked out again
+    whenever the logs have changed. It is finished once a later month has records, or on request.
+    """
 
-    def finished(self) -> list[Run]:
-        """The finished runs, oldest first."""
-        return sorted(tuple(run) for run in self._runs.read().collect())
+    def __init__(self, spark: SparkSession, folder: str, money: str = WHOLE_MONEY):
+        self.spark, self.money = spark, money
+        self.path = f"{folder}/entries"
+        self._runs = BatchTable(spark, f"{folder}/runs", RUNS_SCHEMA)
 
-    def post(self, logs: Logs) -> None:
-        """Post one run for every month in which records landed after the last finished run.
+    def post(self, logs: Logs, close: bool = False) -> None:
+        """Post a run for every month after the last finished one. ``close`` finishes them all.
 
-        Records that land later in a month that is already finished wait for the next run.
+        A record that turns up in a finished month is posted by the first run that is not.
         """
-        seen, last_month = max(self.finished(), default=(-END_OF_TIME, None))
-        months = landing_periods(landed(logs, after=seen), month_text(utc_month("landed_ts")))
-        for runs in batched((run for run in months if run[1] != last_month), RUNS_PER_PASS):
-            posted = F.col("posted").cast(money_type(self.spark))
-            entries = journal_entries(logs, seen, runs).withColumn("posted", posted)
-            writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("run_month").parquet(self.path)
-            seen = runs[-1][0]
-            done = pa.table(list(zip(*runs)), names=self._runs.schema.names)
-            self._runs.append(seen, self.spark.createDataFrame(done).coalesce(1))
+        noted = self._runs.read().collect()
+        finished = sorted((run.landed_through, run.run_month) for run in noted if run.finished)
+        seen, last_month = finished[-1] if finished else (-END_OF_TIME, None)
+        months = landing_periods(logs, month_text(utc_month("landed_ts")))
+        due = [(last, month) for last, month in months if last > seen and month != last_month]
+        state = _fingerprint(logs)
+        if len(due) == 1 and not close and (*due[0], False, state) in noted:
+            return
+
+        for runs in batched(due, RUNS_PER_PASS):
+            entries = journal_entries(logs, runs)
+            if finished:
+                entries = _after(entries, self._entries([month for _, month in finished]))
+            entries = entries.withColumn("posted", F.col("posted").cast(self.money))
+            replace_partitions(entries, self.path, by=["run_month"])
+
+            notes = [(*run, close or run != due[-1], state) for run in runs]
+            notes = self.spark.createDataFrame(pa.table([*zip(*notes)], self._runs.schema.names))
+            self._runs.append(len(self._runs.batches()), notes.coalesce(1))
+            finished += runs
 
     def read(self) -> DataFrame:
-        """The entries of the finished runs."""
+        """The entries of the finished runs and of the open one."""
+        return self._entries([run.run_month for run in self._runs.read().collect()])
+
+    def _entries(self, months: Sequence[str]) -> DataFrame:
         schema = (
             "account_type string, seq bigint, accountId string, bank_acc_id string, "
-            f"transaction_time bigint, entry string, posted {money_type(self.spark)}, "
-            "run_month string"
+            f"transaction_time bigint, entry string, posted {self.money}, run_month string"
         )
-        months = [month for _, month in self.finished()]
         entries = self.spark.read.schema(schema).parquet(*([self.path] if months else []))
-        finished = entries.where(F.col("run_month").isin(months))
-        return finished.select("run_month", *entries.columns[:-1])
+        chosen = entries.where(F.col("run_month").isin(months))
+        return chosen.select("run_month", *entries.columns[:-1])
 
 
-def journal_entries(logs: Logs, seen: int, runs: Sequence[Run]) -> DataFrame:
-    """The entries of consecutive runs, after one that saw what had landed through ``seen``.
+def journal_entries(logs: Logs, runs: Sequence[Run]) -> DataFrame:
+    """The entries of consecutive runs, as if nothing had been posted before them.
 
     One scan finds each change's previous value as every run knows it. A ledger row gets its
     original in the first run that knows both change and owner, and a correction in each later run
     that knows a different previous value.
     """
-    horizons = [seen, *(through for through, _ in runs)]
+    horizons = [through for through, _ in runs]
     logs = landed(logs, through=horizons[-1])
     known_then = {
         f"previous_{index}": previous(F.when(F.col("landed_ts") <= horizon, F.col("value")))
@@ -99,26 +114,50 @@ def journal_entries(logs: Logs, seen: int, runs: Sequence[Run]) -> DataFrame:
         .with_columns(known=F.array(*map(or_zero, known_then)))
         .join(dated_owners(logs))
         .select("*", F.posexplode(F.sequence(first, settled)).alias("turn", "run"))
-        .where(run > 0)
         .select(
             *LEDGER_KEY,
             "bank_acc_id",
             transaction_time(),
             F.when(is_original, "original").otherwise("correction").alias("entry"),
             (booked - F.get("known", run)).alias("posted"),
-            F.get(F.lit([month for _, month in runs]), run - 1).alias("run_month"),
+            F.get(F.lit([month for _, month in runs]), run).alias("run_month"),
         )
-        .where((F.col("entry") == "original") | (F.col("posted") != 0))
+        .where(_is_worth_posting())
     )
 
 
+@tidy
 def ledger_correction_journal(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, close: bool = False
 ) -> DataFrame:
     """Post the ledger in monthly, restartable runs, correcting amounts that late records alter.
 
-    The entries of a ledger row add up to its final amount. Finished runs are never rewritten.
+    The entries of a ledger row add up to its final amount. Finished runs are never rewritten. The
+    newest month stays open, and is posted afresh as records arrive, until ``close`` finishes it.
     """
-    journal = Journal(spark, output_folder(spark, source, output))
-    journal.post(read_logs(spark, source))
+    logs = read_logs(spark, source)
+    journal = Journal(spark, output_folder(spark, source, output), money_type(logs))
+    journal.post(logs, close)
     return journal.read()
+
+
+def _after(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Turn the originals of rows that were posted earlier into corrections of what was posted."""
+    booked = materialize(earlier.groupBy(*LEDGER_KEY).agg(F.sum("posted").alias("booked")))
+    is_known = (F.col("entry") == "original") & F.col("booked").isNotNull()
+    corrected = {
+        "entry": F.when(is_known, "correction").otherwise(F.col("entry")),
+        "posted": F.col("posted") - F.when(is_known, F.col("booked")).otherwise(0),
+    }
+    joined = entries.join(booked, list(LEDGER_KEY), "left")
+    return joined.withColumns(corrected).where(_is_worth_posting()).drop("booked")
+
+
+def _is_worth_posting() -> Column:
+    return (F.col("entry") == "original") | (F.col("posted") != 0)
+
+
+def _fingerprint(logs: Logs) -> int:
+    """A number that changes when any log gains a record."""
+    marks = union_all(log.select(F.hash("seq", "landed_ts").alias("mark")) for log in logs.values())
+    return marks.agg(or_zero(F.sum("mark"))).first()[0]

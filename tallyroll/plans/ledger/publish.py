@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators.transactions import ledger_columns, ledger_rows
+from tallyroll.plans.feeds.delivery import merge_feed_delivery
 from tallyroll.sources.exports import export, export_single_csv
 from tallyroll.sources.feeds import FEEDS
 from tallyroll.sources.files import feed_of, feed_records, inspect_files, read_files, unsound_files
 from tallyroll.sources.logs import Logs, read_logs
-from tallyroll.sources.workspace import materialize, output_folder
+from tallyroll.sources.workspace import output_folder, tidy
 
 LEDGER_ORDER = ("ts", "bank_acc_id", "seq", "account_type", "accountId")
 
@@ -25,6 +26,7 @@ def build_ledger(logs: Logs) -> DataFrame:
     return ledger_rows(logs).orderBy(*LEDGER_ORDER).select(*ledger_columns())
 
 
+@tidy
 def transaction_ledger(
     spark: SparkSession, source: str, output: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def transaction_ledger(
     return export(build_ledger(read_logs(spark, source)), output, file_format)
 
 
+@tidy
 def ledger_single_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the ledger as one ordered CSV file, for a consumer that takes nothing else.
 
@@ -48,6 +51,7 @@ def ledger_single_csv(spark: SparkSession, source: str, output: str | None = Non
     return export_single_csv(build_ledger(read_logs(spark, source)), output)
 
 
+@tidy
 def ledger_from_files(
     spark: SparkSession, source: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
@@ -58,9 +62,22 @@ def ledger_from_files(
     """
     output = output_folder(spark, source, output)
     in_feeds = read_files(spark, source).where(feed_of(F.col("path")).isNotNull())
-    files = materialize(inspect_files(in_feeds))
+    files = inspect_files(in_feeds)
     logs = {feed: feed_records(files, feed).withColumnRenamed("path", "seq") for feed in FEEDS}
     ledger = build_ledger(logs)
     written = export_single_csv(ledger, output) if single_file else export(ledger, output, "csv")
     unsound_files(files).write.parquet(f"{output}/{QUARANTINE_FOLDER}/files")
     return written.select(ledger.columns)
+
+
+def delivery_to_ledger(
+    spark: SparkSession, source: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Do the whole daily run: add a delivery of raw files to the logs, and publish the ledger.
+
+    The output holds the merged ``logs``, with their quarantine, and the ``ledger`` as CSV. The
+    files lie in ``delivery``, by default in the source. Delivering them again changes nothing.
+    """
+    output = output_folder(spark, delivery or source, output_folder(spark, source, output))
+    merge_feed_delivery(spark, source, f"{output}/logs", delivery)
+    return transaction_ledger(spark, f"{output}/logs", f"{output}/ledger")

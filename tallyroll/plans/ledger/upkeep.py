@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.functions.time import midnight_ms, month_bounds_ms, month_text, utc_month
+from tallyroll.functions.time import (
+    END_OF_TIME,
+    midnight_ms,
+    month_bounds_ms,
+    month_text,
+    utc_month,
+)
 from tallyroll.operators.arrivals import landed
-from tallyroll.operators.incremental import StoredLedger, claims
+from tallyroll.operators.incremental import StoredLedger, ledger_facts
 from tallyroll.operators.ownership import owners
-from tallyroll.operators.records import restrict, union_all
+from tallyroll.operators.records import restrict
 from tallyroll.operators.transactions import (
     LEDGER_KEY,
     changes,
@@ -17,36 +23,32 @@ from tallyroll.operators.transactions import (
     transaction_time,
     with_amounts,
 )
-from tallyroll.sources.exports import export, export_partitioned
-from tallyroll.sources.filesystem import exists
-from tallyroll.sources.logs import Logs, read_logs
-from tallyroll.sources.tables import BatchTable
-from tallyroll.sources.workspace import output_folder
+from tallyroll.sources.exports import export, replace_partitions
+from tallyroll.sources.feeds import FEEDS
+from tallyroll.sources.filesystem import exists, glob, write_file
+from tallyroll.sources.logs import Logs, money_type, read_logs
+from tallyroll.sources.progress import Progress
+from tallyroll.sources.workspace import materialize_with, output_folder, tidy
+
+# Says that a partitioned ledger has been stored in full once.
+STORED_MARKER = "_STORED"
 
 
-def merge_landed(spark: SparkSession, logs: Logs, folder: str, through: int | None = None) -> None:
-    """Merge whatever has landed since the last run into the stored ledger in ``folder``.
+def merge_landed(spark: SparkSession, source: str, folder: str, *stops: int) -> StoredLedger:
+    """Merge what no run has taken in yet into the stored ledger in ``folder``.
 
-    A run is numbered by the last landing time that it covers. It notes that number before it
-    starts, so a run that was stopped is finished with the same records before a new one begins.
+    Given landing times, there is a run up to each of them, and later records are left waiting.
+    A run that was stopped is first finished with the same files.
     """
-    ledger = StoredLedger(spark, folder)
-    runs = BatchTable(spark, f"{folder}/runs", "landed_through bigint")
-    waiting = landed(logs, max(runs.batches(), default=None), through)
-    times = union_all(log.select("landed_ts") for log in waiting.values())
-    newest = times.agg(F.max("landed_ts")).first()[0]
-    if newest is not None:
-        runs.append(newest, spark.range(newest, newest + 1, 1, 1).toDF("landed_through"))
-
-    applied = max(ledger.table.batches(), default=None)
-    for run in runs.batches():
-        if applied is None or run > applied:
-            # The last run may have missed records of its final millisecond. Repeats do no harm.
-            arrived = landed(logs, None if applied is None else applied - 1, run)
-            ledger.apply(run, claims(arrived), changes(arrived))
-            applied = run
+    progress = Progress(spark, folder, source, FEEDS)
+    ledger = StoredLedger(spark, folder, money_type(progress.logs))
+    for through in stops or [END_OF_TIME]:
+        for run, facts in progress.runs(ledger.table.batches(), ledger_facts, through):
+            ledger.apply(run, facts)
+    return ledger
 
 
+@tidy
 def ledger_incremental_merge(
     spark: SparkSession, source: str, output: str | None = None, since: str = "2024-10-01"
 ) -> DataFrame:
@@ -56,9 +58,7 @@ def ledger_incremental_merge(
     the amount that it had then, and with an action: insert, update or keep.
     """
     output = output_folder(spark, source, output)
-    logs = read_logs(spark, source)
-    merge_landed(spark, logs, output, through=midnight_ms(since) - 1)
-    merge_landed(spark, logs, output)
+    ledger = merge_landed(spark, source, output, midnight_ms(since) - 1, END_OF_TIME)
 
     old_amount = F.col("old_amount")
     action = (
@@ -67,8 +67,7 @@ def ledger_incremental_merge(
         .otherwise("keep")
     )
     return (
-        StoredLedger(spark, output)
-        .table.compare(midnight_ms(since), "amount")
+        ledger.table.compare(midnight_ms(since), "amount")
         .select(*LEDGER_KEY, "bank_acc_id", transaction_time(), "amount", old_amount)
         .withColumn("action", action)
     )
@@ -87,20 +86,29 @@ def month_of_ledger(logs: Logs, month: str) -> DataFrame:
     return with_amounts(series).where(ts >= start).join(owners(logs))
 
 
+@tidy
 def ledger_month_backfill(
     spark: SparkSession, source: str, output: str | None = None, month: str = "2024-06"
 ) -> DataFrame:
     """Rebuild one month of the ledger table in ``output``, leaving the other months as they are.
 
     If there is no table yet, it is first stored as it would have stood when that month closed.
+    That never replaces a month that is there, and the rebuilt month is swapped in when complete.
     """
     output = output_folder(spark, source, output)
     logs = read_logs(spark, source)
-    if not exists(spark, f"{output}/_SUCCESS"):
-        at_close = ledger_rows(landed(logs, through=month_bounds_ms(month)[1] - 1))
-        export_partitioned(_by_month(at_close), output, by=["month"])
-    rebuilt = _by_month(month_of_ledger(logs, month))
-    export(rebuilt.drop("month"), f"{output}/month={month}")
+    if not exists(spark, f"{output}/{STORED_MARKER}"):
+        at_close = _by_month(ledger_rows(landed(logs, through=month_bounds_ms(month)[1] - 1)))
+        present = [folder.rpartition("=")[2] for folder in glob(spark, output, "month=*")]
+        is_present = F.coalesce(F.col("month").isin(present), F.lit(False))
+        replace_partitions(at_close.where(~is_present), output, by=["month"])
+        write_file(spark, f"{output}/{STORED_MARKER}")
+
+    rebuilt, (n_rows,) = materialize_with(_by_month(month_of_ledger(logs, month)), F.count("*"))
+    if n_rows:
+        replace_partitions(rebuilt, output, by=["month"])
+    else:
+        export(rebuilt.drop("month"), f"{output}/month={month}")
     return spark.read.schema(rebuilt.schema).parquet(output).select(rebuilt.columns)
 
 

@@ -3,14 +3,20 @@
 Every writer replaces earlier output and returns the rows as read back from what it wrote.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
-from pyspark.sql import functions as F
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import partial
+from itertools import accumulate, batched
+
+import pyarrow as pa
+from pyarrow import csv
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyroll.sources.filesystem import glob, rename
-from tallyroll.sources.workspace import materialize, new_folder
+from tallyroll.session import task_count
+from tallyroll.sources.filesystem import glob, locate, open_file, qualified, write_file
 
 FORMATS = ("csv", "parquet")
 
@@ -22,8 +28,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Rows per finished block of text on its way into a single file.
-BLOCK_ROWS = 50_000
+# Rows per part of a single file, which is also what one task reads back at a time.
+BLOCK_ROWS = 250_000
+PARTS_PER_CONCAT = 1_000
+COPY_BUFFER_BYTES = 2**20
 SINGLE_FILE = "part-00000.csv"
 
 
@@ -36,7 +44,16 @@ def export(rows: DataFrame, output: str, file_format: str = "parquet") -> DataFr
         _replacing(rows).parquet(output)
         return spark.read.schema(rows.schema).parquet(output)
     _replacing(rows).options(**CSV_OPTIONS).csv(output, header=True)
-    return _csv_reader(spark, rows.schema).csv(output, multiLine=True)
+    return read_csv(spark, output, rows.schema)
+
+
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, header: bool = True
+) -> DataFrame:
+    """The rows of a folder of CSV files. A row that does not fit the schema is an error."""
+    # Left at its default, the null marker would also swallow the quoted empty string.
+    options = {"mode": "FAILFAST", "nullValue": "\uffff", "multiLine": True, **CSV_OPTIONS}
+    return spark.read.schema(schema).options(header=header, **options).csv(folder)
 
 
 def export_partitioned(rows: DataFrame, output: str, by: Sequence[str]) -> DataFrame:
@@ -48,62 +65,87 @@ def export_partitioned(rows: DataFrame, output: str, by: Sequence[str]) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(output).select(rows.columns)
 
 
-def export_single_csv(rows: DataFrame, output: str) -> DataFrame:
-    """Write sorted rows as one CSV file, and read them back with their position as ``row_no``.
+def replace_partitions(rows: DataFrame, output: str, by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that the rows belong to, and leave the others.
 
-    Sorting and formatting run in parallel. One file needs one writer, but that task only strings
-    finished blocks of text together. ``coalesce(1)`` would run the whole sort in it, and does not
-    promise to keep the order of the partitions.
+    Spark writes the new files aside, and swaps the folders only once all are complete.
     """
-    spark = rows.sparkSession
-    parts = new_folder(spark, "csv-blocks")
-    rows.write.options(maxRecordsPerFile=BLOCK_ROWS, **CSV_OPTIONS).csv(parts)
-    has_open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    splittable = spark.read.text(parts, lineSep="\n").where(has_open_quote).count() == 0
-
-    name = F.col("_metadata.file_name")
-    blocks = spark.read.text(parts, wholetext=True).select(
-        F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("part"),
-        F.regexp_extract(name, r"c(\d+)\.csv$", 1).cast("int").alias("block"),
-        F.left("value", F.length("value") - 1).alias("text"),
-    )
-    header = spark.range(1).select(F.lit(-1), F.lit(0), F.lit(",".join(rows.columns)))
-    in_order = blocks.union(header).repartition(1).sortWithinPartitions("part", "block")
-    _replacing(in_order.select("text")).text(output)
-    (written,) = glob(spark, output, "part-*")
-    rename(spark, written, f"{output}/{SINGLE_FILE}")
-    return _read_numbered(spark, output, rows.schema, splittable)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(output)
 
 
-def _read_numbered(
-    spark: SparkSession, path: str, schema: StructType, splittable: bool
-) -> DataFrame:
-    """Read one CSV file in parallel splits, unless a quoted line break rules that out.
+def export_single_csv(rows: DataFrame, output: str) -> DataFrame:
+    """Write sorted rows as one CSV file, and read them back with their position as ``row_no``.
 
-    A first pass parses no column and only counts the rows of each split.
+    Tasks sort and write the parts in parallel, and the file system strings them together. Their
+    sizes say where rows begin in the file, so it is read back in parallel whatever the rows hold.
     """
-    split = F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split")
-    rows = (
-        _csv_reader(spark, schema)
-        .csv(path, multiLine=not splittable)
-        .select("*", split, F.monotonically_increasing_id().alias("line"))
+    spark, header = rows.sparkSession, f"{','.join(rows.columns)}\n".encode()
+    options = CSV_OPTIONS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    _replacing(rows).options(maxRecordsPerFile=BLOCK_ROWS, **options).csv(output)
+    written = read_csv(spark, output, rows.schema, header=False)
+    parts = written.groupBy("_metadata.file_name", "_metadata.file_size").count().collect()
+    parts.sort(key=lambda part: _part_order(part["file_name"]))
+    _join_parts(spark, output, header)
+    write_file(spark, f"{output}/_SUCCESS")
+
+    sizes, counts = ([part[name] for part in parts] for name in ("file_size", "count"))
+    starts = ([*accumulate(sizes, initial=len(header))][:-1], [*accumulate(counts, initial=1)][:-1])
+    columns = [pa.array(values, pa.int64()) for values in (sizes, counts, *starts)]
+    blocks = spark.createDataFrame(pa.table(columns, ["size", "count", "offset", "first_row"]))
+    file = qualified(spark, f"{output}/{SINGLE_FILE}")
+    return blocks.repartition(task_count(spark, len(parts))).mapInArrow(
+        partial(_read_blocks, file, header, to_arrow_schema(written.schema)),
+        f"row_no bigint, {written.schema.toDDL()}",
     )
-    rows_so_far = F.sum("n_rows").over(Window.orderBy("split"))
-    shifts = materialize(
-        rows.groupBy("split")
-        .agg(F.count("*").alias("n_rows"), F.max("line").alias("last_line"))
-        .select("split", (rows_so_far - F.col("last_line")).alias("shift"))
+
+
+def _part_order(name: str) -> tuple[int, ...]:
+    return tuple(map(int, re.search(r"part-(\d+)-[^/]*-c(\d+)\.csv$", name).groups()))
+
+
+def _join_parts(spark: SparkSession, output: str, header: bytes) -> None:
+    """Turn the parts just written into one file: on HDFS in place, elsewhere by a streamed copy."""
+    names = sorted(glob(spark, output, "part-*"), key=_part_order)
+    parts = [locate(spark, name)[1] for name in names]
+    filesystem, target = locate(spark, f"{output}/{SINGLE_FILE}")
+    hadoop = spark._jvm.org.apache.hadoop
+    filled = [part for part in parts if filesystem.getFileStatus(part).getLen()]
+    if filesystem.getScheme() == "hdfs":
+        write_file(spark, f"{output}/{SINGLE_FILE}", header)
+        for some in batched(filled, PARTS_PER_CONCAT):
+            array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(some))
+            for index, part in enumerate(some):
+                array[index] = part
+            filesystem.concat(target, array)
+    else:
+        with closing(filesystem.create(target)) as whole:
+            whole.write(header)
+            for part in filled:
+                with closing(filesystem.open(part)) as piece:
+                    hadoop.io.IOUtils.copyBytes(piece, whole, COPY_BUFFER_BYTES)
+    for part in parts:
+        filesystem.delete(part, False)
+
+
+def _read_blocks(
+    file: str, header: bytes, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parsing = csv.ParseOptions(newlines_in_values=True)
+    types = csv.ConvertOptions(
+        column_types=schema,
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
     )
-    shift = F.coalesce("shift", F.raise_error("the split size changed after the rows were counted"))
-    row_no = (F.col("line") + shift).alias("row_no")
-    return rows.join(shifts, "split", "left").select(row_no, *schema.names)
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        with open_file(file) as stream:
+            text = header + stream.read_at(block["size"], block["offset"])
+        at_once = csv.ReadOptions(block_size=len(text), use_threads=False)
+        table = csv.read_csv(pa.BufferReader(text), at_once, parsing, types)
+        numbers = pa.arange(block["first_row"], block["first_row"] + block["count"])
+        yield from table.add_column(0, "row_no", numbers).to_batches()
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
-def _csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    # Left at its default, the null marker would also swallow the quoted empty string.
-    options = {"header": True, "mode": "FAILFAST", "nullValue": "\uffff", **CSV_OPTIONS}
-    return spark.read.schema(schema).options(**options)

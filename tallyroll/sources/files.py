@@ -4,7 +4,10 @@ Files are handled as rows of (path, content, landed_ts), whether they come from
 from a table that archives them.
 """
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 import pyarrow as pa
@@ -17,60 +20,99 @@ from tallyroll.functions.documents import (
     is_number,
     is_text,
     json_type,
+    last_name_wins,
     member,
     with_parsed_object,
 )
+from tallyroll.session import task_count
 from tallyroll.sources.feeds import FEEDS, FILE_MONEY, PAYLOADS, Feed, field_type, payload_type
-from tallyroll.sources.filesystem import exists
+from tallyroll.sources.filesystem import exists, list_files, qualified, store_of
 from tallyroll.sources.logs import FILES_TABLE, table_path
+from tallyroll.sources.workspace import materialize
 
+LISTING_SCHEMA = "path string, landed_ts bigint"
 FILES_SCHEMA = "path string, content string, landed_ts bigint"
 QUARANTINE_SCHEMA = "path string, reason string, content string, landed_ts bigint"
 
 ENVELOPE = {"id": "string", "op": "string", "ts": "bigint"}
 
-# Spark would start a task for every 32 files, however tiny they are.
-FILES_PER_TASK = 2_000
+FILES_PER_TASK = 20_000
+FILES_PER_BATCH = 1_000
+# Opening a small file is mostly waiting.
+READS_AT_ONCE = 8
 
 
-def read_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files of a source folder: its archive table if it has one, else its feed folders."""
+def read_files(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
+    """The files of a source folder: its archive table if it has one, else its feed folders.
+
+    Files whose ``path`` is in ``skip`` are left out, and those in folders are not even opened.
+    """
+
+    def wanted(files: DataFrame) -> DataFrame:
+        return files if skip is None else files.join(skip, "path", "anti")
+
     archive = table_path(source, FILES_TABLE)
     if exists(spark, archive):
-        return spark.read.schema(FILES_SCHEMA).parquet(archive)
-    return read_feed_folders(spark, source)
+        return wanted(spread_files(spark.read.schema(FILES_SCHEMA).parquet(archive)))
+    return with_contents(materialize(wanted(list_feed_files(spark, source))), source)
 
 
-def read_feed_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The ``*.json`` files directly inside the feed folders under ``root``.
+def spread_files(scan: DataFrame) -> DataFrame:
+    """Deal a scan of a few row groups out to all cores: parsing costs far more than a shuffle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "path") if scan.rdd.getNumPartitions() <= cores else scan
 
-    A missing feed folder is an empty feed. Names that start with ``_`` or ``.`` mark unfinished
-    files by Hadoop's convention, and Spark does not list them.
+
+def list_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.json`` file directly inside the feed folders under ``root``, listed by executors.
+
+    Unlike Spark's own listing, this sees empty files and names that start with ``_`` or ``.``.
+    A missing feed folder is an empty feed.
     """
-    folders = [f"{root}/{feed.name}" for feed in FEEDS if exists(spark, f"{root}/{feed.name}")]
-    if not folders and not exists(spark, root):
+    if not exists(spark, root):
         raise FileNotFoundError(root)
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folders)
-    uris = scan.inputFiles()
-    tasks = max(spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_TASK)
-    files = as_files(scan.coalesce(tasks))
-
-    # The scan passes over files of zero bytes. Its listing has them, so they can be quarantined.
-    relative = F.replace(F.substring_index("uri", "/", -2), F.lit("+"), F.lit("%2B"))
-    blank = (
-        spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-        .select(F.url_decode(relative).alias("path"), F.lit("").alias("content"))
-        .join(files.hint("merge"), "path", "anti")
-    )
-    return files.unionByName(blank, allowMissingColumns=True)
+    root = qualified(spark, root)
+    folders = [feed.name for feed in FEEDS if exists(spark, f"{root}/{feed.name}")]
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (
+            {"path": f"{folders[number]}/{name}", "landed_ts": changed}
+            for batch in batches
+            for number in batch["id"].to_pylist()
+            for name, changed in list_files(f"{root}/{folders[number]}")
+            if name.endswith(".json")
+        )
+        return map(pa.RecordBatch.from_pylist, map(list, batched(files, FILES_PER_BATCH)))
 
+    return spark.range(0, len(folders), 1, len(FEEDS)).mapInArrow(list_folders, LISTING_SCHEMA)
 
-def as_files(scan: DataFrame) -> DataFrame:
-    """The rows of Spark's binary file source as (path, content, landed_ts)."""
-    return scan.select(
-        F.substring_index("path", "/", -2).alias("path"),
-        F.col("content").cast("string").alias("content"),
-        F.unix_millis("modificationTime").alias("landed_ts"),
+
+def with_contents(listed: DataFrame, root: str) -> DataFrame:
+    """Read the files of a stored listing. One that is gone or forbidden has null content."""
+    spark = listed.sparkSession
+    root = qualified(spark, root)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = store_of(root)
+
+        def content(path: str) -> bytes | None:
+            try:
+                with store.open_input_file(f"{folder}/{path}") as file:
+                    return file.read()
+            except (FileNotFoundError, PermissionError):
+                return None
+
+        with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+            for batch in batches:
+                for first in range(0, batch.num_rows, FILES_PER_BATCH):
+                    some = batch.slice(first, FILES_PER_BATCH)
+                    contents = list(pool.map(content, some["path"].to_pylist()))
+                    yield some.append_column("content", pa.array(contents, pa.binary()))
+
+    return (
+        listed.repartition(task_count(spark, listed.count() // FILES_PER_TASK), "path")
+        .mapInArrow(fetch, f"{LISTING_SCHEMA}, content binary")
+        .select("path", F.col("content").cast("string"), "landed_ts")
     )
 
 
@@ -82,21 +124,22 @@ def feed_of(path: Column) -> Column:
 
 def with_documents(files: DataFrame) -> DataFrame:
     """Add each file's ``feed`` and its content as a parsed ``document``, each null if invalid."""
-    # Parsing costs far more than a shuffle, so a scan of a few row groups is spread out first.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() <= cores:
-        files = files.repartition(cores, "path")
     files = files.withColumn("feed", feed_of(F.col("path")))
     return with_parsed_object(files, F.col("content"), "document")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Validate every file against its feed's declared schema and read the sound ones.
+    """Validate every file against its feed's declared schema, and store what was found.
 
     ``reason`` is null for a sound file, whose record is in id, op, ts, data and set. The payloads
     have the fields of all feeds, of which only the feed's own are filled. Any other file keeps
     its ``content`` and has the first reason that applies.
     """
+    with last_name_wins(files.sparkSession):
+        return materialize(_inspected(files))
+
+
+def _inspected(files: DataFrame) -> DataFrame:
     document, content = F.col("document"), F.col("content")
     reason = (
         F.when(F.col("feed").isNull(), "stray_path")

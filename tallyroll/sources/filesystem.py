@@ -1,7 +1,17 @@
-"""The few file operations that DataFrames lack, on whichever file system a path names."""
+"""The few file operations that DataFrames lack, on whichever file system a path names.
 
+Those that take a session go through Hadoop. The others are for use inside tasks, take a path in
+its :func:`qualified` form, and go through Arrow.
+"""
+
+import os
 import re
+from collections.abc import Iterator
+from contextlib import closing, suppress
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +28,17 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(target) or []]
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there already."""
     filesystem, target = locate(spark, path)
-    if not filesystem.rename(target, locate(spark, new_path)[1]):
-        raise OSError(f"could not rename {path} to {new_path}")
+    filesystem.mkdirs(target)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file, by default an empty marker."""
+    filesystem, target = locate(spark, path)
+    with closing(filesystem.create(target)) as stream:
+        stream.write(content)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -35,3 +51,31 @@ def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def store_of(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    store, name = store_of(path)
+    return store.open_input_file(name)
+
+
+def list_files(folder: str) -> Iterator[tuple[str, int]]:
+    """The name and the time of change, in epoch milliseconds, of every file in a folder."""
+    store, name = store_of(folder)
+    if not isinstance(store, LocalFileSystem):
+        found = store.get_file_info(FileSelector(name))
+        yield from ((info.base_name, info.mtime_ns // 10**6) for info in found if info.is_file)
+        return
+    # A mounted folder can be listed without holding all of its names.
+    with os.scandir(name) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    printable = entry.name.encode(errors="backslashreplace").decode()
+                    yield printable, entry.stat().st_mtime_ns // 10**6

@@ -1,7 +1,7 @@
 """The landed logs: one Parquet table per feed, side by side in a source folder."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +10,36 @@ from tallyroll.sources.feeds import FEEDS, WHOLE_MONEY, Feed
 
 Logs = dict[Feed, DataFrame]
 
-MONEY_SETTING = "spark.tallyroll.moneyType"
-
 # A source folder may also hold raw files as the rows of a table.
 FILES_TABLE = "feed_files"
 
 
-def money_type(spark: SparkSession) -> str:
-    """The SQL type that the logs hold money in."""
-    return spark.conf.get(MONEY_SETTING, WHOLE_MONEY)
-
-
 def table_path(folder: str, table: str) -> str:
     """Where a table lies. It may be one Parquet file or a folder of them."""
     return f"{folder}/{table}.parquet"
 
 
+def log_schema(spark: SparkSession, source: str, feed: Feed) -> str:
+    """A log's declared schema, with money in the type that its files hold, or whole if none do."""
+    if not feed.value_field:
+        return feed.log_schema(WHOLE_MONEY)
+    path = table_path(source, feed.table)
+    if not spark.read.schema("seq bigint").parquet(path).inputFiles():
+        return feed.log_schema(WHOLE_MONEY)
+    ((_, money),) = spark.read.parquet(path).select(f"set.{feed.value_field}").dtypes
+    return feed.log_schema(money if money.startswith(("decimal", "double")) else WHOLE_MONEY)
+
+
+def money_type(logs: Logs) -> str:
+    """The SQL type that holds any value of the logs' instruments, and any step between two."""
+    values = [log.select(f"set.{f.value_field}") for f, log in logs.items() if f.value_field]
+    both = reduce(DataFrame.union, values).toDF("value")
+    return both.selectExpr("value - value").dtypes[0][1]
+
+
 def read_log(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """One feed's log. The schema is declared, so an empty folder is just an empty log."""
-    schema = feed.log_schema(money_type(spark))
+    schema = log_schema(spark, source, feed)
     return spark.read.schema(schema).parquet(table_path(source, feed.table))
 
 

@@ -1,88 +1,139 @@
 """Plain Parquet tables that jobs update batch by batch and can resume after a stop.
 
 Each batch has a folder of its own and counts once Spark has committed it there. A batch that was
-cut short is invisible and is simply written again; a finished one is never touched.
+cut short is invisible and is simply written again; a finished one is never touched. Runs of old
+batches are compacted into folders under ``_merged``, which count and are redone in the same way.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.sources.filesystem import glob
-from tallyroll.sources.workspace import materialize
+from tallyroll.sources.layout import SLOT, Layout
 
 DELETED = "_deleted"
 NEW_KEY = "_new_key"
 BATCH = "_batch"
 
-# Reading a keyed table merges at most this many batches into its last snapshot.
-SNAPSHOT_EVERY = 100
+# This many folders of one level become one of the next, so a reader opens logarithmically many.
+MERGE_EVERY = 8
+
+
+class Piece(NamedTuple):
+    """A folder with the batches from ``first`` to ``last``, merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int = 0
 
 
 class BatchTable:
     """An append-only table with one ``batch=N`` folder per batch, and one writer at a time.
 
-    The folders are listed once, when the table is opened.
+    The folders are listed once, when the table is opened. ``fold`` may thin out rows that are
+    being compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        layout: Layout | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.spark, self.path, self.layout, self._fold = spark, path, layout, fold
         self.schema = StructType.fromDDL(schema)
-        markers = glob(spark, path, "batch=*/_SUCCESS")
-        self._finished = {int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers}
+        self._stored_schema = f"{schema}, {SLOT} int" if layout and layout.keys else schema
+        self._finished: set[Piece] = set()
+        for marker in glob(spark, path, "{batch=*,_merged/*}/_SUCCESS"):
+            numbers = [int(number) for number in re.findall(r"-?\d+", marker.split("/")[-2])]
+            self._finished.add(Piece(*numbers) if len(numbers) > 1 else Piece(*numbers, *numbers))
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, or those of them before a given one."""
-        return sorted(number for number in self._finished if before is None or number < before)
+        return sorted({last for _, last, _ in self._finished if before is None or last < before})
+
+    def pieces(self, before: int | None = None) -> list[Piece]:
+        """The fewest folders that hold those batches, oldest first."""
+        chosen: list[Piece] = []
+        for piece in sorted(self._finished, key=lambda piece: (piece.first, -piece.level)):
+            is_covered = chosen and piece.last <= chosen[-1].last
+            if not is_covered and (before is None or piece.last < before):
+                chosen.append(piece)
+        return chosen
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is finished already, and return its stored rows."""
-        if batch not in self._finished:
-            (
-                rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-                .write.mode("overwrite")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(self._folder(batch))
-            )
-            self._finished.add(batch)
-        return self.read_batches([batch])
+        piece = Piece(batch, batch)
+        if piece not in self._finished:
+            self._compact(before=batch)
+            self._write(piece, rows, self.layout)
+        return self.read_pieces([piece])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before a given one."""
-        return self.read_batches(self.batches(before))
+        return self.read_pieces(self.pieces(before))
+
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows before a batch that have the wanted rows' layout keys, and some others."""
+        pieces = self.pieces(before)
+        return self.read_pieces(pieces, self.layout.reach(wanted) if pieces else None)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches."""
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+    def read_pieces(self, pieces: Sequence[Piece], only: Column | None = None) -> DataFrame:
+        """The rows of the given folders, or those of them that pass a filter of the layout."""
+        rows = self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, pieces))
+        rows = (rows if only is None else rows.where(only)).drop(SLOT)
         # The optimizer drops every join with a side that it knows to be empty.
-        return rows if batches else rows.limit(0)
+        return rows if pieces else rows.limit(0)
+
+    def _compact(self, before: int) -> None:
+        while len(run := self.pieces(before)[-MERGE_EVERY:]) == MERGE_EVERY:
+            if run[0].level != run[-1].level:
+                return
+            merged = Piece(run[0].first, run[-1].last, run[0].level + 1)
+            rows = self.read_pieces(run)
+            self._write(merged, self._fold(rows) if self._fold else rows, self.layout or Layout())
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def _write(self, piece: Piece, rows: DataFrame, layout: Layout | None) -> None:
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        writer = layout.arrange(rows).write.options(**layout.options) if layout else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(piece), mode="overwrite")
+        self._finished.add(piece)
+
+    def _folder(self, piece: Piece) -> str:
+        name = "_merged/{}_{}_{}".format(*piece) if piece.level else f"batch={piece.last}"
+        return f"{self.path}/{name}"
 
 
 class KeyedTable:
     """A table with one current row per key. A batch writes only the rows that it changes.
 
-    It also lists the keys whose earlier rows it may replace. A reader leaves those rows out, which
-    takes no shuffle of the table for as long as the lists are short.
+    A reader leaves out the rows that later ones replace, which takes no shuffle of the table for
+    as long as those are few. A row must keep the values of its layout columns when it is replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        layout: Layout | None = None,
+    ):
         self.key = list(key)
         stored = f"{schema}, {BATCH} bigint, {DELETED} boolean, {NEW_KEY} boolean"
-        self._edits = BatchTable(spark, f"{path}/edits", stored)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
-        listed = StructType([self._edits.schema[name] for name in (*key, BATCH)])
-        self._replaced = BatchTable(spark, f"{path}/replaced", listed.toDDL())
+        self._edits = BatchTable(spark, f"{path}/edits", stored, layout, self._newest)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The applied batches in ascending order, or those of them before a given one."""
-        return self._edits.batches(before)[:1] + self._replaced.batches(before)
+        return self._edits.batches(before)
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Apply at most one row per key, and return those that were inserted or replaced.
@@ -92,35 +143,47 @@ class KeyedTable:
         """
         unset = {flag: F.lit(False) for flag in (DELETED, NEW_KEY) if flag not in rows.columns}
         stored = self._edits.append(batch, rows.withColumns(unset | {BATCH: F.lit(batch)}))
-        earlier = self.batches(before=batch)
-        if earlier:
-            self._replaced.append(batch, stored.where(~F.col(NEW_KEY)))
-            if len(earlier) % SNAPSHOT_EVERY == 0:
-                self._snapshots.append(batch, self._current(before=batch + 1))
         return stored.where(~F.col(DELETED)).drop(BATCH, DELETED)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given batch."""
-        return self._current(before).drop(BATCH, DELETED, NEW_KEY)
+        return self._current(before).drop(BATCH)
+
+    def look_up(self, wanted: DataFrame, before: int, since: str | None = None) -> DataFrame:
+        """The rows before a batch that :meth:`Layout.reach` passes for the wanted ones."""
+        only = self._edits.layout.reach(wanted, since) if self.batches(before) else None
+        return self._current(before, only).drop(BATCH)
 
     def compare(self, before: int, column: str) -> DataFrame:
         """The current rows with ``old_NAME``: what a column held before a batch, null if new."""
-        later = self._replaced.read_batches([n for n in self._replaced.batches() if n >= before])
-        was = self.read(before).join(later, self.key, "semi")
+        later = [Piece(batch, batch) for batch in self.batches() if batch >= before]
+        was = self.read(before).join(self._replacing(later), self.key, "semi")
         old = F.when(F.col(BATCH) < before, F.col(column)).otherwise(F.col("_was"))
         return (
             self._current()
-            .join(materialize(was.select(*self.key, F.col(column).alias("_was"))), self.key, "left")
+            .join(was.select(*self.key, F.col(column).alias("_was")), self.key, "left")
             .withColumn(f"old_{column}", old)
-            .drop("_was", BATCH, DELETED, NEW_KEY)
+            .drop("_was", BATCH)
         )
 
-    def _current(self, before: int | None = None) -> DataFrame:
-        """The last snapshot, if there is one, merged with the batches after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        batches = [batch for batch in self.batches(before) if not snapshot or batch > snapshot[0]]
-        rows = self._snapshots.read_batches(snapshot).unionByName(self._edits.read_batches(batches))
-        replaced = self._replaced.read_batches(batches if snapshot else batches[1:])
-        is_stale = [rows[name] == replaced[name] for name in self.key]
-        is_stale.append(rows[BATCH] < replaced[BATCH])
-        return rows.join(replaced, is_stale, "anti").where(~F.col(DELETED))
+    def _replacing(self, pieces: Sequence[Piece], only: Column | None = None) -> DataFrame:
+        edits = self._edits.read_pieces(pieces, only)
+        return edits.where(~F.col(NEW_KEY)).select(*self.key, BATCH)
+
+    def _current(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+        pieces = self._edits.pieces(before)
+        rows, replacing = self._edits.read_pieces(pieces, only), self._replacing(pieces[1:], only)
+        is_stale = [rows[name] == replacing[name] for name in self.key]
+        is_stale.append(rows[BATCH] < replacing[BATCH])
+        return rows.join(replacing, is_stale, "anti").where(~F.col(DELETED)).drop(DELETED, NEW_KEY)
+
+    def _newest(self, edits: DataFrame) -> DataFrame:
+        """Each key's last edit. It is new if the first was, and if also deleted leaves no trace."""
+        others = [name for name in edits.columns if name not in (*self.key, NEW_KEY)]
+        return (
+            edits.groupBy(self.key)
+            .agg(F.max_by(F.struct(others), BATCH).alias("_last"), F.min_by(NEW_KEY, BATCH))
+            .toDF(*self.key, "_last", NEW_KEY)
+            .select(*self.key, "_last.*", NEW_KEY)
+            .where(~(F.col(DELETED) & F.col(NEW_KEY)))
+        )

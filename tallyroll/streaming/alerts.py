@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import floor_to, or_zero
 from tallyroll.functions.time import DAY_MS, MINUTE_MS
 from tallyroll.operators.arrivals import is_overdue
-from tallyroll.operators.incremental import StoredTransactions, span
+from tallyroll.operators.incremental import StoredTransactions, span, with_earlier
 from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.records import RECORD_ORDER, assigned, is_create, restrict
 from tallyroll.operators.transactions import changes
 from tallyroll.sources.feeds import CARDS, SAVINGS
+from tallyroll.sources.layout import Layout
 from tallyroll.sources.logs import money_type
-from tallyroll.sources.tables import DELETED, BatchTable, KeyedTable
+from tallyroll.sources.tables import DELETED, NEW_KEY, BatchTable, KeyedTable
 from tallyroll.sources.workspace import materialize, output_folder
 from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_logs
 
@@ -31,10 +32,10 @@ def stream_velocity_alerts(
     A batch counts the windows around its changes afresh, so repeats and late changes need no
     special care.
     """
-    output, money = output_folder(spark, source, output), money_type(spark)
-    seen = BatchTable(
-        spark, f"{output}/changes", f"bank_acc_id string, ts bigint, seq bigint, value {money}"
-    )
+    logs = stream_logs(spark, source, pace, CARDS)
+    output, money = output_folder(spark, source, output), money_type(logs)
+    change = f"bank_acc_id string, ts bigint, seq bigint, value {money}"
+    seen = BatchTable(spark, f"{output}/changes", change, Layout(time="ts"))
     alerts = KeyedTable(
         spark,
         f"{output}/alerts",
@@ -54,7 +55,7 @@ def stream_velocity_alerts(
         inside = salted_join(_in_windows(nearby), windows, alerts.key, "semi")
         alerts.upsert(batch, _crowded(inside))
 
-    run_stream(changes(stream_logs(spark, source, pace, CARDS)), output, pace, recount)
+    run_stream(changes(logs), output, pace, recount)
     return alerts.read()
 
 
@@ -66,8 +67,9 @@ def stream_overdraft_alerts(
     Changes that landed over a day late are ignored. Any other change that arrives out of order can
     raise an alert, or withdraw the alert of the change after it.
     """
-    output, money = output_folder(spark, source, output), money_type(spark)
-    history = StoredTransactions(spark, output)
+    timely = restrict(stream_logs(spark, source, pace, SAVINGS), ~is_overdue())
+    output, money = output_folder(spark, source, output), money_type(timely)
+    history = StoredTransactions(spark, output, money)
     alerts = KeyedTable(
         spark,
         f"{output}/alerts",
@@ -87,10 +89,8 @@ def stream_overdraft_alerts(
                 DELETED: ~crosses,
             }
         )
-        withdrawn = revised.where(~crosses).join(alerts.read(before=batch), "seq", "semi")
-        alerts.upsert(batch, revised.where(crosses).unionByName(withdrawn))
+        alerts.upsert(batch, revised.where(crosses | ~F.col(NEW_KEY)))
 
-    timely = restrict(stream_logs(spark, source, pace, SAVINGS), ~is_overdue())
     run_stream(changes(timely), output, pace, review)
     return alerts.read()
 
@@ -109,6 +109,7 @@ def stream_activation_timeouts(
         spark,
         f"{output}/signals",
         "bank_acc_id string, op string, ts bigint, seq bigint, status string",
+        Layout(["bank_acc_id"]),
     )
     watched = KeyedTable(
         spark,
@@ -119,9 +120,7 @@ def stream_activation_timeouts(
 
     def watch(batch: int, records: DataFrame) -> None:
         is_signal = is_create() | (F.col("status") == "ACTIVE")
-        arrived = signals.append(batch, records.where(is_signal).distinct())
-        cards = arrived.select("bank_acc_id").distinct()
-        related = skew_join(signals.read(before=batch + 1), cards, ["bank_acc_id"], "semi")
+        related = with_earlier(signals, batch, records.where(is_signal).distinct())
         watched.upsert(batch, _watch_list(related))
         clock.append(batch, records.agg(F.max("ts").alias("ts")))
 

@@ -14,8 +14,8 @@ from tallyroll.session import side_by_side
 from tallyroll.sources.feeds import FEEDS, FILE_MONEY
 from tallyroll.sources.files import QUARANTINE_SCHEMA, feed_records, inspect_files, unsound_files
 from tallyroll.sources.tables import BatchTable
-from tallyroll.sources.workspace import materialize, output_folder
-from tallyroll.streaming.runner import CATCH_UP, Pace, run_stream, stream_files, stream_logs
+from tallyroll.sources.workspace import output_folder
+from tallyroll.streaming.runner import CATCH_UP, Pace, run_file_stream, run_stream, stream_logs
 
 
 def stream_feed_landing(
@@ -37,12 +37,12 @@ def stream_feed_landing(
     }
 
     def land(batch: int, arrived: DataFrame) -> None:
-        files = materialize(inspect_files(arrived))
+        files = inspect_files(arrived)
         parts = [(table, feed_records(files, feed)) for feed, table in tables.items()]
         parts.append((quarantine, unsound_files(files)))
         side_by_side(spark, *(partial(table.append, batch, rows) for table, rows in parts))
 
-    run_stream(stream_files(spark, source, pace), output, pace, land)
+    run_file_stream(spark, source, output, pace, land)
     return (
         union_all(table.read() for table in (*tables.values(), quarantine))
         .groupBy(

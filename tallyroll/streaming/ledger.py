@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.time import DAY_MS
-from tallyroll.operators.incremental import CLAIMS_SCHEMA, StoredLedger, claims, span
+from tallyroll.operators.incremental import CLAIMS_SCHEMA, StoredLedger, claims, ledger_facts, span
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.ownership import BUSINESS_KEY
-from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, last_known, union_all
+from tallyroll.operators.records import INSTRUMENT, last_known, union_all
 from tallyroll.operators.series import Series
 from tallyroll.operators.state import instrument_writes
 from tallyroll.operators.steps import following, previous
-from tallyroll.operators.transactions import changes, ledger_columns
+from tallyroll.operators.transactions import ledger_columns
 from tallyroll.sources.feeds import INSTRUMENT_FEEDS
+from tallyroll.sources.layout import Layout
 from tallyroll.sources.logs import money_type
 from tallyroll.sources.tables import BatchTable, KeyedTable
 from tallyroll.sources.workspace import materialize, output_folder
@@ -31,16 +32,13 @@ def stream_ledger(
     far.
     """
     output = output_folder(spark, source, output)
-    ledger = StoredLedger(spark, output)
-    is_change = F.col("value").isNotNull()
+    logs = stream_logs(spark, source, pace)
+    ledger = StoredLedger(spark, output, money_type(logs))
 
     def post(batch: int, facts: DataFrame) -> None:
-        facts = materialize(facts)
-        arrived = facts.where(is_change).select(*INSTRUMENT, *RECORD_ORDER, "value")
-        ledger.apply(batch, facts.where(~is_change), arrived)
+        ledger.apply(batch, materialize(facts))
 
-    logs = stream_logs(spark, source, pace)
-    run_stream(union_all([claims(logs), changes(logs)]), output, pace, post)
+    run_stream(ledger_facts(logs), output, pace, post)
     return ledger.table.read().select("account_type", "seq", *ledger_columns())
 
 
@@ -53,15 +51,16 @@ def stream_current_balances(
     it. Repeats and late records therefore need no special care.
     """
     output = output_folder(spark, source, output)
+    logs = stream_logs(spark, source, pace, *INSTRUMENT_FEEDS)
     balances = KeyedTable(
         spark,
         f"{output}/balances",
-        f"account_type string, bank_acc_id string, value {money_type(spark)}, value_ts bigint, "
+        f"account_type string, bank_acc_id string, value {money_type(logs)}, value_ts bigint, "
         "status string, last_ts bigint",
         key=INSTRUMENT,
     )
     current = (
-        instrument_writes(stream_logs(spark, source, pace, *INSTRUMENT_FEEDS))
+        instrument_writes(logs)
         .groupBy(*INSTRUMENT)
         .agg(
             last_known("value").alias("value"),
@@ -83,7 +82,7 @@ def stream_link_resolution(
     A link is matched again whenever a create near it arrives, however late.
     """
     output = output_folder(spark, source, output)
-    seen = BatchTable(spark, f"{output}/claims", CLAIMS_SCHEMA)
+    seen = BatchTable(spark, f"{output}/claims", CLAIMS_SCHEMA, Layout(time="ts"))
     matches = KeyedTable(
         spark,
         f"{output}/links",

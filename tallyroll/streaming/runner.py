@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyroll.sources.feeds import FEEDS, Feed
-from tallyroll.sources.files import FILES_SCHEMA, as_files
-from tallyroll.sources.filesystem import exists
-from tallyroll.sources.logs import FILES_TABLE, Logs, money_type, table_path
-from tallyroll.sources.workspace import passing_steps
+from tallyroll.sources.files import (
+    FILES_SCHEMA,
+    LISTING_SCHEMA,
+    list_feed_files,
+    spread_files,
+    with_contents,
+)
+from tallyroll.sources.filesystem import exists, make_folder
+from tallyroll.sources.logs import FILES_TABLE, Logs, log_schema, table_path
+from tallyroll.sources.workspace import materialize, passing_steps
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+Apply = Callable[[int, DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -40,36 +46,22 @@ def stream_table(
     return _reader(spark, schema, pace).parquet(table_path(source, f"{{{table}}}"))
 
 
-def stream_files(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """The raw files of a source as they appear: in its archive table, or else in its feed folders.
-
-    A file in a folder must appear whole, by a rename. Spark passes over one of zero bytes.
-    """
-    if exists(spark, table_path(source, FILES_TABLE)):
-        return stream_table(spark, source, FILES_TABLE, FILES_SCHEMA, pace)
-    if not exists(spark, source):
-        raise FileNotFoundError(source)
-    folders = ",".join(feed.name for feed in FEEDS)
-    reader = _reader(spark, BINARY_FILE_SCHEMA, pace).option("pathGlobFilter", "*.json")
-    return as_files(reader.load(f"{source}/{{{folders}}}", format="binaryFile"))
-
-
 def stream_logs(spark: SparkSession, source: str, pace: Pace, *feeds: Feed) -> Logs:
     """The logs of the given feeds, or of all three, as streams."""
-    money = money_type(spark)
     return {
-        feed: stream_table(spark, source, feed.table, feed.log_schema(money), pace)
+        feed: stream_table(spark, source, feed.table, log_schema(spark, source, feed), pace)
         for feed in feeds or FEEDS
     }
 
 
 def run_stream(
-    stream: DataFrame, output: str, pace: Pace, apply: Callable[[int, DataFrame], object]
+    stream: DataFrame, output: str, pace: Pace, apply: Apply, poll: Callable[[], None] | None = None
 ) -> None:
     """Call ``apply(batch, rows)`` with the new or updated rows of every micro-batch.
 
     After a stop Spark replays the unfinished batch under the same number. The stored tables ignore
-    a batch that they already have, so every row takes effect exactly once.
+    a batch that they already have, so every row takes effect exactly once. A stream that keeps
+    running also calls ``poll`` once per interval.
     """
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -85,11 +77,51 @@ def run_stream(
         .start()
     )
     try:
+        if poll and pace.interval:
+            pause = _seconds(stream.sparkSession, pace.interval)
+            while not query.awaitTermination(pause):
+                poll()
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_file_stream(
+    spark: SparkSession, source: str, output: str, pace: Pace, apply: Apply
+) -> None:
+    """Run a stream of a source's raw files: from its archive table, or else its feed folders.
+
+    A file in a folder must appear whole, by a rename. The folders are listed into a ``manifest``
+    table, and it is that table which Spark follows, so it has no name of a raw file to remember.
+    """
+    if exists(spark, table_path(source, FILES_TABLE)):
+        files = stream_table(spark, source, FILES_TABLE, FILES_SCHEMA, pace)
+        run_stream(files, output, pace, lambda batch, rows: apply(batch, spread_files(rows)))
+        return
+
+    def note_new_files() -> None:
+        known = spark.read.schema(LISTING_SCHEMA).parquet(manifest)
+        with passing_steps(spark):
+            new = materialize(list_feed_files(spark, source).join(known, "path", "anti"))
+            if not new.isEmpty():
+                writer = new.write.option("maxRecordsPerFile", pace.max_files or 0)
+                writer.parquet(manifest, mode="append")
+
+    def fetch(batch: int, listed: DataFrame) -> None:
+        apply(batch, with_contents(listed, source))
+
+    manifest = f"{output}/manifest"
+    make_folder(spark, manifest)
+    note_new_files()
+    reader = _reader(spark, LISTING_SCHEMA, Pace(max_files=pace.max_files and 1))
+    run_stream(reader.parquet(manifest), output, pace, fetch, poll=note_new_files)
+
+
+def _seconds(spark: SparkSession, interval: str) -> int:
+    length = "SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS INTERVAL))"
+    return max(1, spark.sql(length, [interval]).first()[0])
+
+
 def _reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {}
     # Spark would ignore a file that is dated a week before the newest one it has seen.

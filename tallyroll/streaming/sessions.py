@@ -12,6 +12,7 @@ from tallyroll.operators.series import Series
 from tallyroll.operators.steps import latest, max_before
 from tallyroll.operators.transactions import changes
 from tallyroll.sources.feeds import CARDS
+from tallyroll.sources.layout import Layout
 from tallyroll.sources.logs import money_type
 from tallyroll.sources.tables import DELETED, NEW_KEY, KeyedTable
 from tallyroll.sources.workspace import materialize, output_folder
@@ -28,7 +29,8 @@ def stream_card_sessions(
     Spark's own session windows either drop late rows or rewrite every session in every batch, and
     keep all of a card in one task. Here a batch is merged into the stored sessions near it.
     """
-    output, money = output_folder(spark, source, output), money_type(spark)
+    logs = stream_logs(spark, source, pace, CARDS)
+    output, money = output_folder(spark, source, output), money_type(logs)
     change = f"bank_acc_id string, ts bigint, seq bigint, landed_ts bigint, value {money}"
     inbox = Inbox(spark, output, change, key=["seq"])
     sessions = KeyedTable(
@@ -37,6 +39,7 @@ def stream_card_sessions(
         "bank_acc_id string, start_ts bigint, end_ts bigint, n_changes bigint, "
         f"peak_value {money}, closing_value {money}, closing_seq bigint",
         key=["bank_acc_id", "start_ts"],
+        layout=Layout(time="start_ts"),
     )
 
     def extend(batch: int, rows: DataFrame) -> None:
@@ -46,7 +49,7 @@ def stream_card_sessions(
             nearby = materialize(_within_reach(nearby, arrived))
         sessions.upsert(batch, _merge(union_all([nearby, _as_sessions(arrived)])))
 
-    run_stream(changes(stream_logs(spark, source, pace, CARDS), "landed_ts"), output, pace, extend)
+    run_stream(changes(logs, "landed_ts"), output, pace, extend)
     return sessions.read().drop("closing_seq")
 
 

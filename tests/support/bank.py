@@ -30,6 +30,7 @@ class Bank:
     def __init__(self):
         self.logs: dict[Feed, list[dict]] = {feed: [] for feed in FEEDS}
         self.files: list[dict] = []
+        self._written = dict.fromkeys(FEEDS, 0)
 
     def add(self, feed: Feed, id_: str, op: str, ts: int, landed=None, **payloads) -> dict:
         """Append a record with the log's next number. By default it lands at once."""
@@ -87,6 +88,13 @@ class Bank:
             pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{part}.parquet")
         return str(folder)
 
+    def write_new(self, folder: Path) -> str:
+        """Write the records added since the last such call as one more file of each log."""
+        new, part = Bank(), sum(self._written.values())
+        new.logs = {feed: rows[self._written[feed] :] for feed, rows in self.logs.items()}
+        self._written = {feed: len(rows) for feed, rows in self.logs.items()}
+        return new.write(folder, part)
+
     def write_folders(self, root: Path) -> str:
         """Write every record as a JSON file in its feed's folder, and the extra files as given."""
         for feed, records in self.logs.items():

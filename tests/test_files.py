@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyroll.functions.documents import REPEATED_NAMES
 from tallyroll.plans.feeds.landing import feed_schema_drift, land_feeds
 from tallyroll.plans.ledger.publish import ledger_from_files
 from tallyroll.sources.feeds import CARDS
@@ -87,8 +88,9 @@ def test_only_fields_of_the_own_feed_are_read(spark):
     assert found == [(Decimal("10.26"), None, None, None)]
 
 
-def test_folders_yield_their_own_json_files_even_empty_ones(spark, bank, tmp_path):
+def test_folders_yield_their_own_json_files_even_empty_and_hidden_ones(spark, bank, tmp_path):
     wanted = {"cards/a b+c%20d.json": "{\r\n}", "cards/e+ f%.json": "", "accounts/1.json": "é"}
+    wanted |= {"cards/_9.json": "{}", "cards/.9.json": "{}", "cards/12:00 [a].json": "{}"}
     others = {"cards/accounts/1.json": "{}", "cards/1.json.tmp": "{}", "loans/1.json": "{}"}
     for path, content in (wanted | others).items():
         bank.file(path, content)
@@ -126,3 +128,12 @@ def test_drift_tells_integers_from_fractions_by_how_they_are_written(spark, bank
     bank.file("cards/1.json", f"{{{members}}}")
     found = dict(rows(feed_schema_drift(spark, bank.write(tmp_path)), "field", "json_type"))
     assert found == {"long": "integer", "whole": "fraction", "power": "fraction", "twice": "string"}
+
+
+def test_drift_counts_a_file_once_and_leaves_the_session_as_it_was(spark, bank, tmp_path):
+    bank.file("cards/1.json", {"set.status": "A", "set.x": None, "set": {"status": "B", "x": 1}})
+    session = spark.newSession()
+    drift = feed_schema_drift(session, bank.write(tmp_path)).where("field != 'set'")
+    expected = [("set.status", "string", 1), ("set.x", "integer", 1), ("set.x", "null", 1)]
+    assert rows(drift, "field", "json_type", "n_files") == expected
+    assert session.conf.get(REPEATED_NAMES) == "false"

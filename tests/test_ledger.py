@@ -106,6 +106,32 @@ def test_json_folders_become_one_csv_file(spark, bank, tmp_path):
     assert rows(quarantine, "path", "content") == [("cards/cut.json", '{"id": "old-card", "op"')]
 
 
+def test_saving_spending_repaying_and_a_second_card_give_eight_amounts(spark, bank, tmp_path):
+    bank.open(SAVINGS, "savings", "ida", balance=0)
+    bank.open(CARDS, "first", "ida", credit_used=0)
+    bank.link("ida", CARDS, "", START + 7)
+    bank.open(CARDS, "second", "ida", ts=START + 8, credit_used=0)
+    for ts, balance in ((1, 15_000), (4, 40_000), (5, 21_000), (10, 33_000)):
+        bank.change(SAVINGS, "savings", START + ts, balance)
+        bank.update(SAVINGS, "savings", START + ts + 1, interest_rate_percent=ts / 2)
+    for ts, used in ((2, 12_000), (3, 19_000), (5, 0)):
+        bank.change(CARDS, "first", START + ts, used)
+    bank.update(CARDS, "first", START + 6, status="CLOSED")
+    bank.change(CARDS, "second", START + 9, 37_000)
+
+    ledger = ledger_from_files(spark, bank.write_folders(tmp_path))
+    assert rows(ledger, "transaction_time", "bank_acc_id", "card_used_diff", "balance_diff") == [
+        (START + 1, "savings", 0, 15_000),
+        (START + 2, "first", 12_000, 0),
+        (START + 3, "first", 7_000, 0),
+        (START + 4, "savings", 0, 25_000),
+        (START + 5, "first", -19_000, 0),
+        (START + 5, "savings", 0, -19_000),
+        (START + 9, "second", 37_000, 0),
+        (START + 10, "savings", 0, 12_000),
+    ]
+
+
 def test_empty_feed_is_no_error_and_a_rerun_replaces_the_output(spark, bank, tmp_path):
     bank.open(SAVINGS, "s", "ida")
     bank.values(SAVINGS, "s", 10)

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is batched, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -90,7 +92,28 @@ def test_files_are_landed_once_as_they_appear_in_folders(spark, bank, tmp_path):
     stream_feed_landing(spark, source, output)
 
     bank.values(SAVINGS, "s", 3)
+    bank.file("cards/_a.json", {"id": "underscore", "op": "u", "ts": START})
+    bank.file("cards/.b.json", {"id": "dot", "op": "u", "ts": START})
+    bank.file("cards/empty.json", "")
     bank.write_folders(tmp_path / "in")
-    landed = stream_feed_landing(spark, source, output)
+    landed = stream_feed_landing(spark, source, output, Pace(max_files=2))
     counts = landed.groupBy("folder").sum("n_landed", "n_rejected")
-    assert rows(counts) == [("cards", 2, 1), ("savings_accounts", 1, 0)]
+    assert rows(counts) == [("cards", 4, 2), ("savings_accounts", 1, 0)]
+
+
+def test_a_running_stream_keeps_listing_its_folders(spark, bank, tmp_path):
+    session, output = spark.newSession(), tmp_path / "out"
+    source, pace = bank.write_folders(tmp_path / "in"), Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        landing = pool.submit(stream_feed_landing, session, source, str(output), pace)
+        for batch in range(2):
+            (tmp_path / f"in/cards/{batch}.json").touch()
+            deadline = time.monotonic() + 120
+            while len(list(output.glob(f"*/batch={batch}/_SUCCESS"))) < 4:
+                if landing.done() or time.monotonic() > deadline:
+                    break
+                time.sleep(0.2)
+        for query in session.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert rows(landing.result().groupBy().sum("n_rejected")) == [(2,)]

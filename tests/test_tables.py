@@ -4,8 +4,11 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyroll.sources.exports import export
+from tallyroll.functions.time import DAY_MS
+from tallyroll.sources.exports import export, export_single_csv
+from tallyroll.sources.layout import Layout
 from tallyroll.sources.tables import DELETED, NEW_KEY, BatchTable, KeyedTable
 from tallyroll.sources.workspace import materialize, passing_steps
 from tests.support.compare import rows
@@ -26,8 +29,8 @@ def test_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_pa
     assert rows(table.read(before=2)) == [(0,)]
 
 
-def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyroll.sources.tables.SNAPSHOT_EVERY", 3)
+def test_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyroll.sources.tables.MERGE_EVERY", 2)
     table = KeyedTable(spark, str(tmp_path), "key int, value int", key=["key"])
     schema = f"key int, value int, {DELETED} boolean, {NEW_KEY} boolean"
     random, ever, states = Random(0), set(), [{}]
@@ -39,13 +42,69 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path,
         merged = states[-1] | {key: None if deleted else value for key, value, deleted, _ in edits}
         states.append({key: value for key, value in merged.items() if value is not None})
 
-    assert len(list(tmp_path.glob("snapshots/batch=*"))) == 2
+    merged_runs = {"0_1_1", "2_3_1", "0_3_2", "4_5_1"}
+    assert {folder.name for folder in tmp_path.glob("edits/_merged/*")} == merged_runs
     for batch, state in enumerate(states):
         assert rows(table.read(before=batch)) == sorted(state.items())
     expected = [(key, value, states[5].get(key)) for key, value in sorted(states[-1].items())]
     assert rows(table.compare(5, "value")) == expected
 
 
+def test_old_batches_are_compacted_also_after_a_stop_half_way(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyroll.sources.tables.MERGE_EVERY", 3)
+    for batch in range(10):
+        if batch == 3:
+            # The torn file is made up for the test.
+            (tmp_path / "_merged/0_2_1").mkdir(parents=True)
+            (tmp_path / "_merged/0_2_1/part-torn.parquet").write_text("PAR1")
+            assert BatchTable(spark, str(tmp_path), "id bigint").read().count() == 3
+        table = BatchTable(spark, str(tmp_path), "id bigint")
+        table.append(batch, spark.range(batch, batch + 1, 1, 1))
+    assert len(table.read().inputFiles()) == 2
+    plainly_read = spark.read.parquet(str(tmp_path))
+    assert rows(table.read()) == rows(plainly_read, "id") == rows(spark.range(10))
+    assert rows(table.read(before=5)) == rows(spark.range(5))
+
+
+def test_a_lookup_reads_a_few_pages_however_long_the_history(spark, tmp_path):
+    # A lookup costs some pages per file, so both tables get the same number of files.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def scanned(days: int) -> int:
+        layout, folder = Layout(["key"], time="ts"), str(tmp_path / str(days))
+        table = KeyedTable(spark, folder, "id long, key long, ts long", ["id"], layout)
+        history = spark.range(days * 1_000).selectExpr("id", "id % 1000 key", "-id * 86400 ts")
+        table.upsert(0, history)
+        wanted = spark.range(5).selectExpr("id AS key", f"-id * {DAY_MS} AS since")
+        found = table.look_up(wanted, before=1, since="since")
+        needed = history.join(wanted, "key").where("ts >= since").select(history.columns)
+        assert set(found.collect()) >= set(needed.collect())
+        scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return scans.head().metrics().apply("numOutputRows").value()
+
+    assert scanned(days=600) <= min(1.2 * scanned(days=60), 6_000)
+
+
+def test_a_lookup_of_more_keys_than_ranges_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyroll.sources.layout.MAX_RANGES", 4)
+    table = KeyedTable(spark, str(tmp_path), "id long, ts long", ["id"], Layout(["id"], "ts"))
+    table.upsert(0, spark.range(3_000).selectExpr("id", "id AS ts"))
+    wanted = spark.range(0, 3_000, 50).selectExpr("id", "id AS ts")
+    assert set(rows(table.look_up(wanted, 1, since="ts"))) >= set(rows(wanted))
+    assert rows(table.look_up(wanted.limit(0), 1)) == []
+
+
+def test_single_file_is_read_back_in_blocks_whatever_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyroll.sources.exports.BLOCK_ROWS", 1)
+    texts = [(text, n) for n, text in enumerate([*ODD_IDS, "\ufeffmark", "a\rb", "#", None])]
+    table = spark.createDataFrame(texts, "text string, n int").orderBy("n")
+    written = export_single_csv(table, str(tmp_path))
+    assert rows(written) == [(n + 1, text, n) for text, n in texts]
+    assert [file.name for file in tmp_path.glob("part-*")] == ["part-00000.csv"]
+    assert written.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     texts = [(text, number) for number, text in enumerate([*ODD_IDS, "#hash", "null", "text"])]
     written = export(spark.createDataFrame(texts, "text string, n int"), str(tmp_path), "csv")
