@@ -3,10 +3,3 @@
 The operators take DataFrames with a ``doc_id`` and a ``text``. They read only the columns that
 they name, so other columns may be called anything. Nothing outside this package depends on it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry their code with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,23 +1,20 @@
-"""Binary files that tasks write to and read from a shared store, such as HDFS or S3."""
+"""Binary files that tasks write to a shared store, such as HDFS or S3."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from tallyroll.sources.filesystem import glob, locate, qualified
+from tallyroll.sources.filesystem import glob, make_folder, qualified, store_of
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
     """Make an output folder and return its full name. One that holds anything is refused."""
     if glob(spark, folder, "*"):
         raise FileExistsError(f"{folder} is not empty")
-    filesystem, path = locate(spark, folder)
-    filesystem.mkdirs(path)
+    make_folder(spark, folder)
     return qualified(spark, folder)
 
 
@@ -27,19 +24,8 @@ def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
     An attempt that is lost leaves a hidden file behind, and a repeated one replaces the file.
     """
-    filesystem, path = _resolve(folder)
+    filesystem, path = store_of(folder)
     draft = f"{path}/.{name}.{uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     filesystem.move(draft, f"{path}/{name}")
-
-
-def open_file(file: str) -> pa.NativeFile:
-    """Open a file, given by its full name, for reading at any offset."""
-    filesystem, path = _resolve(file)
-    return filesystem.open_input_file(path)
-
-
-def _resolve(name: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = name.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -30,11 +30,11 @@ from tallyroll.llm import varbyte
 from tallyroll.llm.byte_level import CHUNK_BATCH_BYTES, ENDS_WHITE_SPACE, chunk, is_byte_level
 from tallyroll.llm.corpus import texts
 from tallyroll.llm.ragged import begins_run, binary_rows, bounded, flat_bytes, offsets_of
-from tallyroll.llm.storage import claim_folder, open_file, whole_file
+from tallyroll.llm.storage import claim_folder, whole_file
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_sum
 from tallyroll.session import task_count
-from tallyroll.sources.filesystem import qualified
+from tallyroll.sources.filesystem import open_file, qualified
 from tallyroll.sources.workspace import materialize, passing_steps
 
 MAGIC = b"TOK1"

@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyroll.llm import warc_format
 from tallyroll.llm.corpus import lookup_table, spread
 from tallyroll.llm.ragged import BATCH_BYTES, bounded
-from tallyroll.llm.storage import claim_folder, open_file, whole_file
+from tallyroll.llm.storage import claim_folder, whole_file
 from tallyroll.operators.joins import skew_join
 from tallyroll.session import task_count
+from tallyroll.sources.filesystem import open_file
 from tallyroll.sources.workspace import materialize, passing_steps
 
 REVISIT_BYTES = 100
