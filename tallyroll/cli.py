@@ -5,17 +5,24 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from tallyroll.jobs import JOBS
+from tallyroll.plans.ledger.cutover import compare_ledgers
 from tallyroll.session import build_session
 from tallyroll.sources.exports import FORMATS, export
-from tallyroll.sources.workspace import output_folder, require_apart
+from tallyroll.sources.workspace import output_folder, passing_steps, require_apart
 from tallyroll.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job. A job without tables of its own has its result written to the output."""
     options = vars(build_parser().parse_args(arguments))
-    name, source = options.pop("job"), options.pop("source")
-    job, spark = JOBS[name], build_session(f"tallyroll {name}")
+    name = options.pop("job")
+    spark = build_session(f"tallyroll {name}")
+    if name == compare_ledgers.__name__:
+        if n_rows := compare_ledgers(spark, **options).count():
+            raise SystemExit(f"the ledgers disagree on {n_rows} rows")
+        return
+
+    job, source = JOBS[name], options.pop("source")
     parameters = inspect.signature(job).parameters
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("max_files"), options.pop("interval"))
@@ -28,9 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "output" in options:
             require_apart(spark, options["output"], report)
 
-    result = job(spark, source, **options)
-    if report:
-        export(result, report, file_format)
+    with passing_steps(spark):
+        result = job(spark, source, **options)
+        if report:
+            export(result, report, file_format)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,6 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), job)
+    compare = commands.add_parser(compare_ledgers.__name__, help="Fail if two CSV ledgers differ.")
+    for folder in ("old", "new", "output"):
+        compare.add_argument(folder)
     return parser
 
 

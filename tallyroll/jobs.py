@@ -1,12 +1,12 @@
 """Every job by name, for the command line and for schedulers."""
 
 from tallyroll.plans.activity import patterns, totals
-from tallyroll.plans.balances import interest, positions, statements
-from tallyroll.plans.cards import credit, lifecycle
+from tallyroll.plans.balances import insurance, interest, positions, statements
+from tallyroll.plans.cards import credit, lifecycle, provision
 from tallyroll.plans.customers import identity
-from tallyroll.plans.feeds import delivery, landing, quality, retention
+from tallyroll.plans.feeds import delivery, landing, pseudonyms, quality, retention
 from tallyroll.plans.fraud import charges, takeover
-from tallyroll.plans.history import current, timeline, versions
+from tallyroll.plans.history import current, timeline, versions, warehouse
 from tallyroll.plans.ledger import controls, journal, publish, stages, upkeep, variants
 from tallyroll.plans.models import anomalies, cards, segments
 from tallyroll.plans.transfers import communities, flows, rings
@@ -18,6 +18,7 @@ JOBS = {
         publish.transaction_ledger,
         publish.ledger_from_files,
         publish.ledger_single_csv,
+        publish.delivery_to_ledger,
         stages.account_links,
         stages.instrument_openings,
         stages.instrument_owners,
@@ -44,22 +45,26 @@ JOBS = {
         quality.approx_busiest_ids,
         retention.log_compaction,
         retention.erase_deleted_accounts,
+        pseudonyms.pseudonymised_logs,
         versions.account_history,
         versions.instrument_history,
         versions.field_change_audit,
         current.account_state_upsert,
         timeline.account_timeline,
+        warehouse.warehouse_star_load,
         statements.monthly_statements,
         statements.daily_savings_balances,
         positions.holdings_as_of,
         positions.daily_bank_position,
         positions.account_net_position,
         positions.deposit_concentration,
+        insurance.deposit_insurance_payout,
         interest.savings_interest_accrual,
         interest.rate_change_response,
         credit.over_limit_episodes,
         credit.card_debt_aging,
         credit.card_repayments_from_savings,
+        provision.card_loss_provision,
         lifecycle.card_activation_funnel,
         lifecycle.card_status_transitions,
         charges.inactive_card_charges,

@@ -5,6 +5,7 @@ import pytest
 from tallyroll.cli import build_parser, main
 from tallyroll.jobs import JOBS
 from tallyroll.sources.feeds import CARDS
+from tests.support.bank import Bank
 from tests.support.compare import rows
 
 
@@ -43,3 +44,30 @@ def test_report_cannot_replace_the_tables_of_its_job(source, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(ValueError, match="would replace"):
         main(["account_history", source, output, "--report", output])
+
+
+def test_raw_files_serve_any_job_without_a_setting(spark, source, tmp_path):
+    raw = Bank()
+    raw.open(CARDS, "c", "ida")
+    raw.values(CARDS, "c", 5, 7.25)
+    logs, ledger, live, report = (str(tmp_path / name) for name in ("logs", "a", "b", "c"))
+    main(["logs_from_files", raw.write_folders(tmp_path / "raw"), logs])
+    main(["transaction_ledger", logs, ledger, "--file-format", "parquet"])
+    main(["stream_ledger", logs, live, "--report", report])
+    for folder in (ledger, report):
+        assert rows(spark.read.parquet(folder), "card_used_diff") == [(2.25,), (5,)]
+
+
+def test_comparison_ignores_the_date_text_and_fails_on_a_doubled_row(spark, source, tmp_path):
+    old, new, output = (tmp_path / name for name in ("old", "new", "out"))
+    main(["ledger_single_csv", source, str(new)])
+    text = (new / "part-00000.csv").read_text().replace(" 00:", " 08:").replace(",25,", ",25.00,")
+    old.mkdir()
+    (old / "ledger.csv").write_text(text)
+    main(["compare_ledgers", str(old), str(new), str(output)])
+
+    (old / "ledger.csv").write_text(text + text.splitlines()[-1])
+    with pytest.raises(SystemExit, match="disagree on 1 rows"):
+        main(["compare_ledgers", str(old), str(new), str(output)])
+    differences = spark.read.parquet(str(output / "differences"))
+    assert rows(differences, "card_used_diff", "n_old", "n_new") == [(-10, 2, 1)]
