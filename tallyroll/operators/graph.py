@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import or_zero
 from tallyroll.operators.joins import skew_join
-from tallyroll.operators.records import union_all
+from tallyroll.session import task_count
 from tallyroll.sources.workspace import checkpoint, discard, materialize
 
+EDGES_PER_PART = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the smallest node that they are connected with, given edges (a, b).
@@ -60,39 +62,48 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank (node, score) of edges (source, target, weight), from an even start.
 
-    A node without outgoing edges passes its score to all nodes evenly.
+    A node without outgoing edges passes its score to all nodes evenly. The edges are partitioned
+    once, a hub's in several parts, and each iteration sends only the scores to them.
     """
-    shares = _shares(edges)
-    received = checkpoint(shares.where("node = target").select("node", F.lit(0.0).alias("inflow")))
+    place = ["node", "part"]
+    shares = _shares(edges).repartition(task_count(edges.sparkSession), *place)
+    shares = shares.sortWithinPartitions(place).persist()
+    loops = shares.where("node = target")
+    received = checkpoint(loops.select("node", "parts", F.lit(0.0).alias("inflow")))
     n_nodes = max(received.count(), 1)
 
     # A score is what arrives over edges plus an even part, which is whatever makes the sum 1.
     score = F.lit(1 / n_nodes)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    own_parts = F.max(F.when(F.col("node") == F.col("target"), F.col("parts"))).alias("parts")
     for _ in range(iterations):
         passed = Observation()
         received = checkpoint(
-            skew_join(shares, received, ["node"])
+            shares.join(received.withColumn("part", every_part).drop("parts"), place)
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * score).alias("inflow"))
+            .agg(own_parts, F.sum(F.col("share") * score).alias("inflow"))
             .observe(passed, or_zero(F.sum("inflow")).alias("total"))
         )
         score = F.col("inflow") * damping + (1 - damping * passed.get["total"]) / n_nodes
+    shares.unpersist()
     return received.select("node", score.alias("score"))
 
 
 def _shares(edges: DataFrame) -> DataFrame:
-    """Each edge's part of its source's weight, plus an empty loop that keeps every node in play."""
-    flows = materialize(
-        edges.groupBy(F.col("source").alias("node"), "target").agg(F.sum("weight").alias("weight"))
+    """Each edge's share of its source's weight, and an empty loop that keeps every node in play.
+
+    A source's edges are dealt into ``parts``, of which each has one ``part``.
+    """
+    with_loops = "stack(3, source, target, weight, source, source, NULL, target, target, NULL)"
+    summed = edges.selectExpr(f"{with_loops} AS (node, target, weight)").groupBy("node", "target")
+    flows = materialize(summed.agg(F.sum("weight").alias("weight")))
+    totals = flows.groupBy("node").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / EDGES_PER_PART).alias("parts")
     )
-    totals = flows.groupBy("node").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight").cast("double") / F.col("total")).alias("share")
-    nodes = flows.select(F.explode(F.array("node", "target")).alias("node"))
-    both = [
-        skew_join(flows, totals, ["node"]).select("node", "target", share),
-        nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")),
-    ]
-    return materialize(union_all(both).groupBy("node", "target").agg(F.sum("share").alias("share")))
+    share = or_zero(F.try_divide(F.col("weight").cast("double"), "total")).alias("share")
+    part = F.pmod(F.xxhash64("target"), "parts").alias("part")
+    joined = skew_join(flows, totals, ["node"])
+    return materialize(joined.select("node", "parts", part, "target", share))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyroll.operators.joins import skew_join
 from tallyroll.operators.transfers import transfers
 from tallyroll.sources.feeds import SAVINGS
 from tallyroll.sources.logs import read_log
-from tallyroll.sources.workspace import materialize
+from tallyroll.sources.workspace import materialize, passing_steps
 
 
 def transfer_communities(spark: SparkSession, source: str) -> DataFrame:
@@ -18,11 +18,13 @@ def transfer_communities(spark: SparkSession, source: str) -> DataFrame:
     Two accounts are tied by the number of transfers between them, in either direction. Each
     account comes with its number of transfers, and how many of them stay inside its community.
     """
-    edges = materialize(
-        transfers(read_log(spark, source, SAVINGS))
-        .groupBy(F.col("payer_id").alias("a"), F.col("payee_id").alias("b"))
-        .agg(F.count("*").alias("weight"))
-    )
+    with passing_steps(spark) as keep:
+        return keep(_described(transfers(read_log(spark, source, SAVINGS))))
+
+
+def _described(paid: DataFrame) -> DataFrame:
+    pairs = paid.groupBy(F.col("payer_id").alias("a"), F.col("payee_id").alias("b"))
+    edges = materialize(pairs.agg(F.count("*").alias("weight")))
     members = materialize(communities(edges))
     names = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")

@@ -13,6 +13,7 @@ from tallyroll.operators.graph import connected_components, follow_to_roots, pag
 from tallyroll.operators.similarity import SHORT_TEXT, candidate_pairs, similar_pairs
 from tallyroll.plans.transfers.communities import transfer_communities
 from tallyroll.plans.transfers.flows import savings_transfers
+from tallyroll.sources.workspace import checkpoint
 from tests.support.bank import START
 from tests.support.compare import rows
 
@@ -38,7 +39,8 @@ def test_roots_are_found_however_far_away(spark):
 
 
 @pytest.mark.parametrize("iterations", [1, 7])
-def test_page_rank_equals_matrix_iteration(as_if_large, iterations):
+def test_page_rank_equals_matrix_iteration(as_if_large, iterations, monkeypatch):
+    monkeypatch.setattr("tallyroll.operators.graph.EDGES_PER_PART", 3)
     random, size = Random(1), 12
     edges = [(random.randrange(8), random.randrange(1, size), n % 9 + 1) for n in range(60)]
     weights = np.zeros((size, size))
@@ -53,6 +55,21 @@ def test_page_rank_equals_matrix_iteration(as_if_large, iterations):
     assert dict(rows(page_rank(table, iterations, 0.85))) == pytest.approx(dict(enumerate(scores)))
 
 
+def test_page_rank_does_not_shuffle_the_edges_again(as_if_large, monkeypatch):
+    plans = []
+
+    def noting(step):
+        stored = checkpoint(step)
+        plans.append(step._jdf.queryExecution().executedPlan().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr("tallyroll.operators.graph.checkpoint", noting)
+    edges = as_if_large.range(9).selectExpr("id AS source", "id % 4 AS target", "1 AS weight")
+    page_rank(edges, 2, 0.85)
+    above_the_edges = plans[-1].partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert above_the_edges and "Exchange" not in above_the_edges
+
+
 def test_circles_are_found_although_all_pay_one_hub(spark, bank, tmp_path):
     circles = [[f"{letter}{number}" for number in range(6)] for letter in "abcde"]
     pairs = [pair for circle in circles for pair in combinations(circle, 2)] * 3
