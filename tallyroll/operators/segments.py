@@ -133,6 +133,11 @@ class Segments:
         tasks = self.tasks or task_count(rows.sparkSession)
         return self.label(rows).repartition(tasks, *self.partition).drop(SEGMENT)
 
+    def line_up(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Sort rows without keys into one partition per segment, by an order that extends ours."""
+        placed = self.label(rows).repartitionById(self.most_cuts + 1, F.col(SEGMENT) - 1)
+        return placed.drop(SEGMENT).sortWithinPartitions(*order)
+
     def thin(self, rows: DataFrame) -> DataFrame:
         """Fold equal rows ahead of the shuffle if they pile up, as no cut can part them."""
         return rows.distinct() if self.piled_up else rows

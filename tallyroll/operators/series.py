@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyroll.operators.joins import fan_out_join
 from tallyroll.operators.segments import LEAD_IN, SEGMENT, Segments, is_cut
 from tallyroll.operators.steps import Step
-from tallyroll.sources.workspace import materialize, materialize_with
+from tallyroll.sources.workspace import is_stored, materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ class Series:
         first, which tells Spark whether it may broadcast them. Only if some key has a great many
         facts are both sides shuffled, to split that key.
         """
-        segments, facts = self.segments, materialize(facts)
+        segments, facts = self.segments, facts if is_stored(facts) else materialize(facts)
         in_place = self.distinct().rows.join(segments.spread(facts), list(segments.partition))
         return fan_out_join(self.frame(), facts, segments.keys, usual=in_place.drop(SEGMENT))
 

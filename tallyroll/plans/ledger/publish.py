@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.operators.transactions import ledger_columns, ledger_rows
+from tallyroll.operators.joins import FEW_FACTS, crowded_keys
+from tallyroll.operators.ownership import owners
+from tallyroll.operators.records import INSTRUMENT, count_instrument_rows
+from tallyroll.operators.segments import Segments
+from tallyroll.operators.transactions import changes, ledger_columns, transactions
 from tallyroll.plans.feeds.delivery import merge_feed_delivery
 from tallyroll.sources.exports import export, export_single_csv
 from tallyroll.sources.feeds import FEEDS
 from tallyroll.sources.files import feed_of, feed_records, inspect_files, read_files, unsound_files
 from tallyroll.sources.logs import Logs, read_logs
-from tallyroll.sources.workspace import output_folder, tidy
+from tallyroll.sources.workspace import materialize, output_folder, tidy
 
-LEDGER_ORDER = ("ts", "bank_acc_id", "seq", "account_type", "accountId")
+CHANGE_ORDER = ("ts", "bank_acc_id", "seq")
+LEDGER_ORDER = (*CHANGE_ORDER, "account_type", "accountId")
 
 # Readers of the ledger skip this folder inside the output, because of its underscore.
 QUARANTINE_FOLDER = "_quarantine"
@@ -20,10 +25,19 @@ QUARANTINE_FOLDER = "_quarantine"
 def build_ledger(logs: Logs) -> DataFrame:
     """One row per transaction and owner, in time order.
 
-    The order is total, so the range partitioning can cut through an instant that very many rows
-    share. The text of the date is added after the sort and so is never shuffled.
+    The order is total, so the partitions can be cut within an instant that very many rows share.
+    The text of the date is added after the sort and so is never shuffled.
+
+    Spark would work the whole ledger out twice, first only to sample it. So large input is cut
+    where a sample of the raw changes says, unless very many owners make it unlike the ledger.
     """
-    return ledger_rows(logs).orderBy(*LEDGER_ORDER).select(*ledger_columns())
+    series, owned = transactions(logs), materialize(owners(logs))
+    rows = series.join(owned)
+    if series.segments.tasks and crowded_keys(owned, INSTRUMENT, FEW_FACTS).isEmpty():
+        stretches = Segments.measure(changes(logs), [], CHANGE_ORDER, count_instrument_rows(logs))
+        if stretches.split:
+            return stretches.line_up(rows, LEDGER_ORDER).select(*ledger_columns())
+    return rows.orderBy(*LEDGER_ORDER).select(*ledger_columns())
 
 
 @tidy

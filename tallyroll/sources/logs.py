@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.session import side_by_side
@@ -23,10 +24,13 @@ def log_schema(spark: SparkSession, source: str, feed: Feed) -> str:
     """A log's declared schema, with money in the type that its files hold, or whole if none do."""
     if not feed.value_field:
         return feed.log_schema(WHOLE_MONEY)
-    path = table_path(source, feed.table)
-    if not spark.read.schema("seq bigint").parquet(path).inputFiles():
+    try:
+        stored = spark.read.parquet(table_path(source, feed.table))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return feed.log_schema(WHOLE_MONEY)
-    ((_, money),) = spark.read.parquet(path).select(f"set.{feed.value_field}").dtypes
+    ((_, money),) = stored.select(f"set.{feed.value_field}").dtypes
     return feed.log_schema(money if money.startswith(("decimal", "double")) else WHOLE_MONEY)
 
 

@@ -117,6 +117,11 @@ def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are a result of :func:`materialize`, just as it was returned."""
+    return rows in _step_folders
+
+
 def discard(*steps: DataFrame) -> None:
     """Remove results of :func:`materialize` that a loop has gone beyond."""
     for step in steps:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.time import HOUR_MS
 from tallyroll.operators.records import INSTRUMENT
+from tallyroll.operators.segments import DEFAULT_SEGMENT_ROWS, SEGMENT_ROWS_SETTING
 from tallyroll.operators.transactions import changes, last_changes
 from tallyroll.plans.ledger.publish import ledger_from_files, ledger_single_csv, transaction_ledger
 from tallyroll.plans.ledger.stages import ledger_detail
@@ -141,8 +142,10 @@ def test_empty_feed_is_no_error_and_a_rerun_replaces_the_output(spark, bank, tmp
     assert rows(ledger_from_files(spark, source, str(output)), "balance_diff") == [(Decimal(10),)]
 
 
-def test_files_are_in_time_order_within_and_across(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("segment_rows", [DEFAULT_SEGMENT_ROWS, 200])
+def test_files_are_in_time_order_within_and_across(spark, data_dir, tmp_path, segment_rows):
     session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, segment_rows)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ledger = transaction_ledger(session, str(data_dir / "sf0.001"), str(tmp_path))
     parts = [_read_csv(file) for file in sorted(tmp_path.glob("*.csv"))]

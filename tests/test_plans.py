@@ -38,8 +38,9 @@ def test_busy_card_is_cut_without_a_further_shuffle(as_if_large, bank, tmp_path,
         bank.values(CARDS, card, *range(size))
     plan = plan_of(build_ledger(read_logs(as_if_large, bank.write(tmp_path))), capsys, "formatted")
     assert SEGMENT in plan
-    shuffles = re.findall(r"\) Exchange\nInput .*\bseq#.*\nArguments: (\w+)\((\w+)", plan)
-    assert shuffles == [("hashpartitioning", "bank_acc_id"), ("rangepartitioning", "ts")]
+    shuffles = re.findall(r"\) Exchange\nInput .*\bseq#.*\nArguments: (\w+)\(.*?(\w+)#", plan)
+    in_time_order = ("shufflepartitionidpassthrough", SEGMENT)
+    assert shuffles == [("hashpartitioning", "bank_acc_id"), in_time_order]
 
 
 @pytest.fixture
