@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 
 from tallyroll.definitions import definition
 
-TABLES = ("account_log", "card_log", "savings_log", "feed_files")
-
 
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run a statement with the source's tables registered as views."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
-        for table in TABLES:
-            path = Path(source, f"{table}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
