@@ -23,6 +23,7 @@ from tallyroll.llm.corpus import WORD, broadcast_if_few, lookup_table, text_hash
 from tallyroll.llm.edit_distance import MAX_EDITS, code_points, is_within
 from tallyroll.llm.postings import Sets, shared_items
 from tallyroll.llm.ragged import begins_run
+from tallyroll.llm.rare_segments import split_crowds
 from tallyroll.llm.tiles import merge, spanning_links
 from tallyroll.operators.graph import connected_components
 from tallyroll.operators.joins import skew_join
@@ -90,35 +91,40 @@ def line_classes(
     """For rows (node, line), the least ``component`` of each node that is linked to a lesser."""
     if not 0 <= max_edits <= MAX_EDITS or min_chars <= max_edits:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and less than min_chars")
-    long_lines = (
-        lines.select("node", "line", F.length("line").alias("length"))
-        .where(F.col("length") >= min_chars)
-        .withColumn("width", _width(F.col("length"), max_edits))
-        .withColumn("least_width", _width(F.col("length") - max_edits, max_edits))
-    )
-    substrings = _substrings(max_edits).alias("substrings")
-    probes = long_lines.select("node", substrings).sortWithinPartitions("node")
+    long_lines = lines.select("node", "line").where(F.length("line") >= min_chars)
+    probes = _keyed(long_lines, max_edits).select("node", "substrings").sortWithinPartitions("node")
     _, shared = shared_items(probes, _substring_sets, n_lines * len(_probe_places(max_edits)))
 
     hits = materialize(shared.select("token", F.col("id").alias("node")))
     homes = hits.groupBy("token").agg(F.min("node").alias("home"), F.max("node").alias("last"))
     visits = skew_join(hits, homes.where("home < last"), ["token"]).select("home", "node")
-    members = (
-        skew_join(long_lines, lookup_table(visits.distinct()), ["node"])
-        .distinct()
-        .select(
-            "home",
-            "node",
-            "line",
-            _segments(max_edits).alias("segments"),
-            substrings,
-            F.lit(True).alias("indexed"),
-            F.greatest(F.lit(1 / tile_lines), F.col("length") / TILE_CHARS).alias("share"),
-        )
-    )
+    visits = materialize(visits.distinct())
+    members = skew_join(long_lines, broadcast_if_few(visits), ["node"]).distinct()
+
+    crowded = lookup_table(visits.groupBy("home").count().where(F.col("count") > tile_lines))
+    if not crowded.isEmpty():
+        members = materialize(members)
+        crowds = materialize(members.join(crowded, "home", "semi"))
+        texts_of = crowds.select("node", "line").distinct()
+        regrouped = split_crowds(crowds, max_edits, tile_lines).join(texts_of, "node")
+        members = members.join(crowded, "home", "anti").unionByName(regrouped)
+
+    share = F.greatest(F.lit(1 / tile_lines), F.length("line") / TILE_CHARS)
+    members = _keyed(members, max_edits).withColumns({"indexed": F.lit(True), "share": share})
     return connected_components(spanning_links(members, partial(_link_near, max_edits)))
 
 
+def _keyed(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add the keys of each line's own ``segments``, and of the ``substrings`` that it probes."""
+    length = F.length("line")
+    widths = {"width": length, "least_width": length - max_edits}
+    return (
+        lines.withColumns({name: _width(value, max_edits) for name, value in widths.items()})
+        .withColumns({"segments": _segments(max_edits), "substrings": _substrings(max_edits)})
+        .drop(*widths)
+    )
+
+
 def _later_lines(places: DataFrame, classes: DataFrame) -> DataFrame:
     """The lines that are not the first of their class, with the document that has the first."""
     place = F.struct("doc_id", "text_hash", "number")
@@ -184,7 +190,8 @@ def _link_near(max_edits: int, tile: list[tuple], labels: np.ndarray) -> None:
     """Go through a tile from short to long lines. Each probes the index, and then joins it."""
     lines = [code_points(row.line) for row in tile]
     counts = np.array([np.bincount(line % HISTOGRAM_BINS, None, HISTOGRAM_BINS) for line in lines])
-    index = defaultdict(list)
+    # The counts may wrap around: a small difference between two stays the same.
+    counts, index = counts.astype(np.int8), defaultdict(list)
     for row in sorted(range(len(tile)), key=lambda row: len(lines[row])):
         hits = set().union(*(index.get(key, ()) for key in tile[row].substrings.tolist()))
         if hits:

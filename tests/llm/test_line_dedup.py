@@ -6,9 +6,12 @@ from random import Random
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyroll.llm.edit_distance import code_points, is_within
 from tallyroll.llm.line_dedup import dedup_lines
+from tallyroll.llm.rare_segments import split_crowds
+from tallyroll.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, least_connected, prose, words_of
 from tests.support.compare import rows
 
@@ -62,12 +65,29 @@ def test_remaining_lines_equal_brute_force(documents, max_edits, min_chars, tile
         original = prose(random, 99, per_line=99)[:length]
         lines += [mistyped(random, original, random.randrange(6)) for _ in range(9)]
     lines += [f"the same long notice on every page, number {n**3}" for n in range(60)]
+    for _ in range(20):
+        form = " has been sent to the customer ".join(random.randbytes(5).hex() for _ in range(2))
+        lines += [mistyped(random, form, random.randrange(3)) for _ in range(3)]
     random.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7))]
     found = dedup_lines(documents(texts), max_edits, min_chars, tile_lines).drop("removed")
     assert rows(found) == brute_force(texts, max_edits, min_chars)
 
 
+def test_lines_of_one_template_meet_few_others_but_all_their_near_copies(spark):
+    random = Random(2)
+    fields = ((random.randbytes(4).hex(), random.randbytes(6).hex()) for _ in range(4_000))
+    lines = [f"Your order {a} has left our warehouse and can be tracked as {b}" for a, b in fields]
+    lines += [mistyped(random, line, 3) for line in lines[:100]]
+    members = pa.table({"home": [0] * len(lines), "node": range(len(lines)), "line": lines})
+    crowd = materialize(spark.createDataFrame(members))
+
+    groups = split_crowds(crowd, 3, 1024).groupBy("home").agg(F.sort_array(F.collect_set("node")))
+    met = {pair for _, nodes in groups.collect() for pair in combinations(nodes, 2)}
+    assert met >= {(at, 4_000 + at) for at in range(100)}
+    assert len(met) < 10 * len(lines)
+
+
 def test_odd_ids_and_very_long_lines(documents):
     long = prose(Random(1), 30_000, per_line=30_000)
     docs = [(None, "first"), (1, f"first\n{long}"), (1, f"first\n{long}"), (2, f"x{long}x\nown")]
