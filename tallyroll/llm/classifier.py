@@ -46,6 +46,8 @@ TOKEN_CLASSES = np.array(
     [1 if code > 127 or chr(code).isalnum() else 0 if code <= 32 else 2 for code in range(256)],
     np.uint8,
 )
+# The start of a word counts as well, so that what is learnt of one form holds for the others.
+STEM_BYTES = 5
 # A page's layout is the share of its bytes in each of these classes.
 LAYOUT_CLASSES = (
     b"\n",
@@ -134,7 +136,7 @@ def extract_features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            hashes, offsets = hashed_words(batch["text"], TOKEN_CLASSES)
+            hashes, offsets = hashed_words(batch["text"], TOKEN_CLASSES, [STEM_BYTES])
             content = _feature_sets(hashes, offsets)
             variety = pc.binary_length(content).to_numpy() / (4 * np.diff(offsets) + 4)
             tagged = batch["tags"].flatten().to_numpy().reshape(batch.num_rows, len(metadata))

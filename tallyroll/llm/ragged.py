@@ -1,6 +1,6 @@
 """Ragged arrays for use inside tasks: flat numpy values, and offsets that say where rows begin."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -81,10 +81,13 @@ def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, p
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
-def hashed_words(column: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(
+    column: pa.Array, classes: np.ndarray, stems: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of each text's words, A-Z in lower case, with the texts' offsets.
 
     A word is a run of bytes to which the table ``classes`` gives the same class other than zero.
+    For each length in ``stems``, the hash of that many of its first bytes follows its own.
     """
     data, offsets = flat_bytes(pc.ascii_lower(column))
     kinds = classes[data]
@@ -93,6 +96,11 @@ def hashed_words(column: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.
     starts = np.flatnonzero(begins)
     is_word = kinds[starts] != 0
     words = binary_rows(data, np.append(starts, len(data))).filter(is_word).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], np.searchsorted(starts[is_word], offsets)
+    forms = [words.dictionary, *(pc.binary_slice(words.dictionary, 0, stem) for stem in stems)]
+    hashes = np.column_stack([*map(_hashes, forms)]).take(words.indices.to_numpy(), axis=0)
+    return hashes.ravel(), np.searchsorted(starts[is_word], offsets) * len(forms)
+
+
+def _hashes(column: pa.Array) -> np.ndarray:
+    values = column.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
