@@ -169,7 +169,7 @@ def _frequencies(encoded: DataFrame, encoder: Encoder) -> np.ndarray:
 
 def _shard_bounds(encoded: DataFrame, shards: int) -> np.ndarray:
     """The ids after which a new shard begins. Only the id column is read to find them."""
-    shares = F.lit([shard / shards for shard in range(1, shards + 1)])
+    shares = F.expr(f"array({', '.join(f'{n} / {shards}' for n in range(1, shards + 1))})")
     (bounds,) = encoded.agg(F.percentile_approx("doc_id", shares, max(1000, 4 * shards))).first()
     return np.array((bounds or [])[:-1], np.int64)
 
