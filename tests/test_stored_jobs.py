@@ -33,16 +33,28 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+@pytest.fixture(scope="module")
+def resumed(ahead, spark, messy_source, tmp_path_factory):
+    def run(job):
+        output = tmp_path_factory.mktemp(job.__name__)
+        stops.run_through(lambda: job(spark, messy_source, str(output)), output)
+        return output
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        stops = Stops(monkeypatch)
+        yield ahead(test_job_resumes_after_every_stop_and_a_repeat_changes_nothing, run)
+
+
 @pytest.mark.parametrize(
     "job", [ledger_incremental_merge, ledger_correction_journal, account_state_upsert]
 )
 def test_job_resumes_after_every_stop_and_a_repeat_changes_nothing(
-    job, spark, messy_source, tmp_path, monkeypatch
+    job, resumed, spark, messy_source
 ):
-    Stops(monkeypatch).run_through(lambda: job(spark, messy_source, str(tmp_path)), tmp_path)
-    written = data_files(tmp_path)
-    assert_matches_definition(job(spark, messy_source, str(tmp_path)), job.__name__, messy_source)
-    assert data_files(tmp_path) == written
+    output = resumed[job,].result()
+    written = data_files(output)
+    assert_matches_definition(job(spark, messy_source, str(output)), job.__name__, messy_source)
+    assert data_files(output) == written
 
 
 def test_merge_takes_in_a_log_that_lags_behind_another(spark, bank, tmp_path):
