@@ -4,7 +4,7 @@ WITH objects AS (
     WHERE feed IS NOT NULL
 ),
 members AS (
-    SELECT feed, path, landed_ts, level || m.key AS field, CASE
+    SELECT feed, objects.path, landed_ts, level || m.key AS field, CASE
         WHEN m.type = 'VARCHAR' THEN 'string'
         WHEN m.type IN ('BIGINT', 'UBIGINT') THEN 'integer'
         WHEN m.type = 'DOUBLE' THEN 'fraction'
