@@ -55,13 +55,9 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def broadcast_if_few(stored: DataFrame, entries: int | None = None) -> DataFrame:
-    """Mark a stored table of a few numbers per row for broadcast if its rows prove to be few.
-
-    For a table of arrays, give the number of their ``entries``.
-    """
-    count = stored.count() if entries is None else entries
-    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if its rows prove to be few."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

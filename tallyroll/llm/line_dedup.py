@@ -63,13 +63,11 @@ def dedup_lines(
     with passing_steps(docs.sparkSession) as keep:
         places = materialize(lines.drop("line"))
         classes = line_classes(lines, places.count(), max_edits, min_chars, tile_lines)
-        surplus = materialize(_later_lines(places, classes))
         entry = F.struct("number", "class_id", "kept_in")
-        gathered = surplus.groupBy("doc_id", "text_hash")
-        removals = keep(gathered.agg(F.sort_array(F.collect_set(entry)).alias("removed")))
-        removals = broadcast_if_few(removals, surplus.count())
-        nothing = F.array().cast(removals.schema["removed"].dataType)
+        surplus = _later_lines(places, classes).groupBy("doc_id", "text_hash")
+        removals = keep(surplus.agg(F.sort_array(F.collect_set(entry)).alias("removed")))
 
+    nothing = F.array().cast(removals.schema["removed"].dataType)
     same = [rows[name].eqNullSafe(removals[name]) for name in ("doc_id", "text_hash")]
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.number")
     return (
