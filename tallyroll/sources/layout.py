@@ -55,10 +55,12 @@ class Layout:
         groups = wanted.groupBy(F.shiftright(slot, 32 - RANGE_BITS))
         found = groups.agg(F.min(slot), F.max(slot), F.min(since or F.lit(0))).collect()
         ranges = _fewer(sorted(row[1:] for row in found))
+        if not ranges:
+            return F.lit(False)
         if not since and sum(high - low for low, high, _ in ranges) > SLOTS // 4:
             return F.lit(True)
-        term = f"{SLOT} >= {{}} AND {SLOT} <= {{}}" + (f" AND {self.time} >= {{}}" if since else "")
-        return F.expr(_any_of([term.format(*bounds) for bounds in ranges]))
+        within = F.col(SLOT).between(ranges[0][0], ranges[-1][1])
+        return within & F.expr(_search(ranges, self.time if since else None))
 
 
 def _fewer(ranges: list[tuple]) -> list[tuple]:
@@ -69,9 +71,12 @@ def _fewer(ranges: list[tuple]) -> list[tuple]:
     return [(run[0][0], run[-1][1], min(since for *_, since in run)) for run in runs]
 
 
-def _any_of(terms: list[str]) -> str:
-    """A balanced disjunction, which neither the planner nor Parquet has to descend far into."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "false"
-    half = len(terms) // 2
-    return f"({_any_of(terms[:half])}) OR ({_any_of(terms[half:])})"
+def _search(ranges: list[tuple], time: str | None) -> str:
+    """A condition that finds a slot's range by halving, so a row costs only a few comparisons."""
+    if len(ranges) == 1:
+        return f"{time} >= {ranges[0][2]}" if time else "true"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (
+        f"({SLOT} <= {lower[-1][1]} AND {_search(lower, time)}"
+        f" OR {SLOT} >= {upper[0][0]} AND {_search(upper, time)})"
+    )
