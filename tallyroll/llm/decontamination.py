@@ -54,8 +54,8 @@ def find_leaks(
 
     An item has leaked if matching windows of ``window`` tokens cover ``min_tokens`` of its tokens
     or ``min_share`` of them. A window matches if it is verbatim, case and punctuation aside. It
-    also matches if only slots differ, provided that slots are at most half of it and that the
-    passage is consistent: each value of the item has one replacement throughout, and different
+    also matches if only slots differ, provided that its passage holds half a window of ordinary
+    words and is consistent: each value of the item has one replacement throughout, and different
     names stay different. A shorter item is one window, and one of under half a window, which
     could identify nothing, matches nothing.
 
@@ -145,26 +145,27 @@ def _passages(hits: DataFrame) -> DataFrame:
 
     The sets that this collects are bounded by the length of the item.
     """
-    slots = F.filter(
-        F.arrays_zip("kinds", "item_words", "words"), lambda slot: slot["kinds"].startswith("<")
-    )
-    is_verbatim = F.col("words") == F.col("item_words")
-    covered = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
-    shift = (F.col("at") - F.col("item_at")).alias("shift")
+
+    def is_slot(token: Column) -> Column:
+        return token["kinds"].startswith("<")
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
+    slots = F.filter(F.arrays_zip("kinds", "item_words", "words"), is_slot)
+    ordinary = F.filter(F.arrays_zip("kinds", "covered"), lambda token: ~is_slot(token))["covered"]
+    is_verbatim = F.col("words") == F.col("item_words")
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
     return (
-        hits.withColumn("slots", slots)
-        .withColumn("counts", is_verbatim | (2 * F.size("slots") <= F.col("width")))
+        hits.withColumn("covered", F.sequence("item_at", F.col("item_at") + F.col("width") - 1))
         .groupBy("doc_id", "text_hash", "item_id", "wording", "item_tokens", shift)
         .agg(
-            union(F.col("slots")).alias("slots"),
-            union(F.when(F.col("counts"), covered)).alias("alike"),
-            union(F.when(is_verbatim, covered)).alias("verbatim"),
+            union(slots).alias("slots"),
+            union(F.col("covered")).alias("alike"),
+            union(F.when(is_verbatim, F.col("covered"))).alias("verbatim"),
+            (2 * F.size(union(ordinary)) >= F.max("width")).alias("is_worded"),
         )
-        .withColumn("consistent", _is_consistent(F.col("slots")))
+        .withColumn("consistent", F.col("is_worded") & _is_consistent(F.col("slots")))
     )
 
 

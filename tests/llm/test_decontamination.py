@@ -15,14 +15,17 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Mara", 12, "miles", "Tobin", "Mara", "three", "miles", "Mara")
 REWRITTEN = QUESTION.format("Øyvind", "1,250.5", "km", "Li", "Øyvind", 7, "km", "Øyvind")
+RACE = "{} runs {} in {} minutes and {} runs {} in {} minutes. Who is faster?"
 PASSAGE = prose(Random(0), 40).split()
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, " ".join(PASSAGE)), (None, "who wrote this poem")]
+ITEMS += [(3, RACE.format("Tom", "5 km", 20, "Ann", "3 km", 15))]
 ITEMS += [(4, "yes"), (5, None), (6, ""), (7, "2 4 8 16 32 64 128 256 512")]
 
 LEAKS = {
     "verbatim": (ORIGINAL, 1, False),
     "shouted and respaced": (ORIGINAL.upper().replace(" ", " \n"), 1, False),
     "with other parameters": (REWRITTEN, 1, True),
+    "mostly slots": (RACE.format("Bo", "2 miles", 9, "Cy", "7 miles", 40), 3, True),
     "twice, with different parameters": (f"{REWRITTEN} {ORIGINAL}", 1, True),
     "thirteen of its words": (" ".join(PASSAGE[5:18]), 2, False),
     "with a word put in": (" ".join([*PASSAGE[:9], "indeed", *PASSAGE[9:18]]), 2, False),
