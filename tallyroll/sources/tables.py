@@ -93,7 +93,8 @@ class BatchTable:
         return rows if pieces else rows.limit(0)
 
     def _compact(self, before: int) -> None:
-        while len(run := self.pieces(before)[-MERGE_EVERY:]) == MERGE_EVERY:
+        """Merge runs of like folders. The first tends to be a whole backlog, and stays apart."""
+        while len(run := self.pieces(before)[1:][-MERGE_EVERY:]) == MERGE_EVERY:
             if run[0].level != run[-1].level:
                 return
             merged = Piece(run[0].first, run[-1].last, run[0].level + 1)

@@ -42,7 +42,7 @@ def test_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_pat
         merged = states[-1] | {key: None if deleted else value for key, value, deleted, _ in edits}
         states.append({key: value for key, value in merged.items() if value is not None})
 
-    merged_runs = {"0_1_1", "2_3_1", "0_3_2", "4_5_1"}
+    merged_runs = {"1_2_1", "3_4_1", "1_4_2", "5_6_1"}
     assert {folder.name for folder in tmp_path.glob("edits/_merged/*")} == merged_runs
     for batch, state in enumerate(states):
         assert rows(table.read(before=batch)) == sorted(state.items())
@@ -52,17 +52,17 @@ def test_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_pat
 
 def test_old_batches_are_compacted_also_after_a_stop_half_way(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyroll.sources.tables.MERGE_EVERY", 3)
-    for batch in range(10):
-        if batch == 3:
+    for batch in range(11):
+        if batch == 4:
             # The torn file is made up for the test.
-            (tmp_path / "_merged/0_2_1").mkdir(parents=True)
-            (tmp_path / "_merged/0_2_1/part-torn.parquet").write_text("PAR1")
-            assert BatchTable(spark, str(tmp_path), "id bigint").read().count() == 3
+            (tmp_path / "_merged/1_3_1").mkdir(parents=True)
+            (tmp_path / "_merged/1_3_1/part-torn.parquet").write_text("PAR1")
+            assert BatchTable(spark, str(tmp_path), "id bigint").read().count() == 4
         table = BatchTable(spark, str(tmp_path), "id bigint")
         table.append(batch, spark.range(batch, batch + 1, 1, 1))
-    assert len(table.read().inputFiles()) == 2
+    assert len(table.read().inputFiles()) == 3
     plainly_read = spark.read.parquet(str(tmp_path))
-    assert rows(table.read()) == rows(plainly_read, "id") == rows(spark.range(10))
+    assert rows(table.read()) == rows(plainly_read, "id") == rows(spark.range(11))
     assert rows(table.read(before=5)) == rows(spark.range(5))
 
 
