@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyroll.llm.corpus import broadcast_if_few, texts
+from tallyroll.llm.corpus import texts
 from tallyroll.llm.logistic import (
     BIAS,
     N_FEATURES,
@@ -113,19 +113,21 @@ def co_train_scores(
     with passing_steps(docs.sparkSession) as keep:
         features = materialize(extract_features(docs, metadata), compression="zstd")
         known = materialize(_known_labels(labels, targets).join(features, "doc_id", "semi"))
-        quotas = {(target,): settings.max_labelled for target in targets}
-        given = _collect(known.withColumn("teacher", F.lit("")), features, quotas, settings.seed)
-        lessons = {target: given.filter(pc.field("target") == target) for target in targets}
+        given = known.withColumn("teacher", F.lit(""))
+        lessons = {
+            target: _collect(given, features, {(target,): settings.max_labelled}, settings.seed)
+            for target in targets
+        }
         models = {target: _fit(lessons[target]) for target in targets}
 
         quotas = _pseudo_label_quotas(lessons, settings.per_round)
         for turn in range(1, settings.rounds + 1):
             sure = _confident(_score(features, models), targets, settings.confidence)
-            sure = materialize(sure.join(broadcast_if_few(known), ["doc_id", "target"], "anti"))
+            sure = materialize(sure.join(known, ["doc_id", "target"], "anti"))
             taught = _collect(sure, features, quotas, settings.seed + turn)
             for target in targets:
-                new = taught.filter(pc.field("target") == target)
-                lessons[target] = pa.concat_tables([lessons[target], new.cast(given.schema)])
+                new = taught.filter(pc.field("target") == target).cast(lessons[target].schema)
+                lessons[target] = pa.concat_tables([lessons[target], new])
                 models[target] = _fit(lessons[target])
         return keep(_score(features, models))
 
@@ -212,10 +214,10 @@ def _collect(offers: DataFrame, features: DataFrame, quotas: dict, seed: int) ->
     to about twice the quota before they are ranked, so no task ranks more than that.
     """
     strata = ["target", "teacher", "label"][: len(next(iter(quotas)))]
-    quota = offered = F.lit(1)
+    quota = offered = F.lit(0)
     for *key, count in offers.groupBy(*strata).count().collect():
         is_in = F.struct(*strata) == F.struct(*map(F.lit, key))
-        quota = F.when(is_in, quotas[*key]).otherwise(quota)
+        quota = F.when(is_in, quotas.get(tuple(key), 0)).otherwise(quota)
         offered = F.when(is_in, count).otherwise(offered)
     draw = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
     rank = F.row_number().over(Window.partitionBy(*strata).orderBy(draw, "doc_id"))

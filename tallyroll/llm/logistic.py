@@ -1,6 +1,6 @@
 """Logistic regression on a bounded sample: over sets of hashed features, and for calibration."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,6 +11,7 @@ from tallyroll.llm.ragged import flat_bytes
 
 N_FEATURES = 2**18
 BIAS = 0
+BLOCK_ROWS = 1_000
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -27,17 +28,30 @@ class FeatureSets:
 
     @classmethod
     def of(cls, column: pa.Array) -> Self:
-        """Read a binary column of unsigned 32-bit integers."""
+        """A view of a binary column of unsigned 32-bit integers."""
         data, offsets = flat_bytes(column)
-        return cls(data.view(np.uint32).astype(np.intp), offsets // 4)
+        return cls(data.view(np.uint32), offsets // 4)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """For each row, the sum of its features' weights."""
-        return np.add.reduceat(weights[self.features], self.offsets[:-1])
+        sums = np.zeros(len(self.offsets) - 1)
+        for rows, features, offsets in self._blocks():
+            sums[rows] = np.add.reduceat(weights.take(features), offsets[:-1])
+        return sums
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each feature, the sum of the values of the rows that hold it."""
-        return np.bincount(self.features, np.repeat(values, np.diff(self.offsets)), N_FEATURES)
+        sums = np.zeros(N_FEATURES)
+        for rows, features, offsets in self._blocks():
+            sums += np.bincount(features, np.repeat(values[rows], np.diff(offsets)), N_FEATURES)
+        return sums
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few rows at a time, so that no working array is as long as all their features."""
+        for first in range(0, len(self.offsets) - 1, BLOCK_ROWS):
+            offsets = self.offsets[first : first + BLOCK_ROWS + 1]
+            features = self.features[offsets[0] : offsets[-1]]
+            yield slice(first, first + BLOCK_ROWS), features, offsets - offsets[0]
 
 
 def fit_weights(rows: FeatureSets, labels: np.ndarray, ridge: float = 4.0) -> np.ndarray:
