@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyroll.llm.corpus import texts
 from tallyroll.llm.guess_cost import GuessModel
 from tallyroll.llm.ragged import bounded
+from tallyroll.sources.workspace import materialize, passing_steps
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "strong", "weak")
@@ -93,8 +94,16 @@ def common_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
             yield pa.RecordBatch.from_struct_array(counts.filter(is_word))
 
     tallies = texts(docs).mapInArrow(tally, "values string, counts long")
-    totals = tallies.groupBy("values").agg(F.sum("counts").alias("counts"))
-    return [word for word, _ in totals.orderBy(F.desc("counts"), "values").take(count)]
+    with passing_steps(docs.sparkSession):
+        totals = materialize(tallies.groupBy("values").agg(F.sum("counts").alias("counts")))
+        # Every task would send its own commonest words, so the hopeless ones are ruled out first.
+        magnitude, least, ranked = F.floor(4 * F.log2("counts")), 0, 0
+        for least, n_words in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
+            ranked += n_words
+            if ranked >= count:
+                break
+        contenders = totals.where(magnitude >= least).orderBy(F.desc("counts"), "values")
+        return [word for word, _ in contenders.take(count)]
 
 
 def _spans(column: pa.Array, model: GuessModel, strong_bits: float) -> list[list[tuple]]:
