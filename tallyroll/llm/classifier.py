@@ -47,7 +47,7 @@ TOKEN_CLASSES = np.array(
     np.uint8,
 )
 # The start of a word counts as well, so that what is learnt of one form holds for the others.
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 # A page's layout is the share of its bytes in each of these classes.
 LAYOUT_CLASSES = (
     b"\n",
@@ -138,7 +138,7 @@ def extract_features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            hashes, offsets = hashed_words(batch["text"], TOKEN_CLASSES, [STEM_BYTES])
+            hashes, offsets = _terms(batch["text"])
             content = _feature_sets(hashes, offsets)
             variety = pc.binary_length(content).to_numpy() / (4 * np.diff(offsets) + 4)
             tagged = batch["tags"].flatten().to_numpy().reshape(batch.num_rows, len(metadata))
@@ -150,10 +150,26 @@ def extract_features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return texts(docs, tags.alias("tags")).mapInArrow(extract, schema)
 
 
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words, and of those stems that are shorter than their word."""
+    hashes, offsets = hashed_words(column, TOKEN_CLASSES, STEM_BYTES)
+    forms = hashes.reshape(-1, 1 + len(STEM_BYTES))
+    is_term = forms != forms[:, :1]
+    is_term[:, 0] = True
+    places = np.flatnonzero(is_term)
+    return hashes[places], np.searchsorted(places, offsets)
+
+
 def _feature_sets(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row's features: one for holding a term, and another for holding it more than once.
+
+    A long text holds many a telling word by chance, but seldom twice.
+    """
     bounds = np.arange(len(offsets)) * N_FEATURES
-    cells = row_numbers(offsets) * N_FEATURES + (hashes % N_FEATURES).astype(np.int64)
-    cells = np.sort(np.append(cells, bounds[:-1] + BIAS))
+    cells = np.sort(row_numbers(offsets) * N_FEATURES + (hashes % N_FEATURES).astype(np.int64))
+    is_first = begins_run(cells)
+    repeated = cells[~is_first & np.roll(is_first, 1)] ^ (N_FEATURES - 1)
+    cells = np.sort(np.concatenate((cells[is_first], repeated, bounds[:-1] + BIAS)))
     cells = cells[begins_run(cells)]
     return binary_rows((cells % N_FEATURES).astype(np.uint32), np.searchsorted(cells, bounds))
 

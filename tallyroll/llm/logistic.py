@@ -58,12 +58,12 @@ def fit_weights(rows: FeatureSets, labels: np.ndarray, ridge: float = 4.0) -> np
     """Ridge logistic regression in which each feature is scaled by its naive Bayes log ratio.
 
     That lets a rare, telling word count in a long text (Wang and Manning, "Baselines and
-    Bigrams", 2012).
+    Bigrams", 2012). The ratio is squared, which mutes the many that few labels make up by chance.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
     smoothing = 1 / min(share, 1 - share)
     positive, negative = rows.totals(labels) / share, rows.totals(1 - labels) / (1 - share)
-    scales = np.abs(np.log((positive + smoothing) / (negative + smoothing)))
+    scales = np.log((positive + smoothing) / (negative + smoothing)) ** 2
     scales[BIAS] = 3.0
     used = np.flatnonzero(scales)
 

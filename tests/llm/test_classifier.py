@@ -26,6 +26,10 @@ def test_scores_of_held_out_documents_are_accurate_and_calibrated(spark, data_di
         assert mean((score > 0.5) == label for label, score in pairs) > 0.97
         assert abs(mean(score - label for label, score in pairs)) < 0.02
 
+    flags = [(toxic, score > 0.5) for toxic, score in rows(held_out, "toxic", "toxic_score")]
+    assert mean(flagged for toxic, flagged in flags if toxic) > 0.87
+    assert mean(flagged for toxic, flagged in flags if not toxic) < 0.01
+
 
 def test_the_page_view_teaches_the_content_view_words_that_no_label_has(documents, table):
     random = Random(0)
