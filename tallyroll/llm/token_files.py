@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyroll.functions.numbers import quotient
 from tallyroll.llm import varbyte
 from tallyroll.llm.byte_level import CHUNK_BATCH_BYTES, ENDS_WHITE_SPACE, chunk, is_byte_level
 from tallyroll.llm.corpus import texts
@@ -42,7 +43,15 @@ MAGIC = b"TOK1"
 BLOCK_HEADER = "<4sIQQI"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("lacks_id", "?")])
 
+# Where a row stands in the files. The last field only parts rows that are equal.
+PLACE = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("content", "<i8"), ("row", "<i8")])
+
+# Beyond MAX_SHARDS, shards grow. A sample of at most about MAX_SAMPLES places sets their bounds.
 SHARD_TOKENS = 2**26
+MAX_SHARDS = 2**16
+SAMPLES_PER_SHARD = 512
+MAX_SAMPLES = 2**21
+
 BLOCK_BYTES = 2**20
 LIBRARY_CALL_BYTES = 4096
 
@@ -54,7 +63,8 @@ def write_token_files(
 
     A null or empty text gives the end id alone, and a text of any length is written whole. Every
     row is written, repeated ones too: null ids come first, and rows with equal ids are ordered
-    by content. Other columns are ignored. No rows give a folder that reads back as no rows.
+    by a hash of their content. Shards hold about equally many tokens, even if most rows share an
+    id. Other columns are ignored. No rows give a folder that reads back as no rows.
     """
     spark = docs.sparkSession
     folder = claim_folder(spark, folder)
@@ -66,15 +76,17 @@ def write_token_files(
         with whole_file(folder, "ranks.bin") as stream:
             stream.write(ids_by_rank.tobytes())
 
-        shards = task_count(spark, math.ceil(frequencies.sum() / shard_tokens))
+        n_tokens = int(frequencies.sum())
+        shards = task_count(spark, min(math.ceil(n_tokens / shard_tokens), MAX_SHARDS))
         ranks = np.argsort(ids_by_rank).astype("<u4")
-        code = partial(_code, encoder.id_type, ranks, _shard_bounds(encoded, shards))
+        code = partial(_code, encoder.id_type, ranks, _shard_bounds(encoded, n_tokens, shards))
         blocks = (
             encoded.mapInArrow(
-                code, "shard int, doc_id long, n_tokens long, control binary, data binary"
+                code,
+                "shard int, doc_id long, content long, n_tokens long, control binary, data binary",
             )
             .repartitionById(shards, "shard")
-            .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
+            .sortWithinPartitions("doc_id", "content")
             .mapInArrow(
                 partial(_write_shard, folder), "shard long, offset long, length long, n_tokens long"
             )
@@ -147,7 +159,12 @@ def _token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
             ids = encoder.encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return texts(docs).mapInArrow(encode, "doc_id long, ids binary")
+    measures = {
+        "n_tokens": quotient(F.length("ids"), encoder.id_type.itemsize),
+        "content": F.xxhash64("ids"),
+        "row": F.monotonically_increasing_id(),
+    }
+    return texts(docs).mapInArrow(encode, "doc_id long, ids binary").withColumns(measures)
 
 
 def _frequencies(encoded: DataFrame, encoder: Encoder) -> np.ndarray:
@@ -167,11 +184,28 @@ def _frequencies(encoded: DataFrame, encoder: Encoder) -> np.ndarray:
     return frequencies
 
 
-def _shard_bounds(encoded: DataFrame, shards: int) -> np.ndarray:
-    """The ids after which a new shard begins. Only the id column is read to find them."""
-    shares = F.expr(f"array({', '.join(f'{n} / {shards}' for n in range(1, shards + 1))})")
-    (bounds,) = encoded.agg(F.percentile_approx("doc_id", shares, max(1000, 4 * shards))).first()
-    return np.array((bounds or [])[:-1], np.int64)
+def _shard_bounds(encoded: DataFrame, n_tokens: int, shards: int) -> np.ndarray:
+    """The places after which a new shard begins. The token ids are not read to find them.
+
+    A row is sampled in proportion to its length, and stands for at least ``stride`` tokens.
+    """
+    stride = n_tokens // min(shards * SAMPLES_PER_SHARD, MAX_SAMPLES) + 1
+    is_drawn = F.pmod(F.xxhash64("row"), F.lit(stride)) < F.col("n_tokens")
+    sample = encoded.where(is_drawn).drop("ids").toArrow()
+    places = _places(sample)
+    if not len(places):
+        return places
+    order = np.argsort(places)
+    passed = np.cumsum(np.maximum(sample["n_tokens"].to_numpy(), stride)[order])
+    return places[order[np.searchsorted(passed, np.arange(1, shards) / shards * passed[-1])]]
+
+
+def _places(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    places = np.empty(rows.num_rows, PLACE)
+    columns = (rows["doc_id"].is_valid(), rows["doc_id"].fill_null(0), rows["content"], rows["row"])
+    for name, column in zip(PLACE.names, columns):
+        places[name] = column.to_numpy(zero_copy_only=False)
+    return places
 
 
 def _code(
@@ -182,11 +216,11 @@ def _code(
         ids, offsets = flat_bytes(batch["ids"])
         offsets = offsets // id_type.itemsize
         control, data = varbyte.encode(ranks[ids.view(id_type)], offsets)
-        places = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
         yield pa.record_batch(
             {
-                "shard": np.searchsorted(bounds, places).astype(np.int32),
+                "shard": np.searchsorted(bounds, _places(batch)).astype(np.int32),
                 "doc_id": batch["doc_id"],
+                "content": batch["content"],
                 "n_tokens": np.diff(offsets),
                 "control": binary_rows(*control),
                 "data": binary_rows(*data),

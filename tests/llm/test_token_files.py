@@ -55,6 +55,23 @@ def test_files_hold_the_library_ids_in_order_of_id(name, spark, documents, tmp_p
     assert len(list(folder.glob("shard-*.bin"))) > 1
 
 
+@pytest.mark.parametrize("pile", ["null ids", "equal rows", "long texts"])
+def test_a_pile_is_spread_over_the_shards(pile, spark, documents, tmp_path):
+    random = Random(2)
+    piled = {
+        "null ids": lambda _: (None, prose(random, 10)),
+        "equal rows": lambda _: (7, prose(Random(0), 10)),
+        "long texts": lambda at: (-at, prose(random, 200 if at < 50 else 1)),
+    }[pile]
+    docs = [*((at, prose(random, 10)) for at in range(1000)), *map(piled, range(1000))]
+    found = rows(export_tokens(documents(docs), str(tmp_path)), "start", "n_tokens", "doc_id")
+    starts, counts, ids = zip(*found)
+    assert list(starts) == [0, *accumulate(counts)][:-1]
+    assert list(ids) == sorted((id_ for id_, _ in docs), key=lambda id_: (id_ is not None, id_))
+    shards = spark.read.parquet(f"{tmp_path}/blocks").groupBy("shard").sum("n_tokens")
+    assert max(n_tokens for _, n_tokens in rows(shards)) < sum(counts) / 5
+
+
 def test_no_rows_give_a_folder_without_documents(documents):
     assert rows(export_tokens(documents([]))) == []
 
