@@ -10,12 +10,15 @@ from tallyroll.llm.corpus import WORD, broadcast_if_few, text_hash, texts, whole
 from tallyroll.operators.joins import skew_join
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_count
-from tallyroll.sources.workspace import materialize, passing_steps
+from tallyroll.session import task_count
+from tallyroll.sources.workspace import materialize, materialize_with, passing_steps
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # A source is ordered in two to the power of this many stretches, so no task sees much of it.
 STRETCH_BITS = 12
+# Equal rows are planned as one, and listed again in parts of this many.
+PART_ROWS = 2**16
 
 PLAN_COLUMNS = ("doc_id", "size", "source_size", "target", "taken", "copies", "source", "text_hash")
 
@@ -43,19 +46,20 @@ def plan_mix(
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
     with passing_steps(docs.sparkSession) as keep:
-        units = materialize(
+        units, (most_rows,) = materialize_with(
             texts(docs, "source")
             .groupBy("doc_id", text_hash(), "source", size)
             .agg(F.count("*").alias("rows"))
             .withColumns({"words": F.col("size") * F.col("rows"), "source_key": _source_key()})
-            .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+            .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash")),
+            or_zero(F.max("rows")),
         )
         sources = units.groupBy("source_key", "source").agg(F.sum("words").alias("source_size"))
         targets = water_fill(materialize(_weighted(sources, weights)), share, max_epochs)
+        planned = skew_join(_in_draw_order(units), targets.drop("source"), ["source_key"])
         copies = _copies(max_epochs)
         return keep(
-            skew_join(_in_draw_order(units), targets.drop("source"), ["source_key"])
-            .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+            _row_by_row(planned, most_rows)
             .withColumns({"copies": copies, "taken": copies * F.col("size")})
             .select(*PLAN_COLUMNS)
         )
@@ -127,6 +131,18 @@ def _in_draw_order(units: DataFrame) -> DataFrame:
     return units.join(starts, stretch).withColumn("reached", F.col("start") + within)
 
 
+def _row_by_row(units: DataFrame, most_rows: int) -> DataFrame:
+    """Repeat each unit ``rows`` times. A great pile of equal rows is dealt out to tasks first."""
+    if most_rows > PART_ROWS:
+        firsts = F.sequence(F.lit(0), F.col("rows") - 1, F.lit(PART_ROWS))
+        units = (
+            units.withColumn("first", F.explode(firsts))
+            .withColumn("rows", F.least(F.col("rows") - F.col("first"), F.lit(PART_ROWS)))
+            .repartition(task_count(units.sparkSession), "draw", "first")
+        )
+    return units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+
+
 def _copies(max_epochs: int) -> Column:
     """The whole epochs, and one more if the middle of the document falls into what is left."""
     epochs = or_zero(F.floor(F.try_divide("target", "source_size")))

@@ -70,5 +70,12 @@ def test_mix_repeats_whole_rows_as_planned_and_the_seed_matters(documents, corpu
     assert rows(mix(docs, [1, 2, 3], seed=1), "doc_id") != rows(mixed, "doc_id")
 
 
+def test_a_pile_of_equal_rows_is_listed_by_many_tasks(documents, monkeypatch):
+    monkeypatch.setattr("tallyroll.llm.mixing.PART_ROWS", 16)
+    plan = plan_mix(documents([*sized(a=5, b=7), *[(9, "w", None, "a")] * 1000]), {"a": 1})
+    assert Counter(rows(plan, "doc_id")) == {(0,): 1, (1,): 1, (9,): 1000}
+    assert max(n for _, n in rows(plan.groupBy("_metadata.file_name").count())) < 300
+
+
 def test_no_rows_give_no_rows(documents):
     assert mix(documents([]), [1, 2, 3]).count() == 0
