@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.corpus import lookup_table, text_hash, texts, whole_text, without
+from tallyroll.operators.joins import skew_join
 from tallyroll.sources.workspace import materialize, passing_steps
 
 # A number, a word or a unit sign. Other punctuation and spacing do not count.
@@ -42,6 +43,9 @@ OPENERS = """
 BROADCAST_BYTES = 256 * 2**20
 TOKEN_OVERHEAD = 40
 
+# A window that more items than this share is a stock phrase, such as their common instruction.
+FEW_ITEMS = 16
+
 
 def find_leaks(
     docs: DataFrame,
@@ -63,18 +67,17 @@ def find_leaks(
     empty texts match nothing, and texts of any length are searched whole. Ids may be null.
     Repeated rows give one row, other columns are ignored, and an empty side gives no rows.
     """
+    enough = F.least(F.lit(min_tokens), min_share * F.col("item_tokens"))
     with passing_steps(docs.sparkSession) as keep:
         index = materialize(_index(benchmark, window))
         row_bytes = F.octet_length(F.concat_ws("", "item_words", "kinds")) + TOKEN_OVERHEAD * window
         widths, size = index.agg(F.collect_set("width"), F.sum(row_bytes)).first()
-        if (size or 0) <= BROADCAST_BYTES:
-            index = F.broadcast(index)
+        is_small = (size or 0) <= BROADCAST_BYTES
 
         every_width = F.explode(F.lit(sorted(widths) or [window])).alias("width")
         probes = _windows(_templates(texts(docs, text_hash())).select("*", every_width))
-        found = _coverage(_passages(probes.drop("template", "width").join(index, "key")))
-        enough = F.least(F.lit(min_tokens), min_share * F.col("item_tokens"))
-        return keep(found.where(F.col("matched_tokens") >= enough))
+        hits = _hits(probes.drop("template", "width"), index, _stock(index, enough), is_small)
+        return keep(_coverage(_passages(hits)).where(F.col("matched_tokens") >= enough))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -134,12 +137,50 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
         _templates(benchmark.select("item_id", text_hash().alias("wording"), forms))
         .withColumn("item_tokens", F.size("words"))
         .withColumn("width", F.least("item_tokens", F.lit(window)))
+        .withColumn("item", F.xxhash64("item_id", "wording", "item_tokens"))
         .where(2 * F.col("width") >= window)
     )
     renamed = {"at": "item_at", "words": "item_words", "template": "kinds"}
     return _windows(items).withColumnsRenamed(renamed).distinct()
 
 
+def _covered() -> Column:
+    """The positions in its item that a window of the index spans."""
+    return F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
+
+
+def _stock(index: DataFrame, enough: Column) -> DataFrame:
+    """The windows that many items share, of those items that cannot leak by such windows alone."""
+    sharing = index.groupBy("key").agg(F.count_distinct("item").alias("n_items"))
+    common = skew_join(index, sharing.where(F.col("n_items") > FEW_ITEMS), ["key"], "semi")
+    reach = (
+        common.withColumn("token", F.explode(_covered()))
+        .groupBy("item", "item_tokens")
+        .agg(F.count_distinct("token").alias("n_tokens"))
+    )
+    return common.join(reach.where(F.col("n_tokens") < enough), "item", "semi")
+
+
+def _hits(probes: DataFrame, index: DataFrame, stock: DataFrame, is_small: bool) -> DataFrame:
+    """The documents' windows, each paired with the equal ones of items that may have leaked.
+
+    A stock phrase would pair every document that has it with every item that has it. But a leak
+    needs another window as well, so stock phrases are only looked up for the pairs that have one.
+    """
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if is_small else rows
+
+    if stock.isEmpty():
+        return probes.join(sized(index), "key")
+    stock = materialize(stock)
+    known = probes.join(sized(index.select("key").distinct()), "key").distinct()
+    known = materialize(known.withColumn("document", F.xxhash64("doc_id", "text_hash")))
+    telling = known.join(sized(index.join(stock, ["item", "key"], "anti")), "key")
+    wanted = skew_join(telling.select("document", "item").distinct(), sized(stock), ["item"])
+    return telling.unionByName(known.join(wanted, ["document", "key"]))
+
+
 def _passages(hits: DataFrame) -> DataFrame:
     """Gather the hits that align an item with one place in a document, and check their slots.
 
@@ -157,7 +198,7 @@ def _passages(hits: DataFrame) -> DataFrame:
     is_verbatim = F.col("words") == F.col("item_words")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     return (
-        hits.withColumn("covered", F.sequence("item_at", F.col("item_at") + F.col("width") - 1))
+        hits.withColumn("covered", _covered())
         .groupBy("doc_id", "text_hash", "item_id", "wording", "item_tokens", shift)
         .agg(
             union(slots).alias("slots"),

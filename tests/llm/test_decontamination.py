@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from tallyroll.llm import decontamination
 from tallyroll.llm.decontamination import decontaminate, find_leaks, flag_contamination
 from tallyroll.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, prose
@@ -77,6 +78,26 @@ def test_odd_rows_are_judged_one_by_one_also_without_a_broadcast(documents, item
     assert rows(decontaminate(docs, items)) == [r for r in rows(docs) if r[:2] not in leaking]
 
 
+def test_a_shared_instruction_does_not_pair_all_documents_with_all_items(
+    documents, table, monkeypatch
+):
+    random = Random(2)
+    short, long = prose(random, 10), prose(random, 15)
+    questions = [f"own{'s' * at} {prose(random, 20)}" for at in range(70)]
+    asked = [f"{short if at < 50 else long} {question}" for at, question in enumerate(questions)]
+    items = table(list(enumerate(asked)), item_id="int64", text="string")
+    quotes = [" ".join(asked[7].split()[:length]) for length in (13, 12)]
+    docs = documents([*quotes, long, *(f"{short} {prose(random, 20)}" for _ in range(200))])
+
+    n_hits, passages = [], decontamination._passages
+    monkeypatch.setattr(
+        decontamination, "_passages", lambda hits: n_hits.append(hits.count()) or passages(hits)
+    )
+    found = rows(find_leaks(docs, items), "doc_id", "item_id", "matched_tokens")
+    assert found == [(0, 7, 13), *((2, item, 15) for item in range(50, 70))]
+    assert n_hits[0] < 200
+
+
 def test_an_empty_side_finds_nothing(documents, items, table):
     assert decontaminate(documents([]), items).count() == 0
     assert decontaminate(documents([ORIGINAL]), table([], item_id="int64", text="string")).count()
