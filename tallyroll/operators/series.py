@@ -3,6 +3,9 @@
 A plain window sends all rows of a key to one task, and adaptive execution cannot split it. A
 series windows by key and segment instead, then hands each segment of a busy key one summary row
 of the others. Where no key is busy, the plan is a plain window.
+
+A summary that depends on a window would make Spark run that window twice. So from there on the
+rows of busy keys are stored, and go their own way beside the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,12 +26,14 @@ class Series:
     """Rows that have an order within each key. Successive scans share one shuffle.
 
     ``copies`` names the column on which repeated rows agree, for as long as some may be left.
+    ``apart`` holds the rows of the cut keys once they are stored, and ``rows`` then the others.
     """
 
     rows: DataFrame
     segments: Segments
     copies: str | None = None
     shuffled: bool = False
+    apart: DataFrame | None = None
 
     @classmethod
     def of(
@@ -65,7 +70,7 @@ class Series:
         series = cls(segments.label(segments.thin(rows), overlap=True), segments, copies)
         window = series._window()
         lags = {f"previous_{column}": F.lag(column).over(window) for column in columns}
-        own_rows = series._windowed(window, lags).where(~F.col(LEAD_IN)).drop(LEAD_IN)
+        own_rows = series._windowed(window, lags).rows.where(~F.col(LEAD_IN)).drop(LEAD_IN)
         return cls(own_rows, segments, shuffled=True)
 
     def scan(self, within: Sequence[str] = (), **steps: Step) -> Self:
@@ -74,25 +79,22 @@ class Series:
             return self.scan(within).scan(within, **steps)
 
         window = self._window(within)
-        rows = self._windowed(window, {name: step.local(window) for name, step in steps.items()})
-        if self.segments.split and steps:
-            windowed = any(step.summarizes_local for step in steps.values())
-            carries = self._carries(rows if windowed else self.rows, within, steps)
-            results = {
-                name: step.combine(F.col(name), F.col("_carry")[name])
-                for name, step in steps.items()
-            }
-            joined = rows.join(carries, [*self.segments.partition, *within], "left")
-            rows = joined.withColumns(results).select(rows.columns)
-        return replace(self, rows=rows, copies=None, shuffled=True)
+        local = self._windowed(window, {name: step.local(window) for name, step in steps.items()})
+        if not (self.segments.split and steps):
+            return local
+        if not self.shuffled and not any(step.summarizes_local for step in steps.values()):
+            return replace(local, rows=self._continued(local.rows, self.rows, within, steps))
+        whole, cut = local.parts()
+        stored = materialize(cut)
+        return replace(local, rows=whole, apart=self._continued(stored, stored, within, steps))
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition; later scans do not see the others."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns other than the keys and the order."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def distinct(self) -> Self:
         """The series with its repeated rows gone. Any scan does this on the way."""
@@ -100,7 +102,16 @@ class Series:
 
     def frame(self) -> DataFrame:
         """The rows as an ordinary DataFrame."""
-        return self.distinct().rows.drop(SEGMENT)
+        series = self.distinct()
+        rows = series.rows if series.apart is None else series.rows.unionByName(series.apart)
+        return rows.drop(SEGMENT)
+
+    def parts(self) -> tuple[DataFrame, DataFrame]:
+        """If any key is cut: the rows of the keys in one piece, and those of the cut ones."""
+        series = self.distinct()
+        if series.apart is None:
+            return series.rows.where(~is_cut()), series.rows.where(is_cut())
+        return series.rows, series.apart
 
     def select(self, *columns: Column | str) -> DataFrame:
         """A projection of :meth:`frame`."""
@@ -111,11 +122,12 @@ class Series:
 
         Keys in one piece are summarized where they lie. Only the cut ones are shuffled again.
         """
-        rows, segments = self.distinct().rows, self.segments
+        segments = self.segments
         if not segments.split:
-            return summarize(rows, segments.keys)
-        whole = summarize(rows.where(~is_cut()), segments.partition).drop(SEGMENT)
-        return whole.unionByName(summarize(rows.where(is_cut()).drop(SEGMENT), segments.keys))
+            return summarize(self.frame(), segments.keys)
+        whole, cut = self.parts()
+        in_place = summarize(whole, segments.partition).drop(SEGMENT)
+        return in_place.unionByName(summarize(cut.drop(SEGMENT), segments.keys))
 
     def join(self, facts: DataFrame) -> DataFrame:
         """Pair every row with the facts of its key.
@@ -125,25 +137,45 @@ class Series:
         facts are both sides shuffled, to split that key.
         """
         segments, facts = self.segments, facts if is_stored(facts) else materialize(facts)
-        in_place = self.distinct().rows.join(segments.spread(facts), list(segments.partition))
-        return fan_out_join(self.frame(), facts, segments.keys, usual=in_place.drop(SEGMENT))
+        spread = segments.spread(facts)
+        in_place = self.distinct()._map(lambda rows: rows.join(spread, list(segments.partition)))
+        return fan_out_join(self.frame(), facts, segments.keys, usual=in_place.frame())
+
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        apart = None if self.apart is None else change(self.apart)
+        return replace(self, rows=change(self.rows), apart=apart)
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.segments.partition, *within).orderBy(*self.segments.order)
 
-    def _windowed(self, window: WindowSpec, columns: dict[str, Column]) -> DataFrame:
+    def _windowed(self, window: WindowSpec, columns: dict[str, Column]) -> Self:
         """The rows with the given window columns, and without the copies that the window shows."""
-        rows = self._in_segments()
+        series = replace(self._in_segments(), copies=None, shuffled=True)
         if not self.copies:
-            return rows.withColumns(columns)
+            return series.with_columns(**columns)
         is_copy = F.lag(self.copies).over(window).eqNullSafe(F.col(self.copies))
-        return rows.withColumns(columns | {"_copy": is_copy}).where(~F.col("_copy")).drop("_copy")
+        marked = series.with_columns(**columns, _copy=is_copy)
+        return marked._map(lambda rows: rows.where(~F.col("_copy")).drop("_copy"))
 
-    def _in_segments(self) -> DataFrame:
+    def _in_segments(self) -> Self:
         # Explicit, because a window would accept rows that are partitioned by the keys alone.
-        if self.segments.tasks and self.segments.partition and not self.shuffled:
-            return self.rows.repartition(self.segments.tasks, *self.segments.partition)
-        return self.rows
+        tasks, partition = self.segments.tasks, self.segments.partition
+        if self.apart is not None:
+            return replace(self, apart=self.apart.repartition(tasks, *partition))
+        if tasks and partition and not self.shuffled:
+            return replace(self, rows=self.rows.repartition(tasks, *partition))
+        return self
+
+    def _continued(
+        self, local: DataFrame, source: DataFrame, within: Sequence[str], steps: dict[str, Step]
+    ) -> DataFrame:
+        """Complete each segment's results with summaries of the others, taken from ``source``."""
+        carries = self._carries(source, within, steps)
+        results = {
+            name: step.combine(F.col(name), F.col("_carry")[name]) for name, step in steps.items()
+        }
+        joined = local.join(carries, [*self.segments.partition, *within], "left")
+        return joined.withColumns(results).select(local.columns)
 
     def _carries(self, rows: DataFrame, within: Sequence[str], steps: dict[str, Step]) -> DataFrame:
         """One row per segment of a busy key. It is stored, so Spark knows if it may broadcast."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import or_zero
 from tallyroll.operators.records import union_all
-from tallyroll.operators.segments import SEGMENT, Segments, is_cut
+from tallyroll.operators.segments import SEGMENT, Segments
 from tallyroll.operators.series import Series
 from tallyroll.operators.steps import running_sum
 from tallyroll.sources.workspace import materialize
@@ -22,11 +22,12 @@ def trailing_sums(series: Series, **sums: tuple[Column, int]) -> DataFrame:
 
     The series must be ordered by ``ts`` first. Rows with equal ``ts`` count for one another.
     """
-    segments, rows = series.segments, series.distinct().rows
+    segments = series.segments
     if not segments.split:
-        return _by_frames(rows, segments, sums)
-    quiet = _by_frames(rows.where(~is_cut()), segments, sums)
-    busy = _by_expiry(materialize(rows.where(is_cut()).drop(SEGMENT)), segments, sums)
+        return _by_frames(series.frame(), segments, sums)
+    whole, cut = series.parts()
+    quiet = _by_frames(whole, segments, sums)
+    busy = _by_expiry(materialize(cut.drop(SEGMENT)), segments, sums)
     return quiet.unionByName(busy)
 
 

@@ -64,6 +64,23 @@ def test_steps_agree_with_loops(series, records):
     assert rows(scanned.frame()) == expected
 
 
+def test_chained_scans_run_no_window_twice(series, records):
+    calls = series.rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: calls.add(1) or number, "bigint")
+    chained = (
+        series.scan(number=steps.running_count())
+        .with_columns(number=counted("number"))
+        .scan(triangle=steps.running_sum("number"))
+        .scan(before=steps.previous("triangle"))
+    )
+    expected = []
+    for place, (key, _, seq, _) in enumerate(records):
+        earlier = sum(other[0] == key for other in records[:place])
+        expected.append((seq, earlier * (earlier + 1) // 2 or None))
+    assert rows(chained.frame(), "seq", "before") == sorted(expected)
+    assert calls.value == len(records)
+
+
 def test_lag_crosses_every_cut(table, records):
     expected = [
         (*record, before[2] if before[0] == record[0] else None)
