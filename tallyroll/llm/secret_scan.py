@@ -23,7 +23,7 @@ from tallyroll.sources.workspace import materialize, passing_steps
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "strong", "weak")
 
-# In every pattern the last group that matched is the value. Base kinds have a least length.
+# In every pattern the last group that matched is the value. A base value has a least length.
 BASE_PATTERNS = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -64,10 +64,11 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans``, ordered by start and then by kind.
 
-    A span counts code points from 0, its end excluded. Matches of a base kind are the leftmost
-    that do not overlap, less those that are too short. A value in a credential context adds a
-    span with its guess cost and the patterns that explain it: ``strong`` from ``strong_bits`` on,
-    and else ``weak``, unless it is a placeholder or just letters that spell no known password.
+    A span counts code points from 0, its end excluded. Spans of a base kind are its whole matches,
+    an assignment's name included: the leftmost that do not overlap, less those whose value is too
+    short. A value in a credential context adds a span of its own, with its guess cost and the
+    patterns that explain it: ``strong`` from ``strong_bits`` on, and else ``weak``, unless it is a
+    placeholder or just letters that spell no known password.
     ``words`` is the attacker's dictionary, commonest first, by default the corpus's own.
 
     A null or empty text has no spans, and a text of any length is scanned whole. Null ids and
@@ -109,12 +110,13 @@ def common_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
 def _spans(column: pa.Array, model: GuessModel, strong_bits: float) -> list[list[tuple]]:
     found = [{} for _ in range(len(column))]
     for kind, (pattern, least_length) in BASE_PATTERNS.items():
-        for row, start, value in _values(column, pattern):
-            if len(value) >= least_length:
-                found[row][start, KINDS.index(kind)] = (kind, start, start + len(value), None, None)
+        for row, match in _matches(column, pattern):
+            if len(match[match.lastindex]) >= least_length:
+                found[row][match.start(), KINDS.index(kind)] = (kind, *match.span(), None, None)
 
     for context in CONTEXTS:
-        for row, start, value in _values(column, context):
+        for row, match in _matches(column, context):
+            start, value = match.start(match.lastindex), match[match.lastindex]
             segments = [] if PLACEHOLDER.fullmatch(value) else model.segment(value)
             bits = sum(segment.bits for segment in segments)
             patterns = list(dict.fromkeys(segment.pattern for segment in segments))
@@ -126,9 +128,9 @@ def _spans(column: pa.Array, model: GuessModel, strong_bits: float) -> list[list
     return [[spans[place] for place in sorted(spans)] for spans in found]
 
 
-def _values(column: pa.Array, pattern: str) -> Iterator[tuple[int, int, str]]:
-    """The row, start and text of each value. Only texts that Arrow finds a match in are decoded."""
+def _matches(column: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
+    """Each match with its row. Only texts that Arrow finds a match in are decoded."""
     has_match = pc.match_substring_regex(column, pattern).to_numpy(zero_copy_only=False)
     for row in np.flatnonzero(has_match).tolist():
         for match in re.finditer(pattern, column[row].as_py(), re.ASCII):
-            yield row, match.start(match.lastindex), match[match.lastindex]
+            yield row, match
