@@ -28,7 +28,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Rows per part of a single file, which is also what one task reads back at a time.
+# Rows per CSV file, or per part of a single file. One task reads them back: a quoted text may
+# hold line breaks, so Spark cannot split a file.
 BLOCK_ROWS = 250_000
 PARTS_PER_CONCAT = 1_000
 COPY_BUFFER_BYTES = 2**20
@@ -36,14 +37,14 @@ SINGLE_FILE = "part-00000.csv"
 
 
 def export(rows: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
-    """Write one file per partition. Sorted rows stay sorted within and across the files."""
+    """Write files that can be read in parallel. Sorted rows stay sorted within and across them."""
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}: choose one of {', '.join(FORMATS)}")
     spark = rows.sparkSession
     if file_format == "parquet":
         _replacing(rows).parquet(output)
         return spark.read.schema(rows.schema).parquet(output)
-    _replacing(rows).options(**CSV_OPTIONS).csv(output, header=True)
+    _replacing(rows).options(maxRecordsPerFile=BLOCK_ROWS, **CSV_OPTIONS).csv(output, header=True)
     return read_csv(spark, output, rows.schema)
 
 
