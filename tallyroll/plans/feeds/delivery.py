@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.functions.numbers import or_zero
+from tallyroll.functions.sieve import Sieve
 from tallyroll.operators.joins import salted_join, skew_join
 from tallyroll.operators.records import feed_name, union_all
 from tallyroll.operators.segments import Segments
@@ -73,7 +74,9 @@ def _classify(files: DataFrame, logs: Logs) -> DataFrame:
     sides = []
     for feed, log in logs.items():
         delivered = feed_records(files, feed)
-        nearby = salted_join(log, delivered.select("ts", "id").distinct(), ["ts", "id"], "semi")
+        instants = delivered.select("ts", "id")
+        candidates = materialize(Sieve(instants, instants.columns).candidates(log))
+        nearby = salted_join(candidates, instants.distinct(), instants.columns, "semi")
         record = [feed_name(feed), "id", "ts", _digest(feed)]
         sides += [delivered.select("path", *record), nearby.select(*record).distinct()]
     records = materialize(union_all(sides))

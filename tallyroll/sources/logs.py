@@ -56,6 +56,6 @@ def write_logs(spark: SparkSession, build: Callable[[Feed], DataFrame], output:
     """Build and write each feed's log, in the layout that :func:`read_logs` reads."""
 
     def write(feed: Feed) -> None:
-        build(feed).write.mode("overwrite").parquet(table_path(output, feed.table))
+        build(feed).write.parquet(table_path(output, feed.table), "overwrite", compression="zstd")
 
     side_by_side(spark, *(partial(write, feed) for feed in FEEDS))
