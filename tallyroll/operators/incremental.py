@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.functions.sieve import Sieve
 from tallyroll.functions.time import END_OF_TIME
 from tallyroll.operators.joins import fan_out_join, salted_join, skew_join
 from tallyroll.operators.ownership import (
@@ -134,7 +135,8 @@ class StoredTransactions:
         if self._transactions.batches(before=batch):
             known = self._instruments.look_up(wanted, batch + 1)
             ends = skew_join(known, wanted, INSTRUMENT, "semi")
-            stored = self._transactions.look_up(ends, batch + 1, since="first_ts")
+            sieve = Sieve(wanted, INSTRUMENT)
+            stored = self._transactions.look_up(ends, batch + 1, since="first_ts", sieve=sieve)
         return fan_out_join(stored, wanted, INSTRUMENT)
 
     def _tails(self, batch: int, touched: DataFrame) -> DataFrame:
@@ -144,7 +146,8 @@ class StoredTransactions:
         """
         revised_from = F.col("revised_from")
         overtaken = touched.where(revised_from <= F.col("last.ts")).drop("first_ts", "last")
-        stored = self._transactions.look_up(overtaken, batch, since="revised_from")
+        sieve = Sieve(overtaken, INSTRUMENT)
+        stored = self._transactions.look_up(overtaken, batch, since="revised_from", sieve=sieve)
         tails = materialize(
             skew_join(stored, overtaken, INSTRUMENT)
             .where(F.col("ts") >= revised_from)

@@ -34,7 +34,8 @@ class Layout:
     def options(self) -> dict[str, object]:
         """The options for writing the table."""
         pages = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.enable.dictionary": False}
-        return pages if self.keys else {}
+        # Pages this small hardly compress, but their sorted values suit version 2's delta encoding.
+        return pages | {"parquet.writer.version": "v2"} if self.keys else {}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in storage order. Spark splits large periods and combines small ones."""

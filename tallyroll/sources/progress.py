@@ -48,7 +48,8 @@ class Progress:
         """
 
         def stored(files: pa.Table) -> tuple[DataFrame, list]:
-            return materialize_with(select(self._read(files)), F.max("landed_ts"))
+            selected = select(self._read(files))
+            return materialize_with(selected, F.max("landed_ts"), compression="zstd")
 
         for run in sorted(set(self._runs.batches()) - set(applied)):
             begun = self._runs.read_pieces([Piece(run, run)]).join(self._files(), FILE, "semi")

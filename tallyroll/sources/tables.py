@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyroll.functions.sieve import Sieve
 from tallyroll.sources.filesystem import glob
 from tallyroll.sources.layout import SLOT, Layout
 
@@ -150,19 +151,31 @@ class KeyedTable:
         """The current rows, or the rows as they were before a given batch."""
         return self._current(before).drop(BATCH)
 
-    def look_up(self, wanted: DataFrame, before: int, since: str | None = None) -> DataFrame:
-        """The rows before a batch that :meth:`Layout.reach` passes for the wanted ones."""
+    def look_up(
+        self, wanted: DataFrame, before: int, since: str | None = None, sieve: Sieve | None = None
+    ) -> DataFrame:
+        """The rows before a batch that :meth:`Layout.reach` passes for the wanted ones.
+
+        Many wanted keys reach most of the table. A ``sieve`` drops the others as they are read.
+        """
         only = self._edits.layout.reach(wanted, since) if self.batches(before) else None
-        return self._current(before, only).drop(BATCH)
+        return self._current(before, only, sieve).drop(BATCH)
 
     def compare(self, before: int, column: str) -> DataFrame:
-        """The current rows with ``old_NAME``: what a column held before a batch, null if new."""
-        later = [Piece(batch, batch) for batch in self.batches() if batch >= before]
-        was = self.read(before).join(self._replacing(later), self.key, "semi")
+        """The current rows with ``old_NAME``: what a column held before a batch, null if new.
+
+        Only the rows whose key may have been edited again are joined.
+        """
+        pieces = self._edits.pieces()
+        later = self._replacing([Piece(n, n) for n in self.batches() if n >= before])
+        edited = Sieve(later.union(self._replacing(pieces[1:])), self.key)
+        was = self._current(before, sieve=edited).join(later, self.key, "semi")
+        settled = _live(edited.others(self._edits.read_pieces(pieces)))
         old = F.when(F.col(BATCH) < before, F.col(column)).otherwise(F.col("_was"))
         return (
-            self._current()
+            self._current(sieve=edited)
             .join(was.select(*self.key, F.col(column).alias("_was")), self.key, "left")
+            .unionByName(settled, allowMissingColumns=True)
             .withColumn(f"old_{column}", old)
             .drop("_was", BATCH)
         )
@@ -171,12 +184,15 @@ class KeyedTable:
         edits = self._edits.read_pieces(pieces, only)
         return edits.where(~F.col(NEW_KEY)).select(*self.key, BATCH)
 
-    def _current(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+    def _current(
+        self, before: int | None = None, only: Column | None = None, sieve: Sieve | None = None
+    ) -> DataFrame:
         pieces = self._edits.pieces(before)
         rows, replacing = self._edits.read_pieces(pieces, only), self._replacing(pieces[1:], only)
+        rows = sieve.candidates(rows) if sieve else rows
         is_stale = [rows[name] == replacing[name] for name in self.key]
         is_stale.append(rows[BATCH] < replacing[BATCH])
-        return rows.join(replacing, is_stale, "anti").where(~F.col(DELETED)).drop(DELETED, NEW_KEY)
+        return _live(rows.join(replacing, is_stale, "anti"))
 
     def _newest(self, edits: DataFrame) -> DataFrame:
         """Each key's last edit. It is new if the first was, and if also deleted leaves no trace."""
@@ -188,3 +204,7 @@ class KeyedTable:
             .select(*self.key, "_last.*", NEW_KEY)
             .where(~(F.col(DELETED) & F.col(NEW_KEY)))
         )
+
+
+def _live(edits: DataFrame) -> DataFrame:
+    return edits.where(~F.col(DELETED)).drop(DELETED, NEW_KEY)

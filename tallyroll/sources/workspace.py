@@ -80,11 +80,14 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return stored
 
 
-def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+def materialize_with(
+    rows: DataFrame, *aggregates: Column, compression: str | None = None
+) -> tuple[DataFrame, list]:
     """:func:`materialize`, also returning aggregates that are taken as the rows are written."""
     seen = Observation()
     named = {f"aggregate_{index}": aggregate for index, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(seen, *(value.alias(name) for name, value in named.items())))
+    observed = rows.observe(seen, *(value.alias(name) for name, value in named.items()))
+    stored = materialize(observed, compression)
     values = seen.get
     return stored, [values[name] for name in named]
 
