@@ -6,19 +6,30 @@ direction, the more it adds to the score. Counting bins takes one pass and no sa
 score splits into parts that tell an analyst what was odd.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import floor_div, or_zero
 from tallyroll.functions.time import DAY_MS, HOUR_MS, SECOND_MS
-from tallyroll.operators.joins import fan_out_join, skew_join
+from tallyroll.operators.joins import fan_out_join
 from tallyroll.operators.ownership import owners
-from tallyroll.operators.records import INSTRUMENT, RECORD_ORDER, contact_updates, is_type
-from tallyroll.operators.transactions import transactions
+from tallyroll.operators.records import (
+    INSTRUMENT,
+    RECORD_ORDER,
+    contact_updates,
+    is_type,
+    union_all,
+)
+from tallyroll.operators.segments import Segments
+from tallyroll.operators.series import Series
+from tallyroll.operators.steps import max_before, previous
+from tallyroll.operators.transactions import changes, with_amounts
 from tallyroll.sources.feeds import ACCOUNTS, CARDS
 from tallyroll.sources.logs import Logs, read_logs
-from tallyroll.sources.workspace import materialize
+from tallyroll.sources.workspace import materialize, passing_steps
 
 SCORES = {
     "size_score": ("size", "size_for_instrument"),
@@ -42,7 +53,8 @@ def transaction_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     the share of the running value that moves, and how recently an owner's email or phone changed.
     ``score`` is the sum of the three parts; zero means typical in every respect.
     """
-    binned = materialize(_bin_traits(read_logs(spark, source)))
+    with passing_steps(spark) as keep:
+        binned = keep(_bin_traits(read_logs(spark, source)), "zstd")
     surprise = _learn_surprises(binned)
     parts = {name: sum(surprise[trait] for trait in group) for name, group in SCORES.items()}
     return (
@@ -68,17 +80,21 @@ def _learn_surprises(binned: DataFrame) -> dict[str, Column]:
 def _bin_traits(logs: Logs) -> DataFrame:
     amount = F.col("amount")
     peers = 3 * is_type(CARDS).cast("int") + F.signum(amount).cast("int") + 1
-    moves = materialize(transactions(logs).with_columns(peers=peers).frame().drop("previous_value"))
+    moves = _moves_in_context(logs).with_columns(peers=peers)
     scales = {
         "size": F.log1p(F.abs(amount)),
         "pause": F.log1p((F.col("ts") - F.col("previous_ts")) / SECOND_MS),
     }
-    habit = ["bank_acc_id", "peers"]
-    usual = (F.struct(F.avg(x).alias("mean"), _spread(x)).alias(name) for name, x in scales.items())
-    habits = materialize(moves.groupBy(*habit).agg(*usual))
+    usual = [F.struct(F.avg(x).alias("mean"), _spread(x)).alias(name) for name, x in scales.items()]
+
+    def habits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        each = rows.groupBy(*keys, "peers").agg(F.struct(*usual).alias("habit"))
+        by_peers = F.map_from_entries(F.collect_list(F.struct("peers", "habit")))
+        return each.groupBy(*keys).agg(by_peers.alias("habits"))
 
     def deviation(name: str) -> Column:
-        return 2 * (scales[name] - F.col(f"{name}.mean")) / F.col(f"{name}.spread")
+        habit = F.col("habits")[F.col("peers")][name]
+        return 2 * (scales[name] - habit["mean"]) / habit["spread"]
 
     traits = {
         "size": scales["size"],
@@ -88,36 +104,43 @@ def _bin_traits(logs: Logs) -> DataFrame:
         "share_of_value": F.abs(amount) / (F.abs("value") + 1.0 + F.abs(amount)) * 10,
         "since_contact_update": F.coalesce(F.log1p(F.col("contact_age") / DAY_MS), F.lit(LAST_BIN)),
     }
-    in_context = moves.join(_contact_ages(logs, moves), ["seq", "account_type"], "left")
-    return skew_join(in_context, habits, habit).select(
+    # Ordering the changes twice moves less than storing them and shuffling them to their habits.
+    return moves.join(moves.roll_up(habits)).select(
         *INSTRUMENT, *RECORD_ORDER, amount, "peers", *(_bin(x).alias(n) for n, x in traits.items())
     )
 
 
-def _contact_ages(logs: Logs, moves: DataFrame) -> DataFrame:
-    """For the few transactions that closely follow an owner's contact update, its age.
+def _moves_in_context(logs: Logs) -> Series:
+    """The transactions, with the ``contact_age`` of an owner's update that they closely follow.
 
-    An account has one row for each day on which it is watched, with the last update before that day
-    and the first within it. Transactions look their day up, and are never paired with updates.
+    Updates are sorted in among an instrument's changes, so transactions are never paired with them.
     """
-    ts, day = F.col("ts"), floor_div("ts", DAY_MS)
-    same_day = F.col("day") == day
-    watched = materialize(
+    ts, updated, is_change = F.col("ts"), F.col("last_update"), F.col("value").isNotNull()
+    rows = union_all([changes(logs), _contact_marks(logs)])
+    series = Series.over(rows, Segments.measure(rows, INSTRUMENT, RECORD_ORDER), copies="seq")
+    steps = {"previous_ts": previous(F.when(is_change, ts)), "last_update": max_before("updated")}
+    is_recent = floor_div(ts, DAY_MS) - floor_div(updated, DAY_MS) <= CONTACT_MEMORY_DAYS
+    moves = with_amounts(series, **steps).where(is_change)
+    return moves.with_columns(contact_age=F.when(is_recent, ts - updated))
+
+
+def _contact_marks(logs: Logs) -> DataFrame:
+    """Per instrument, when an owner ``updated`` a contact detail, and from which ``ts`` it counts.
+
+    An account's first update of a day counts at once, and its last from the next day on. Having no
+    ``seq``, a mark comes before the changes of its instant.
+    """
+    first, last = F.col("first"), F.col("last")
+    days = (
         contact_updates(logs[ACCOUNTS])
-        .withColumn("day", F.explode(F.sequence(day, day + CONTACT_MEMORY_DAYS)))
-        .groupBy("accountId", "day")
-        .agg(
-            F.max(F.when(~same_day, ts)).alias("before"),
-            F.min(F.when(same_day, ts)).alias("within"),
-        )
-    )
-    owned = fan_out_join(moves, materialize(owners(logs)), INSTRUMENT).withColumn("day", day)
-    updated = F.when(F.col("within") <= ts, F.col("within")).otherwise(F.col("before"))
-    return materialize(
-        skew_join(owned, watched, ["accountId", "day"])
-        .groupBy("seq", "account_type")
-        .agg(F.min(ts - updated).alias("contact_age"))
+        .groupBy("accountId", floor_div("ts", DAY_MS).alias("day"))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .withColumn("updated", F.explode(F.array_distinct(F.array(first, last))))
     )
+    counts_from = F.when(F.col("updated") == first, first).otherwise((F.col("day") + 1) * DAY_MS)
+    marks = days.select("accountId", "updated", counts_from.alias("ts"))
+    owned = fan_out_join(marks, materialize(owners(logs)), ["accountId"])
+    return materialize(owned.drop("accountId"))
 
 
 def _spread(value: Column) -> Column:
