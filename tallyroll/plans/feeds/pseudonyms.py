@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.functions.sieve import Sieve
 from tallyroll.operators.records import feed_name, union_all
 from tallyroll.sources.feeds import Feed
 from tallyroll.sources.logs import read_logs, write_logs
@@ -13,6 +14,7 @@ from tallyroll.sources.workspace import output_folder
 
 EXAMPLE_SECRET = "example-secret"
 
+RECORD_KEY = ("feed", "seq")
 PERSONAL_FIELDS = (
     "account_id",
     "card_id",
@@ -43,7 +45,7 @@ def pseudonymised_logs(
     output, logs = output_folder(spark, source, output), read_logs(spark, source)
     write_logs(spark, lambda feed: pseudonymise(logs[feed], feed, secret), output)
     records = union_all(_flat(log, feed) for feed, log in read_logs(spark, output).items())
-    return records.select("feed", "seq", "id", "op", "ts", *PERSONAL_FIELDS, "value").distinct()
+    return _once(records.select(*RECORD_KEY, "id", "op", "ts", *PERSONAL_FIELDS, "value"))
 
 
 def pseudonymise(log: DataFrame, feed: Feed, secret: str) -> DataFrame:
@@ -67,6 +69,12 @@ def token(text: Column, secret: str) -> Column:
     return F.when(text == "", text).otherwise(F.sha2(F.concat(outer, digest), 256))
 
 
+def _once(records: DataFrame) -> DataFrame:
+    """The distinct rows. Tokens are long, so only rows whose number may repeat are shuffled."""
+    repeated = Sieve(records.groupBy(*RECORD_KEY).count().where("count > 1"), RECORD_KEY)
+    return repeated.others(records).union(repeated.candidates(records).distinct())
+
+
 def _flat(log: DataFrame, feed: Feed) -> DataFrame:
     def either(field: str) -> Column:
         payloads = [payload for payload in ("set", "data") if field in feed.payloads[payload]]
