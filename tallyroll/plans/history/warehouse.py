@@ -1,6 +1,7 @@
 """The logs as a star schema: two versioned dimensions, and transactions that point into them."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.time import END_OF_TIME
 from tallyroll.operators.joins import skew_join
+from tallyroll.operators.ownership import owners
 from tallyroll.operators.records import (
     INSTRUMENT,
+    RECORD_ORDER,
     instrument,
     instrument_logs,
     segments_by_account,
@@ -20,9 +23,10 @@ from tallyroll.operators.state import account_writes, instrument_writes, version
 from tallyroll.operators.steps import latest
 from tallyroll.operators.transactions import (
     LEDGER_KEY,
+    changes,
     instrument_series,
-    ledger_rows,
     transaction_time,
+    with_amounts,
 )
 from tallyroll.session import side_by_side
 from tallyroll.sources.exports import export
@@ -62,22 +66,24 @@ def warehouse_star_load(spark: SparkSession, source: str, output: str | None = N
     """
     output = output_folder(spark, source, output)
     logs = read_logs(spark, source)
-    accounts, instruments = side_by_side(
+    accounts, instruments, owned = side_by_side(
         spark,
         lambda: export(_account_versions(logs), f"{output}/dim_account"),
         lambda: export(_instrument_versions(logs), f"{output}/dim_instrument"),
+        lambda: materialize(owners(logs)),
     )
-    ledger = ledger_rows(logs).select(*LEDGER_KEY, "bank_acc_id", transaction_time(), "amount")
-    keyed = _with_key(_with_key(ledger, instruments, HOLDING), accounts, ACCOUNT)
+    keyed = _with_account_key(_ledger_with_instrument_key(logs, instruments, owned), accounts)
     star = facts = export(keyed, f"{output}/fact_transaction")
 
-    for table, dimension in ((accounts, ACCOUNT), (instruments, HOLDING)):
-        require_one_match(facts, table, dimension.key)
+    # Accounts are joined last, so that no fact is shuffled with a name and an address.
+    tables = ((instruments, HOLDING), (accounts, ACCOUNT))
+    side_by_side(spark, *(partial(require_one_match, facts, table, d.key) for table, d in tables))
+    for table, dimension in tables:
         version = F.col("version").alias(f"{dimension.name}_version")
         values = table.select(dimension.key, version, *dimension.tracked)
         star = skew_join(star, values, [dimension.key])
     shown = ("account_version", "instrument_version", "name", "address", *HOLDING.tracked)
-    return star.select(*ledger.columns, *shown)
+    return star.select(*LEDGER_KEY, "bank_acc_id", "transaction_time", "amount", *shown)
 
 
 def require_one_match(facts: DataFrame, table: DataFrame, key: str) -> None:
@@ -94,10 +100,11 @@ def _account_versions(logs: Logs) -> DataFrame:
 
 
 def _instrument_versions(logs: Logs) -> DataFrame:
-    writes = instrument_writes(logs)
+    writes = instrument_writes(logs).select(*INSTRUMENT, *RECORD_ORDER, *HOLDING.tracked)
     tracking = writes.where(" OR ".join(f"{field} IS NOT NULL" for field in HOLDING.tracked))
     subjects = union_all(log.select(instrument(feed)) for feed, log in instrument_logs(logs))
-    return _from_version_zero(instrument_series(logs, tracking), subjects, HOLDING)
+    series = Series.of(tracking, INSTRUMENT, RECORD_ORDER, copies="seq")
+    return _from_version_zero(series, subjects, HOLDING)
 
 
 def _from_version_zero(series: Series, subjects: DataFrame, dimension: Dimension) -> DataFrame:
@@ -108,14 +115,30 @@ def _from_version_zero(series: Series, subjects: DataFrame, dimension: Dimension
     return union_all([later, zero]).select(dimension.surrogate(), *later.columns)
 
 
-def _with_key(facts: DataFrame, table: DataFrame, dimension: Dimension) -> DataFrame:
-    """Sort facts and versions into one sequence per subject, a version ahead at equal times."""
-    place = ("valid_from AS transaction_time", "version AS seq")
-    starts = table.selectExpr(*dimension.subject, *place)
-    marks = union_all([facts.withColumn("is_fact", F.lit(True)), starts]).fillna({"is_fact": False})
+def _starts(table: DataFrame, dimension: Dimension, time: str) -> DataFrame:
+    """Per subject and instant, the key of the highest version ``begun`` then."""
+    lasting = table.where("valid_to IS DISTINCT FROM valid_from")
+    begun = (f"valid_from AS {time}", f"{dimension.key} AS begun")
+    return lasting.selectExpr(*dimension.subject, *begun)
+
+
+def _ledger_with_instrument_key(logs: Logs, instruments: DataFrame, owned: DataFrame) -> DataFrame:
+    """One pass gives amounts and keys. Having no ``seq``, a version is ahead at equal times."""
+    marks = union_all([changes(logs), _starts(instruments, HOLDING, "ts")])
+    return (
+        with_amounts(instrument_series(logs, marks), **{HOLDING.key: latest("begun")})
+        .where(F.col("value").isNotNull())
+        .join(owned)
+        .select(*LEDGER_KEY, "bank_acc_id", transaction_time(), "amount", HOLDING.key)
+    )
+
+
+def _with_account_key(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Sort facts and versions into one sequence per account, in the same way."""
+    marks = union_all([facts, _starts(accounts, ACCOUNT, "transaction_time")])
     return (
-        Series.of(marks, dimension.subject, ["transaction_time", "is_fact", "seq"])
-        .scan(version=latest(F.when(~F.col("is_fact"), F.col("seq"))))
-        .where(F.col("is_fact"))
-        .select(*facts.columns, dimension.surrogate())
+        Series.of(marks, ACCOUNT.subject, ["transaction_time", "seq"])
+        .scan(**{ACCOUNT.key: latest("begun")})
+        .where(F.col("begun").isNull())
+        .select(*facts.columns, ACCOUNT.key)
     )
